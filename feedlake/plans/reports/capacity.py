@@ -38,15 +38,16 @@ def approx_distinct_teams(spark: SparkSession, data_dir: str, *, output: str | N
 
 
 def coverage_from_sketches(daily: DataFrame) -> DataFrame:
-    periods = F.create_map(
-        F.lit("day"), F.col("day").cast("string"), F.lit("month"), times.month_text("day"), F.lit("all"), F.lit("all")
-    )
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("teams", "leagues")]
-    return (
-        daily.select("*", F.explode(periods).alias("level", "period"))
-        .groupBy("level", "period")
-        .agg(F.sum("row_count").alias("row_count"), *estimates)
-    )
+    figures = [
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("teams", "leagues")],
+    ]
+    levels = {
+        "day": daily.groupBy(F.col("day").cast("string").alias("period")).agg(*figures),
+        "month": daily.groupBy(times.month_text("day").alias("period")).agg(*figures),
+        "all": daily.agg(F.lit("all").alias("period"), *figures),
+    }
+    return union_labelled("level", levels)
 
 
 def approx_reply_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

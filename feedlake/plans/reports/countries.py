@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import text
 from feedlake.functions.json_values import ABSENT_TEXT, NULL_TEXT
+from feedlake.operators.frames import union_labelled
 from feedlake.operators.ranking import first_rows
+from feedlake.scratch import materialize
 from feedlake.sources.tables import load_table
 
 
@@ -31,20 +33,16 @@ def country_founding_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("team_id")
         .agg(F.bool_or(F.col("overall_league_position").eqNullSafe("1")).alias("leads"))
     )
-    level = F.when(F.grouping("country") == 1, "all").when(F.grouping("decade") == 1, "country").otherwise("decade")
-    return (
+    decades = (
         team_origins(load_table(spark, data_dir, "raw_teams"))
         .join(ranked, "team_id", "left")
-        .withColumn("decade", F.col("founded_year") - F.col("founded_year") % 10)
-        .rollup("country", "decade")
-        .agg(
-            level.alias("level"),
-            F.count("*").alias("teams"),
-            F.count("leads").alias("ranked_teams"),
-            F.count_if("leads").alias("leaders"),
-        )
-        .select("level", "country", "decade", "teams", "ranked_teams", "leaders")
+        .groupBy("country", (F.col("founded_year") - F.col("founded_year") % 10).alias("decade"))
+        .agg(F.count("*").alias("teams"), F.count("leads").alias("ranked_teams"), F.count_if("leads").alias("leaders"))
     )
+    decades = materialize(decades, "decades")
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("teams", "ranked_teams", "leaders")]
+    levels = {"decade": decades, "country": decades.groupBy("country").agg(*sums), "all": decades.agg(*sums)}
+    return union_labelled("level", levels)
 
 
 def oldest_teams(spark: SparkSession, data_dir: str, *, per_country: int = 10) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from feedlake.session import build_session
 from feedlake.sinks.lake import Lake
+from tests import fake_provider
 from tests.messy_tables import messy_tables
 from tests.support import write_tables
 
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        f"spark.executorEnv.{fake_provider.KEY_VARIABLE}": fake_provider.KEY,
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

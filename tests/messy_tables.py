@@ -131,7 +131,8 @@ class _Generator(random.Random):
             league = self.damaged(id=self.choice([1, 1, 2, 3, BIG, "4"]), name=self.choice([name, name, name + " "]))
             return self.damaged(league=league, country=self.damaged(name=self.choice([country, country, country.lower()])))
 
-        return {"league_name": name, "country_name": country, "body": self.damaged(response=self.array(result))}
+        exact = [{"league": {"id": self.league(), "name": name}, "country": {"name": country}}] * self.choice([0, 1, 1, 2])
+        return {"league_name": name, "country_name": country, "body": self.damaged(response=self.array(result) + exact)}
 
     def season_reply(self) -> dict:
         league_id, season = self.league(), self.choice([2012, 2022, 2022])

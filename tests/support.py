@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import contextlib
 import inspect
+import itertools
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedlake import schemas
+from feedlake.sinks.table import Table
 
 START = datetime(2023, 5, 22, 6)
+FAILURE = "failure staged by a test"
 
 
 def at(minutes: float) -> datetime:
@@ -45,8 +52,9 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
 
 def frame(spark, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame that is sent as Arrow, which needs no Python workers."""
-    arrow_schema = to_arrow_schema(schemas.StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
@@ -64,9 +72,8 @@ def sql_file(job: Callable) -> Path:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in schemas.TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -92,3 +99,40 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it ran, after adaptive execution."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, followed by a task that fails while it runs."""
+    first = rows.schema[0]
+    error = F.raise_error(F.concat(F.lit(FAILURE), F.col("id").cast("string"))).cast(first.dataType)
+    return rows.unionByName(rows.sparkSession.range(1).select(error.alias(first.name)), allowMissingColumns=True)
+
+
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Every file with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextlib.contextmanager
+def session_settings(spark, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in reversed(before.items()):
+            spark.conf.set(name, value)
+
+
+@contextlib.contextmanager
+def failing_writes(table_name: str, *, times: int = 1, after: int = 0) -> Iterator[None]:
+    """Let ``after`` writes to a table pass, then make the next ``times`` fail in the middle."""
+    write, calls = Table._write, itertools.count()
+
+    def sometimes_failing(table: Table, rows: DataFrame, *arguments) -> list[str]:
+        fails = table.path.endswith(f"/{table_name}") and after <= next(calls) < after + times
+        return write(table, failing(rows) if fails else rows, *arguments)
+
+    with mock.patch.object(Table, "_write", sometimes_failing):
+        yield
