@@ -15,18 +15,9 @@ NULL_TEXT = "None"
 TRUE_TEXT = "True"
 FALSE_TEXT = "False"
 
-
-def member(value: Column, path: str) -> Column:
-    """The value at a dotted, case-sensitive path; the empty path is the value itself."""
-    if not path:
-        return value
-    steps = "".join(f"['{key}']" for key in path.split("."))
-    return F.try_variant_get(value, f"${steps}", "variant")
-
-
-def items(value: Column) -> Column:
-    """The elements of a JSON array, or null for any other value."""
-    return value.try_cast("array<variant>")
+# Types that any JSON object or array can be cast to without copying its content.
+ANY_OBJECT = "struct<>"
+ANY_ARRAY = "array<struct<>>"
 
 
 def entries(value: Column) -> Column:
@@ -35,11 +26,11 @@ def entries(value: Column) -> Column:
 
 
 def is_array(value: Column) -> Column:
-    return value.try_cast("array<struct<>>").isNotNull()
+    return value.try_cast(ANY_ARRAY).isNotNull()
 
 
 def is_object(value: Column) -> Column:
-    return value.try_cast("struct<>").isNotNull()
+    return value.try_cast(ANY_OBJECT).isNotNull()
 
 
 def json_type(value: Column) -> Column:
@@ -99,4 +90,4 @@ def whole_number(value: Column) -> Column:
 
 def length(value: Column) -> Column:
     """The number of elements of a JSON array, or null for any other value."""
-    return F.array_size(items(value))
+    return F.array_size(value.try_cast(ANY_ARRAY))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,7 +17,7 @@ HTTP_OK = 200
 
 @dataclass(frozen=True)
 class Field:
-    """One output column: where its value is and how it is converted.
+    """One output column: the dotted, case-sensitive path of its value and how that is converted.
 
     ``up`` counts array levels above the record, so 1 reads from the item that encloses it.
     """
@@ -32,7 +33,7 @@ class Layout:
     """How a document turns into rows.
 
     ``arrays`` leads to the records: each path starts at an element of the array before it, and the
-    empty path means that the document itself is the array.
+    empty path means that the document itself is the array. No field may lie inside another field.
     """
 
     fields: tuple[Field, ...]
@@ -43,23 +44,44 @@ class Layout:
         fields = [replace(f, convert=js.text_or_null) if f.convert is js.text else f for f in self.fields]
         return replace(self, fields=tuple(fields))
 
+    def levels(self) -> list[tuple[str, list[Field]]]:
+        """Each array's path, outermost first, with the fields that are read from its elements."""
+        innermost = len(self.arrays) - 1
+        return [(path, [f for f in self.fields if f.up == innermost - depth]) for depth, path in enumerate(self.arrays)]
+
+    def shape(self) -> str:
+        """The Spark type of just the parts of a document that are read, with a variant for each value."""
+        inner = {}
+        for path, fields in reversed(self.levels()):
+            inner = {path: f"array<{_object_shape({f.path: 'variant' for f in fields} | inner)}>"}
+        return _object_shape(inner)
+
 
 def parse_bodies(rows: DataFrame) -> DataFrame:
-    """Add ``document``: the parsed ``body``, or null unless the body is exactly one JSON value."""
+    """Add ``document``, to be read with ``document_as``. It is null unless ``body`` is exactly one JSON value."""
     prepare(rows.sparkSession)
-    # Spark's parser ignores whatever follows the first value. Inside an array, trailing text is an
-    # error or displaces the closing marker.
-    marker = F.octet_length("body")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), marker.cast("string"), F.lit("]")))
-    complete = (F.try_variant_get("_wrapped", "$[1]", "int") == marker) & F.try_variant_get(
-        "_wrapped", "$[2]", "variant"
-    ).isNull()
-    return (
-        # Behind a generator the body is parsed once; a projection would be copied into each filter.
-        rows.withColumn("_wrapped", F.explode(F.array(wrapped)))
-        .withColumn("document", F.when(complete, F.try_variant_get("_wrapped", "$[0]", "variant")))
-        .drop("_wrapped")
+    # Spark's parser ignores whatever follows the first value. So the body is parsed as the first
+    # element of an array, where trailing text is an error or displaces the closing marker.
+    wrapped = F.expr("try_parse_json(concat('[', body, ',', string(octet_length(body)), ']'))")
+    complete = F.expr(
+        "try_variant_get(document, '$[1]', 'int') = octet_length(body) AND try_variant_get(document, '$[2]') IS NULL"
     )
+    # Behind a generator the body is parsed once; a projection would be copied into each filter.
+    parsed = rows.withColumn("document", F.explode(F.array(wrapped)))
+    return parsed.withColumn("document", F.when(complete, F.col("document")))
+
+
+def document_as(shape: str) -> Column:
+    """The parsed body as a Spark type. A part that doesn't have the shape asked for is null.
+
+    Whatever is read as a variant is copied, so variants should be asked for only at the leaves.
+    """
+    return F.try_variant_get("document", "$[0]", shape)
+
+
+def document_is(json_type: str) -> Column:
+    """Whether the parsed body is an 'array', or an 'object'."""
+    return document_as({"array": js.ANY_ARRAY, "object": js.ANY_OBJECT}[json_type]).isNotNull()
 
 
 def documents(replies: DataFrame) -> DataFrame:
@@ -69,34 +91,58 @@ def documents(replies: DataFrame) -> DataFrame:
 
 def array_replies(replies: DataFrame) -> DataFrame:
     """The replies with status 200 whose body is a JSON array."""
-    return documents(replies).where(js.is_array(F.col("document"))).drop("document")
+    return documents(replies).where(document_is("array")).drop("document")
+
+
+def body_problem(expected: str = "array") -> Column:
+    """Why a parsed body isn't of the expected JSON type, or null if it is."""
+    return F.when(F.col("document").isNull(), "malformed_json").when(~document_is(expected), f"not_{expected}")
 
 
 def diagnose(replies: DataFrame, expected: str = "array") -> DataFrame:
-    """Add ``document`` and ``problem``, which tells why a reply is unusable and is null if it is good.
+    """Add ``document`` and ``problem``, which tells why a reply is unusable and is null if it is good."""
+    status = F.col("status")
+    problem = F.when(status.isNull(), "request_failed").when(status != HTTP_OK, "http_error")
+    return parse_bodies(replies).withColumn("problem", problem.otherwise(body_problem(expected)))
+
+
+def flatten(parsed: DataFrame, layout: Layout, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """One row per object that the layout leads to; other elements are dropped, repeats stay.
 
-    ``expected`` is the JSON type of a good body: 'array' or 'object'.
+    The result has the ``keep`` columns, then the fields. ``element_index``, the object's place in
+    its array from 1, can be among those kept.
     """
-    status, document = F.col("status"), F.col("document")
-    has_shape = {"array": js.is_array, "object": js.is_object}[expected]
-    problem = (
-        F.when(status.isNull(), "request_failed")
-        .when(status != HTTP_OK, "http_error")
-        .when(document.isNull(), "malformed_json")
-        .when(~has_shape(document), f"not_{expected}")
-    )
-    return parse_bodies(replies).withColumn("problem", problem)
+    rows, container = parsed, document_as(layout.shape())
+    for depth, (path, fields) in enumerate(layout.levels()):
+        index, item = f"_index_{depth}", f"_item_{depth}"
+        rows = rows.select("*", F.posexplode(_follow(container, path)).alias(index, item))
+        container = F.col(item)
+        values = {f"_field_{f.name}": f.convert(_follow(container, f.path)) for f in fields}
+        rows = rows.where(container.isNotNull()).withColumns({**values, "element_index": F.col(index) + 1})
+    return rows.select(*keep, *[F.col(f"_field_{f.name}").alias(f.name) for f in layout.fields])
+
+
+def count_records(layout: Layout) -> Column:
+    """How many rows ``flatten`` would give for a parsed body."""
+
+    def count(container: Column, arrays: Sequence[str]) -> Column:
+        if not arrays:
+            return container.isNotNull().cast("long")
+        zero = F.lit(0).cast("long")
+        total = F.aggregate(_follow(container, arrays[0]), zero, lambda found, item: found + count(item, arrays[1:]))
+        return F.coalesce(total, zero)
 
+    return count(document_as(replace(layout, fields=()).shape()), layout.arrays)
 
-def elements(parsed: DataFrame, path: str = "", *, outer: bool = False) -> DataFrame:
-    """One row per element of the array at ``path``: ``element`` and ``element_index``, from 1.
 
-    With ``outer``, a document without elements keeps one row in which both are null.
+def elements(parsed: DataFrame, *, outer: bool = False) -> DataFrame:
+    """One row per element, of any kind, of a body that is an array: ``element`` and ``element_index``, from 1.
+
+    With ``outer``, any other body keeps one row in which both are null.
     """
     explode = F.posexplode_outer if outer else F.posexplode
-    array = js.items(js.member(F.col("document"), path))
-    exploded = parsed.select("*", explode(array).alias("element_index", "element"))
-    return exploded.withColumn("element_index", F.col("element_index") + 1)
+    exploded = parsed.select("*", explode(document_as("array<variant>")).alias("element_index", "element"))
+    return exploded.withColumn("element_index", F.col("element_index") + 1).drop("document")
 
 
 def drop_null_elements(exploded: DataFrame) -> DataFrame:
@@ -107,44 +153,39 @@ def keep_objects(exploded: DataFrame) -> DataFrame:
     return exploded.where(js.is_object(F.col("element")))
 
 
-def flatten(parsed: DataFrame, layout: Layout, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """One row per object that the layout leads to; other elements are dropped, repeats stay.
-
-    The result has the ``keep`` columns, which may include ``element_index``, then the fields.
-    """
-    rows, enclosing = parsed, []
-    for depth, path in enumerate(layout.arrays[:-1]):
-        item = f"_item_{depth}"
-        rows = elements(rows, path).withColumnRenamed("element", item).drop("element_index")
-        rows = rows.withColumn("document", F.col(item))
-        enclosing.insert(0, item)
-    levels = ["element", *enclosing]
-    values = [f.convert(js.member(F.col(levels[f.up]), f.path)).alias(f.name) for f in layout.fields]
-    return keep_objects(elements(rows, layout.arrays[-1])).select(*keep, *values)
-
-
-def triage(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide replies that should be arrays of objects into their objects and their faults.
+def faults(replies: DataFrame) -> DataFrame:
+    """Exactly what flattening drops from replies that should be arrays of objects.
 
     A fault is an unusable reply, with ``element_index`` 0, or an element that isn't an object. It
-    has a ``reason``, and the body or element as ``offending_text``. Nothing is in both results.
+    has a ``reason``, and the body or element as ``offending_text``.
     """
     problem, element = F.col("problem"), F.col("element")
-    # A good reply's body is dropped here so that it isn't copied to each of its elements.
-    diagnosed = diagnose(replies).withColumns(
+    has_stray_elements = F.exists(document_as(js.ANY_ARRAY), lambda item: item.isNull())
+    # A usable reply's body is dropped here so that it isn't copied to each of its elements.
+    suspects = diagnose(replies).where(problem.isNotNull() | has_stray_elements).withColumns(
         {"document": F.when(problem.isNull(), F.col("document")), "body": F.when(problem.isNotNull(), F.col("body"))}
     )
-    exploded = elements(diagnosed, outer=True).drop("document")
-    faults = exploded.where(problem.isNotNull() | (element.isNotNull() & ~js.is_object(element))).withColumns(
-        {
-            "element_index": F.coalesce("element_index", F.lit(0)),
-            "reason": F.coalesce(problem, F.when(F.is_variant_null(element), "null_element").otherwise("not_object")),
-            "offending_text": F.coalesce("body", F.to_json(element)),
-        }
-    )
-    return keep_objects(exploded).drop("body", "problem"), faults.drop("body", "problem", "element")
-
-
-def field_values(layout: Layout) -> list[Column]:
-    """The fields of a layout without nested arrays, for rows that already hold an ``element``."""
-    return [f.convert(js.member(F.col("element"), f.path)).alias(f.name) for f in layout.fields]
+    details = {
+        "element_index": F.coalesce("element_index", F.lit(0)),
+        "reason": F.coalesce(problem, F.when(F.is_variant_null(element), "null_element").otherwise("not_object")),
+        "offending_text": F.coalesce("body", F.to_json(element)),
+    }
+    return elements(suspects, outer=True).where(~js.is_object(element)).withColumns(details).drop("body", "problem", "element")
+
+
+def _follow(container: Column, path: str) -> Column:
+    return functools.reduce(lambda value, key: value.getField(key), path.split(".") if path else (), container)
+
+
+def _object_shape(shapes: dict[str, str]) -> str:
+    """Nest dotted paths, each with the type found there, into one type."""
+    if "" in shapes:
+        if len(shapes) > 1:
+            raise ValueError("a layout reads both a value and a part of that value")
+        return shapes[""]
+    by_key: dict[str, dict[str, str]] = {}
+    for path, shape in shapes.items():
+        key, _, rest = path.partition(".")
+        by_key.setdefault(key, {})[rest] = shape
+    members = ",".join(f"`{key}`:{_object_shape(inner)}" for key, inner in by_key.items())
+    return f"struct<{members}>"

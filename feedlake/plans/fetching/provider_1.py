@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import layouts
-from feedlake.functions import json_values as js
 from feedlake.operators.joins import lookup
-from feedlake.operators.payloads import documents, parse_bodies
+from feedlake.operators.payloads import count_records, document_is, documents, parse_bodies
 from feedlake.plans.cleaning import CURRENT_SEASON
 from feedlake.scratch import materialize
 from feedlake.sinks.lake import Lake
@@ -51,7 +50,7 @@ def source_paged(spark: SparkSession, data_dir: str, *, output: str | None = Non
     """
     pages = requests.table_pages(load_table(spark, data_dir, "season_requests"))
     stored = Lake(spark, output).publish("season_pages", final_replies(pages, SEASON_TABLE, NewestReplies(data_dir)))
-    entries = F.when(F.col("problem").isNull(), _count_objects(F.col("document"), layouts.SEASON_STANDINGS.arrays))
+    entries = F.when(F.col("problem").isNull(), count_records(layouts.SEASON_STANDINGS))
     return parse_bodies(stored).select(*SEASON_TABLE.parameters, "url", "reply_id", "status", entries.alias("entries"))
 
 
@@ -62,7 +61,7 @@ def resolve_league(spark: SparkSession, data_dir: str) -> DataFrame:
     id, 'ambiguous' with several, 'not_found' with none, and 'unanswered' without a usable answer.
     """
     search = list(LEAGUES.parameters)
-    usable = documents(load_table(spark, data_dir, "league_replies")).where(js.is_object(F.col("document")))
+    usable = documents(load_table(spark, data_dir, "league_replies")).where(document_is("object"))
     answers = materialize(newest(usable.drop("document"), search), "searches")
     found = requests.search_matches(answers).groupBy(*search).agg(
         F.count("*").alias("matches"), F.min("found_id").alias("least_id"), F.max("found_id").alias("greatest_id")
@@ -82,11 +81,3 @@ def resolve_league(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("outcome") == "resolved", F.col("least_id")).alias("p1_league_id"),
         F.coalesce("matches", F.lit(0)).alias("matches"),
     )
-
-
-def _count_objects(value: Column, arrays: tuple[str, ...]) -> Column:
-    if not arrays:
-        return js.is_object(value).cast("long")
-    none = F.lit(0).cast("long")
-    items = js.items(js.member(value, arrays[0]))
-    return F.coalesce(F.aggregate(items, none, lambda total, item: total + _count_objects(item, arrays[1:])), none)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedlake import layouts
 from feedlake.functions import json_values as js
 from feedlake.operators.frames import union_labelled
-from feedlake.operators.payloads import documents, drop_null_elements, elements, field_values, keep_objects, parse_bodies
+from feedlake.operators.payloads import document_as, documents, drop_null_elements, elements, flatten, keep_objects, parse_bodies
 from feedlake.schemas import REPLY_TABLES
 from feedlake.sources.endpoints import PROVIDER_2_ENDPOINTS
 from feedlake.sources.stored_replies import each_once
@@ -21,7 +21,7 @@ from feedlake.sources.tables import load_replies
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON type of every stored body, whatever its status; null if the body isn't valid JSON."""
-    body_type = js.json_type(F.col("document")).alias("json_type")
+    body_type = js.json_type(document_as("variant")).alias("json_type")
     return union_labelled(
         "source",
         {
@@ -49,8 +49,8 @@ def filter_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that provider 1's league searches returned, near misses included, beside what was asked."""
-    items = elements(documents(each_once(load_replies(spark, data_dir, "league_replies"))), "response")
-    return items.select("reply_id", "element_index", "league_name", "country_name", *field_values(layouts.LEAGUE_SEARCH))
+    searches = documents(each_once(load_replies(spark, data_dir, "league_replies")))
+    return flatten(searches, layouts.LEAGUE_SEARCH, keep=["reply_id", "element_index", "league_name", "country_name"])
 
 
 def stringify_fields(spark: SparkSession, data_dir: str) -> DataFrame:

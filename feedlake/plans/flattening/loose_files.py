@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import layouts
-from feedlake.operators.payloads import HTTP_OK, flatten
+from feedlake.operators.payloads import HTTP_OK, flatten, parse_bodies
 from feedlake.scratch import materialize, scratch_dir
 from feedlake.sinks.lake import Lake
 from feedlake.sources.reply_files import read_reply_files, write_reply_files
@@ -33,7 +33,7 @@ def load_team_files(folder: str, lake: Lake) -> DataFrame:
     """The teams in a folder of responses. Files that aren't JSON arrays are listed in ``unusable_files``."""
     # Opening many small files is the slow part, so it is done once for both results.
     files = materialize(read_reply_files(lake.spark, folder), "reply-files")
-    unusable = lake.publish("unusable_files", files.where(F.col("problem").isNotNull()).drop("document"))
+    unusable = lake.publish("unusable_files", files.where(F.col("problem").isNotNull()).drop("body"))
     if count := unusable.count():
         log.warning("%d files in %s are not JSON arrays; see %s", count, folder, lake.path("unusable_files"))
-    return flatten(files, layouts.TEAMS, keep=["league_id"])
+    return flatten(parse_bodies(files), layouts.TEAMS, keep=["league_id"])

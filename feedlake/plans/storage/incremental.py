@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import layouts, schemas
-from feedlake.functions import json_values as js
 from feedlake.functions import text, times
 from feedlake.operators.joins import lookup
 from feedlake.operators.merge import label_actions, screen_changes
-from feedlake.operators.payloads import diagnose, flatten, parse_bodies
+from feedlake.operators.payloads import count_records, diagnose, flatten, parse_bodies
 from feedlake.plans.cleaning import readable_standings
 from feedlake.schemas import INT, TEXT, TIME, record
 from feedlake.scratch import materialize
@@ -61,18 +60,17 @@ def replace_leagues(target: BucketedTable, replies: DataFrame, lake: Lake) -> Da
 
     The other leagues keep their rows and are listed, with the reason, in ``leagues_held_back``.
     """
-    has_standings = F.exists(js.items(F.col("document")), js.is_object)
-    problem = F.coalesce("problem", F.when(~has_standings, "no_standings")).alias("problem")
-    answers = materialize(diagnose(newest(replies)).select("league_id", "reply_id", "status", "document", problem), "answers")
+    problem = F.coalesce("problem", F.when(count_records(layouts.STANDINGS) == 0, "no_standings")).alias("problem")
+    answers = materialize(diagnose(newest(replies)).select("league_id", "reply_id", "status", "body", problem), "answers")
     usable = answers.where(F.col("problem").isNull()).withColumn("requested", F.col("league_id").cast("string"))
 
     leagues = usable.select(F.col("requested").alias("league_id"))
     # Rows are filed under the league that was asked for, so that the next refresh replaces them again.
-    rows = flatten(usable, layouts.STANDINGS, keep=["requested"]).withColumn("league_id", F.col("requested")).drop("requested")
+    rows = flatten(parse_bodies(usable), layouts.STANDINGS, keep=["requested"]).withColumn("league_id", F.col("requested")).drop("requested")
     _, held_back = concurrently(
         lake.spark,
         lambda: target.update(leagues, lambda stored: lookup(stored, leagues, ["league_id"], "left_anti").unionByName(rows)),
-        lambda: lake.publish("leagues_held_back", answers.where(F.col("problem").isNotNull()).drop("document")).count(),
+        lambda: lake.publish("leagues_held_back", answers.where(F.col("problem").isNotNull()).drop("body")).count(),
     )
     if held_back:
         log.warning("%d leagues keep their earlier standings; see %s", held_back, lake.path("leagues_held_back"))

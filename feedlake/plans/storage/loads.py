@@ -14,7 +14,7 @@ from feedlake import layouts, schemas
 from feedlake.functions import json_values as js
 from feedlake.operators.conform import convert_text, split_misfits
 from feedlake.operators.frames import union_all
-from feedlake.operators.payloads import documents, flatten, parse_bodies
+from feedlake.operators.payloads import document_as, documents, flatten, parse_bodies
 from feedlake.plans.history.teams import teams_as_of
 from feedlake.plans.models.gold import gold_teams_standings
 from feedlake.plans.refresh.ingestion import EmptyLoad
@@ -64,7 +64,7 @@ def sink_partitioned(spark: SparkSession, data_dir: str, *, output: str | None =
         table.replace(load_table(spark, data_dir, "season_standings"))
 
     whole = documents(load_replies(spark, data_dir, "season_replies").where(F.col("page").isNull()))
-    usable = whole.where(js.is_array(js.member(F.col("document"), "response"))).drop("document")
+    usable = whole.where(document_as(f"struct<response:{js.ANY_ARRAY}>")["response"].isNotNull()).drop("document")
     # The request decides the folder, so that a wrong season inside one body can't wipe another season.
     entries = replace(layouts.SEASON_STANDINGS, fields=tuple(f for f in layouts.SEASON_STANDINGS.fields if not f.up))
     request = ["season", "league_id"]

@@ -114,7 +114,7 @@ class Table:
         version = self.version()
         schema = StructType.fromJson(version.schema) if version.schema else self.schema
         if schema is None:
-            raise TableNotFound(self.path)
+            raise TableNotFound(f"no table has been published at {self.path}")
         wanted = None if partitions is None else set(partitions)
         names = [name for name in version.folders if wanted is None or posixpath.dirname(name) in wanted]
         if not names:

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.filesystem import Folder, escape_glob
-from feedlake.functions import json_values as js
 from feedlake.operators.frames import union_all
-from feedlake.operators.payloads import parse_bodies
+from feedlake.operators.payloads import body_problem, parse_bodies
 
 ENDING = ".json"
 
@@ -40,14 +39,12 @@ def write_reply_files(replies: DataFrame, folder: str) -> None:
 
 
 def read_reply_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: ``file_name``, ``league_id``, the parsed ``document`` and its ``problem``."""
+    """One row per file: ``file_name``, ``league_id``, ``body``, and ``problem`` unless it is a JSON array."""
     texts = spark.read.text(escape_glob(str(folder)), wholetext=True, pathGlobFilter=f"*{ENDING}")
     files = texts.select("_metadata.file_name", F.col("value").alias("body"))
     if empty := _empty_files(spark, folder):
         files = union_all([files, spark.createDataFrame(pa.table({"file_name": empty}))])
-    document = F.col("document")
-    problem = F.when(document.isNull(), "malformed_json").when(~js.is_array(document), "not_array")
-    return parse_bodies(files).select("file_name", _league_id().alias("league_id"), document, problem.alias("problem"))
+    return parse_bodies(files).select("file_name", _league_id().alias("league_id"), "body", body_problem().alias("problem"))
 
 
 def _league_id() -> Column:

@@ -37,4 +37,5 @@ def load_replies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     replies = load_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return replies.repartition(cores, "reply_id") if replies.rdd.getNumPartitions() <= cores else replies
+    few_splits = replies.rdd.getNumPartitions() <= cores and len(replies.inputFiles()) < cores
+    return replies.repartition(cores, "reply_id") if few_splits else replies

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake import layouts, schemas
 from feedlake.functions import text, times
 from feedlake.operators.frames import greatest_per_key, union_labelled
-from feedlake.operators.payloads import HTTP_OK, array_replies, diagnose, documents, field_values, flatten, triage
+from feedlake.operators.payloads import HTTP_OK, array_replies, diagnose, documents, faults, flatten
 from feedlake.schemas import BOOLEAN, DATE, INT, LONG, TEXT, TIME, record
 from feedlake.session import concurrently
 from feedlake.sinks.bucketed import BucketedTable
@@ -34,9 +34,8 @@ def start_standings_ingest(replies: DataFrame, lake: Lake, trigger: Trigger = UN
     rejects = lake.reply_log("streamed_rejects", record(PLACE, league_id=LONG, reason=TEXT, error=TEXT, offending_text=TEXT))
 
     def ingest(batch: DataFrame, number: int) -> None:
-        objects, faults = triage(each_once(batch))
-        rows = objects.select(*PLACE.names, *field_values(layouts.STANDINGS))
-        concurrently(lake.spark, lambda: standings.add(rows, batch), lambda: rejects.add(faults, batch))
+        rows = flatten(documents(each_once(batch)), layouts.STANDINGS, keep=PLACE.names)
+        concurrently(lake.spark, lambda: standings.add(rows, batch), lambda: rejects.add(faults(batch).distinct(), batch))
 
     return for_each_batch(replies, lake, "standings_ingest", ingest, trigger)
 

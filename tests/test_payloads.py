@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedlake import layouts
 from feedlake.functions import json_values as js
 from feedlake.operators.flat_map import OUTPUT_BATCH_ROWS, flat_map
-from feedlake.operators.payloads import Field, Layout, diagnose, flatten, parse_bodies, triage
+from feedlake.operators.payloads import Field, Layout, diagnose, document_as, documents, faults, flatten, parse_bodies
 from feedlake.schemas import LONG, record
 from tests.support import bag, final_plan, frame, tuples
 
@@ -70,7 +70,7 @@ def test_values_by_type(spark):
         '{"a": true}': ("object", '{"a":true}', None, None, None),
     }
     readers = (js.json_type, js.text, js.integer, js.whole_number, js.string_or_digits)
-    rows = parsed(spark, *cases).select("body", *[read(F.col("document")).alias(read.__name__) for read in readers])
+    rows = parsed(spark, *cases).select("body", *[read(document_as("variant")).alias(read.__name__) for read in readers])
     assert {body: tuple(values) for body, *values in tuples(rows)} == cases
 
 
@@ -87,11 +87,10 @@ def test_each_unusable_reply_gets_its_first_problem(spark):
     assert {(status, body): problem for status, body, problem in tuples(diagnosed)} == cases
 
 
-def test_triage_accounts_for_every_element_once(spark):
+def test_every_element_is_either_flattened_or_a_fault(spark):
     replies = frame(spark, "status int, body string", [(200, '[{}, null, "{}", {"a": 1}]'), (200, "[]"), (503, "[{}]")])
-    objects, faults = triage(replies)
-    assert bag(objects.select("element_index")) == bag([(1,), (4,)])
-    assert bag(faults.select("element_index", "reason", "offending_text")) == bag(
+    assert bag(flatten(documents(replies), Layout(fields=()), keep=["element_index"])) == bag([(1,), (4,)])
+    assert bag(faults(replies).select("element_index", "reason", "offending_text")) == bag(
         [(2, "null_element", "null"), (3, "not_object", '"{}"'), (0, "http_error", "[{}]")]
     )
 
@@ -105,6 +104,13 @@ def test_a_layout_can_follow_any_arrays_and_read_from_any_level(spark):
     assert tuples(flatten(parsed(spark, json.dumps(body)), layout)) == [(5, "A"), (5, None)]
 
 
+def test_fields_may_share_an_object_with_the_array_but_not_contain_each_other(spark):
+    layout = Layout(arrays=("", "league.table"), fields=(Field("league", "league.id", up=1), Field("rank", "the rank")))
+    assert tuples(flatten(parsed(spark, '[{"league": {"id": 5, "table": [{"the rank": 1}]}}]'), layout)) == [("5", "1")]
+    with pytest.raises(ValueError, match="part of that value"):
+        Layout(fields=(Field("venue", "venue"), Field("city", "venue.city"))).shape()
+
+
 @pytest.mark.parametrize("layout", [layouts.WIDE_TEAMS, layouts.SEASON_STANDINGS])
 def test_a_body_is_parsed_once_and_without_python(spark, messy_dir, layout):
     replies = diagnose(spark.read.parquet(f"{messy_dir}/team_replies.parquet")).where(F.col("problem").isNull())
