@@ -36,6 +36,10 @@ def run_id_column(name: str) -> Column:
     return F.translate(to_the_second, " -:", "-")
 
 
+def minute_start(name: str) -> Column:
+    return hour_start(name) + F.make_dt_interval(mins=F.minute(name))
+
+
 def hour_start(name: str) -> Column:
     return F.to_date(name).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(name))
 

@@ -45,7 +45,7 @@ def _with_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def nearest_ends(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """For directed edges (``node``, ``target``), how far each node is from a node without outgoing edges.
+    """For edges (``node``, ``target``, ``length``), how far each node is from a node without outgoing edges.
 
     ``steps`` is the length of the shortest such path and ``end`` the smallest node that paths of
     that length lead to; both are null if there is no path. Besides its edges, every node follows one
@@ -69,7 +69,7 @@ def nearest_ends(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _follow_once(state: DataFrame, edges: DataFrame) -> DataFrame:
     shortcuts = state.select("node", "target", "length", F.col("best").alias("before"), F.lit(True).alias("is_shortcut"))
     beyond = state.select("node", "target", "length", "best").toDF("target", "next_target", "next_length", "reached")
-    moves = lookup(union_all([shortcuts, edges.withColumn("length", F.lit(1))]), beyond, ["target"])
+    moves = lookup(union_all([shortcuts, edges]), beyond, ["target"])
 
     reached, length = F.col("reached"), F.col("length")
     offer = F.when(reached.isNotNull(), F.struct((reached["steps"] + length).alias("steps"), reached["end"].alias("end")))

@@ -19,6 +19,9 @@ PAIRS_PER_TASK = 4_000_000
 MAX_HEAVY_KEYS = 1_000
 MAX_GRID_TASKS = 100_000
 
+SPANS = (times.month_start, F.to_date, times.hour_start, times.minute_start)
+VERSIONS_PER_SPAN = 64
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
@@ -83,20 +86,15 @@ def many_to_many_left_join(
     return ordinary.unionByName(pairs.select(*ordinary.columns))
 
 
-def as_of_join(
-    rows: DataFrame,
-    versions: DataFrame,
-    key: str,
-    time: str,
-    version_time: str,
-    span: Callable[[str], Column] = times.month_start,
-) -> DataFrame:
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, version_time: str) -> DataFrame:
     """Give each row the columns of its key's last version that is not later than the row.
 
-    ``versions`` has one row per non-null key and ``version_time``. Time is cut into spans, and each
-    span that has rows inherits the version in force at its start. A row is then compared with the
-    versions of its own span only, and the rows of a key are never sorted together.
+    ``versions`` has one row per non-null key and ``version_time``. Time is cut into spans that hold
+    few versions of any key, and each span that has rows inherits the version in force at its start.
+    A row is then compared with the versions of its own span only, and the rows of a key are never
+    sorted together.
     """
+    span = _longest_sparse_span(versions, key, version_time)
     columns = [name for name in versions.columns if name not in (key, version_time)]
     version = F.struct(version_time, *columns).alias("_version")
     own = versions.select(key, span(version_time).alias("_span"), version)
@@ -118,6 +116,14 @@ def as_of_join(
     return joined.select(*rows.columns, "_version.*").drop("_span")
 
 
+def _longest_sparse_span(versions: DataFrame, key: str, time: str) -> Callable[[str], Column]:
+    for span in SPANS[:-1]:
+        (most,) = versions.groupBy(key, span(time)).count().agg(F.max("count")).first()
+        if (most or 0) <= VERSIONS_PER_SPAN:
+            return span
+    return SPANS[-1]
+
+
 def _heavy_keys(left: DataFrame, right: DataFrame, pairs_per_task: int) -> list[tuple]:
     """(key, left rows, right rows) of the keys that are too much work for one task."""
     sides = union_all([left.toDF("key").withColumn("left", F.lit(1)), right.toDF("key").withColumn("right", F.lit(1))])

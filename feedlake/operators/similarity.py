@@ -19,7 +19,7 @@ from feedlake.scratch import materialize
 CROWDED_BLOCK = 100
 
 MAX_EDITS = 2
-SEGMENTS = 8
+SEGMENTS = 6
 
 GRAM_LENGTH = 3
 # (bands, hashes per band) at the first level and within crowded blocks. A pair with similarity 0.7
@@ -31,12 +31,12 @@ LEAST_SIMILARITY = 0.7
 def within_two_edits(probes: DataFrame, indexed: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
     """Every (``probe``, ``indexed``) pair of two one-column frames with an edit ``distance`` of at most 2.
 
-    An indexed string is cut into eight segments. Two edits damage at most two of them, so a close
-    pair agrees on the other six. The indexed string gets one block for each choice of two segments,
+    An indexed string is cut into six segments. Two edits damage at most two of them, so a close
+    pair agrees on the other four. The indexed string gets one block for each choice of two segments,
     and the probe one for each choice and each way in which the two can have changed in length. In a
     crowded block the same is done again with just the two segments. No pair is lost.
 
-    Probes get about ten times as many blocks, so they should be the smaller side.
+    Probes get about eight times as many blocks, so they should be the smaller side.
     """
     probes, indexed = (
         rows.toDF(name).select(name, F.col(name).alias("rest"), F.lit(0).alias("block"))
@@ -45,11 +45,12 @@ def within_two_edits(probes: DataFrame, indexed: DataFrame, crowded_block: int =
     unchanged = [(i, j, 0, 0) for i, j in itertools.combinations(range(SEGMENTS), 2)]
     candidates = []
     while True:
-        probes, indexed = _segment_blocks(probes, _damage_patterns()), _segment_blocks(indexed, unchanged)
+        probes = _segment_blocks(probes, _damage_patterns())
+        indexed = materialize(_segment_blocks(indexed, unchanged), "blocks")
         # Once only two characters are left, all the strings of a block are within two edits.
         crowded = _crowded(indexed.where(F.length("rest") > MAX_EDITS), crowded_block)
         settled = indexed if crowded is None else lookup(indexed, crowded, ["block"], "left_anti")
-        candidates.append(_meet(probes.select("block", "probe"), settled.select("block", "indexed")))
+        candidates.append(settled.select("block", "indexed").join(probes.select("block", "probe"), "block"))
         if crowded is None:
             break
         probes, indexed = (materialize(lookup(side, crowded, ["block"], "left_semi").distinct()) for side in (probes, indexed))
@@ -60,11 +61,11 @@ def within_two_edits(probes: DataFrame, indexed: DataFrame, crowded_block: int =
 
 def _damage_patterns() -> list[tuple[int, int, int, int]]:
     """(first segment, second segment, growth of the first, growth of the second) for up to two edits."""
+    one_edit_each = list(itertools.product((-1, 0, 1), repeat=2))
+    # For neighbouring segments only the total matters, which also covers two edits in one segment.
+    in_total = [(0, growth) for growth in range(-MAX_EDITS, MAX_EDITS + 1)]
     pairs = itertools.combinations(range(SEGMENTS), 2)
-    one_each = [(*pair, *growth) for pair in pairs for growth in itertools.product((-1, 0, 1), repeat=2)]
-    both_in_one = [(i, i + 1, growth, 0) for i in range(SEGMENTS - 1) for growth in (-2, 2)]
-    both_in_last = [(SEGMENTS - 2, SEGMENTS - 1, 0, growth) for growth in (-2, 2)]
-    return one_each + both_in_one + both_in_last
+    return [(i, j, *growth) for i, j in pairs for growth in (in_total if j == i + 1 else one_edit_each)]
 
 
 def _segment_blocks(rows: DataFrame, patterns: list[tuple[int, int, int, int]]) -> DataFrame:
@@ -109,14 +110,15 @@ def similar_by_grams(strings: DataFrame, threshold: float = LEAST_SIMILARITY, cr
         rows = materialize(_minhash_blocks(rows, bands, hashes), "bands")
         crowded = _crowded(rows, crowded_block) if level < len(BANDINGS) else None
         settled = rows if crowded is None else lookup(rows, crowded, ["block"], "left_anti")
-        candidates.append(_meet(settled.toDF("a", "block"), settled.toDF("b", "block")).where("a < b"))
+        candidates.append(settled.toDF("a", "block").join(settled.toDF("b", "block"), "block").where("a < b"))
         if crowded is None:
             break
         rows = lookup(rows, crowded, ["block"], "left_semi")
 
     pairs = spread(union_all(candidates).select("a", "b"), "a", "b").distinct()
+    with_grams = pairs.withColumns({"grams_a": grams("a"), "grams_b": grams("b")})
     # The generator keeps the filter, and with it the costly comparison, behind the removal of repeats.
-    scored = pairs.withColumn("similarity", F.explode(F.array(jaccard(grams("a"), grams("b")))))
+    scored = with_grams.select("a", "b", F.explode(F.array(jaccard(F.col("grams_a"), F.col("grams_b")))).alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)
 
 
@@ -137,8 +139,3 @@ def _crowded(rows: DataFrame, crowded_block: int) -> DataFrame | None:
     sizes = rows.groupBy("block").count()
     crowded = materialize(sizes.where(F.col("count") > crowded_block).select("block"), "crowded")
     return None if crowded.isEmpty() else crowded
-
-
-def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
-    # Size estimates don't see the rows multiply into blocks, so a broadcast must not be left to them.
-    return left.join(right.hint("merge"), "block")

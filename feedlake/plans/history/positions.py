@@ -9,6 +9,7 @@ from feedlake.functions import times
 from feedlake.operators.joins import lookup
 from feedlake.operators.sequences import number_in_time
 from feedlake.plans.cleaning import readable_standings, run_positions
+from feedlake.scratch import materialize
 from feedlake.sources.tables import load_table
 
 DAYS_PER_WEEK = 7
@@ -46,11 +47,14 @@ def leader_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken spell of runs in which a team was first in its league, and the run that ended it."""
     team = ["league_id", "team_id"]
     standings = readable_standings(load_table(spark, data_dir, "standing_snapshots"))
-    leads = number_in_time(standings.where(F.col("position") == 1).select(*team, "run_at").distinct(), team, "run_at")
+    # One pass leaves each run's leaders and one row, without a team, for all the others.
+    leader = F.when(F.col("position") == 1, F.col("team_id")).alias("team_id")
+    tops = materialize(standings.select("league_id", "run_at", leader).distinct(), "leaders")
+    leads = number_in_time(tops.dropna(), team, "run_at")
     # Within a spell the league's runs and the team's leads count up together.
     spell = (F.col("run_number") - F.col("ordinal")).alias("spell")
     return (
-        lookup(leads, league_runs(standings), ["league_id", "run_at"])
+        lookup(leads, league_runs(tops), ["league_id", "run_at"])
         .groupBy(*team, spell)
         .agg(
             F.min("run_at").alias("first_run_at"),

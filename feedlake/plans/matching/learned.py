@@ -1,8 +1,9 @@
 """Learn from the hand-made links how the providers' spellings differ, and propose the missing links.
 
-Candidates are pairs of names that are nearly equal, as a whole or without the words that many clubs
-share. A logistic regression scores them. It sees which words only one name has, so it learns that a
-stray "FC" is harmless while "II" marks another team.
+A name's core is what is left of it without the words that many clubs share. Two names are candidates
+if the core of one is the core or a word of the other, or, failing that, if the cores are nearly
+equal. A logistic regression scores the candidates. It sees which words only one name has, so it
+learns that a stray "FC" is harmless while "II" marks another team.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from feedlake.functions import text, times
 from feedlake.operators.frames import greatest_per_key, union_all
 from feedlake.operators.joins import lookup
-from feedlake.operators.similarity import grams, jaccard, within_two_edits
+from feedlake.operators.similarity import MAX_EDITS, grams, jaccard, within_two_edits
 from feedlake.plans.cleaning import named_teams, newest_links
 from feedlake.scratch import materialize
 from feedlake.session import concurrently
@@ -85,29 +86,41 @@ def _common_words(names: DataFrame) -> list[str]:
 
 
 def _candidate_names(names_1: DataFrame, names_2: DataFrame) -> DataFrame:
-    """Pairs of names with the edit ``distance`` of their cores: the uncommon words, or all if there are none."""
+    """Pairs of names with their cores. One side of every match is a whole core, which few names share."""
     common = _common_words(union_all([names_1.toDF("name"), names_2.toDF("name")]))
+    first, second = concurrently(
+        names_1.sparkSession,
+        lambda: materialize(_with_cores(names_1.toDF("name"), common).toDF("name_1", "core_1", "words_1")),
+        lambda: materialize(_with_cores(names_2.toDF("name"), common).toDF("name_2", "core_2", "words_2")),
+    )
+    unmatched = first.join(second.select(F.col("core_2").alias("core_1")).distinct(), "core_1", "left_anti")
+    close = within_two_edits(unmatched.select("core_1").distinct(), second.select("core_2").distinct())
+    matches = [
+        first.join(second, F.col("core_1") == F.col("core_2")),
+        first.join(second.withColumn("core_1", F.explode("words_2")), "core_1"),
+        first.withColumn("core_2", F.explode("words_1")).join(second, "core_2"),
+        close.toDF("core_1", "core_2", "distance").join(first, "core_1").join(second, "core_2"),
+    ]
+    return union_all(pairs.select("name_1", "name_2", "core_1", "core_2") for pairs in matches).distinct()
 
-    def with_core(names: DataFrame, name: str, core: str) -> DataFrame:
-        uncommon = F.concat_ws("", F.filter(_words(name), lambda word: ~word.isin(common)))
-        cored = names.withColumn(core, F.coalesce(F.nullif(uncommon, F.lit("")), F.replace(name, F.lit(" "))))
-        return materialize(cored.where(F.col(name) != ""))
 
-    probes, indexed = with_core(names_1, "name_1", "probe"), with_core(names_2, "name_2", "indexed")
-    close = within_two_edits(probes.select("probe").distinct(), indexed.select("indexed").distinct())
-    return close.join(probes, "probe").join(indexed, "indexed")
+def _with_cores(names: DataFrame, common: list[str]) -> DataFrame:
+    """Each name, its core, and its uncommon words if there are several. A name of common words is its own core."""
+    uncommon = F.filter(_words("name"), lambda word: ~word.isin(common))
+    named = names.where(F.col("name") != "").withColumn("uncommon", uncommon)
+    core = F.concat_ws("", F.when(F.size("uncommon") > 0, F.col("uncommon")).otherwise(_words("name")))
+    return named.select("name", core, F.when(F.size("uncommon") > 1, F.array_distinct("uncommon")))
 
 
 def _described(pairs: DataFrame) -> DataFrame:
-    words_1, words_2, distance = _words("name_1"), _words("name_2"), F.col("distance")
+    words_1, words_2 = _words("name_1"), _words("name_2")
     only_1, only_2 = F.array_except(words_1, words_2), F.array_except(words_2, words_1)
+    edits = F.levenshtein("core_1", "core_2", MAX_EDITS)
     return pairs.select(
         "name_1",
         "name_2",
         F.concat(F.transform(only_1, lambda word: F.concat(F.lit("+"), word)), only_2).alias("odd_words"),
-        (distance == 0).cast("double").alias("same_core"),
-        (distance == 1).cast("double").alias("one_edit"),
-        (distance / F.length("indexed")).alias("edit_share"),
+        *[(edits == count).cast("double").alias(f"edits_{count}") for count in range(MAX_EDITS + 1)],
         F.coalesce(jaccard(grams("name_1"), grams("name_2")), F.lit(0.0)).alias("gram_share"),
         (F.size(only_1) / F.size(words_1)).alias("added_share"),
         (F.size(only_2) / F.size(words_2)).alias("dropped_share"),

@@ -12,7 +12,7 @@ from feedlake.operators.similarity import GRAM_LENGTH, LEAST_SIMILARITY, similar
 from feedlake.plans.cleaning import complete_links, named_teams
 from feedlake.scratch import materialize
 from feedlake.session import concurrently
-from feedlake.sources.tables import load_table
+from feedlake.sources.tables import load_table, load_tables
 
 # Shorter names are within two edits of too many others for that to mean anything.
 SHORTEST_FORM = 5
@@ -23,11 +23,13 @@ def crosswalk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Case, spaces and punctuation don't count, and any name that either team has had may match.
     """
-    linked = complete_links(load_table(spark, data_dir, "team_crosswalk")).select("p1_team_id").distinct()
-    first = _name_forms(load_table(spark, data_dir, "season_standings")).toDF("p1_team_id", "probe")
-    second = _name_forms(load_table(spark, data_dir, "raw_teams")).toDF("p2_team_id", "indexed")
+    season_standings, raw_teams, crosswalk = load_tables(spark, data_dir, "season_standings", "raw_teams", "team_crosswalk")
+    linked = complete_links(crosswalk).select(F.col("p1_team_id").alias("team_id")).distinct()
+    unlinked_names = lookup(named_teams(season_standings).distinct(), linked, ["team_id"], "left_anti")
     unlinked, partners = concurrently(
-        spark, lambda: materialize(lookup(first, linked, ["p1_team_id"], "left_anti")), lambda: materialize(second)
+        spark,
+        lambda: materialize(_name_forms(unlinked_names).toDF("p1_team_id", "probe")),
+        lambda: materialize(_name_forms(named_teams(raw_teams)).toDF("p2_team_id", "indexed")),
     )
     close = within_two_edits(unlinked.select("probe").distinct(), partners.select("indexed").distinct())
     return (
@@ -60,6 +62,6 @@ def approx_duplicate_teams(spark: SparkSession, data_dir: str, *, threshold: flo
     )
 
 
-def _name_forms(teams: DataFrame) -> DataFrame:
-    forms = named_teams(teams).select("team_id", text.name_form("team_name").alias("form"))
+def _name_forms(names: DataFrame) -> DataFrame:
+    forms = names.select("team_id", text.name_form("team_name").alias("form"))
     return forms.where(F.length("form") >= SHORTEST_FORM).distinct()

@@ -87,17 +87,37 @@ def league_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     A league whose champions never move is a top league. Leagues that only feed each other have no tier.
     """
     played = load_table(spark, data_dir, "season_standings").dropna(subset=["league_id", "season", "team_id"])
-    champions = played.where(F.col("rank") == 1).select(
-        "team_id", (F.col("season") + 1).alias("season"), F.col("league_id").alias("node")
-    )
-    appearances = played.select("team_id", "season", F.col("league_id").alias("target")).distinct()
-    promotions = lookup(appearances, champions.distinct(), ["team_id", "season"]).where("node <> target")
-    feeds = materialize(promotions.select("node", "target").distinct(), "promotions")
-    return nearest_ends(played.select(F.col("league_id").alias("node")), feeds).select(
-        F.col("node").alias("league_id"), (F.col("steps") + 1).cast("int").alias("tier"), F.col("end").alias("top_league_id")
+    paths = nearest_ends(played.select(_league_node("league_id").alias("node")), materialize(_promotions(played)))
+    return paths.where(F.col("node.league_id").isNotNull()).select(
+        "node.league_id", (F.col("steps") + 1).cast("int").alias("tier"), F.col("end.league_id").alias("top_league_id")
     )
 
 
+def _promotions(played: DataFrame) -> DataFrame:
+    """Edges from each league to where its champions play the next season.
+
+    An id that is found in several leagues at once becomes a junction between them, so that the
+    leagues it comes from and goes to are added up and not multiplied.
+    """
+    team = ["team_id", "season"]
+    whereabouts = played.groupBy(*team).agg(F.min("league_id").alias("lowest"), F.max("league_id").alias("highest"))
+    champions = played.where(F.col("rank") == 1).withColumn("season", F.col("season") + 1)
+    moves = lookup(champions, whereabouts, team).where("league_id <> lowest OR league_id <> highest")
+
+    in_several = F.col("lowest") != F.col("highest")
+    junction = F.struct(F.lit(None).cast("long").alias("league_id"), *team)
+    target = F.when(in_several, junction).otherwise(_league_node("lowest"))
+    departures = moves.select(_league_node("league_id"), target, F.lit(1))
+    scattered = lookup(played, moves.where(in_several).select(*team).distinct(), team, "left_semi")
+    arrivals = scattered.select(junction, _league_node("league_id"), F.lit(0))
+    return departures.union(arrivals).toDF("node", "target", "length").distinct()
+
+
+def _league_node(name: str) -> Column:
+    nothing = F.lit(None).cast("long")
+    return F.struct(F.col(name).alias("league_id"), nothing.alias("team_id"), nothing.alias("season"))
+
+
 def in_season_before(name: str, per: str) -> Column:
     """A column's value one season earlier, or null, for rows that are already down to one per key and season."""
     by_season = Window.partitionBy(per).orderBy("season")

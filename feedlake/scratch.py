@@ -33,7 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.startswith("local"):
         return _single_machine_folder()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 

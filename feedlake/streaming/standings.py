@@ -59,7 +59,7 @@ def start_position_tracking(snapshots: DataFrame, lake: Lake, trigger: Trigger =
 
     A late run can land between any two earlier ones, so all positions are logged, by month. A batch
     recounts only the months that it touches, for the teams that it brings, and then adds up those
-    teams' monthly counts. Its cost doesn't grow with the length of the log.
+    teams' monthly counts. The rest of the log isn't read.
     """
     log = lake.table("position_log", record(TEAM, run_at=TIME, position=INT, month=DATE), partition_by=["month"])
     monthly = lake.table("monthly_moves", record(TEAM, MOVES, EDGES, month=DATE), partition_by=["month"])

@@ -42,6 +42,7 @@ def test_nearest_ends_with_ties_cycles_and_a_long_chain(spark, monkeypatch):
     edges = {tuple(rng.sample(range(200), 2)) for _ in range(400)}
     edges |= {*itertools.pairwise(range(300, 900)), (950, 951), (951, 952), (952, 950), (953, 950), (954, 950), (954, 999)}
     passes = count_passes(monkeypatch)
-    found = graphs.nearest_ends(frame(spark, "node long", zip(nodes)), frame(spark, "node long, target long", edges))
+    steps = frame(spark, "node long, target long, length long", [(*edge, 1) for edge in edges])
+    found = graphs.nearest_ends(frame(spark, "node long", zip(nodes)), steps)
     assert bag(found) == bag(breadth_first(nodes, edges))
     assert len(passes) < 15

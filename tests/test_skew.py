@@ -60,11 +60,12 @@ def test_heavy_keys_are_joined_exactly_and_evenly(spark):
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 200 * 300 / 5
 
 
-def test_as_of_join_takes_the_last_version_up_to_each_row(spark):
+@pytest.mark.parametrize("count, tick", [(25, timedelta(days=1)), (900, timedelta(minutes=9)), (900, timedelta(seconds=2))])
+def test_as_of_join_takes_the_last_version_up_to_each_row(spark, count, tick):
     rng = random.Random(1)
-    versions = sorted({(rng.choice("aab"), START + timedelta(days=rng.randrange(0, 400, 10))) for _ in range(25)})
+    versions = sorted({(rng.choice("aab"), START + tick * rng.randrange(400)) for _ in range(count)})
     versions = [(key, since, rng.choice([None, 1, 2, 3])) for key, since in versions]
-    rows = [(rng.choice(["a", "b", "c", None]), START + timedelta(days=rng.randrange(-40, 900, 5))) for _ in range(600)]
+    rows = [(rng.choice(["a", "b", "c", None]), START + tick * rng.randrange(-40, 900)) for _ in range(600)]
 
     def in_force(key, time):
         return max([(since, value) for k, since, value in versions if k == key and since <= time], default=(None, None))
