@@ -38,10 +38,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _with_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    drawn = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node")) for end in "ab"])
-    leaders = edges.select(F.explode(F.array("a", "b")).alias("node"), drawn.alias("drawn")).groupBy("node")
-    leaders = leaders.agg(F.min("drawn")["node"])
-    return lookup(lookup(edges, leaders.toDF("a", "a_leader"), ["a"]), leaders.toDF("b", "b_leader"), ["b"])
+    lots = [F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node")) for end in "ab"]
+    nodes = (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("drawn"))
+        .groupBy("node")
+        .agg(F.min("drawn")["node"], F.count("*") == 1)
+    )
+    for end in "ab":
+        edges = lookup(edges, nodes.toDF(end, f"{end}_choice", f"{end}_is_leaf"), [end])
+    # A node with a single neighbour goes where that one goes, so a star collapses in one pass.
+    leaders = [
+        F.when(F.col(f"{end}_is_leaf"), F.col(f"{other}_choice")).otherwise(F.col(f"{end}_choice"))
+        for end, other in ("ab", "ba")
+    ]
+    return edges.select("a", "b", *leaders).toDF("a", "b", "a_leader", "b_leader")
 
 
 def nearest_ends(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import functools
 import math
 import operator
 from collections.abc import Callable, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from feedlake.functions import times
 from feedlake.operators.frames import union_all
 from feedlake.scratch import materialize
 
+ROWS_PER_TASK = 250_000
 PAIRS_PER_TASK = 4_000_000
-# A key outside the heaviest thousand gives under 0.1% of the output and takes the ordinary join.
+# A key outside the heaviest thousand is under 0.1% of the work and takes the ordinary join.
 MAX_HEAVY_KEYS = 1_000
-MAX_GRID_TASKS = 100_000
+MAX_TASKS_PER_KEY = 100_000
 
 SPANS = (times.month_start, F.to_date, times.hour_start, times.minute_start)
 VERSIONS_PER_SPAN = 64
@@ -38,6 +40,33 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """``lookup`` for rows that come straight from files and may hold masses of exact copies.
+
+    Copies compress to almost nothing, so adaptive execution, which goes by bytes, overlooks them.
+    Here the keys are counted first. The rows of a hot key are divided by the input partition that
+    they come from, and the table's rows for that key are repeated for each part.
+    """
+    size = F.col("count")
+    hottest = rows.groupBy(*keys).count().where(size > rows_per_task).orderBy(size.desc(), *keys).limit(MAX_HEAVY_KEYS)
+    parts = F.least(F.ceil(size / rows_per_task), F.lit(MAX_TASKS_PER_KEY))
+    hot = F.broadcast(hottest.select(*keys, parts.alias("_parts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup(side, hot, keys, "left").fillna({"_parts": 1}).withColumn("_salt", salt).drop("_parts")
+
+    divided = salted(rows, F.spark_partition_id() % F.col("_parts"))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    return lookup(divided, repeated, [*keys, "_salt"], how, where).drop("_salt")
+
+
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """A left join from a table with one row per key to a table with any number of rows per key.
 
@@ -48,10 +77,15 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     return union_all([childless, lookup(children, parents, [key])])
 
 
-def many_to_many_left_join(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, pairs_per_task: int = PAIRS_PER_TASK
+def many_to_many_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: Literal["inner", "left"] = "inner",
+    pairs_per_task: int = PAIRS_PER_TASK,
 ) -> DataFrame:
-    """A left join in which a key may repeat on both sides. The sides share no column name.
+    """A join in which a key may repeat on both sides. The sides share no column name.
 
     Adaptive execution judges a partition by its input, not by the pairs that come out. So the keys
     are counted first, and the pairs of each heavy key are laid out as a grid whose cells go to
@@ -60,10 +94,10 @@ def many_to_many_left_join(
     matches = F.col(left_key) == F.col(right_key)
     heavy = _heavy_keys(left.select(left_key), right.select(right_key), pairs_per_task)
     if not heavy:
-        return left.join(right, matches, "left")
+        return left.join(right, matches, how)
 
     grids = {key: _grid(left_rows, right_rows, pairs_per_task) for key, left_rows, right_rows in heavy}
-    tasks = min(MAX_GRID_TASKS, sum(height * width for height, width in grids.values()))
+    tasks = min(MAX_TASKS_PER_KEY, sum(height * width for height, width in grids.values()))
     key_type = left.schema[left_key].dataType.simpleString()
     shapes = left.sparkSession.createDataFrame(
         [(key, *shape) for key, shape in grids.items()], f"_key {key_type}, _row_count int, _column_count int"
@@ -82,7 +116,7 @@ def many_to_many_left_join(
     pairs = cells(left, left_key, "_row", "_column").join(
         cells(right, right_key, "_column", "_row").hint("merge"), ["_key", "_row", "_column"]
     )
-    ordinary = light(left, left_key).join(light(right, right_key), matches, "left")
+    ordinary = light(left, left_key).join(light(right, right_key), matches, how)
     return ordinary.unionByName(pairs.select(*ordinary.columns))
 
 
@@ -112,7 +146,7 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, versio
     within_span = Window.partitionBy(key, "_span").orderBy(since)
     periods = own.unionByName(inherited).withColumn("_until", F.lead(since).over(within_span))
     in_force = (since <= F.col(time)) & (until.isNull() | (F.col(time) < until))
-    joined = lookup(rows, periods, [key, "_span"], "left", where=in_force)
+    joined = salted_lookup(rows, periods, [key, "_span"], "left", where=in_force)
     return joined.select(*rows.columns, "_version.*").drop("_span")
 
 
@@ -141,6 +175,6 @@ def _heavy_keys(left: DataFrame, right: DataFrame, pairs_per_task: int) -> list[
 def _grid(left_rows: int, right_rows: int, pairs_per_task: int) -> tuple[int, int]:
     """Into how many parts to cut each side. Square cells need the fewest copies of the rows."""
     left_rows = max(left_rows, 1)
-    cells = min(MAX_GRID_TASKS, math.ceil(left_rows * right_rows / pairs_per_task))
+    cells = min(MAX_TASKS_PER_KEY, math.ceil(left_rows * right_rows / pairs_per_task))
     height = max(1, min(cells, round(math.sqrt(cells * left_rows / right_rows))))
     return height, math.ceil(cells / height)

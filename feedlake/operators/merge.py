@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import lookup
+from feedlake.operators.joins import lookup, salted_lookup
 
 
-def replace_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> DataFrame:
-    """The changes take the place of all stored rows with their keys. Other rows stay.
+def replace_keys(stored: DataFrame, changes: DataFrame, keys: DataFrame, *, unique: bool = False) -> DataFrame:
+    """The changes take the place of all stored rows with one of the distinct ``keys``. Other rows stay.
 
-    If the distinct keys are known beforehand, passing them as ``replaced`` spares computing the changes twice.
+    ``unique`` promises that no key is stored twice, which spares the search for hot keys.
     """
-    replaced = changes.select(*keys).distinct() if replaced is None else replaced
-    return lookup(stored, replaced, keys, "left_anti").unionByName(changes)
+    join = lookup if unique else salted_lookup
+    return join(stored, keys, keys.columns, "left_anti").unionByName(changes)
 
 
 def screen_changes(changes: DataFrame, keys: Sequence[str], has_key: Column) -> DataFrame:
@@ -31,4 +31,4 @@ def label_actions(merged: DataFrame, before: DataFrame, changes: DataFrame, keys
     """Add ``action`` to a merged table: 'updated', 'inserted' or 'kept'. Changes have unique keys."""
     existing = before.select(*keys).distinct().withColumn("action", F.lit("updated"))
     actions = changes.select(*keys).join(existing, list(keys), "left").fillna({"action": "inserted"})
-    return lookup(merged, actions, keys, "left").fillna({"action": "kept"})
+    return salted_lookup(merged, actions, keys, "left").fillna({"action": "kept"})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions import text
+from feedlake.operators.joins import salted_lookup
 from feedlake.schemas import TEAM_ATTRIBUTES
 
 # The season that provider 2's current standings belong to.
@@ -23,6 +24,12 @@ def run_positions(snapshots: DataFrame) -> DataFrame:
     return readable_standings(snapshots).groupBy("league_id", "team_id", "run_at").agg(F.min("position").alias("position"))
 
 
+def latest_runs(snapshots: DataFrame) -> DataFrame:
+    """All rows of each league's latest run. Null, '' and 'None' each count as a league."""
+    latest = snapshots.groupBy("league_id").agg(F.max("run_at").alias("run_at"))
+    return salted_lookup(snapshots, latest, ["league_id", "run_at"], "left_semi")
+
+
 def team_runs(team_snapshots: DataFrame) -> DataFrame:
     """One whole row per team and run: the greatest, so that a filled value beats a null."""
     return (

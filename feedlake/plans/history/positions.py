@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions import times
-from feedlake.operators.joins import lookup
+from feedlake.operators.joins import lookup, salted_lookup
 from feedlake.operators.sequences import number_in_time
 from feedlake.plans.cleaning import readable_standings, run_positions
 from feedlake.scratch import materialize
@@ -30,7 +30,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = F.col("old_position"), F.col("new_position")
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved")
     return (
-        lookup(standings, league_runs(standings), ["league_id", "run_at"])
+        salted_lookup(standings, league_runs(standings), ["league_id", "run_at"])
         .select("league_id", "team_id", "position", F.posexplode(sides).alias("is_old", "run_at"))
         .where(F.col("run_at").isNotNull())
         .groupBy("league_id", "run_at", "team_id")

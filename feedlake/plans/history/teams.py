@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.functions import times
-from feedlake.operators.joins import as_of_join, lookup
+from feedlake.operators.joins import as_of_join
 from feedlake.operators.sequences import stretches
-from feedlake.plans.cleaning import team_runs
+from feedlake.plans.cleaning import latest_runs, team_runs
 from feedlake.plans.models.gold import join_standings
 from feedlake.sinks.lake import Lake
 from feedlake.sources.tables import load_table
@@ -31,8 +31,7 @@ def standings_as_of(standing_snapshots: DataFrame, moment: datetime) -> DataFram
     """Each league's last run as far as it had been stored by then. Leagues are fetched on their own schedules."""
     then = times.moment(moment)
     known = standing_snapshots.where((F.col("run_at") <= then) & (F.col("stored_at") <= then)).drop("stored_at")
-    last_runs = known.groupBy("league_id").agg(F.max("run_at").alias("run_at"))
-    return lookup(known, last_runs, ["league_id", "run_at"], "left_semi")
+    return latest_runs(known)
 
 
 def gold_as_of(spark: SparkSession, data_dir: str, *, moment: datetime = DEFAULT_MOMENT) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators.graphs import connected_components
-from feedlake.operators.joins import lookup
+from feedlake.operators.joins import lookup, many_to_many_join
 from feedlake.plans.cleaning import CURRENT_SEASON, complete_links, newest_links, readable_standings
 from feedlake.schemas import PROVIDER_1, PROVIDER_2
 from feedlake.scratch import materialize
@@ -22,16 +22,17 @@ def provider_reconciliation(spark: SparkSession, data_dir: str, *, season: int =
         .groupBy(F.col("league_id").alias("p1_league_id"), F.col("team_id").alias("p1_team_id"))
         .agg(F.min("rank").alias("rank"))
     )
-    # Many teams wrongly linked to one id are counted here and compared once per rank.
     linked = lookup(ranks, newest_links(load_table(spark, data_dir, "team_crosswalk")), ["p1_team_id"])
-    linked = linked.groupBy("p1_league_id", "p2_team_id", "rank").count()
+    # Many teams wrongly linked to one id are counted here and compared once per rank.
+    linked = materialize(linked.groupBy("p1_league_id", "p2_team_id", "rank").count(), "ranks")
     positions = (
         readable_standings(load_table(spark, data_dir, "raw_standings"))
-        .groupBy(F.col("league_id").alias("p2_league_id"), F.col("team_id").alias("p2_team_id"))
+        .groupBy(F.col("league_id").alias("p2_league_id"), "team_id")
         .agg(F.min("position").alias("position"))
     )
+    comparisons = many_to_many_join(linked, positions, "p2_team_id", "team_id")
     gap = F.abs(F.col("rank") - F.col("position"))
-    return linked.join(positions, "p2_team_id").groupBy("p1_league_id", "p2_league_id").agg(
+    return comparisons.groupBy("p1_league_id", "p2_league_id").agg(
         F.sum("count").alias("compared"),
         F.sum(F.when(gap == 0, F.col("count")).otherwise(0)).alias("agreeing"),
         F.max(gap).alias("max_gap"),

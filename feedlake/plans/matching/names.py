@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions import text
-from feedlake.operators.frames import union_all
-from feedlake.operators.joins import lookup
+from feedlake.operators.joins import lookup, many_to_many_join
 from feedlake.operators.similarity import GRAM_LENGTH, LEAST_SIMILARITY, similar_by_grams, within_two_edits
 from feedlake.plans.cleaning import complete_links, named_teams
 from feedlake.scratch import materialize
@@ -28,16 +27,12 @@ def crosswalk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     unlinked_names = lookup(named_teams(season_standings).distinct(), linked, ["team_id"], "left_anti")
     unlinked, partners = concurrently(
         spark,
-        lambda: materialize(_name_forms(unlinked_names).toDF("p1_team_id", "probe")),
-        lambda: materialize(_name_forms(named_teams(raw_teams)).toDF("p2_team_id", "indexed")),
-    )
-    close = within_two_edits(unlinked.select("probe").distinct(), partners.select("indexed").distinct())
-    return (
-        close.join(unlinked, "probe")
-        .join(partners, "indexed")
-        .groupBy("p1_team_id", "p2_team_id")
-        .agg(F.min("distance").alias("distance"))
+        lambda: materialize(_name_forms(unlinked_names).toDF("p1_team_id", "form")),
+        lambda: materialize(_name_forms(named_teams(raw_teams)).toDF("p2_team_id", "form")),
     )
+    close = within_two_edits(unlinked.select("form").distinct(), partners.select("form").distinct())
+    pairs = _team_pairs(close, unlinked, partners)
+    return pairs.groupBy("p1_team_id", "p2_team_id").agg(F.min("distance").alias("distance"))
 
 
 def approx_duplicate_teams(spark: SparkSession, data_dir: str, *, threshold: float = LEAST_SIMILARITY) -> DataFrame:
@@ -52,16 +47,21 @@ def approx_duplicate_teams(spark: SparkSession, data_dir: str, *, threshold: flo
     )
     teams = materialize(teams.where(F.length("form") >= GRAM_LENGTH), "forms")
     forms = teams.groupBy("form").count()
-    shared = forms.where(F.col("count") > 1).select(F.col("form").alias("a"), F.col("form").alias("b"), F.lit(1.0).alias("similarity"))
-    return (
-        union_all([shared, similar_by_grams(forms.select("form"), threshold)])
-        .join(teams.toDF("one", "a"), "a")
-        .join(teams.toDF("other", "b"), "b")
-        .where("a <> b OR one < other")
-        .select(F.least("one", "other").alias("team_id_a"), F.greatest("one", "other").alias("team_id_b"), "similarity")
+    shared = forms.where(F.col("count") > 1).select("form", "form", F.lit(1.0))
+    similar = similar_by_grams(forms.select("form"), threshold).union(shared)
+    pairs = _team_pairs(similar, teams.toDF("one", "form"), teams.toDF("other", "form")).where("a <> b OR one < other")
+    return pairs.select(
+        F.least("one", "other").alias("team_id_a"), F.greatest("one", "other").alias("team_id_b"), "similarity"
     )
 
 
+def _team_pairs(form_pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Turn pairs of forms into the pairs of teams that have them, however many namesakes there are."""
+    first, second = form_pairs.columns[:2]
+    with_left = materialize(form_pairs.join(left.withColumnRenamed("form", first), first), "pairs")
+    return many_to_many_join(with_left, right, second, "form")
+
+
 def _name_forms(names: DataFrame) -> DataFrame:
     forms = names.select("team_id", text.name_form("team_name").alias("form"))
     return forms.where(F.length("form") >= SHORTEST_FORM).distinct()

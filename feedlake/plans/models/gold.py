@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import json_values as js
 from feedlake.functions import text
-from feedlake.operators.joins import lookup, many_to_many_left_join, with_children
+from feedlake.operators.joins import lookup, many_to_many_join, with_children
 from feedlake.operators.payloads import Field, Layout, flatten
 from feedlake.plans.flattening.entities import current_team_lists
 from feedlake.sinks.lake import Lake
@@ -20,7 +20,7 @@ def join_standings(teams: DataFrame, standings: DataFrame) -> DataFrame:
     The team's id becomes ``team_key``. Repeated ids multiply, and '' and 'None' are ids like any
     other, so the records that came without an id can form a very heavy key.
     """
-    return many_to_many_left_join(teams.withColumnRenamed("team_id", "team_key"), standings, "team_key", "team_id")
+    return many_to_many_join(teams.withColumnRenamed("team_id", "team_key"), standings, "team_key", "team_id", "left")
 
 
 def gold_teams_standings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,12 +56,10 @@ def combined_gold(
     raw_teams: DataFrame, raw_standings: DataFrame, season_standings: DataFrame, crosswalk: DataFrame, season: int
 ) -> DataFrame:
     teams = raw_teams.where(text.is_present("team_id")).groupBy("team_id").agg(*_settled_attributes())
-    current = season_standings.where(F.col("season") == season).withColumnRenamed("team_id", "p1_team_id")
-    linked = lookup(current, newest_links(crosswalk), ["p1_team_id"])
-    standings = union_labelled(
-        "provider",
-        {PROVIDER_2: raw_standings, PROVIDER_1: linked.select(*_league_and_position(), F.col("p2_team_id").alias("team_id"))},
-    )
+    current = season_standings.where(F.col("season") == season)
+    places = current.select(F.col("team_id").alias("p1_team_id"), *_league_and_position()).distinct()
+    linked = lookup(places, newest_links(crosswalk).toDF("p1_team_id", "team_id"), ["p1_team_id"]).drop("p1_team_id")
+    standings = union_labelled("provider", {PROVIDER_2: raw_standings, PROVIDER_1: linked})
     return with_children(teams, standings.distinct(), "team_id").withColumnRenamed("team_id", "team_key")
 
 

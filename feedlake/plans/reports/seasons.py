@@ -101,14 +101,16 @@ def _promotions(played: DataFrame) -> DataFrame:
     """
     team = ["team_id", "season"]
     whereabouts = played.groupBy(*team).agg(F.min("league_id").alias("lowest"), F.max("league_id").alias("highest"))
-    champions = played.where(F.col("rank") == 1).withColumn("season", F.col("season") + 1)
+    titles = played.where(F.col("rank") == 1).select(*team, "league_id").distinct()
+    champions = titles.withColumn("season", F.col("season") + 1)
     moves = lookup(champions, whereabouts, team).where("league_id <> lowest OR league_id <> highest")
 
     in_several = F.col("lowest") != F.col("highest")
     junction = F.struct(F.lit(None).cast("long").alias("league_id"), *team)
     target = F.when(in_several, junction).otherwise(_league_node("lowest"))
     departures = moves.select(_league_node("league_id"), target, F.lit(1))
-    scattered = lookup(played, moves.where(in_several).select(*team).distinct(), team, "left_semi")
+    junctions = moves.where(in_several).select(*team).distinct()
+    scattered = lookup(played.select(*team, "league_id").distinct(), junctions, team, "left_semi")
     arrivals = scattered.select(junction, _league_node("league_id"), F.lit(0))
     return departures.union(arrivals).toDF("node", "target", "length").distinct()
 

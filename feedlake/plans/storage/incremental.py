@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlake import layouts, schemas
 from feedlake.functions import text, times
-from feedlake.operators.joins import lookup
+from feedlake.operators.joins import salted_lookup
 from feedlake.operators.merge import label_actions, screen_changes
 from feedlake.operators.payloads import count_records, diagnose, flatten, parse_bodies
 from feedlake.plans.cleaning import readable_standings
@@ -43,8 +43,11 @@ def merge_standings(target: BucketedTable, standings: DataFrame, lake: Lake) ->
     staged = materialize(screen_changes(standings, TEAM_IN_LEAGUE, has_key), "staged")
     changes = staged.where(F.col("problem").isNull()).drop("problem")
     before = target.read()
-    lake.publish("merge_quarantine", staged.where(F.col("problem").isNotNull()))
-    target.upsert(changes, TEAM_IN_LEAGUE)
+    concurrently(
+        lake.spark,
+        lambda: target.upsert(changes, changes.select(*TEAM_IN_LEAGUE)),
+        lambda: lake.publish("merge_quarantine", staged.dropna(subset=["problem"])),
+    )
     return label_actions(target.read(), before, changes, TEAM_IN_LEAGUE)
 
 
@@ -69,12 +72,13 @@ def replace_leagues(target: BucketedTable, replies: DataFrame, lake: Lake) -> Da
     rows = flatten(parse_bodies(usable), layouts.STANDINGS, keep=["requested"]).withColumn("league_id", F.col("requested")).drop("requested")
     _, held_back = concurrently(
         lake.spark,
-        lambda: target.update(leagues, lambda stored: lookup(stored, leagues, ["league_id"], "left_anti").unionByName(rows)),
-        lambda: lake.publish("leagues_held_back", answers.where(F.col("problem").isNotNull()).drop("body")).count(),
+        lambda: target.upsert(rows, leagues),
+        lambda: lake.publish("leagues_held_back", answers.dropna(subset=["problem"]).drop("body")).count(),
     )
     if held_back:
         log.warning("%d leagues keep their earlier standings; see %s", held_back, lake.path("leagues_held_back"))
-    return lookup(target.read(), leagues.withColumn("refreshed", F.lit(True)), ["league_id"], "left").fillna({"refreshed": False})
+    marked = salted_lookup(target.read(), leagues.withColumn("refreshed", F.lit(True)), ["league_id"], "left")
+    return marked.fillna({"refreshed": False})
 
 
 def replace_fetched_leagues(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

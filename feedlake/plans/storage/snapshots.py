@@ -73,8 +73,8 @@ def backfill_daily_snapshots(
 def last_run_of_each_day(snapshots: DataFrame) -> DataFrame:
     """The distinct rows of each league's last run on every date."""
     closing = snapshots.groupBy("league_id", F.to_date("run_at")).agg(F.max("run_at").alias("run_at"))
-    rows = snapshots.select("run_at", *schemas.STANDINGS.names)
-    return lookup(rows, closing.select("league_id", "run_at"), ["league_id", "run_at"], "left_semi").distinct()
+    rows = snapshots.select("run_at", *schemas.STANDINGS.names).distinct()
+    return lookup(rows, closing.select("league_id", "run_at"), ["league_id", "run_at"], "left_semi")
 
 
 def compact_snapshots(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -47,9 +47,11 @@ class BucketedTable:
         merged = merge(self.files.read(touched).drop(BUCKET_COLUMN))
         self.files.replace_partitions(self._with_bucket(merged), progress, clear=touched)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
-        """The changes take the place of all stored rows with their keys, which include ``bucket_by``."""
-        self.update(changes, lambda stored: replace_keys(stored, changes, keys), progress)
+    def upsert(
+        self, changes: DataFrame, keys: DataFrame, progress: Progress | None = None, *, unique: bool = False
+    ) -> None:
+        """Apply ``replace_keys`` to the touched buckets. The columns of ``keys`` include ``bucket_by``."""
+        self.update(keys, lambda stored: replace_keys(stored, changes, keys, unique=unique), progress)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(BUCKET_COLUMN, self._bucket)

@@ -110,7 +110,11 @@ def start_pairing(teams: DataFrame, standings: DataFrame, lake: Lake, trigger: T
         F.when(~has_standings, "teams_only").when(~has_teams, "standings_only").otherwise("ready").alias("state"),
         F.when(has_teams & has_standings, F.greatest("teams.stored_at", "standings.stored_at")).alias("ready_at"),
     )
-    return for_each_batch(pairs, lake, "pairing", lambda batch, number: table.upsert(batch, pair, number), trigger, "update")
+
+    def store(changed: DataFrame, number: int) -> None:
+        table.upsert(changed, changed.select(*pair), number, unique=True)
+
+    return for_each_batch(pairs, lake, "pairing", store, trigger, mode="update")
 
 
 def stream_ingest_standings(

@@ -10,7 +10,7 @@ from feedlake import schemas
 from feedlake.functions import text, times
 from feedlake.operators.joins import lookup
 from feedlake.operators.merge import replace_keys
-from feedlake.plans.cleaning import readable_standings
+from feedlake.plans.cleaning import latest_runs, readable_standings
 from feedlake.plans.models.gold import join_standings
 from feedlake.schemas import DATE, INT, LONG, TEXT, TIME, record
 from feedlake.session import concurrently
@@ -38,18 +38,12 @@ def start_gold(snapshots: DataFrame, teams: DataFrame, lake: Lake, trigger: Trig
         gold.replace(join_standings(teams, current.read()))
 
     def advance(batch: DataFrame, number: int) -> None:
-        current.update(batch, lambda stored: newest_runs(stored.unionByName(batch)), number)
+        current.update(batch, lambda stored: latest_runs(stored.unionByName(batch)).distinct(), number)
         gold.replace(join_standings(teams, current.read()), number)
 
     return for_each_batch(snapshots.where(text.is_present("league_id")).drop("stored_at"), lake, "gold", advance, trigger)
 
 
-def newest_runs(standings: DataFrame) -> DataFrame:
-    """The distinct rows of each league's latest run."""
-    latest = standings.groupBy("league_id").agg(F.max("run_at").alias("run_at"))
-    return lookup(standings, latest, ["league_id", "run_at"], "left_semi").distinct()
-
-
 def position_changes(lake: Lake) -> BucketedTable:
     return lake.bucketed("position_changes", record(TEAM, MOVES), ["league_id"])
 
@@ -68,12 +62,12 @@ def start_position_tracking(snapshots: DataFrame, lake: Lake, trigger: Trigger =
     def track(batch: DataFrame, number: int) -> None:
         months, touched = log.partitions_of(batch), batch.select(*team_month).distinct()
         positions = lookup(log.read(months), touched, team_month, "left_semi").unionByName(batch)
-        recounted = replace_keys(monthly.read(months), monthly_moves(positions), team_month, replaced=touched)
-        concurrently(lake.spark, lambda: log.append(batch, number), lambda: monthly.replace_partitions(recounted, number))
+        recounted = replace_keys(monthly.read(months), monthly_moves(positions), touched, unique=True)
+        concurrently(lake.spark, lambda: log.append(batch.distinct(), number), lambda: monthly.replace_partitions(recounted, number))
 
         teams = batch.select(*TEAM.names).distinct()
         moves = chain_moves(lookup(monthly.read(), teams, TEAM.names, "left_semi")).drop(*EDGES.names)
-        totals.update(batch, lambda stored: replace_keys(stored, moves, TEAM.names, replaced=teams), number)
+        totals.upsert(moves, teams, number, unique=True)
 
     positions = readable_standings(snapshots).withColumn("month", times.month_start("run_at"))
     return for_each_batch(positions.select(*log.schema.names), lake, "position_tracking", track, trigger)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.operators.frames import greatest_per_key
-from feedlake.operators.joins import as_of_join, lookup, many_to_many_left_join, with_children
+from feedlake.operators.joins import as_of_join, lookup, many_to_many_join, salted_lookup, with_children
 from feedlake.operators.ranking import first_rows, rank_by_score
 from feedlake.operators.sequences import number_in_time, stretches
 from tests.support import START, at, bag, final_plan, frame, session_settings
@@ -35,6 +35,16 @@ def test_lookup_in_an_aggregate_is_split_at_run_time(skewed):
     assert "skew=true" in final_plan(lookup(skewed, skewed.groupBy("key").count(), ["key"], "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_copies_and_changes_no_row(skewed, how):
+    copies = skewed.select(F.nullif("key", F.lit(0)).alias("key"))
+    table = copies.groupBy("key").count().where("key % 2 = 0" if how == "left_anti" else "key % 2 = 0 OR key IS NULL")
+    joined = salted_lookup(copies, table, ["key"], how, rows_per_task=2000)
+    assert bag(joined) == bag(lookup(copies, table, ["key"], how))
+    with session_settings(skewed.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        assert max(bag(joined.select(F.spark_partition_id())).values()) < 10_000
+
+
 def test_children_of_one_parent_are_split_at_run_time(skewed):
     assert "skew=true" in final_plan(with_children(skewed.groupBy("key").count(), skewed, "key"))
 
@@ -52,8 +62,8 @@ def test_lookup_matches_null_keys(spark):
 def test_heavy_keys_are_joined_exactly_and_evenly(spark):
     left = [("", 0)] * 200 + [(None, 1)] * 900 + [("lonely", 2)] * 900 + [("one", 3), ("light", 4), ("light", 5)]
     right = [("", 0)] * 300 + [(None, 1)] * 2000 + [("orphan", 2)] * 2000 + [("one", n) for n in range(3000)] + [("light", 6)]
-    joined = many_to_many_left_join(
-        frame(spark, "a string, x int", left), frame(spark, "b string, y int", right), "a", "b", pairs_per_task=1500
+    joined = many_to_many_join(
+        frame(spark, "a string, x int", left), frame(spark, "b string, y int", right), "a", "b", "left", pairs_per_task=1500
     )
     partners = {key: list(rows) for key, rows in itertools.groupby(right, lambda row: row[0]) if key is not None}
     assert bag(joined) == bag(row + partner for row in left for partner in partners.get(row[0], [(None, None)]))
