@@ -31,8 +31,7 @@ def present(value: Column | str) -> Column:
 def digits(value: Column | str, fewest: int, most: int) -> Column:
     """The value if it is that many ASCII digits and nothing else, otherwise null."""
     value = _column(value)
-    only_digits = F.ltrim(value, F.lit("0123456789")) == ""
-    return F.when(F.octet_length(value).between(fewest, most) & only_digits, value)
+    return F.when(value.rlike(rf"\A[0-9]{{{fewest},{most}}}\z"), value)
 
 
 def position(value: Column | str) -> Column:

@@ -34,9 +34,10 @@ def convert_text(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def split_misfits(rows: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """The rows that fit, converted, and the others with their original text and ``misfit``."""
-    fitting = convert_text(rows, schema).where(F.col("misfit").isNull()).drop("misfit")
-    marked = rows.select(*schema.names, _misfit(_fields_to_convert(rows, schema)).alias("misfit"))
-    return fitting, marked.where(F.col("misfit").isNotNull())
+    fields, fits = _fields_to_convert(rows, schema), F.col("misfit").isNull()
+    marked = rows.select(*schema.names, _misfit(fields).alias("misfit"))
+    fitting = marked.where(fits).withColumns({f.name: text.present(f.name).try_cast(f.dataType) for f in fields})
+    return fitting.drop("misfit"), marked.where(~fits)
 
 
 def _require_columns(rows: DataFrame, schema: StructType) -> None:

@@ -170,7 +170,9 @@ def faults(replies: DataFrame) -> DataFrame:
         "reason": F.coalesce(problem, F.when(F.is_variant_null(element), "null_element").otherwise("not_object")),
         "offending_text": F.coalesce("body", F.to_json(element)),
     }
-    return elements(suspects, outer=True).where(~js.is_object(element)).withColumns(details).drop("body", "problem", "element")
+    return elements(suspects, outer=True).where(~js.is_object(element)).withColumns(details).drop(
+        "body", "problem", "element"
+    )
 
 
 def _follow(container: Column, path: str) -> Column:

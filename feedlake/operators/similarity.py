@@ -53,7 +53,9 @@ def within_two_edits(probes: DataFrame, indexed: DataFrame, crowded_block: int =
         candidates.append(settled.select("block", "indexed").join(probes.select("block", "probe"), "block"))
         if crowded is None:
             break
-        probes, indexed = (materialize(lookup(side, crowded, ["block"], "left_semi").distinct()) for side in (probes, indexed))
+        probes, indexed = (
+            materialize(lookup(side, crowded, ["block"], "left_semi").distinct()) for side in (probes, indexed)
+        )
 
     distance = F.levenshtein("probe", "indexed", MAX_EDITS).alias("distance")
     return union_all(candidates).select("probe", "indexed", distance).where(F.col("distance") >= 0).distinct()
@@ -71,7 +73,9 @@ def _damage_patterns() -> list[tuple[int, int, int, int]]:
 def _segment_blocks(rows: DataFrame, patterns: list[tuple[int, int, int, int]]) -> DataFrame:
     """One row per pattern: ``block`` now hashes the intact text, and ``rest`` is the damaged text."""
     literal = ", ".join(f"struct({i}, {j}, {grown_i}, {grown_j})" for i, j, grown_i, grown_j in patterns)
-    expanded = spread(rows, "rest").select("*", F.inline(F.expr(f"array({literal})")).alias("i", "j", "grown_i", "grown_j"))
+    expanded = spread(rows, "rest").select(
+        "*", F.inline(F.expr(f"array({literal})")).alias("i", "j", "grown_i", "grown_j")
+    )
     i, j, grown_i, grown_j = (F.col(name) for name in ("i", "j", "grown_i", "grown_j"))
     size = F.length("rest")
     indexed_size = size - grown_i - grown_j
@@ -96,7 +100,9 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.try_divide(shared, F.size(a) + F.size(b) - shared)
 
 
-def similar_by_grams(strings: DataFrame, threshold: float = LEAST_SIMILARITY, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
+def similar_by_grams(
+    strings: DataFrame, threshold: float = LEAST_SIMILARITY, crowded_block: int = CROWDED_BLOCK
+) -> DataFrame:
     """Pairs (``a`` < ``b``) of a one-column frame whose gram ``similarity`` reaches the threshold.
 
     Blocks are MinHash bands, so about one in a hundred of the pairs right at 0.7 is missed, and far
@@ -118,7 +124,9 @@ def similar_by_grams(strings: DataFrame, threshold: float = LEAST_SIMILARITY, cr
     pairs = spread(union_all(candidates).select("a", "b"), "a", "b").distinct()
     with_grams = pairs.withColumns({"grams_a": grams("a"), "grams_b": grams("b")})
     # The generator keeps the filter, and with it the costly comparison, behind the removal of repeats.
-    scored = with_grams.select("a", "b", F.explode(F.array(jaccard(F.col("grams_a"), F.col("grams_b")))).alias("similarity"))
+    scored = with_grams.select(
+        "a", "b", F.explode(F.array(jaccard(F.col("grams_a"), F.col("grams_b")))).alias("similarity")
+    )
     return scored.where(F.col("similarity") >= threshold)
 
 

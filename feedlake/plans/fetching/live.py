@@ -43,10 +43,14 @@ def fetch_live_providers(
     seasons = load_table(spark, data_dir, "season_requests")
     requests = listed_requests(load_table(spark, data_dir, "league_requests"), seasons)
     requests[SEASON_TABLE] = requests[SEASON_TABLE].unionByName(table_pages(seasons))
-    return collect_replies(requests, HttpsTransport(providers, concurrency), Lake(spark, output), run_at or times.utc_now())
+    return collect_replies(
+        requests, HttpsTransport(providers, concurrency), Lake(spark, output), run_at or times.utc_now()
+    )
 
 
-def collect_replies(requests: dict[Endpoint, DataFrame], transport: Transport, lake: Lake, run_at: datetime) -> DataFrame:
+def collect_replies(
+    requests: dict[Endpoint, DataFrame], transport: Transport, lake: Lake, run_at: datetime
+) -> DataFrame:
     """Fetch one endpoint after the other, so that a provider never sees more than the transport's concurrency."""
     attempts = {}
     for endpoint, asked in requests.items():

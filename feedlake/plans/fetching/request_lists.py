@@ -21,9 +21,13 @@ def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Countries are sent in lower case, so searches that differ only in that case share a URL.
     """
-    urls = {endpoint.name: rows.select(endpoint.url().alias("url")) for endpoint, rows in _requests(spark, data_dir).items()}
+    urls = {
+        endpoint.name: rows.select(endpoint.url().alias("url")) for endpoint, rows in _requests(spark, data_dir).items()
+    }
     return union_labelled("endpoint", urls).distinct()
 
 
 def _requests(spark: SparkSession, data_dir: str) -> dict[Endpoint, DataFrame]:
-    return listed_requests(load_table(spark, data_dir, "league_requests"), load_table(spark, data_dir, "season_requests"))
+    return listed_requests(
+        load_table(spark, data_dir, "league_requests"), load_table(spark, data_dir, "season_requests")
+    )

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from feedlake import layouts
 from feedlake.functions import json_values as js
 from feedlake.operators.frames import union_labelled
-from feedlake.operators.payloads import document_as, documents, drop_null_elements, elements, flatten, keep_objects, parse_bodies
+from feedlake.operators.payloads import (
+    document_as,
+    documents,
+    drop_null_elements,
+    elements,
+    flatten,
+    keep_objects,
+    parse_bodies,
+)
 from feedlake.schemas import REPLY_TABLES
 from feedlake.sources.endpoints import PROVIDER_2_ENDPOINTS
 from feedlake.sources.stored_replies import each_once
@@ -56,7 +64,9 @@ def explode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 def stringify_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key of every stored standing with its value as text, including keys that the raw table omits."""
     standings = elements(documents(each_once(load_replies(spark, data_dir, "standing_replies"))))
-    pairs = standings.select("reply_id", "element_index", F.explode(js.entries(F.col("element"))).alias("field_name", "value"))
+    pairs = standings.select(
+        "reply_id", "element_index", F.explode(js.entries(F.col("element"))).alias("field_name", "value")
+    )
     return pairs.withColumn("value", js.text(F.col("value")))
 
 

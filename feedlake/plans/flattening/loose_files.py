@@ -18,13 +18,17 @@ from feedlake.sources.tables import load_table
 log = logging.getLogger(__name__)
 
 
-def replay_reply_files(spark: SparkSession, data_dir: str, *, output: str | None = None, folder: str | None = None) -> DataFrame:
+def replay_reply_files(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Export each league's last teams response as a file, then load the teams from the files alone.
 
     The export is what a recipient would get, so the result is what they would be able to load.
     """
     folder = folder or scratch_dir(spark, "reply-files")
-    delivered = load_table(spark, data_dir, "team_replies").where((F.col("status") == HTTP_OK) & F.col("body").isNotNull())
+    delivered = load_table(spark, data_dir, "team_replies").where(
+        (F.col("status") == HTTP_OK) & F.col("body").isNotNull()
+    )
     write_reply_files(newest(delivered), folder)
     return load_team_files(folder, Lake(spark, output))
 

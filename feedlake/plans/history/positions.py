@@ -83,5 +83,8 @@ def weekly_position_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     in_order = Window.partitionBy(*team).orderBy("day")
     follows_directly = F.lag("day").over(in_order) == F.col("day") - DAYS_PER_WEEK
     recent = in_order.rangeBetween(-(WEEKS_AVERAGED - 1) * DAYS_PER_WEEK, 0)
-    trend = {"climb": F.when(follows_directly, F.lag(closing).over(in_order) - closing), "average_4w": F.avg(closing).over(recent)}
+    trend = {
+        "climb": F.when(follows_directly, F.lag(closing).over(in_order) - closing),
+        "average_4w": F.avg(closing).over(recent),
+    }
     return weeks.withColumn("day", day).withColumns(trend).drop("day")

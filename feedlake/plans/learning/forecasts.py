@@ -40,7 +40,9 @@ def predict_bottom_three(spark: SparkSession, data_dir: str, *, season: int = CU
     """Estimate each team's risk of ending a season in its league's bottom three, beside what happened."""
     rows, features = preseason_features(season_entries(load_table(spark, data_dir, "season_standings")), season)
     rows = rows.withColumn("bottom_three", F.col("rank") > F.col("teams") - BOTTOM_PLACES)
-    rows = _assembled(rows, [*map(F.col, features), F.log("teams")]).withColumn("label", F.col("bottom_three").cast("double"))
+    rows = _assembled(rows, [*map(F.col, features), F.log("teams")]).withColumn(
+        "label", F.col("bottom_three").cast("double")
+    )
     past, coming = rows.where(F.col("season") < season), rows.where(F.col("season") == season)
     if past.select("label").distinct().count() < 2:
         predicted = coming.withColumn("risk", F.least(BOTTOM_PLACES / F.col("teams"), F.lit(1.0)))
@@ -94,7 +96,9 @@ def _team_histories(results: DataFrame) -> DataFrame:
         "newcomer": before("season").isNull(),
     }
     return seasons.select(
-        "team_id", "season", *[F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in features.items()]
+        "team_id",
+        "season",
+        *[F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in features.items()],
     )
 
 

@@ -22,7 +22,9 @@ def crosswalk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Case, spaces and punctuation don't count, and any name that either team has had may match.
     """
-    season_standings, raw_teams, crosswalk = load_tables(spark, data_dir, "season_standings", "raw_teams", "team_crosswalk")
+    season_standings, raw_teams, crosswalk = load_tables(
+        spark, data_dir, "season_standings", "raw_teams", "team_crosswalk"
+    )
     linked = complete_links(crosswalk).select(F.col("p1_team_id").alias("team_id")).distinct()
     unlinked_names = lookup(named_teams(season_standings).distinct(), linked, ["team_id"], "left_anti")
     unlinked, partners = concurrently(

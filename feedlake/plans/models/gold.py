@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import json_values as js
 from feedlake.functions import text
-from feedlake.operators.joins import lookup, many_to_many_join, with_children
+from feedlake.operators.joins import many_to_many_join, with_children
 from feedlake.operators.payloads import Field, Layout, flatten
 from feedlake.plans.flattening.entities import current_team_lists
 from feedlake.sinks.lake import Lake
@@ -55,7 +55,9 @@ def gold_clean(spark: SparkSession, data_dir: str, *, output: str | None = None)
 def venue_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The venues of the current teams, with capacity, surface and the number of teams that share each."""
     keys = ("venue_name", "venue_city", "venue_capacity", "venue_surface")
-    layout = Layout(fields=(Field("team_id", "team_key", _filled), *(Field(key, f"venue.{key}", _filled) for key in keys)))
+    layout = Layout(
+        fields=(Field("team_id", "team_key", _filled), *(Field(key, f"venue.{key}", _filled) for key in keys))
+    )
     venues = (
         flatten(current_team_lists(spark, data_dir), layout)
         .dropna(subset=["venue_name", "venue_city"])

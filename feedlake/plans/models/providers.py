@@ -42,11 +42,17 @@ def consolidated_teams(raw_teams: DataFrame, season_standings: DataFrame, crossw
             "team_id": F.coalesce("p2_team_id", F.col("p1_team_id").cast("string")),
         }
     )
-    second = raw_teams.where(text.is_present("team_id")).withColumns({"provider": F.lit(PROVIDER_2), "source_rows": F.lit(1)})
+    second = raw_teams.where(text.is_present("team_id")).withColumns(
+        {"provider": F.lit(PROVIDER_2), "source_rows": F.lit(1)}
+    )
     return (
         union_all([first, second])
         .groupBy("provider", "team_id")
-        .agg(*_settled_attributes(), F.min("fallback_name").alias("fallback_name"), F.sum("source_rows").alias("source_rows"))
+        .agg(
+            *_settled_attributes(),
+            F.min("fallback_name").alias("fallback_name"),
+            F.sum("source_rows").alias("source_rows"),
+        )
         .withColumn("team_name", F.coalesce("team_name", "fallback_name"))
         .drop("fallback_name")
     )

@@ -68,7 +68,9 @@ def run_models(models: Sequence[Model], lake: Lake, data_dir: str | None = None)
 
     def run_and_measure(step: int, model: Model) -> dict:
         result = run_model(model, lake, data_dir)
-        return dict(zip(MODEL_REPORT.names, (step, model.name, result.count(), len(result.columns), bool(model.target))))
+        return dict(
+            zip(MODEL_REPORT.names, (step, model.name, result.count(), len(result.columns), bool(model.target)))
+        )
 
     report = [
         retry_once(f"model {model.name}", functools.partial(run_and_measure, step, model))
@@ -78,7 +80,12 @@ def run_models(models: Sequence[Model], lake: Lake, data_dir: str | None = None)
 
 
 def silver_teams(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, source: str = "raw_teams", target: str = "silver_teams"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    source: str = "raw_teams",
+    target: str = "silver_teams",
 ) -> DataFrame:
     """Replace the silver teams table with the raw teams, unchanged."""
     return run_model(packaged_model("teams", target, teams=source), Lake(spark, output), data_dir)
@@ -96,7 +103,9 @@ def silver_standings(
     return run_model(packaged_model("standings", target, standings=source), Lake(spark, output), data_dir)
 
 
-def sql_model(spark: SparkSession, data_dir: str, *, teams: str = "raw_teams", standings: str = "raw_standings") -> DataFrame:
+def sql_model(
+    spark: SparkSession, data_dir: str, *, teams: str = "raw_teams", standings: str = "raw_standings"
+) -> DataFrame:
     """Run the gold model's SQL over any two named tables, without storing the result."""
     return run_model(packaged_model("teams_standings", teams=teams, standings=standings), Lake(spark, data_dir))
 

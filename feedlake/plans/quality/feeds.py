@@ -55,7 +55,9 @@ def league_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(last_good_at.isNull() | (fetched_at > last_good_at)).alias("failures_since"),
     )
 
-    tracked = load_table(spark, data_dir, "league_requests").select("league_id", F.explode(F.lit(list(tables))).alias("entity"))
+    tracked = load_table(spark, data_dir, "league_requests").select(
+        "league_id", F.explode(F.lit(list(tables))).alias("entity")
+    )
     latest = attempts.agg(F.max(fetched_at)).scalar()
     return (
         tracked.distinct()

@@ -21,7 +21,9 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     """One row of counts per column, from a single pass that first counts each distinct value."""
     value = F.col("value")
     frequencies = rows.unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value").count()
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+    every_column = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(rows.columns)).alias("column_name")
+    )
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
@@ -40,7 +42,9 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the raw tables, counting real nulls, absent keys and JSON nulls separately."""
-    return union_labelled("table_name", {name: profile_text_columns(load_table(spark, data_dir, name)) for name in RAW_TABLES})
+    return union_labelled(
+        "table_name", {name: profile_text_columns(load_table(spark, data_dir, name)) for name in RAW_TABLES}
+    )
 
 
 def gold_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +60,13 @@ def gold_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("table") == "raw_standings").alias("standing_rows"),
         )
         .where((teams != 1) | (standings != 1))
-        .select("team_id", finding.alias("finding"), teams, standings, (teams * F.greatest(standings, F.lit(1))).alias("gold_rows"))
+        .select(
+            "team_id",
+            finding.alias("finding"),
+            teams,
+            standings,
+            (teams * F.greatest(standings, F.lit(1))).alias("gold_rows"),
+        )
     )
 
 
@@ -69,7 +79,9 @@ def league_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*table, "team_id", "overall_league_position")
         .distinct()
     )
-    sizes = entries.groupBy(*table).agg(F.count("*").alias("entries"), F.count_distinct(text.present("team_id")).alias("teams"))
+    sizes = entries.groupBy(*table).agg(
+        F.count("*").alias("entries"), F.count_distinct(text.present("team_id")).alias("teams")
+    )
     positions = entries.groupBy(*table, text.position("overall_league_position").alias("position")).count()
 
     position, holders = F.col("position"), F.col("count")
@@ -113,7 +125,9 @@ def missing_season_tables(
         F.min("rank").alias("top"),
         F.max("rank").alias("bottom"),
     )
-    requested = load_table(spark, data_dir, "season_requests").groupBy(*table).agg((F.max("pages") >= 1).alias("requested"))
+    requested = load_table(spark, data_dir, "season_requests").groupBy(*table).agg(
+        (F.max("pages") >= 1).alias("requested")
+    )
 
     teams = F.coalesce("teams", F.lit(0))
     complete = (F.col("ranks") == teams) & (F.col("top") == 1) & (F.col("bottom") == teams)

@@ -65,7 +65,9 @@ def fetch_once(run: Run, endpoint: Endpoint, asked: DataFrame) -> DataFrame:
     store = run.lake.snapshots(f"replies/{endpoint.name}", endpoint.provider, schema)
     replies = store.ensure(run.id, lambda: final_replies(asked, endpoint, run.transport))
     if problems := dict(replies.dropna(subset=["problem"]).groupBy("problem").count().collect()):
-        log.warning("run %s, %s requests without a usable reply: %s; see %s", run.id, endpoint.name, problems, store.files.path)
+        log.warning(
+            "run %s, %s requests without a usable reply: %s; see %s", run.id, endpoint.name, problems, store.files.path
+        )
     return replies
 
 
@@ -82,7 +84,9 @@ def snapshot_provider_2(run: Run, league_requests: DataFrame) -> dict[str, DataF
     return dict(zip(PROVIDER_2_ENTITIES, snapshots))
 
 
-def replace_raw_tables(lake: Lake, run_id: str, loads: dict[str, DataFrame], allow_empty: bool = False) -> dict[str, DataFrame]:
+def replace_raw_tables(
+    lake: Lake, run_id: str, loads: dict[str, DataFrame], allow_empty: bool = False
+) -> dict[str, DataFrame]:
     """Replace ``raw_<entity>`` for each load, in order. If a load would wipe its table, none is replaced."""
     tables = {entity: lake.table(f"raw_{entity}", schemas.TABLES[f"raw_{entity}"]) for entity in loads}
     for entity, table in tables.items():
@@ -106,7 +110,9 @@ def ingest_provider_1(run: Run, league_requests: DataFrame, season: int) -> Data
         searches = fetch_once(run, endpoints.LEAGUES, requests.league_searches(league_requests))
         found = requests.matched_seasons(requests.search_matches(searches), [season])
         tables = fetch_once(run, endpoints.SEASON_TABLE, requests.whole_tables(found))
-        rows = flatten(documents(tables.join(found, ["league_id", "season"])), layouts.SEASON_STANDINGS, keep=["matches"])
+        rows = flatten(
+            documents(tables.join(found, ["league_id", "season"])), layouts.SEASON_STANDINGS, keep=["matches"]
+        )
         # A league that matched several times is requested once but counts once per match.
         return rows.withColumn("match", F.explode(F.sequence(F.lit(1), "matches")))
 

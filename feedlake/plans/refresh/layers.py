@@ -39,7 +39,9 @@ def rebuild_from_raw(lake: Lake, run_id: str) -> DataFrame:
     return retry_once("gold", lambda: lake.publish(GOLD_TABLE, join_standings(teams, standings), run_id))
 
 
-def refresh_all(run: Run, league_requests: DataFrame, crosswalk: DataFrame, season: int, allow_empty: bool = False) -> DataFrame:
+def refresh_all(
+    run: Run, league_requests: DataFrame, crosswalk: DataFrame, season: int, allow_empty: bool = False
+) -> DataFrame:
     """Ingest both providers, combine them in silver, and publish gold from all sources. Returns gold."""
     lake = run.lake
     seasons, raw = _stage(
@@ -53,7 +55,9 @@ def refresh_all(run: Run, league_requests: DataFrame, crosswalk: DataFrame, seas
         "silver",
         lambda: lake.publish("silver_all_teams", providers.all_teams(raw["teams"], seasons), run.id),
         lambda: lake.publish("silver_all_standings", providers.all_standings(raw["standings"], seasons), run.id),
-        lambda: lake.publish("consolidated_teams", providers.consolidated_teams(raw["teams"], seasons, crosswalk), run.id),
+        lambda: lake.publish(
+            "consolidated_teams", providers.consolidated_teams(raw["teams"], seasons, crosswalk), run.id
+        ),
     )
     gold = providers.combined_gold(raw["teams"], raw["standings"], seasons, crosswalk, season)
     return retry_once("gold", lambda: lake.publish("gold_all_providers", gold, run.id))

@@ -45,7 +45,7 @@ def table_summaries(entries: DataFrame, order: list[Column | str]) -> DataFrame:
 
 
 def league_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per league and season: the champion, the winning margin, the spread of points, and whether the title was defended."""
+    """Per league and season: the champion, its margin, whether it kept the title, and the spread of points."""
     entries = season_entries(load_table(spark, data_dir, "season_standings"))
     return table_summaries(entries, ["rank", F.desc("points"), "team_id"]).select(
         "league_id",

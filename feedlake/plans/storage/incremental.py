@@ -64,12 +64,16 @@ def replace_leagues(target: BucketedTable, replies: DataFrame, lake: Lake) -> Da
     The other leagues keep their rows and are listed, with the reason, in ``leagues_held_back``.
     """
     problem = F.coalesce("problem", F.when(count_records(layouts.STANDINGS) == 0, "no_standings")).alias("problem")
-    answers = materialize(diagnose(newest(replies)).select("league_id", "reply_id", "status", "body", problem), "answers")
+    answers = materialize(
+        diagnose(newest(replies)).select("league_id", "reply_id", "status", "body", problem), "answers"
+    )
     usable = answers.where(F.col("problem").isNull()).withColumn("requested", F.col("league_id").cast("string"))
 
     leagues = usable.select(F.col("requested").alias("league_id"))
     # Rows are filed under the league that was asked for, so that the next refresh replaces them again.
-    rows = flatten(parse_bodies(usable), layouts.STANDINGS, keep=["requested"]).withColumn("league_id", F.col("requested")).drop("requested")
+    rows = flatten(parse_bodies(usable), layouts.STANDINGS, keep=["requested"]).withColumn(
+        "league_id", F.col("requested")
+    ).drop("requested")
     _, held_back = concurrently(
         lake.spark,
         lambda: target.upsert(rows, leagues),
@@ -105,7 +109,10 @@ def load_new_positions(table: BucketedTable, snapshots: DataFrame, before: datet
 
     run_at = F.col("run_at")
     sightings = readable_standings(snapshots).select(
-        *TEAM_IN_LEAGUE, F.col("position").alias("last_position"), run_at.alias("first_run_at"), run_at.alias("last_run_at")
+        *TEAM_IN_LEAGUE,
+        F.col("position").alias("last_position"),
+        run_at.alias("first_run_at"),
+        run_at.alias("last_run_at"),
     )
 
     def fold(stored: DataFrame) -> DataFrame:

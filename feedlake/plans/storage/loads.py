@@ -76,7 +76,9 @@ def load_conformed(rows: DataFrame, schema: StructType, lake: Lake, name: str) -
     """Replace table ``name`` with the rows that fit and ``<name>_quarantine`` with the others. Returns both."""
     fitting, misfits = split_misfits(rows, schema)
     table = lake.table(name, schema)
-    _, quarantine = concurrently(lake.spark, lambda: table.replace(fitting), lambda: lake.publish(f"{name}_quarantine", misfits))
+    _, quarantine = concurrently(
+        lake.spark, lambda: table.replace(fitting), lambda: lake.publish(f"{name}_quarantine", misfits)
+    )
     return table.read(), quarantine
 
 

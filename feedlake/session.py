@@ -54,7 +54,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 def ship_with_tasks(code: object) -> None:
-    """If this package defines that function or class, send it with each task, so executors needn't install the package."""
+    """Send a function or class of this package with each task, so that executors needn't install the package."""
     module = inspect.getmodule(code)
     if module and module.__name__.startswith(f"{__package__}."):
         cloudpickle.register_pickle_by_value(module)

@@ -36,7 +36,9 @@ class BucketedTable:
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         self.files.replace(self._with_bucket(rows), progress)
 
-    def update(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], progress: Progress | None = None) -> None:
+    def update(
+        self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], progress: Progress | None = None
+    ) -> None:
         """Replace the buckets of ``changes`` with ``merge`` of their stored rows, in one publication.
 
         ``changes`` is read to find those buckets, so it should be stored or cheap to compute.

@@ -26,7 +26,13 @@ RESPONSE = record(fetched_at=TIME, status=INT, body=TEXT, error=TEXT)
 def configured_providers(spark: SparkSession, **options) -> list[Provider]:
     """Both providers, with hosts from ``spark.feedlake.<name>.host`` and keys from ``FEEDLAKE_<NAME>_KEY``."""
     return [
-        Provider(name, spark.conf.get(f"spark.feedlake.{name.lower()}.host", None), f"FEEDLAKE_{name}_KEY", parameter, **options)
+        Provider(
+            name,
+            spark.conf.get(f"spark.feedlake.{name.lower()}.host", None),
+            f"FEEDLAKE_{name}_KEY",
+            parameter,
+            **options,
+        )
         for name, parameter in KEY_PARAMETERS.items()
     ]
 

@@ -44,7 +44,9 @@ def read_reply_files(spark: SparkSession, folder: str) -> DataFrame:
     files = texts.select("_metadata.file_name", F.col("value").alias("body"))
     if empty := _empty_files(spark, folder):
         files = union_all([files, spark.createDataFrame(pa.table({"file_name": empty}))])
-    return parse_bodies(files).select("file_name", _league_id().alias("league_id"), "body", body_problem().alias("problem"))
+    return parse_bodies(files).select(
+        "file_name", _league_id().alias("league_id"), "body", body_problem().alias("problem")
+    )
 
 
 def _league_id() -> Column:

@@ -47,7 +47,12 @@ def stream_table(lake: Lake, data_dir: str, table: str, batches: int = CATCH_UP_
 
 
 def for_each_batch(
-    stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame, int], None], trigger: Trigger, mode: str = "append"
+    stream: DataFrame,
+    lake: Lake,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    trigger: Trigger,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start a query whose progress is saved in the lake, beside the tables that it belongs to.
 

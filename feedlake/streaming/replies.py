@@ -31,11 +31,15 @@ def standings_log(lake: Lake) -> ReplyLog:
 def start_standings_ingest(replies: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Append each reply's standings to ``streamed_standings`` and its faults to ``streamed_rejects``, once."""
     standings = standings_log(lake)
-    rejects = lake.reply_log("streamed_rejects", record(PLACE, league_id=LONG, reason=TEXT, error=TEXT, offending_text=TEXT))
+    rejects = lake.reply_log(
+        "streamed_rejects", record(PLACE, league_id=LONG, reason=TEXT, error=TEXT, offending_text=TEXT)
+    )
 
     def ingest(batch: DataFrame, number: int) -> None:
         rows = flatten(documents(each_once(batch)), layouts.STANDINGS, keep=PLACE.names)
-        concurrently(lake.spark, lambda: standings.add(rows, batch), lambda: rejects.add(faults(batch).distinct(), batch))
+        concurrently(
+            lake.spark, lambda: standings.add(rows, batch), lambda: rejects.add(faults(batch).distinct(), batch)
+        )
 
     return for_each_batch(replies, lake, "standings_ingest", ingest, trigger)
 
@@ -61,9 +65,13 @@ def hourly_health(lake: Lake) -> Table:
     return lake.table("fetch_health", schema, partition_by=["fetch_date"])
 
 
-def start_fetch_health(teams: DataFrame, standings: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_fetch_health(
+    teams: DataFrame, standings: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Log how each reply ended, and recount the hours in ``fetch_health`` for the days that a batch touches."""
-    outcome = record(entity=TEXT, reply_id=LONG, hour_start=TIME, status=INT, good=BOOLEAN, late=BOOLEAN, fetch_date=DATE)
+    outcome = record(
+        entity=TEXT, reply_id=LONG, hour_start=TIME, status=INT, good=BOOLEAN, late=BOOLEAN, fetch_date=DATE
+    )
     outcomes, health = lake.table("fetch_outcomes", outcome, partition_by=["fetch_date"]), hourly_health(lake)
     status = F.col("status")
     counted = (F.lit(True), status.isNull(), status != HTTP_OK, (status == HTTP_OK) & ~F.col("good"), F.col("late"))
@@ -72,7 +80,11 @@ def start_fetch_health(teams: DataFrame, standings: DataFrame, lake: Lake, trigg
         days = outcomes.partitions_of(batch)
         hours = outcomes.read(days).unionByName(batch).distinct().groupBy("entity", "hour_start", "fetch_date")
         counts = hours.agg(*[F.count_if(condition).alias(name) for name, condition in zip(HEALTH_COUNTS, counted)])
-        concurrently(lake.spark, lambda: outcomes.append(batch.distinct(), number), lambda: health.replace_partitions(counts, number))
+        concurrently(
+            lake.spark,
+            lambda: outcomes.append(batch.distinct(), number),
+            lambda: health.replace_partitions(counts, number),
+        )
 
     replies = diagnose(union_labelled("entity", {"teams": teams, "standings": standings})).withColumns(
         {
@@ -90,7 +102,9 @@ def reply_pairs(lake: Lake) -> BucketedTable:
     return lake.bucketed("reply_pairs", schema, ["run_at"])
 
 
-def start_pairing(teams: DataFrame, standings: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_pairing(
+    teams: DataFrame, standings: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Keep the first good teams and standings reply of each league and run in ``reply_pairs``.
 
     An outer join of two streams needs a watermark and reports a missing partner only when that has
@@ -126,21 +140,27 @@ def stream_ingest_standings(
     return standings_log(lake).read().drop("fetch_date")
 
 
-def stream_upsert_teams(spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = CATCH_UP_BATCHES) -> DataFrame:
+def stream_upsert_teams(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = CATCH_UP_BATCHES
+) -> DataFrame:
     """Keep one current record per team from arriving replies. A late reply never overwrites newer values."""
     lake = Lake(spark, output)
     start_team_upserts(stream_table(lake, data_dir, "team_replies", batches), lake).awaitTermination()
     return current_teams(lake).read().drop("element_index")
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = CATCH_UP_BATCHES) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = CATCH_UP_BATCHES
+) -> DataFrame:
     """Monitor provider 2 by the hour of the fetch: replies, failures by kind, and replies stored late."""
     lake = Lake(spark, output)
     start_fetch_health(*_both_streams(lake, data_dir, batches), lake).awaitTermination()
     return hourly_health(lake).read().drop("fetch_date")
 
 
-def stream_pair_branches(spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = CATCH_UP_BATCHES) -> DataFrame:
+def stream_pair_branches(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = CATCH_UP_BATCHES
+) -> DataFrame:
     """Pair the teams and standings streams by league and run, to tell when a league is ready for gold."""
     lake = Lake(spark, output)
     start_pairing(*_both_streams(lake, data_dir, batches), lake).awaitTermination()

@@ -30,7 +30,9 @@ def live_gold(lake: Lake) -> Table:
     return lake.table("live_gold", record(schemas.GOLD, run_at=TIME))
 
 
-def start_gold(snapshots: DataFrame, teams: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_gold(
+    snapshots: DataFrame, teams: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Keep each league's newest run in ``current_standings``, and publish ``live_gold`` after every batch."""
     current = lake.bucketed("current_standings", record(schemas.STANDINGS, run_at=TIME), ["league_id"])
     gold = live_gold(lake)
@@ -41,7 +43,9 @@ def start_gold(snapshots: DataFrame, teams: DataFrame, lake: Lake, trigger: Trig
         current.update(batch, lambda stored: latest_runs(stored.unionByName(batch)).distinct(), number)
         gold.replace(join_standings(teams, current.read()), number)
 
-    return for_each_batch(snapshots.where(text.is_present("league_id")).drop("stored_at"), lake, "gold", advance, trigger)
+    return for_each_batch(
+        snapshots.where(text.is_present("league_id")).drop("stored_at"), lake, "gold", advance, trigger
+    )
 
 
 def position_changes(lake: Lake) -> BucketedTable:
@@ -63,7 +67,11 @@ def start_position_tracking(snapshots: DataFrame, lake: Lake, trigger: Trigger =
         months, touched = log.partitions_of(batch), batch.select(*team_month).distinct()
         positions = lookup(log.read(months), touched, team_month, "left_semi").unionByName(batch)
         recounted = replace_keys(monthly.read(months), monthly_moves(positions), touched, unique=True)
-        concurrently(lake.spark, lambda: log.append(batch.distinct(), number), lambda: monthly.replace_partitions(recounted, number))
+        concurrently(
+            lake.spark,
+            lambda: log.append(batch.distinct(), number),
+            lambda: monthly.replace_partitions(recounted, number),
+        )
 
         teams = batch.select(*TEAM.names).distinct()
         moves = chain_moves(lookup(monthly.read(), teams, TEAM.names, "left_semi")).drop(*EDGES.names)
@@ -107,7 +115,9 @@ def chain_moves(periods: DataFrame, **longer_period: Column) -> DataFrame:
     )
 
 
-def stream_gold(spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = CATCH_UP_BATCHES) -> DataFrame:
+def stream_gold(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = CATCH_UP_BATCHES
+) -> DataFrame:
     """Keep gold current as standings snapshots arrive. A league's newest run replaces its earlier ones."""
     lake = Lake(spark, output)
     snapshots = stream_table(lake, data_dir, "standing_snapshots", batches)

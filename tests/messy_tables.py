@@ -13,7 +13,27 @@ from datetime import datetime, timedelta
 BIG = 2**62 + 1
 LEAGUE_IDS = ["1", "1", "1", "2", "3", "01", str(BIG), "", "None", None]
 TEAM_IDS = [*map(str, range(1, 25)), "07", " 7", "7 ", str(BIG), "", "None", None]
-POSITIONS = ["1", "1", "1", "2", "2", "3", "4", "5", "01", "0", "-", "2.0", " 3", "4\n", "1234567890", "٣", "", "None", None]
+POSITIONS = [
+    "1",
+    "1",
+    "1",
+    "2",
+    "2",
+    "3",
+    "4",
+    "5",
+    "01",
+    "0",
+    "-",
+    "2.0",
+    " 3",
+    "4\n",
+    "1234567890",
+    "٣",
+    "",
+    "None",
+    None,
+]
 YEARS = ["1886", "1886", "1901", "1909", "0999", " 1899", "c. 1890", "1921.0", "19011", "False", "", "None", None]
 COUNTRIES = ["Norland", "norland ", "NORLAND", "Éire", "éire", "Sud & Nord/*~", "NONE", "", "None", None]
 NAMES = [
@@ -35,7 +55,20 @@ NAMES = [
     "None",
     None,
 ]
-BROKEN_BODIES = [None, "", " ", "null", "5", '"[]"', '{"error": 404}', "<html>", '[{"team_key": "1"', "[] []", "[1]]", "[],[]"]
+BROKEN_BODIES = [
+    None,
+    "",
+    " ",
+    "null",
+    "5",
+    '"[]"',
+    '{"error": 404}',
+    "<html>",
+    '[{"team_key": "1"',
+    "[] []",
+    "[1]]",
+    "[],[]",
+]
 STRAY_ELEMENTS = [None, 7, True, "text", '{"team_key": "9"}', [{"team_key": "8"}], {}]
 
 
@@ -47,23 +80,36 @@ class _Generator(random.Random):
     def tables(self) -> dict[str, list]:
         pick = self.choice
         runs = [self.moment(datetime(2023, 1, 20), days=80) for _ in range(14)]
-        runs += [datetime(2023, 3, 1), datetime(2023, 2, 1), datetime(2023, 3, 12, 2, 30), runs[0] + timedelta(minutes=1)]
+        runs += [
+            datetime(2023, 3, 1),
+            datetime(2023, 2, 1),
+            datetime(2023, 3, 12, 2, 30),
+            runs[0] + timedelta(minutes=1),
+        ]
         delays = [timedelta(0), timedelta(minutes=30), timedelta(days=25)]
         return {
-            "league_requests": self.rows(90, lambda: (self.league(), pick(["Top Flight", "Cup ½", "+", None]), pick(COUNTRIES))),
+            "league_requests": self.rows(
+                90, lambda: (self.league(), pick(["Top Flight", "Cup ½", "+", None]), pick(COUNTRIES))
+            ),
             "season_requests": self.rows(14, lambda: (self.league(), pick([2012, 2022]), pick([None, -1, 0, 1, 2, 3]))),
             "league_replies": self.replies(60, self.search_reply),
             "season_replies": self.replies(120, self.season_reply),
             "team_replies": self.replies(90, lambda: {"league_id": self.league(), "body": self.array(self.team)}),
-            "standing_replies": self.replies(150, lambda: {"league_id": self.league(), "body": self.array(self.standing)}),
+            "standing_replies": self.replies(
+                150, lambda: {"league_id": self.league(), "body": self.array(self.standing)}
+            ),
             "raw_teams": self.rows(90, self.team_row),
             "raw_standings": self.rows(70, self.standing_row),
             "team_snapshots": self.rows(
                 300, lambda: (pick(TEAM_IDS), pick(NAMES[-4:]), pick(COUNTRIES[-2:]), "1886", pick(runs[8:]))
             ),
-            "standing_snapshots": self.rows(1500, lambda: (*self.standing_row(), (run := pick(runs)), run + pick(delays))),
+            "standing_snapshots": self.rows(
+                1500, lambda: (*self.standing_row(), (run := pick(runs)), run + pick(delays))
+            ),
             "season_standings": self.rows(500, self.season_row),
-            "team_crosswalk": self.rows(30, lambda: (self.sometimes(self.randint(1, 30)), pick(TEAM_IDS), pick(runs[:3]))),
+            "team_crosswalk": self.rows(
+                30, lambda: (self.sometimes(self.randint(1, 30)), pick(TEAM_IDS), pick(runs[:3]))
+            ),
         }
 
     def rows(self, count: int, make) -> list:
@@ -91,7 +137,9 @@ class _Generator(random.Random):
         return self.rows(count, one)
 
     def moment(self, first: datetime, days: int) -> datetime:
-        return first + timedelta(days=self.randrange(days), seconds=self.randrange(86_400), microseconds=self.randrange(9))
+        return first + timedelta(
+            days=self.randrange(days), seconds=self.randrange(86_400), microseconds=self.randrange(9)
+        )
 
     def sometimes(self, value):
         return None if self.random() < 0.06 else value
@@ -100,12 +148,20 @@ class _Generator(random.Random):
         return self.choice([1, 1, 1, 2, 3, 4, 5, 6, BIG])
 
     def array(self, make) -> list:
-        return [self.choice(STRAY_ELEMENTS) if self.random() < 0.2 else make() for _ in range(self.choice([0, 1, 4, 9, 9, 9]))]
+        return [
+            self.choice(STRAY_ELEMENTS) if self.random() < 0.2 else make()
+            for _ in range(self.choice([0, 1, 4, 9, 9, 9]))
+        ]
 
     def damaged(self, **values) -> dict:
         """An object in which some keys are absent, in another case, null or of another type."""
-        kept = {key if self.random() < 0.95 else key.upper(): value for key, value in values.items() if self.random() < 0.95}
-        return {key: value if self.random() < 0.9 else self.choice([None, True, False, 7, 1.5, []]) for key, value in kept.items()}
+        kept = {
+            key if self.random() < 0.95 else key.upper(): value for key, value in values.items() if self.random() < 0.95
+        }
+        return {
+            key: value if self.random() < 0.9 else self.choice([None, True, False, 7, 1.5, []])
+            for key, value in kept.items()
+        }
 
     def team(self) -> dict:
         team_id, name, country, year = self.team_row()
@@ -118,20 +174,32 @@ class _Generator(random.Random):
         )
         players = self.array(lambda: self.damaged(name=self.choice(NAMES)))
         return self.damaged(
-            team_key=team_id, team_name=name, team_country=country, team_founded=year, team_badge="b", venue=venue, players=players
+            team_key=team_id,
+            team_name=name,
+            team_country=country,
+            team_founded=year,
+            team_badge="b",
+            venue=venue,
+            players=players,
         )
 
     def standing(self) -> dict:
-        return self.damaged(**dict(zip(["league_id", "team_id", "overall_league_position"], self.standing_row())), points=3)
+        return self.damaged(
+            **dict(zip(["league_id", "team_id", "overall_league_position"], self.standing_row())), points=3
+        )
 
     def search_reply(self) -> dict:
         name, country = self.choice(["Top Flight", "Cup ½"]), self.choice(COUNTRIES[:6])
 
         def result() -> dict:
             league = self.damaged(id=self.choice([1, 1, 2, 3, BIG, "4"]), name=self.choice([name, name, name + " "]))
-            return self.damaged(league=league, country=self.damaged(name=self.choice([country, country, country.lower()])))
+            return self.damaged(
+                league=league, country=self.damaged(name=self.choice([country, country, country.lower()]))
+            )
 
-        exact = [{"league": {"id": self.league(), "name": name}, "country": {"name": country}}] * self.choice([0, 1, 1, 2])
+        exact = [
+            {"league": {"id": self.league(), "name": name}, "country": {"name": country}}
+        ] * self.choice([0, 1, 1, 2])
         return {"league_name": name, "country_name": country, "body": self.damaged(response=self.array(result) + exact)}
 
     def season_reply(self) -> dict:

@@ -39,7 +39,9 @@ def reply(reply_id: int, body: str | None, *, league_id: int = 1, status: int |
 
 def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
     schema = to_arrow_schema(schemas.TABLES[name])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:

@@ -32,7 +32,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         """,
         data_dir,
     )
-    for found, wanted in zip(sorted(tuples(approx_distinct_teams(spark, data_dir))), sorted(tuples(exact)), strict=True):
+    for found, wanted in zip(
+        sorted(tuples(approx_distinct_teams(spark, data_dir))), sorted(tuples(exact)), strict=True
+    ):
         assert found[:3] == wanted[:3]
         assert found[3:] == pytest.approx(wanted[3:], rel=0.05)
 
@@ -40,9 +42,13 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     measures = {"body_bytes": "strlen(body)", "delay_us": "epoch_us(stored_at) - epoch_us(fetched_at)"}
     rows = approx_reply_quantiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((s, m, p) for s in REPLY_TABLES for m in measures for p in (50, 90, 99))
+    assert sorted(row[:3] for row in rows) == sorted(
+        (s, m, p) for s in REPLY_TABLES for m in measures for p in (50, 90, 99)
+    )
     for row in rows:
-        values = run_sql(f"SELECT {measures[row.measure]} AS v FROM {row.source} WHERE v IS NOT NULL", data_dir)["v"].to_numpy()
+        values = run_sql(
+            f"SELECT {measures[row.measure]} AS v FROM {row.source} WHERE v IS NOT NULL", data_dir
+        )["v"].to_numpy()
         assert row.value_count == len(values) and row.estimate in values
         assert np.mean(values <= row.estimate) * 100 >= row.percentile - 0.5
         assert np.mean(values < row.estimate) * 100 <= row.percentile + 0.5

@@ -35,7 +35,9 @@ def test_names_for_comparison(spark):
 
 def test_times_in_an_hour_that_the_sessions_zone_skips(spark):
     skipped = datetime(2023, 3, 12, 2, 30, 5, 7)
-    row = spark.range(1).select(times.moment(skipped).alias("t"), times.moment(skipped + timedelta(minutes=179)).alias("later"))
+    row = spark.range(1).select(
+        times.moment(skipped).alias("t"), times.moment(skipped + timedelta(minutes=179)).alias("later")
+    )
     values = {
         "hour": (times.hour_start("t"), datetime(2023, 3, 12, 2)),
         "week": (times.week_start("t"), date(2023, 3, 6)),

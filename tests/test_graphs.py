@@ -18,12 +18,16 @@ def count_passes(monkeypatch) -> list:
 def test_components_of_long_chains_stars_and_cycles(spark, monkeypatch):
     rng = random.Random(1)
     shuffled = rng.sample(range(-1000, 1000), 1500)
-    chain, star, cycle, sorted_chain = shuffled[:1000], shuffled[1000:1490], shuffled[1490:], list(range(2**62, 2**62 + 300))
+    chain, star, cycle, sorted_chain = shuffled[:1000], shuffled[1000:1490], shuffled[1490:], list(
+        range(2**62, 2**62 + 300)
+    )
     edges = [*itertools.pairwise(chain), *itertools.pairwise(cycle + cycle), *itertools.pairwise(sorted_chain)]
     edges += [(star[0], leaf) for leaf in star] + [(5000, 5000)]
     passes = count_passes(monkeypatch)
     found = graphs.connected_components(frame(spark, "a long, b long", edges))
-    assert bag(found) == bag((node, min(group)) for group in (chain, star, cycle, sorted_chain, [5000]) for node in group)
+    assert bag(found) == bag(
+        (node, min(group)) for group in (chain, star, cycle, sorted_chain, [5000]) for node in group
+    )
     assert len(passes) < 25
 
 
@@ -40,7 +44,15 @@ def breadth_first(nodes, edges) -> list[tuple]:
 def test_nearest_ends_with_ties_cycles_and_a_long_chain(spark, monkeypatch):
     rng, nodes = random.Random(2), range(1000)
     edges = {tuple(rng.sample(range(200), 2)) for _ in range(400)}
-    edges |= {*itertools.pairwise(range(300, 900)), (950, 951), (951, 952), (952, 950), (953, 950), (954, 950), (954, 999)}
+    edges |= {
+        *itertools.pairwise(range(300, 900)),
+        (950, 951),
+        (951, 952),
+        (952, 950),
+        (953, 950),
+        (954, 950),
+        (954, 999),
+    }
     passes = count_passes(monkeypatch)
     steps = frame(spark, "node long, target long, length long", [(*edge, 1) for edge in edges])
     found = graphs.nearest_ends(frame(spark, "node long", zip(nodes)), steps)

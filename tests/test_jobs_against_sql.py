@@ -8,7 +8,12 @@ from feedlake.jobs import JOBS
 from tests.support import assert_matches_sql, sql_file, write_tables
 
 WITH_SQL = [name for name, job in JOBS.items() if sql_file(job).exists()]
-ROWS_WITHOUT_INPUT = {"run_sql_models": 3, "raw_column_profile": 7, "country_founding_rollup": 1, "approx_distinct_teams": 1}
+ROWS_WITHOUT_INPUT = {
+    "run_sql_models": 3,
+    "raw_column_profile": 7,
+    "country_founding_rollup": 1,
+    "approx_distinct_teams": 1,
+}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -97,7 +97,9 @@ def test_forecasts_without_any_history(spark, tmp_path):
     assert {row.risk for row in predict_bottom_three(spark, data_dir).collect()} == {0.5}
 
 
-@pytest.mark.parametrize("forecast, column", [(predict_season_points, "predicted_surplus"), (predict_bottom_three, "risk")])
+@pytest.mark.parametrize(
+    "forecast, column", [(predict_season_points, "predicted_surplus"), (predict_bottom_three, "risk")]
+)
 def test_forecasts_ignore_the_results_of_the_season_itself(spark, sample_dir, tmp_path, forecast, column):
     data_dir = sample_dir("sf0.001")
     rows = pq.read_table(Path(data_dir, "season_standings.parquet")).to_pylist()
@@ -113,7 +115,11 @@ def test_forecasts_ignore_the_results_of_the_season_itself(spark, sample_dir, tm
 
 def test_clusters_are_tight_and_hold_their_nearest_rows(spark, data_dir):
     rows = cluster_leagues(spark, data_dir).toArrow().to_pandas().set_index(["league_id", "season"]).sort_index()
-    tables = {key: np.sort(points) for key, points in results(data_dir).groupby(["league_id", "season"]).points if len(points) > 1}
+    tables = {
+        key: np.sort(points)
+        for key, points in results(data_dir).groupby(["league_id", "season"]).points
+        if len(points) > 1
+    }
     features = np.array([(len(p), p.std() / len(p), (p[-1] - p[-2]) / len(p)) for p in tables.values()])
     assert list(rows.index) == list(tables)
     assert np.allclose(rows[["teams", "spread", "margin"]], features)
@@ -128,4 +134,6 @@ def test_clusters_are_tight_and_hold_their_nearest_rows(spark, data_dir):
 
 def test_identical_league_seasons_share_a_cluster(spark, tmp_path):
     seasons = [(n, n, "A", 3 * n, 0, season, 1) for n in (1, 2, 3) for season in (2020, 2021)]
-    assert [row.cluster_id for row in cluster_leagues(spark, write_tables(tmp_path, season_standings=seasons)).collect()] == [0, 0]
+    assert [
+        row.cluster_id for row in cluster_leagues(spark, write_tables(tmp_path, season_standings=seasons)).collect()
+    ] == [0, 0]

@@ -26,7 +26,9 @@ cloudpickle.register_pickle_by_value(fake_provider)
 @pytest.fixture
 def provider(tmp_path) -> Provider:
     connect = functools.partial(FakeConnection, str(tmp_path))
-    return Provider(PROVIDER_2, "feed.example", KEY_VARIABLE, KEY_PARAMETERS[PROVIDER_2], timeout_seconds=5, connect=connect)
+    return Provider(
+        PROVIDER_2, "feed.example", KEY_VARIABLE, KEY_PARAMETERS[PROVIDER_2], timeout_seconds=5, connect=connect
+    )
 
 
 @pytest.fixture
@@ -52,7 +54,9 @@ def test_requests_carry_the_key_and_share_a_bounded_number_of_connections(spark,
     assert bag(replies.select("attempt", "problem")) == bag([(1, None)] * 200)
     sent = {call["url"]: call for call in calls()}
     call = sent["/?action=get_teams&league_id=10&APIkey=made-up%20key%2F123"]
-    assert (call["method"], call["host"], call["timeout"], call["headers"]) == ("GET", "feed.example", 5, {KEY_HEADER: KEY})
+    assert (call["method"], call["host"], call["timeout"], call["headers"]) == (
+        "GET", "feed.example", 5, {KEY_HEADER: KEY}
+    )
     assert len(calls()) == 200 and len({call["connection"] for call in sent.values()}) == 3
 
 
@@ -66,11 +70,15 @@ def test_requests_to_a_provider_without_a_host_are_recorded_as_not_sent(spark, t
     assert [provider.host for provider in configured_providers(spark)] == [None, None]
     data_dir = write_tables(tmp_path, season_requests=[(39, 2022, 1)])
     assert set(tuples(fetch_live_providers(spark, data_dir).select("url", "problem", "error"))) == {
-        (f"/standings?league=39&season=2022{page}", "request_failed", "not sent: no host is set for API1") for page in ("", "&page=1")
+        (
+            f"/standings?league=39&season=2022{page}", "request_failed", "not sent: no host is set for API1"
+        ) for page in ("", "&page=1")
     }
 
 
 def test_any_number_of_pages_is_requested_once_each(spark):
     last = 2 * PAGES_PER_BLOCK + 1
-    listed = frame(spark, "league_id long, season long, pages int", [(1, 2022, 2), (1, 2022, last), (2, 2022, 0), (3, 2022, None)])
+    listed = frame(
+        spark, "league_id long, season long, pages int", [(1, 2022, 2), (1, 2022, last), (2, 2022, 0), (3, 2022, None)]
+    )
     assert bag(table_pages(listed)) == bag((1, 2022, page) for page in range(1, last + 1))

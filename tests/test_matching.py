@@ -27,7 +27,9 @@ def edit_distance(a: str, b: str) -> int:
 
 def all_similar(forms: dict[str, str]) -> dict[tuple[str, str], float]:
     grams = {key: {form[i : i + 3] for i in range(len(form) - 2)} for key, form in forms.items() if len(form) >= 3}
-    scores = {(a, b): len(grams[a] & grams[b]) / len(grams[a] | grams[b]) for a, b in itertools.combinations(sorted(grams), 2)}
+    scores = {
+        (a, b): len(grams[a] & grams[b]) / len(grams[a] | grams[b]) for a, b in itertools.combinations(sorted(grams), 2)
+    }
     return {pair: score for pair, score in scores.items() if score >= 0.7}
 
 
@@ -72,9 +74,15 @@ def test_similar_strings_are_found_among_many_with_common_words(spark, crowded_b
 @pytest.mark.parametrize("tables", ["sample", "messy"])
 def test_duplicate_teams(spark, sample_dir, messy_dir, tables):
     data_dir = messy_dir if tables == "messy" else sample_dir("sf0.01")
-    named = "SELECT team_id, min(team_name) FROM raw_teams WHERE COLUMNS('team_id|team_name') NOT IN ('', 'None') GROUP BY ALL"
+    named = """
+        SELECT team_id, min(team_name) FROM raw_teams
+        WHERE team_id NOT IN ('', 'None') AND team_name NOT IN ('', 'None')
+        GROUP BY ALL
+    """
     names = dict(tuples(run_sql(named, data_dir)))
-    expected = all_similar({key: "".join(c for c in name.lower() if c.isalpha() or c.isdecimal()) for key, name in names.items()})
+    expected = all_similar(
+        {key: "".join(c for c in name.lower() if c.isalpha() or c.isdecimal()) for key, name in names.items()}
+    )
     rows = tuples(approx_duplicate_teams(spark, data_dir))
     found = {(a, b): score for a, b, score in rows}
     assert found.items() <= expected.items()
@@ -93,15 +101,21 @@ def test_proposals_agree_with_later_links_without_having_seen_them(spark, sample
     hits = [proposals[team] in partners for team, partners in tuples(run_sql(later, data_dir)) if team in proposals]
     assert sum(hits) >= 0.85 * len(hits) > 100
 
-    tables = {name: pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist() for name in ("season_standings", "raw_teams", "team_crosswalk")}
+    tables = {
+        name: pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+        for name in ("season_standings", "raw_teams", "team_crosswalk")
+    }
     tables["team_crosswalk"] = [link for link in tables["team_crosswalk"] if link["linked_at"] < TRAINING_ENDS]
-    assert {row.p1_team_id: row.p2_team_id for row in learn_team_links(spark, write_tables(tmp_path, **tables)).collect()} == proposals
+    assert {
+        row.p1_team_id: row.p2_team_id for row in learn_team_links(spark, write_tables(tmp_path, **tables)).collect()
+    } == proposals
 
 
 def test_every_unlinked_team_of_messy_tables_gets_one_row(spark, messy_dir):
     unlinked = f"""
         SELECT DISTINCT team_id FROM season_standings
-        ANTI JOIN team_crosswalk ON p1_team_id = team_id AND p2_team_id NOT IN ('', 'None') AND linked_at < '{TRAINING_ENDS}'
+        ANTI JOIN team_crosswalk
+            ON p1_team_id = team_id AND p2_team_id NOT IN ('', 'None') AND linked_at < '{TRAINING_ENDS}'
         WHERE team_id IS NOT NULL AND team_name NOT IN ('', 'None')
     """
     rows = learn_team_links(spark, messy_dir).collect()
@@ -112,7 +126,9 @@ def test_every_unlinked_team_of_messy_tables_gets_one_row(spark, messy_dir):
 def test_names_are_matched_even_without_links_to_learn_from(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
-        season_standings=[(1, 1, "ÁLDER TOWN", 0, 0, 2022, 1), (2, 2, "Quite Unlike", 0, 0, 2022, 1), (3, 3, "!", 0, 0, 2022, 1)],
+        season_standings=[
+            (1, 1, "ÁLDER TOWN", 0, 0, 2022, 1), (2, 2, "Quite Unlike", 0, 0, 2022, 1), (3, 3, "!", 0, 0, 2022, 1)
+        ],
         raw_teams=[("2", "Alder Town", "", ""), ("3", "?", "", "")],
         team_crosswalk=[(2, "2", START)],
     )

@@ -70,7 +70,9 @@ def test_values_by_type(spark):
         '{"a": true}': ("object", '{"a":true}', None, None, None),
     }
     readers = (js.json_type, js.text, js.integer, js.whole_number, js.string_or_digits)
-    rows = parsed(spark, *cases).select("body", *[read(document_as("variant")).alias(read.__name__) for read in readers])
+    rows = parsed(spark, *cases).select(
+        "body", *[read(document_as("variant")).alias(read.__name__) for read in readers]
+    )
     assert {body: tuple(values) for body, *values in tuples(rows)} == cases
 
 
@@ -81,7 +83,9 @@ def test_each_unusable_reply_gets_its_first_problem(spark):
         (429, "[]"): "http_error",
         (500, "<html>"): "http_error",
         **{(200, body): "not_array" for body in ("null", "5", '"[]"', '{"error": 404}')},
-        **{(200, body): "malformed_json" for body in (None, "", "[1,", "[NaN]", "[1,]", "[] x", "[]]", "[],[]", "[],4")},
+        **{
+            (200, body): "malformed_json" for body in (None, "", "[1,", "[NaN]", "[1,]", "[] x", "[]]", "[],[]", "[],4")
+        },
     }
     diagnosed = diagnose(frame(spark, "status int, body string", cases)).select("status", "body", "problem")
     assert {(status, body): problem for status, body, problem in tuples(diagnosed)} == cases
@@ -100,7 +104,9 @@ def test_a_layout_can_follow_any_arrays_and_read_from_any_level(spark):
         arrays=("data.cups", "groups", ""),
         fields=(Field("cup", "id", js.integer, up=2), Field("team", "team.name", js.string)),
     )
-    body = {"data": {"cups": [{"id": 5, "groups": [[{"team": {"name": "A"}}, 3], None, [{"team": 1}]]}, {"groups": {}}]}}
+    body = {
+        "data": {"cups": [{"id": 5, "groups": [[{"team": {"name": "A"}}, 3], None, [{"team": 1}]]}, {"groups": {}}]}
+    }
     assert tuples(flatten(parsed(spark, json.dumps(body)), layout)) == [(5, "A"), (5, None)]
 
 

@@ -10,7 +10,13 @@ import pytest
 from feedlake import schemas
 from feedlake.plans.models.gold import gold_clean
 from feedlake.plans.models.sql_models import Model, run_models, silver_teams
-from feedlake.plans.refresh.ingestion import EmptyLoad, Run, ingest_provider_2, ingest_season_standings, ingest_teams_standings
+from feedlake.plans.refresh.ingestion import (
+    EmptyLoad,
+    Run,
+    ingest_provider_2,
+    ingest_season_standings,
+    ingest_teams_standings,
+)
 from feedlake.plans.refresh.layers import GOLD_TABLE, refresh, refresh_both_providers, refresh_layers
 from feedlake.sources.stored_replies import NewestReplies
 from feedlake.sources.tables import load_table
@@ -126,7 +132,9 @@ def test_the_output_of_a_refresh_is_a_data_folder(spark, lake, monday):
 
 def test_the_full_refresh_combines_both_providers(spark, lake, monday):
     gold = refresh_both_providers(spark, monday, output=lake.root)
-    assert bag(gold) == bag([("7", "Alder", None, None, "API2", "1", "2"), ("7", "Alder", None, None, "API1", "39", "3")])
+    assert bag(gold) == bag(
+        [("7", "Alder", None, None, "API2", "1", "2"), ("7", "Alder", None, None, "API1", "39", "3")]
+    )
     assert bag(lake.table("consolidated_teams").read()) == bag(
         [("API2", "7", "Alder", None, None, 3), ("API1", "7", "Other", None, None, 2)]
     )

@@ -78,7 +78,9 @@ def test_a_write_whose_progress_was_reached_is_skipped(lake, pairs):
 def test_the_slower_of_two_writers_is_refused(lake, pairs, monkeypatch):
     slow = lake.table("t")
     write = slow._write
-    monkeypatch.setattr(slow, "_write", lambda *arguments: lake.table("t").replace(pairs((1, "fast"))) or write(*arguments))
+    monkeypatch.setattr(
+        slow, "_write", lambda *arguments: lake.table("t").replace(pairs((1, "fast"))) or write(*arguments)
+    )
     with pytest.raises(FileExistsError):
         slow.replace(pairs((2, "slow")))
     assert bag(slow.read()) == bag([(1, "fast")])
@@ -152,7 +154,9 @@ def test_csv_reads_back_without_loss(spark, tmp_path_factory, rows):
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark, tmp_path, pairs):
-    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}):
+    with session_settings(
+        spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
+    ):
         stored = scratch.materialize(pairs((1, "a")))
     assert all(str(tmp_path) in file for file in stored.inputFiles()) and bag(stored) == bag([(1, "a")])
 

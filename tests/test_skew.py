@@ -55,22 +55,33 @@ def test_winners_and_first_rows_are_picked_before_the_shuffle(skewed):
 
 
 def test_lookup_matches_null_keys(spark):
-    rows, table = frame(spark, "k string", [(None,), ("",), ("a",)]), frame(spark, "k string, v int", [(None, 1), ("", 2)])
+    rows, table = frame(spark, "k string", [(None,), ("",), ("a",)]), frame(
+        spark, "k string, v int", [(None, 1), ("", 2)]
+    )
     assert bag(lookup(rows, table, ["k"], "left")) == bag([(None, 1), ("", 2), ("a", None)])
 
 
 def test_heavy_keys_are_joined_exactly_and_evenly(spark):
     left = [("", 0)] * 200 + [(None, 1)] * 900 + [("lonely", 2)] * 900 + [("one", 3), ("light", 4), ("light", 5)]
-    right = [("", 0)] * 300 + [(None, 1)] * 2000 + [("orphan", 2)] * 2000 + [("one", n) for n in range(3000)] + [("light", 6)]
+    right = [("", 0)] * 300 + [(None, 1)] * 2000 + [("orphan", 2)] * 2000 + [
+        ("one", n) for n in range(3000)
+    ] + [("light", 6)]
     joined = many_to_many_join(
-        frame(spark, "a string, x int", left), frame(spark, "b string, y int", right), "a", "b", "left", pairs_per_task=1500
+        frame(spark, "a string, x int", left),
+        frame(spark, "b string, y int", right),
+        "a",
+        "b",
+        "left",
+        pairs_per_task=1500,
     )
     partners = {key: list(rows) for key, rows in itertools.groupby(right, lambda row: row[0]) if key is not None}
     assert bag(joined) == bag(row + partner for row in left for partner in partners.get(row[0], [(None, None)]))
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 200 * 300 / 5
 
 
-@pytest.mark.parametrize("count, tick", [(25, timedelta(days=1)), (900, timedelta(minutes=9)), (900, timedelta(seconds=2))])
+@pytest.mark.parametrize(
+    "count, tick", [(25, timedelta(days=1)), (900, timedelta(minutes=9)), (900, timedelta(seconds=2))]
+)
 def test_as_of_join_takes_the_last_version_up_to_each_row(spark, count, tick):
     rng = random.Random(1)
     versions = sorted({(rng.choice("aab"), START + tick * rng.randrange(400)) for _ in range(count)})
@@ -92,7 +103,9 @@ def test_as_of_join_takes_the_last_version_up_to_each_row(spark, count, tick):
 
 def test_numbers_and_neighbours_carry_across_spans(spark):
     rng = random.Random(2)
-    timelines = {key: sorted(map(at, rng.sample(range(1000), size))) for key, size in [("hot", 300), ("cold", 4), ("once", 1)]}
+    timelines = {
+        key: sorted(map(at, rng.sample(range(1000), size))) for key, size in [("hot", 300), ("cold", 4), ("once", 1)]
+    }
     expected = [
         (key, time, ordinal, following)
         for key, line in timelines.items()
@@ -110,10 +123,16 @@ def test_stretches_join_up_across_spans(spark):
         rows += [(key, *row) for row in line]
         runs = [[serial for _, serial, _ in run] for _, run in itertools.groupby(line, lambda row: row[2])]
         for number, run in enumerate(runs, start=1):
-            expected.append((key, values[run[0]], number, len(run), run[0], run[-1], run[-1] + 1 if number < len(runs) else None))
+            expected.append(
+                (key, values[run[0]], number, len(run), run[0], run[-1], run[-1] + 1 if number < len(runs) else None)
+            )
     rng.shuffle(rows)
-    found = stretches(frame(spark, "key string, time timestamp_ntz, n int, value string", rows), ["key"], ["time", "n"], ["value"])
-    found = found.select("key", "value", "number", "length", *[F.col(f"{end}.n").alias(end) for end in ("first", "last", "next")])
+    found = stretches(
+        frame(spark, "key string, time timestamp_ntz, n int, value string", rows), ["key"], ["time", "n"], ["value"]
+    )
+    found = found.select(
+        "key", "value", "number", "length", *[F.col(f"{end}.n").alias(end) for end in ("first", "last", "next")]
+    )
     assert bag(found) == bag(expected)
 
 

@@ -32,7 +32,18 @@ from feedlake.plans.storage.loads import (
 )
 from feedlake.plans.storage.snapshots import backfill_daily_snapshots, compact_snapshots, last_run_of_each_day
 from feedlake.sources.tables import load_table
-from tests.support import FAILURE, START, assert_matches_sql, at, bag, failing_writes, frame, reply, tuples, write_tables
+from tests.support import (
+    FAILURE,
+    START,
+    assert_matches_sql,
+    at,
+    bag,
+    failing_writes,
+    frame,
+    reply,
+    tuples,
+    write_tables,
+)
 
 
 def standings(*rows: tuple) -> str:
@@ -71,12 +82,16 @@ def test_the_archive_gives_back_the_reply_tables(spark, lake, messy_dir):
 def test_the_elements_that_are_not_rejected_are_delivered(spark, lake, messy_dir):
     reject_log(spark, messy_dir, output=lake.root)
     place = ["entity", "reply_id", "element_index"]
-    assert bag(lake.table("accepted_elements").read().select(place)) == bag(filter_objects(spark, messy_dir).select(place))
+    assert bag(lake.table("accepted_elements").read().select(place)) == bag(
+        filter_objects(spark, messy_dir).select(place)
+    )
 
 
 def test_a_merge_quarantines_bad_keys_survives_a_failure_and_can_be_repeated(spark, lake, tmp_path):
     before = [("1", "a", "9"), ("1", "a", "8"), ("1", "b", "7"), (None, None, None)]
-    fetched = standings(("1", "a", "1"), ("1", "a", "1"), ("1", "b", "2"), ("1", "b", "3"), ("1", "c", "4"), ("1", None, "5"))
+    fetched = standings(
+        ("1", "a", "1"), ("1", "a", "1"), ("1", "b", "2"), ("1", "b", "3"), ("1", "c", "4"), ("1", None, "5")
+    )
     data_dir = write_tables(tmp_path / "data", raw_standings=before, standing_replies=[reply(1, fetched)])
     with failing_writes("merged_standings", after=1), pytest.raises(Exception, match=FAILURE):
         merge_upsert(spark, data_dir, output=lake.root)
@@ -100,7 +115,9 @@ def test_leagues_with_a_failed_or_empty_reply_are_held_back(spark, lake, tmp_pat
     )
     refreshed = replace_fetched_leagues(spark, data_dir, output=lake.root)
     assert bag(refreshed) == bag([("1", "new", "1", True), ("2", "old", "1", False), ("3", "old", "1", False)])
-    assert bag(lake.table("leagues_held_back").read().select("league_id", "problem")) == bag([(2, "no_standings"), (3, "http_error")])
+    assert bag(lake.table("leagues_held_back").read().select("league_id", "problem")) == bag(
+        [(2, "no_standings"), (3, "http_error")]
+    )
 
 
 def test_an_incremental_load_reads_only_new_rows_and_keeps_newer_positions(spark, lake):
@@ -116,7 +133,9 @@ def test_rebuilding_a_day_changes_no_other_and_leaves_the_last_day_loaded(spark,
     folders, day = set(lake.table("daily_standings").folders()), date(2023, 3, 11)
     assert bag(backfill_daily_snapshots(spark, messy_dir, output=lake.root, first_day=day, last_day=day)) == days
     assert [f"run_date={day}" in folder for folder in folders - set(lake.table("daily_standings").folders())] == [True]
-    assert bag(lake.table("raw_standings").read()) == bag(row[1:] for row in days.elements() if row[0] == date(2023, 3, 13))
+    assert bag(lake.table("raw_standings").read()) == bag(
+        row[1:] for row in days.elements() if row[0] == date(2023, 3, 13)
+    )
 
 
 def test_compacting_twice_changes_nothing(spark, messy_dir):
@@ -125,7 +144,9 @@ def test_compacting_twice_changes_nothing(spark, messy_dir):
 
 
 def test_misfits_are_quarantined_with_their_text(spark, lake, tmp_path):
-    data_dir = write_tables(tmp_path / "data", standing_snapshots=[("07", "None", "1", START, START), ("1", " 3", "2.0", START, START)])
+    data_dir = write_tables(
+        tmp_path / "data", standing_snapshots=[("07", "None", "1", START, START), ("1", " 3", "2.0", START, START)]
+    )
     with pytest.raises(MissingColumns):
         load_conformed(load_table(spark, data_dir, "raw_standings"), TYPED_STANDINGS, lake, "typed_standings")
     assert not Path(lake.root).exists()
@@ -137,17 +158,24 @@ def test_misfits_are_quarantined_with_their_text(spark, lake, tmp_path):
 
 def test_appended_loads_can_be_rolled_back_to(spark, lake):
     schema = schemas.TABLES["team_snapshots"].toDDL()
-    append_team_loads(lake, [frame(spark, schema, [("1", name, "", "", datetime(2023, month, 1))]) for month, name in [(1, "A"), (2, "B")]])
+    append_team_loads(
+        lake,
+        [frame(spark, schema, [("1", name, "", "", datetime(2023, month, 1))]) for month, name in [(1, "A"), (2, "B")]],
+    )
     for moment, name in [(datetime.max, "B"), (datetime(2023, 1, 31), "A")]:
         assert tuples(sink_table_overwrite(spark, lake.root, output=lake.root, moment=moment)) == [("1", name, "", "")]
 
 
 def test_response_files_hold_exactly_the_bodies_and_bad_ones_are_reported(spark, lake, tmp_path):
     bodies = {1: '[\r\n{"team_key": "é"}\n]', 2: "", 3: "<html>", -4: "{}"}
-    data_dir = write_tables(tmp_path / "data", team_replies=[reply(abs(n), body, league_id=n) for n, body in bodies.items()])
+    data_dir = write_tables(
+        tmp_path / "data", team_replies=[reply(abs(n), body, league_id=n) for n, body in bodies.items()]
+    )
     folder = tmp_path / "loose files"
     assert tuples(replay_reply_files(spark, data_dir, output=lake.root, folder=str(folder))) == [(1, "é", "", "", "")]
-    assert {file.name: file.read_bytes() for file in folder.iterdir()} == {f"{n}.json": body.encode() for n, body in bodies.items()}
+    assert {file.name: file.read_bytes() for file in folder.iterdir()} == {
+        f"{n}.json": body.encode() for n, body in bodies.items()
+    }
     assert bag(lake.table("unusable_files").read()) == bag(
         [("2.json", 2, "malformed_json"), ("3.json", 3, "malformed_json"), ("-4.json", -4, "not_array")]
     )
