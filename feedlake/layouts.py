@@ -16,6 +16,10 @@ def _squad_text(players: Column) -> Column:
     return F.when(js.is_array(players), players.try_cast("string")).otherwise(js.text(players))
 
 
+def _filled(value: Column) -> Column:
+    return F.nullif(js.string_or_digits(value), F.lit(""))
+
+
 TEAMS = Layout(
     fields=(
         Field("team_id", "team_key"),
@@ -35,6 +39,13 @@ WIDE_TEAMS = Layout(
     )
 )
 
+VENUES = Layout(
+    fields=(
+        Field("team_id", "team_key", _filled),
+        *(Field(key, f"venue.{key}", _filled) for key in VENUE_KEYS),
+    )
+)
+
 STANDINGS = Layout(
     fields=(
         Field("league_id", "league_id"),

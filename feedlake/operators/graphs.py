@@ -30,10 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     leaders = merges.pop()
     for earlier in reversed(merges):
-        later = leaders.toDF("leader", "last_leader")
-        leaders = lookup(earlier, later, ["leader"], "left").select(
-            "node", F.coalesce("last_leader", "leader").alias("leader")
-        )
+        followed = lookup(earlier, leaders.toDF("leader", "last_leader"), ["leader"], "left")
+        leaders = followed.select("node", F.coalesce("last_leader", "leader").alias("leader"))
     leaders = materialize(leaders, "components")
     smallest = leaders.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup(leaders, smallest, ["leader"]).select("node", "component")
@@ -79,16 +77,13 @@ def nearest_ends(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _follow_once(state: DataFrame, edges: DataFrame) -> DataFrame:
-    shortcuts = state.select(
-        "node", "target", "length", F.col("best").alias("before"), F.lit(True).alias("is_shortcut")
-    )
-    beyond = state.select("node", "target", "length", "best").toDF("target", "next_target", "next_length", "reached")
+    state = state.select("node", "target", "length", "best")
+    shortcuts = state.withColumnRenamed("best", "before").withColumn("is_shortcut", F.lit(True))
+    beyond = state.toDF("target", "next_target", "next_length", "reached")
     moves = lookup(union_all([shortcuts, edges]), beyond, ["target"])
 
     reached, length = F.col("reached"), F.col("length")
-    offer = F.when(
-        reached.isNotNull(), F.struct((reached["steps"] + length).alias("steps"), reached["end"].alias("end"))
-    )
+    offer = reached.withField("steps", reached["steps"] + length)
     doubled = F.least(length + F.col("next_length"), F.lit(LONGEST_SHORTCUT))
     return moves.groupBy("node").agg(
         F.min(F.when(F.col("is_shortcut"), F.col("next_target"))).alias("target"),

@@ -44,6 +44,9 @@ class Layout:
         fields = [replace(f, convert=js.text_or_null) if f.convert is js.text else f for f in self.fields]
         return replace(self, fields=tuple(fields))
 
+    def without(self, *names: str) -> Layout:
+        return replace(self, fields=tuple(f for f in self.fields if f.name not in names))
+
     def levels(self) -> list[tuple[str, list[Field]]]:
         """Each array's path, outermost first, with the fields that are read from its elements."""
         innermost = len(self.arrays) - 1
@@ -170,9 +173,8 @@ def faults(replies: DataFrame) -> DataFrame:
         "reason": F.coalesce(problem, F.when(F.is_variant_null(element), "null_element").otherwise("not_object")),
         "offending_text": F.coalesce("body", F.to_json(element)),
     }
-    return elements(suspects, outer=True).where(~js.is_object(element)).withColumns(details).drop(
-        "body", "problem", "element"
-    )
+    dropped = elements(suspects, outer=True).where(~js.is_object(element))
+    return dropped.withColumns(details).drop("body", "problem", "element")
 
 
 def _follow(container: Column, path: str) -> Column:

@@ -58,10 +58,8 @@ def stretches(
         *keys, span(order[0]).alias("_span"), F.struct(*order).alias("_at"), F.struct(*values).alias("_value")
     )
     pieces = (
-        packed.withColumns(
-            {"_changed": F.col("_value") != F.lag("_value").over(inside), "next": F.lead("_at").over(inside)}
-        )
-        .withColumn("_piece", F.count_if("_changed").over(inside))
+        packed.withColumns({"_before": F.lag("_value").over(inside), "next": F.lead("_at").over(inside)})
+        .withColumn("_piece", F.count_if(F.col("_value") != F.col("_before")).over(inside))
         .groupBy(*keys, "_span", "_piece", "_value")
         .agg(
             F.min("_at").alias("first"),

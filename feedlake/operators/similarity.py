@@ -73,10 +73,9 @@ def _damage_patterns() -> list[tuple[int, int, int, int]]:
 def _segment_blocks(rows: DataFrame, patterns: list[tuple[int, int, int, int]]) -> DataFrame:
     """One row per pattern: ``block`` now hashes the intact text, and ``rest`` is the damaged text."""
     literal = ", ".join(f"struct({i}, {j}, {grown_i}, {grown_j})" for i, j, grown_i, grown_j in patterns)
-    expanded = spread(rows, "rest").select(
-        "*", F.inline(F.expr(f"array({literal})")).alias("i", "j", "grown_i", "grown_j")
-    )
-    i, j, grown_i, grown_j = (F.col(name) for name in ("i", "j", "grown_i", "grown_j"))
+    names = ("i", "j", "grown_i", "grown_j")
+    expanded = spread(rows, "rest").select("*", F.inline(F.expr(f"array({literal})")).alias(*names))
+    i, j, grown_i, grown_j = map(F.col, names)
     size = F.length("rest")
     indexed_size = size - grown_i - grown_j
 
@@ -124,10 +123,8 @@ def similar_by_grams(
     pairs = spread(union_all(candidates).select("a", "b"), "a", "b").distinct()
     with_grams = pairs.withColumns({"grams_a": grams("a"), "grams_b": grams("b")})
     # The generator keeps the filter, and with it the costly comparison, behind the removal of repeats.
-    scored = with_grams.select(
-        "a", "b", F.explode(F.array(jaccard(F.col("grams_a"), F.col("grams_b")))).alias("similarity")
-    )
-    return scored.where(F.col("similarity") >= threshold)
+    similarity = F.explode(F.array(jaccard(F.col("grams_a"), F.col("grams_b")))).alias("similarity")
+    return with_grams.select("a", "b", similarity).where(F.col("similarity") >= threshold)
 
 
 def _minhash_blocks(rows: DataFrame, bands: int, hashes: int) -> DataFrame:

@@ -21,9 +21,8 @@ def readable_standings(standings: DataFrame) -> DataFrame:
 
 def run_positions(snapshots: DataFrame) -> DataFrame:
     """One ``position`` per league, team and run: the best, if the team is listed more than once."""
-    return readable_standings(snapshots).groupBy("league_id", "team_id", "run_at").agg(
-        F.min("position").alias("position")
-    )
+    listings = readable_standings(snapshots).groupBy("league_id", "team_id", "run_at")
+    return listings.agg(F.min("position").alias("position"))
 
 
 def latest_runs(snapshots: DataFrame) -> DataFrame:

@@ -43,9 +43,8 @@ def fetch_live_providers(
     seasons = load_table(spark, data_dir, "season_requests")
     requests = listed_requests(load_table(spark, data_dir, "league_requests"), seasons)
     requests[SEASON_TABLE] = requests[SEASON_TABLE].unionByName(table_pages(seasons))
-    return collect_replies(
-        requests, HttpsTransport(providers, concurrency), Lake(spark, output), run_at or times.utc_now()
-    )
+    transport = HttpsTransport(providers, concurrency)
+    return collect_replies(requests, transport, Lake(spark, output), run_at or times.utc_now())
 
 
 def collect_replies(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake.operators.frames import union_labelled
 from feedlake.sources.endpoints import Endpoint
 from feedlake.sources.requests import listed_requests
-from feedlake.sources.tables import load_table
+from feedlake.sources.tables import load_tables
 
 
 def seed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,13 +21,10 @@ def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Countries are sent in lower case, so searches that differ only in that case share a URL.
     """
-    urls = {
-        endpoint.name: rows.select(endpoint.url().alias("url")) for endpoint, rows in _requests(spark, data_dir).items()
-    }
+    requests = _requests(spark, data_dir)
+    urls = {endpoint.name: rows.select(endpoint.url().alias("url")) for endpoint, rows in requests.items()}
     return union_labelled("endpoint", urls).distinct()
 
 
 def _requests(spark: SparkSession, data_dir: str) -> dict[Endpoint, DataFrame]:
-    return listed_requests(
-        load_table(spark, data_dir, "league_requests"), load_table(spark, data_dir, "season_requests")
-    )
+    return listed_requests(*load_tables(spark, data_dir, "league_requests", "season_requests"))

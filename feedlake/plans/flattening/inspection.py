@@ -64,10 +64,8 @@ def explode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 def stringify_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key of every stored standing with its value as text, including keys that the raw table omits."""
     standings = elements(documents(each_once(load_replies(spark, data_dir, "standing_replies"))))
-    pairs = standings.select(
-        "reply_id", "element_index", F.explode(js.entries(F.col("element"))).alias("field_name", "value")
-    )
-    return pairs.withColumn("value", js.text(F.col("value")))
+    pairs = F.explode(js.entries(F.col("element"))).alias("field_name", "value")
+    return standings.select("reply_id", "element_index", pairs).withColumn("value", js.text(F.col("value")))
 
 
 def provider_2_elements(spark: SparkSession, data_dir: str) -> DataFrame:

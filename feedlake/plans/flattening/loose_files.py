@@ -26,9 +26,7 @@ def replay_reply_files(
     The export is what a recipient would get, so the result is what they would be able to load.
     """
     folder = folder or scratch_dir(spark, "reply-files")
-    delivered = load_table(spark, data_dir, "team_replies").where(
-        (F.col("status") == HTTP_OK) & F.col("body").isNotNull()
-    )
+    delivered = load_table(spark, data_dir, "team_replies").where(F.col("status") == HTTP_OK).dropna(subset=["body"])
     write_reply_files(newest(delivered), folder)
     return load_team_files(folder, Lake(spark, output))
 

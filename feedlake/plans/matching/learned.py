@@ -43,11 +43,9 @@ def learn_team_links(
 
     Links entered since then are not looked at, so they can be used to measure the proposals.
     """
-    season_standings, raw_teams, crosswalk = load_tables(
-        spark, data_dir, "season_standings", "raw_teams", "team_crosswalk"
-    )
+    seasons, teams, crosswalk = load_tables(spark, data_dir, "season_standings", "raw_teams", "team_crosswalk")
     known = crosswalk.where(F.col("linked_at") < times.moment(training_ends))
-    return propose_links(season_standings, raw_teams, known, least_confidence)
+    return propose_links(seasons, teams, known, least_confidence)
 
 
 def propose_links(
@@ -60,9 +58,8 @@ def propose_links(
         lambda: materialize(_plain_names(second_teams).toDF("p2_team_id", "name_2")),
         lambda: materialize(newest_links(crosswalk)),
     )
-    pairs = materialize(
-        _described(_candidate_names(first.select("name_1").distinct(), second.select("name_2").distinct()))
-    )
+    candidates = _candidate_names(first.select("name_1").distinct(), second.select("name_2").distinct())
+    pairs = materialize(_described(candidates), "pairs")
     scored = _scored(pairs, _examples(pairs, first, second, links)).where(F.col("confidence") >= least_confidence)
 
     # Names are all there is to go by, so among namesakes a team that is still free is preferred.

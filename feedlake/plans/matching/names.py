@@ -22,15 +22,13 @@ def crosswalk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Case, spaces and punctuation don't count, and any name that either team has had may match.
     """
-    season_standings, raw_teams, crosswalk = load_tables(
-        spark, data_dir, "season_standings", "raw_teams", "team_crosswalk"
-    )
+    seasons, teams, crosswalk = load_tables(spark, data_dir, "season_standings", "raw_teams", "team_crosswalk")
     linked = complete_links(crosswalk).select(F.col("p1_team_id").alias("team_id")).distinct()
-    unlinked_names = lookup(named_teams(season_standings).distinct(), linked, ["team_id"], "left_anti")
+    unlinked_names = lookup(named_teams(seasons).distinct(), linked, ["team_id"], "left_anti")
     unlinked, partners = concurrently(
         spark,
         lambda: materialize(_name_forms(unlinked_names).toDF("p1_team_id", "form")),
-        lambda: materialize(_name_forms(named_teams(raw_teams)).toDF("p2_team_id", "form")),
+        lambda: materialize(_name_forms(named_teams(teams)).toDF("p2_team_id", "form")),
     )
     close = within_two_edits(unlinked.select("form").distinct(), partners.select("form").distinct())
     pairs = _team_pairs(close, unlinked, partners)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions import json_values as js
+from feedlake import layouts
 from feedlake.functions import text
 from feedlake.operators.joins import many_to_many_join, with_children
-from feedlake.operators.payloads import Field, Layout, flatten
+from feedlake.operators.payloads import flatten
 from feedlake.plans.flattening.entities import current_team_lists
 from feedlake.sinks.lake import Lake
 from feedlake.sources.tables import load_table
@@ -54,12 +54,8 @@ def gold_clean(spark: SparkSession, data_dir: str, *, output: str | None = None)
 
 def venue_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The venues of the current teams, with capacity, surface and the number of teams that share each."""
-    keys = ("venue_name", "venue_city", "venue_capacity", "venue_surface")
-    layout = Layout(
-        fields=(Field("team_id", "team_key", _filled), *(Field(key, f"venue.{key}", _filled) for key in keys))
-    )
     venues = (
-        flatten(current_team_lists(spark, data_dir), layout)
+        flatten(current_team_lists(spark, data_dir), layouts.VENUES)
         .dropna(subset=["venue_name", "venue_city"])
         .groupBy("venue_name", "venue_city")
         .agg(
@@ -73,7 +69,3 @@ def venue_table(spark: SparkSession, data_dir: str, *, output: str | None = None
 
 def _tidied(rows: DataFrame) -> DataFrame:
     return rows.select(*[text.present(F.trim(name)).alias(name) for name in rows.columns])
-
-
-def _filled(value: Column) -> Column:
-    return F.nullif(js.string_or_digits(value), F.lit(""))

@@ -19,11 +19,13 @@ from feedlake.sources.tables import load_tables
 
 
 def all_teams(raw_teams: DataFrame, season_standings: DataFrame) -> DataFrame:
+    """Provider 2's rows as they are, and provider 1's distinct ids and names."""
     named = season_standings.select(F.col("team_id").cast("string"), "team_name").distinct()
     return union_labelled("provider", {PROVIDER_2: raw_teams, PROVIDER_1: named})
 
 
 def all_standings(raw_standings: DataFrame, season_standings: DataFrame) -> DataFrame:
+    """All rows of both, under provider 2's column names."""
     seasons = season_standings.select(
         *_league_and_position(), F.col("team_id").cast("string"), "season", "points", "goals_diff"
     )
@@ -31,6 +33,7 @@ def all_standings(raw_standings: DataFrame, season_standings: DataFrame) -> Data
 
 
 def consolidated_teams(raw_teams: DataFrame, season_standings: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """One row per club with the smallest value that isn't missing, and how many rows went into it."""
     first = (
         season_standings.where(F.col("team_id").isNotNull())
         .groupBy(F.col("team_id").alias("p1_team_id"))
@@ -42,11 +45,9 @@ def consolidated_teams(raw_teams: DataFrame, season_standings: DataFrame, crossw
             "team_id": F.coalesce("p2_team_id", F.col("p1_team_id").cast("string")),
         }
     )
-    second = raw_teams.where(text.is_present("team_id")).withColumns(
-        {"provider": F.lit(PROVIDER_2), "source_rows": F.lit(1)}
-    )
+    second = raw_teams.withColumns({"provider": F.lit(PROVIDER_2), "source_rows": F.lit(1)})
     return (
-        union_all([first, second])
+        union_all([first, second.where(text.is_present("team_id"))])
         .groupBy("provider", "team_id")
         .agg(
             *_settled_attributes(),
@@ -61,6 +62,7 @@ def consolidated_teams(raw_teams: DataFrame, season_standings: DataFrame, crossw
 def combined_gold(
     raw_teams: DataFrame, raw_standings: DataFrame, season_standings: DataFrame, crosswalk: DataFrame, season: int
 ) -> DataFrame:
+    """One row per provider 2 team and distinct position; provider 1's positions are those of ``season``."""
     teams = raw_teams.where(text.is_present("team_id")).groupBy("team_id").agg(*_settled_attributes())
     current = season_standings.where(F.col("season") == season)
     places = current.select(F.col("team_id").alias("p1_team_id"), *_league_and_position()).distinct()

@@ -14,6 +14,7 @@ from feedlake.operators.sequences import stretches
 from feedlake.plans.flattening.inspection import provider_2_elements
 from feedlake.scratch import materialize
 from feedlake.sources.endpoints import PROVIDER_2_ENDPOINTS
+from feedlake.sources.requests import tracked_leagues
 from feedlake.sources.stored_replies import REPLY_ORDER
 from feedlake.sources.tables import load_replies, load_table
 
@@ -55,12 +56,10 @@ def league_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(last_good_at.isNull() | (fetched_at > last_good_at)).alias("failures_since"),
     )
 
-    tracked = load_table(spark, data_dir, "league_requests").select(
-        "league_id", F.explode(F.lit(list(tables))).alias("entity")
-    )
     latest = attempts.agg(F.max(fetched_at)).scalar()
     return (
-        tracked.distinct()
+        tracked_leagues(load_table(spark, data_dir, "league_requests"))
+        .withColumn("entity", F.explode(F.lit(list(tables))))
         .join(states, feed, "left")
         .fillna({"failures_since": 0})
         .withColumn("age_hours", times.whole_hours_between(last_good_at, latest))

@@ -21,9 +21,8 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     """One row of counts per column, from a single pass that first counts each distinct value."""
     value = F.col("value")
     frequencies = rows.unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value").count()
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(rows.columns)).alias("column_name")
-    )
+    # These rows count for nothing, but they give the columns of an empty table their line.
+    every_column = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name")
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
@@ -42,9 +41,8 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the raw tables, counting real nulls, absent keys and JSON nulls separately."""
-    return union_labelled(
-        "table_name", {name: profile_text_columns(load_table(spark, data_dir, name)) for name in RAW_TABLES}
-    )
+    profiles = {name: profile_text_columns(load_table(spark, data_dir, name)) for name in RAW_TABLES}
+    return union_labelled("table_name", profiles)
 
 
 def gold_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +123,8 @@ def missing_season_tables(
         F.min("rank").alias("top"),
         F.max("rank").alias("bottom"),
     )
-    requested = load_table(spark, data_dir, "season_requests").groupBy(*table).agg(
-        (F.max("pages") >= 1).alias("requested")
-    )
+    requests = load_table(spark, data_dir, "season_requests")
+    requested = requests.groupBy(*table).agg((F.max("pages") >= 1).alias("requested"))
 
     teams = F.coalesce("teams", F.lit(0))
     complete = (F.col("ranks") == teams) & (F.col("top") == 1) & (F.col("bottom") == teams)

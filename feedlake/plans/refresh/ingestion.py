@@ -110,9 +110,8 @@ def ingest_provider_1(run: Run, league_requests: DataFrame, season: int) -> Data
         searches = fetch_once(run, endpoints.LEAGUES, requests.league_searches(league_requests))
         found = requests.matched_seasons(requests.search_matches(searches), [season])
         tables = fetch_once(run, endpoints.SEASON_TABLE, requests.whole_tables(found))
-        rows = flatten(
-            documents(tables.join(found, ["league_id", "season"])), layouts.SEASON_STANDINGS, keep=["matches"]
-        )
+        matched = tables.join(found, ["league_id", "season"])
+        rows = flatten(documents(matched), layouts.SEASON_STANDINGS, keep=["matches"])
         # A league that matched several times is requested once but counts once per match.
         return rows.withColumn("match", F.explode(F.sequence(F.lit(1), "matches")))
 

@@ -56,18 +56,16 @@ def approx_reply_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.octet_length("body").cast("long").alias("body_bytes"),
         times.microseconds_between(F.col("fetched_at"), F.col("stored_at")).alias("delay_us"),
     ]
-    replies = union_labelled(
-        "source", {name: load_table(spark, data_dir, name).select(*measures) for name in REPLY_TABLES}
-    )
+    sources = {name: load_table(spark, data_dir, name).select(*measures) for name in REPLY_TABLES}
     estimates = F.percentile_approx("value", [percentile / 100 for percentile in PERCENTILES], RANK_ACCURACY)
+    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")
     return (
-        replies.unpivot("source", None, "measure", "value")
+        union_labelled("source", sources)
+        .unpivot("source", None, "measure", "value")
         .dropna()
         .groupBy("source", "measure")
-        .agg(
-            F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(PERCENTILES)), estimates).alias("estimates")
-        )
-        .select("*", F.explode("estimates").alias("percentile", "estimate"))
+        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
+        .select("*", F.explode(by_percentile).alias("percentile", "estimate"))
         .select("source", "measure", "percentile", "value_count", "estimate")
     )
 
@@ -80,23 +78,18 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, *, least_share: float =
     """
     if not 0.001 <= least_share <= 1:
         raise ValueError("the sketch resolves shares from 0.001 to 1")
-    ids = load_table(spark, data_dir, "standing_snapshots").unpivot(
-        [], ["league_id", "team_id"], "column_name", "id_value"
-    )
     tracked, most_possible = F.lit(TRACKED_VALUES), F.lit(int(2 / least_share))
-    sketches = (
-        ids.groupBy("column_name", F.spark_partition_id() % MERGE_GROUPS)
-        .agg(
-            F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "id_value", tracked).alias("sketch")
-        )
-        .groupBy("column_name")
-        .agg(F.sum("rows").alias("rows"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"))
-    )
-    frequent = F.inline(F.call_function("approx_top_k_estimate", "sketch", most_possible)).alias(
-        "id_value", "estimated_rows"
-    )
+    sketched = F.call_function("approx_top_k_accumulate", "id_value", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    frequent = F.call_function("approx_top_k_estimate", "sketch", most_possible)
     return (
-        sketches.select("column_name", "rows", frequent)
+        load_table(spark, data_dir, "standing_snapshots")
+        .unpivot([], ["league_id", "team_id"], "column_name", "id_value")
+        .groupBy("column_name", F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.count("*").alias("rows"), sketched.alias("sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
+        .select("column_name", "rows", F.inline(frequent).alias("id_value", "estimated_rows"))
         .where(F.col("id_value").isNotNull() & (F.col("estimated_rows") >= F.col("rows") * least_share))
         .drop("rows")
     )

@@ -25,7 +25,7 @@ from feedlake.session import concurrently
 from feedlake.sinks.bucketed import BucketedTable
 from feedlake.sinks.lake import Lake
 from feedlake.sources.stored_replies import newest, newest_good
-from feedlake.sources.tables import load_replies, load_table
+from feedlake.sources.tables import load_replies, load_table, stored_since
 
 log = logging.getLogger(__name__)
 
@@ -64,16 +64,12 @@ def replace_leagues(target: BucketedTable, replies: DataFrame, lake: Lake) -> Da
     The other leagues keep their rows and are listed, with the reason, in ``leagues_held_back``.
     """
     problem = F.coalesce("problem", F.when(count_records(layouts.STANDINGS) == 0, "no_standings")).alias("problem")
-    answers = materialize(
-        diagnose(newest(replies)).select("league_id", "reply_id", "status", "body", problem), "answers"
-    )
-    usable = answers.where(F.col("problem").isNull()).withColumn("requested", F.col("league_id").cast("string"))
+    answers = materialize(diagnose(newest(replies)).select("league_id", "reply_id", "status", "body", problem))
+    usable = answers.where(F.col("problem").isNull()).select(F.col("league_id").cast("string"), "body")
 
-    leagues = usable.select(F.col("requested").alias("league_id"))
+    leagues = usable.select("league_id")
     # Rows are filed under the league that was asked for, so that the next refresh replaces them again.
-    rows = flatten(parse_bodies(usable), layouts.STANDINGS, keep=["requested"]).withColumn(
-        "league_id", F.col("requested")
-    ).drop("requested")
+    rows = flatten(parse_bodies(usable), layouts.STANDINGS.without("league_id"), keep=["league_id"])
     _, held_back = concurrently(
         lake.spark,
         lambda: target.upsert(rows, leagues),
@@ -95,16 +91,13 @@ def replace_fetched_leagues(spark: SparkSession, data_dir: str, *, output: str |
 def load_new_positions(table: BucketedTable, snapshots: DataFrame, before: datetime | None = None) -> None:
     """Fold the rows stored since the last call, and before ``before`` if given, into the table.
 
-    How far ``stored_at`` has been read is published together with the rows. Folding a row in twice
-    changes nothing, so the instant at which one load ended can safely be read by the next one too.
+    How far ``stored_at`` has been read is published together with the rows, and folding a row in
+    twice changes nothing, so a load that was stopped can be repeated.
     """
-    stored_at = F.col("stored_at")
-    if loaded_until := table.files.version().progress:
-        snapshots = snapshots.where(stored_at >= times.moment(datetime.fromisoformat(loaded_until)))
     if before:
-        snapshots = snapshots.where(stored_at < times.moment(before))
-    reached = before or snapshots.agg(F.max(stored_at)).first()[0]
-    if reached is None:
+        snapshots = snapshots.where(F.col("stored_at") < times.moment(before))
+    snapshots, mark = stored_since(snapshots, table.files.version().progress)
+    if mark is None:
         return
 
     run_at = F.col("run_at")
@@ -123,7 +116,7 @@ def load_new_positions(table: BucketedTable, snapshots: DataFrame, before: datet
             F.max("last_run_at").alias("last_run_at"),
         )
 
-    table.update(snapshots, fold, progress=times.as_utc(reached).isoformat(timespec="microseconds"))
+    table.update(snapshots, fold, progress=mark)
 
 
 def incremental_current_standings(

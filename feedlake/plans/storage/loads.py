@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +65,8 @@ def sink_partitioned(spark: SparkSession, data_dir: str, *, output: str | None =
     whole = documents(load_replies(spark, data_dir, "season_replies").where(F.col("page").isNull()))
     usable = whole.where(document_as(f"struct<response:{js.ANY_ARRAY}>")["response"].isNotNull()).drop("document")
     # The request decides the folder, so that a wrong season inside one body can't wipe another season.
-    entries = replace(layouts.SEASON_STANDINGS, fields=tuple(f for f in layouts.SEASON_STANDINGS.fields if not f.up))
     request = ["season", "league_id"]
+    entries = layouts.SEASON_STANDINGS.without(*request)
     table.replace_partitions(flatten(parse_bodies(newest(usable, request)), entries, keep=request))
     return table.read()
 

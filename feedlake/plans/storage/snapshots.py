@@ -25,9 +25,8 @@ COMPACTED_STANDINGS = record(record(run_month=TEXT, run_at=TIME), schemas.STANDI
 def sink_parquet_snapshot(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store each past run of teams as its own snapshot, and read them back as one history with run ids."""
     snapshots = Lake(spark, output).snapshots("teams", PROVIDER_2, schemas.TEAMS)
-    snapshots.write_runs(
-        load_table(spark, data_dir, "team_snapshots").withColumn("run_id", times.run_id_column("run_at"))
-    )
+    teams = load_table(spark, data_dir, "team_snapshots")
+    snapshots.write_runs(teams.withColumn("run_id", times.run_id_column("run_at")))
     return snapshots.history()
 
 

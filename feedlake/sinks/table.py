@@ -102,9 +102,8 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows fall into, for values that paths spell plainly: numbers, dates, words."""
         levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by]
-        return [
-            name for (name,) in rows.select(*self.partition_by).distinct().select(F.concat_ws("/", *levels)).collect()
-        ]
+        names = rows.select(*self.partition_by).distinct().select(F.concat_ws("/", *levels))
+        return [name for (name,) in names.collect()]
 
     def superseded(self) -> list[str]:
         """Folders of replaced or failed loads, which a retention policy may remove between writes."""
@@ -184,9 +183,8 @@ class Table:
             return [name]
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         arranged = rows.hint("rebalance", *self.partition_by).withColumn(LOAD_COLUMN, F.lit(load_id))
-        arranged.write.save(
-            self.path, self.file_format, "append", [*self.partition_by, LOAD_COLUMN], **self.write_options
-        )
+        writer = arranged.write.mode("append").partitionBy(*self.partition_by, LOAD_COLUMN)
+        writer.save(self.path, self.file_format, **self.write_options)
         return self._load_folders(load_id)
 
     def _load_folders(self, load_id: str) -> list[str]:

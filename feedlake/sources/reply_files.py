@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.filesystem import Folder, escape_glob
@@ -44,13 +44,8 @@ def read_reply_files(spark: SparkSession, folder: str) -> DataFrame:
     files = texts.select("_metadata.file_name", F.col("value").alias("body"))
     if empty := _empty_files(spark, folder):
         files = union_all([files, spark.createDataFrame(pa.table({"file_name": empty}))])
-    return parse_bodies(files).select(
-        "file_name", _league_id().alias("league_id"), "body", body_problem().alias("problem")
-    )
-
-
-def _league_id() -> Column:
-    return F.regexp_extract("file_name", r"\A(-?[0-9]+)\.[^.]+\z", 1).try_cast("bigint")
+    league_id = F.regexp_extract("file_name", r"\A(-?[0-9]+)\.[^.]+\z", 1).try_cast("bigint").alias("league_id")
+    return parse_bodies(files).select("file_name", league_id, "body", body_problem().alias("problem"))
 
 
 def _empty_files(spark: SparkSession, folder: str) -> list[str]:

@@ -32,9 +32,8 @@ def whole_tables(seasons: DataFrame) -> DataFrame:
 
 def table_pages(season_requests: DataFrame) -> DataFrame:
     """One request per page, up to the largest count that is listed for a league and season."""
-    counts = season_requests.where(F.col("pages") >= 1).groupBy("league_id", "season").agg(
-        F.max("pages").alias("pages")
-    )
+    with_pages = season_requests.where(F.col("pages") >= 1)
+    counts = with_pages.groupBy("league_id", "season").agg(F.max("pages").alias("pages"))
     # Counting in blocks keeps the arrays small whatever number was typed into the list.
     first, pages = F.col("first"), F.col("pages").cast("long")
     blocks = counts.withColumn("first", F.explode(F.sequence(F.lit(1), pages, F.lit(PAGES_PER_BLOCK))))

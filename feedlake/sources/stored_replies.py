@@ -66,6 +66,5 @@ class RecordedAttempts:
         stored = load_table(requests.sparkSession, self.data_dir, endpoint.reply_table)
         in_order = first_rows(stored.select(*keys, *REPLY_ORDER).distinct(), keys, REPLY_ORDER, attempt)
         nth = in_order.where(F.col("place") == attempt).select(*keys, "reply_id")
-        return lookup(
-            lookup(requests, nth, keys, "left"), each_once(stored.select(*ANSWER.names)), ["reply_id"], "left"
-        )
+        answers = each_once(stored.select(*ANSWER.names))
+        return lookup(lookup(requests, nth, keys, "left"), answers, ["reply_id"], "left")

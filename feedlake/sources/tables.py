@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.filesystem import Folder, escape_glob
+from feedlake.functions import times
 from feedlake.session import prepare
 from feedlake.sinks.table import Table
 
@@ -39,3 +43,15 @@ def load_replies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     few_splits = replies.rdd.getNumPartitions() <= cores and len(replies.inputFiles()) < cores
     return replies.repartition(cores, "reply_id") if few_splits else replies
+
+
+def stored_since(rows: DataFrame, mark: str | None) -> tuple[DataFrame, str | None]:
+    """The rows whose ``stored_at`` has reached a mark, and the mark for the next call; None if there are none.
+
+    The mark's own instant is read again, because more rows may have been stored at it. So whatever
+    takes the rows must not mind getting some of them twice.
+    """
+    if mark:
+        rows = rows.where(F.col("stored_at") >= times.moment(datetime.fromisoformat(mark)))
+    (latest,) = rows.agg(F.max("stored_at")).first()
+    return rows, latest and latest.isoformat(timespec="microseconds")

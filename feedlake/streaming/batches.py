@@ -13,7 +13,8 @@ from feedlake import schemas
 from feedlake.filesystem import Folder, escape_glob
 from feedlake.session import prepare
 from feedlake.sinks.lake import Lake
-from feedlake.sources.tables import load_table
+from feedlake.sinks.table import LOAD_COLUMN
+from feedlake.sources.tables import load_table, stored_since
 
 Trigger = Mapping[str, Any]
 
@@ -21,38 +22,35 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 CATCH_UP_BATCHES = 3
 
 
-def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear in a folder, under the declared schema of ``table``."""
+def watch_folder(spark: SparkSession, pattern: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that appear in the folders matching a glob, under the declared schema of ``table``."""
     reader = prepare(spark).readStream.schema(schemas.TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(escape_glob(folder))
+    return reader.parquet(pattern)
 
 
 def stream_table(lake: Lake, data_dir: str, table: str, batches: int = CATCH_UP_BATCHES) -> DataFrame:
     """A stored table as a stream that delivers what it holds now in about that many batches.
 
-    A folder of Parquet files is watched in place, so a later run picks up new files. Any other table,
-    such as a single file, is copied once into the lake's inbox as files by time of arrival.
+    A folder of Parquet files is watched in place. Spark can't stream any other table, such as a
+    single file, so its new rows are copied into the lake's inbox as files by time of arrival.
+    Either way, a later run continues with what has been added since.
     """
     spark = lake.spark
-    folder = Folder(spark, f"{data_dir}/{table}.parquet")
+    folder, below = Folder(spark, f"{data_dir}/{table}.parquet"), ""
     if not folder.is_directory():
         inbox = lake.table(f"inbox/{table}")
-        if not inbox.exists():
-            rows = load_table(spark, data_dir, table)
-            inbox.replace(rows.repartitionByRange(batches * max(2, rows.rdd.getNumPartitions()), "stored_at"))
-        folder = Folder(spark, inbox.folders()[0])
-    return watch_folder(spark, folder.uri, table, math.ceil(folder.count("*.parquet") / batches))
+        rows, mark = stored_since(load_table(spark, data_dir, table), inbox.version().progress)
+        if mark:
+            inbox.append(rows.repartitionByRange(batches * rows.rdd.getNumPartitions(), "stored_at"), mark)
+        folder, below = Folder(spark, inbox.path), f"{LOAD_COLUMN}=*/"
+    files_per_batch = math.ceil(folder.count(f"{below}*.parquet") / batches)
+    return watch_folder(spark, f"{escape_glob(folder.uri)}/{below}", table, files_per_batch)
 
 
 def for_each_batch(
-    stream: DataFrame,
-    lake: Lake,
-    name: str,
-    handle: Callable[[DataFrame, int], None],
-    trigger: Trigger,
-    mode: str = "append",
+    stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame, int], None], trigger: Trigger
 ) -> StreamingQuery:
     """Start a query whose progress is saved in the lake, beside the tables that it belongs to.
 
@@ -60,15 +58,13 @@ def for_each_batch(
     """
 
     def cached(batch: DataFrame, number: int) -> None:
-        prepare(batch.sparkSession)
         batch.persist()
         try:
-            # A stateful step saves its state only if all its output is read, even when the batch
-            # turns out to have been published already.
             if batch.count():
                 handle(batch, number)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(cached).trigger(**trigger)
+    prepare(stream.sparkSession)
+    writer = stream.writeStream.foreachBatch(cached).trigger(**trigger)
     return writer.option("checkpointLocation", lake.path(f"progress/{name}")).start()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake import layouts, schemas
 from feedlake.functions import text, times
-from feedlake.operators.frames import greatest_per_key, union_labelled
+from feedlake.operators.frames import greatest_per_key, union_all, union_labelled
 from feedlake.operators.payloads import HTTP_OK, array_replies, diagnose, documents, faults, flatten
 from feedlake.schemas import BOOLEAN, DATE, INT, LONG, TEXT, TIME, record
 from feedlake.session import concurrently
@@ -20,8 +20,16 @@ from feedlake.sources.stored_replies import REPLY_ORDER, each_once
 from feedlake.streaming.batches import CATCH_UP_BATCHES, UNTIL_CAUGHT_UP, Trigger, for_each_batch, stream_table
 
 PLACE = record(reply_id=LONG, element_index=INT, fetched_at=TIME)
-HEALTH_COUNTS = ("replies", "no_status", "http_errors", "bad_bodies", "late_replies")
+REJECTS = record(PLACE, league_id=LONG, reason=TEXT, error=TEXT, offending_text=TEXT)
+
 LATE_AFTER_HOURS = 1
+HOUR = record(entity=TEXT, hour_start=TIME, fetch_date=DATE)
+OUTCOMES = record(HOUR, reply_id=LONG, status=INT, good=BOOLEAN, late=BOOLEAN)
+HEALTH = record(HOUR, replies=LONG, no_status=LONG, http_errors=LONG, bad_bodies=LONG, late_replies=LONG)
+
+ARRIVAL = record(stored_at=TIME, reply_id=LONG)
+READINESS = record(league_id=LONG, run_at=TIME, team_reply_id=LONG, standing_reply_id=LONG, state=TEXT, ready_at=TIME)
+PAIRS = record(READINESS, teams=ARRIVAL, standings=ARRIVAL)
 
 
 def standings_log(lake: Lake) -> ReplyLog:
@@ -30,16 +38,12 @@ def standings_log(lake: Lake) -> ReplyLog:
 
 def start_standings_ingest(replies: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Append each reply's standings to ``streamed_standings`` and its faults to ``streamed_rejects``, once."""
-    standings = standings_log(lake)
-    rejects = lake.reply_log(
-        "streamed_rejects", record(PLACE, league_id=LONG, reason=TEXT, error=TEXT, offending_text=TEXT)
-    )
+    standings, rejects = standings_log(lake), lake.reply_log("streamed_rejects", REJECTS)
 
     def ingest(batch: DataFrame, number: int) -> None:
         rows = flatten(documents(each_once(batch)), layouts.STANDINGS, keep=PLACE.names)
-        concurrently(
-            lake.spark, lambda: standings.add(rows, batch), lambda: rejects.add(faults(batch).distinct(), batch)
-        )
+        dropped = faults(batch).distinct()
+        concurrently(lake.spark, lambda: standings.add(rows, batch), lambda: rejects.add(dropped, batch))
 
     return for_each_batch(replies, lake, "standings_ingest", ingest, trigger)
 
@@ -61,25 +65,25 @@ def start_team_upserts(replies: DataFrame, lake: Lake, trigger: Trigger = UNTIL_
 
 
 def hourly_health(lake: Lake) -> Table:
-    schema = record(entity=TEXT, hour_start=TIME, **dict.fromkeys(HEALTH_COUNTS, LONG), fetch_date=DATE)
-    return lake.table("fetch_health", schema, partition_by=["fetch_date"])
+    return lake.table("fetch_health", HEALTH, partition_by=["fetch_date"])
 
 
 def start_fetch_health(
     teams: DataFrame, standings: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Log how each reply ended, and recount the hours in ``fetch_health`` for the days that a batch touches."""
-    outcome = record(
-        entity=TEXT, reply_id=LONG, hour_start=TIME, status=INT, good=BOOLEAN, late=BOOLEAN, fetch_date=DATE
-    )
-    outcomes, health = lake.table("fetch_outcomes", outcome, partition_by=["fetch_date"]), hourly_health(lake)
+    outcomes, health = lake.table("fetch_outcomes", OUTCOMES, partition_by=["fetch_date"]), hourly_health(lake)
     status = F.col("status")
-    counted = (F.lit(True), status.isNull(), status != HTTP_OK, (status == HTTP_OK) & ~F.col("good"), F.col("late"))
 
     def recount(batch: DataFrame, number: int) -> None:
-        days = outcomes.partitions_of(batch)
-        hours = outcomes.read(days).unionByName(batch).distinct().groupBy("entity", "hour_start", "fetch_date")
-        counts = hours.agg(*[F.count_if(condition).alias(name) for name, condition in zip(HEALTH_COUNTS, counted)])
+        known = outcomes.read(outcomes.partitions_of(batch)).unionByName(batch).distinct()
+        counts = known.groupBy(*HOUR.names).agg(
+            F.count("*").alias("replies"),
+            F.count_if(status.isNull()).alias("no_status"),
+            F.count_if(status != HTTP_OK).alias("http_errors"),
+            F.count_if((status == HTTP_OK) & ~F.col("good")).alias("bad_bodies"),
+            F.count_if("late").alias("late_replies"),
+        )
         concurrently(
             lake.spark,
             lambda: outcomes.append(batch.distinct(), number),
@@ -94,12 +98,11 @@ def start_fetch_health(
             "fetch_date": F.to_date("fetched_at"),
         }
     )
-    return for_each_batch(replies.select(*outcome.names), lake, "fetch_health", recount, trigger)
+    return for_each_batch(replies.select(*OUTCOMES.names), lake, "fetch_health", recount, trigger)
 
 
 def reply_pairs(lake: Lake) -> BucketedTable:
-    schema = record(league_id=LONG, run_at=TIME, team_reply_id=LONG, standing_reply_id=LONG, state=TEXT, ready_at=TIME)
-    return lake.bucketed("reply_pairs", schema, ["run_at"])
+    return lake.bucketed("reply_pairs", PAIRS, ["run_at"])
 
 
 def start_pairing(
@@ -108,27 +111,29 @@ def start_pairing(
     """Keep the first good teams and standings reply of each league and run in ``reply_pairs``.
 
     An outer join of two streams needs a watermark and reports a missing partner only when that has
-    passed. A running aggregate over their union reports each side at once and waits without limit.
+    passed. Folding both streams into the table reports each side at once and waits without limit.
     """
-    table, pair = reply_pairs(lake), ["league_id", "run_at"]
-
-    def first_reply(entity: str) -> Column:
-        return F.min(F.when(F.col("entity") == entity, F.struct("stored_at", "reply_id"))).alias(entity)
-
-    good = array_replies(union_labelled("entity", {"teams": teams, "standings": standings}))
+    table, streams = reply_pairs(lake), {"teams": teams, "standings": standings}
     has_teams, has_standings = F.col("teams").isNotNull(), F.col("standings").isNotNull()
-    pairs = good.groupBy(*pair).agg(first_reply("teams"), first_reply("standings")).select(
-        *pair,
-        F.col("teams.reply_id").alias("team_reply_id"),
-        F.col("standings.reply_id").alias("standing_reply_id"),
-        F.when(~has_standings, "teams_only").when(~has_teams, "standings_only").otherwise("ready").alias("state"),
-        F.when(has_teams & has_standings, F.greatest("teams.stored_at", "standings.stored_at")).alias("ready_at"),
+    readiness = {
+        "team_reply_id": F.col("teams.reply_id"),
+        "standing_reply_id": F.col("standings.reply_id"),
+        "state": F.when(~has_standings, "teams_only").when(~has_teams, "standings_only").otherwise("ready"),
+        "ready_at": F.when(has_teams & has_standings, F.greatest("teams.stored_at", "standings.stored_at")),
+    }
+
+    def pair_up(batch: DataFrame, number: int) -> None:
+        def fold(stored: DataFrame) -> DataFrame:
+            runs = union_all([stored, batch]).groupBy("league_id", "run_at")
+            return runs.agg(*[F.min(side).alias(side) for side in streams]).withColumns(readiness)
+
+        table.update(batch, fold, number)
+
+    arrivals = union_all(
+        array_replies(replies).select("league_id", "run_at", F.struct(*ARRIVAL.names).alias(side))
+        for side, replies in streams.items()
     )
-
-    def store(changed: DataFrame, number: int) -> None:
-        table.upsert(changed, changed.select(*pair), number, unique=True)
-
-    return for_each_batch(pairs, lake, "pairing", store, trigger, mode="update")
+    return for_each_batch(arrivals, lake, "pairing", pair_up, trigger)
 
 
 def stream_ingest_standings(
@@ -164,7 +169,7 @@ def stream_pair_branches(
     """Pair the teams and standings streams by league and run, to tell when a league is ready for gold."""
     lake = Lake(spark, output)
     start_pairing(*_both_streams(lake, data_dir, batches), lake).awaitTermination()
-    return reply_pairs(lake).read()
+    return reply_pairs(lake).read().select(*READINESS.names)
 
 
 def _both_streams(lake: Lake, data_dir: str, batches: int) -> list[DataFrame]:

@@ -43,9 +43,8 @@ def start_gold(
         current.update(batch, lambda stored: latest_runs(stored.unionByName(batch)).distinct(), number)
         gold.replace(join_standings(teams, current.read()), number)
 
-    return for_each_batch(
-        snapshots.where(text.is_present("league_id")).drop("stored_at"), lake, "gold", advance, trigger
-    )
+    standings = snapshots.where(text.is_present("league_id")).drop("stored_at")
+    return for_each_batch(standings, lake, "gold", advance, trigger)
 
 
 def position_changes(lake: Lake) -> BucketedTable:

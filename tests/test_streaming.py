@@ -64,6 +64,16 @@ def test_gold_is_published_after_each_batch_and_not_again_without_news(spark, la
     assert files_under(lake.path("live_gold")) == published
 
 
+def test_rows_added_to_a_single_file_table_reach_the_next_run(spark, lake, tmp_path):
+    replies = []
+    for number in (1, 2):
+        replies.append(reply(number, f'[{{"team_id": {number}}}]'))
+        data_dir = write_tables(tmp_path / "data", standing_replies=replies)
+        assert_matches_sql(
+            stream_ingest_standings(spark, data_dir, output=lake.root), stream_ingest_standings, data_dir
+        )
+
+
 def test_unusable_replies_and_elements_go_to_the_reject_folder_once(spark, lake, tmp_path):
     replies = [reply(1, '[{"team_id": 1}, null]'), reply(2, None, status=None, error="timed out")] * 2
     stream_ingest_standings(spark, write_tables(tmp_path / "data", standing_replies=replies), output=lake.root)
