@@ -14,6 +14,12 @@ from feedlake.session import build_session
 from feedlake.sinks.table import Table
 
 PREVIEW_ROWS = 20
+SHARED_OPTIONS = {
+    "output": "folder for the tables that the job maintains; default: a new scratch folder",
+    "run_at": "the run's start in UTC; give the same time again to resume a run; default: now",
+    "replies": "'live' to call the providers, or a folder with an archive; default: the reply tables",
+    "allow_empty": "let a run without rows replace a filled table",
+}
 VALUE_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
@@ -46,8 +52,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
         flag, annotation = f"--{name.replace('_', '-')}", parameter.annotation
+        text = SHARED_OPTIONS.get(name, "default: %(default)s")
         if annotation is bool:
-            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default, help=text)
             continue
         kind = next(iter(typing.get_args(annotation)), annotation)
         command.add_argument(
@@ -55,5 +62,5 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             type=VALUE_PARSERS.get(kind, kind),
             nargs="*" if typing.get_origin(annotation) is Sequence else None,
             default=parameter.default,
-            help=None if parameter.default is None else "default: %(default)s",
+            help=text,
         )

@@ -2,7 +2,8 @@
 
 A key's timeline is cut into spans, an hour by default. Each span is worked out on its own. Then one
 summary row per span is put in order to carry counts and neighbours across the borders, so the
-largest window holds one span's rows or one row per span, however often a key is polled.
+largest window holds one span's rows or one row per span, however often a key is polled. Keys and
+times must not be null.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def number_in_time(
     rows: DataFrame, keys: Sequence[str], time: str, span: Callable[[str], Column] = times.hour_start
 ) -> DataFrame:
     """Add ``ordinal``, from 1, and ``next_time`` within each key. A key's times are all different."""
-    rows = rows.withColumn("_span", span(time))
+    rows = _with_span(rows, span(time))
     inside = Window.partitionBy(*keys, "_span").orderBy(time)
     across = Window.partitionBy(*keys).orderBy("_span")
     borders = (
@@ -54,8 +55,8 @@ def stretches(
     """
     inside = Window.partitionBy(*keys, "_span").orderBy("_at")
     across = Window.partitionBy(*keys).orderBy("_span")
-    packed = rows.select(
-        *keys, span(order[0]).alias("_span"), F.struct(*order).alias("_at"), F.struct(*values).alias("_value")
+    packed = _with_span(rows, span(order[0])).select(
+        *keys, "_span", F.struct(*order).alias("_at"), F.struct(*values).alias("_value")
     )
     pieces = (
         packed.withColumns({"_before": F.lag("_value").over(inside), "next": F.lead("_at").over(inside)})
@@ -94,3 +95,9 @@ def stretches(
         )
         .select(*keys, "_value.*", "number", "length", "first", "last", "next")
     )
+
+
+def _with_span(rows: DataFrame, span: Column) -> DataFrame:
+    # The optimizer would add this filter to just one side of the join on the span. With it on both,
+    # the sides share one shuffle and the input is computed once.
+    return rows.withColumn("_span", span).where(F.col("_span").isNotNull())

@@ -12,7 +12,7 @@ from feedlake.plans.cleaning import CURRENT_SEASON
 from feedlake.scratch import materialize
 from feedlake.sinks.lake import Lake
 from feedlake.sources import requests
-from feedlake.sources.endpoints import LEAGUES, SEASON_TABLE
+from feedlake.sources.endpoints import LEAGUES, SEASON_TABLE, Endpoint
 from feedlake.sources.fetch import final_replies
 from feedlake.sources.stored_replies import NewestReplies, newest
 from feedlake.sources.tables import load_table
@@ -23,13 +23,13 @@ REPORTED = ("url", "reply_id", "status", "problem")
 def source_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search for every tracked league by name and country, and keep each answer with its problem, if any."""
     searches = requests.league_searches(load_table(spark, data_dir, "league_requests"))
-    return final_replies(searches, LEAGUES, NewestReplies(data_dir)).select(*LEAGUES.parameters, *REPORTED, "body")
+    return _fetched(searches, LEAGUES, data_dir).select(*LEAGUES.parameters, *REPORTED, "body")
 
 
 def source_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every listed season table whole, and keep each answer with its problem, if any."""
     tables = requests.whole_tables(load_table(spark, data_dir, "season_requests"))
-    return final_replies(tables, SEASON_TABLE, NewestReplies(data_dir)).select("league_id", "season", *REPORTED, "body")
+    return _fetched(tables, SEASON_TABLE, data_dir).select("league_id", "season", *REPORTED, "body")
 
 
 def dependent_fetch(spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON) -> DataFrame:
@@ -38,7 +38,7 @@ def dependent_fetch(spark: SparkSession, data_dir: str, *, season: int = CURRENT
     The second request table is derived from the first answers inside the cluster.
     """
     found = requests.matched_seasons(requests.search_matches(source_leagues(spark, data_dir)), [season])
-    replies = final_replies(requests.whole_tables(found), SEASON_TABLE, NewestReplies(data_dir))
+    replies = _fetched(requests.whole_tables(found), SEASON_TABLE, data_dir)
     return replies.select("league_id", "season", *REPORTED)
 
 
@@ -49,7 +49,7 @@ def source_paged(spark: SparkSession, data_dir: str, *, output: str | None = Non
     and a page without a usable answer has a null count.
     """
     pages = requests.table_pages(load_table(spark, data_dir, "season_requests"))
-    stored = Lake(spark, output).publish("season_pages", final_replies(pages, SEASON_TABLE, NewestReplies(data_dir)))
+    stored = Lake(spark, output).publish("season_pages", _fetched(pages, SEASON_TABLE, data_dir))
     entries = F.when(F.col("problem").isNull(), count_records(layouts.SEASON_STANDINGS))
     return parse_bodies(stored).select(*SEASON_TABLE.parameters, "url", "reply_id", "status", entries.alias("entries"))
 
@@ -81,3 +81,7 @@ def resolve_league(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("outcome") == "resolved", F.col("least_id")).alias("p1_league_id"),
         F.coalesce("matches", F.lit(0)).alias("matches"),
     )
+
+
+def _fetched(asked: DataFrame, endpoint: Endpoint, data_dir: str) -> DataFrame:
+    return final_replies(asked, endpoint, NewestReplies.in_folder(asked.sparkSession, data_dir))

@@ -31,8 +31,9 @@ def fetch_with_retry(spark: SparkSession, data_dir: str, *, output: str | None =
     This shows what a single retry buys: a failed first attempt is followed by the run's second
     reply, if there was one, and never by a third.
     """
-    asked = load_table(spark, data_dir, STANDINGS.reply_table).select("league_id", "run_at").distinct()
-    stored = Lake(spark, output).publish("final_replies", final_replies(asked, STANDINGS, RecordedAttempts(data_dir)))
+    replies = load_table(spark, data_dir, STANDINGS.reply_table)
+    asked = replies.select("league_id", "run_at").distinct()
+    stored = Lake(spark, output).publish("final_replies", final_replies(asked, STANDINGS, RecordedAttempts(replies)))
     return stored.select(
         "league_id",
         "run_at",
@@ -46,6 +47,6 @@ def fetch_with_retry(spark: SparkSession, data_dir: str, *, output: str | None =
 
 def _preview(spark: SparkSession, data_dir: str, endpoint: Endpoint, layout: Layout) -> DataFrame:
     leagues = tracked_leagues(load_table(spark, data_dir, "league_requests"))
-    replies = NewestReplies(data_dir).send(endpoint, leagues, attempt=1)
+    replies = NewestReplies.in_folder(spark, data_dir).send(endpoint, leagues, attempt=1)
     origin = [F.col("league_id").alias("requested_league_id"), "reply_id", "element_index"]
     return flatten(documents(replies), layout, keep=origin)

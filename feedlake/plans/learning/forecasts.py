@@ -39,10 +39,9 @@ def predict_season_points(spark: SparkSession, data_dir: str, *, season: int = C
 def predict_bottom_three(spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON) -> DataFrame:
     """Estimate each team's risk of ending a season in its league's bottom three, beside what happened."""
     rows, features = preseason_features(season_entries(load_table(spark, data_dir, "season_standings")), season)
-    rows = rows.withColumn("bottom_three", F.col("rank") > F.col("teams") - BOTTOM_PLACES)
-    rows = _assembled(rows, [*map(F.col, features), F.log("teams")]).withColumn(
-        "label", F.col("bottom_three").cast("double")
-    )
+    at_bottom = F.col("rank") > F.col("teams") - BOTTOM_PLACES
+    rows = rows.withColumns({"bottom_three": at_bottom, "label": at_bottom.cast("double")})
+    rows = _assembled(rows, [*map(F.col, features), F.log("teams")])
     past, coming = rows.where(F.col("season") < season), rows.where(F.col("season") == season)
     if past.select("label").distinct().count() < 2:
         predicted = coming.withColumn("risk", F.least(BOTTOM_PLACES / F.col("teams"), F.lit(1.0)))
@@ -64,7 +63,7 @@ def preseason_features(entries: DataFrame, last_season: int) -> tuple[DataFrame,
     rows = materialize(lookup(results, history, ["team_id", "season"]), "histories")
     opponents = rows.groupBy(*TABLE).agg(*[F.avg(name).alias(f"mean_{name}") for name in features])
     edges = [(F.col(name) - F.col(f"mean_{name}")).alias(name) for name in features]
-    return lookup(rows, opponents, TABLE).select(*results.columns, *edges), features
+    return materialize(lookup(rows, opponents, TABLE).select(*results.columns, *edges), "features"), features
 
 
 def _team_histories(results: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -12,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from feedlake.filesystem import Folder
 from feedlake.retry import retry_once
 from feedlake.schemas import BOOLEAN, INT, LONG, TEXT, record
 from feedlake.sinks.lake import Lake
 from feedlake.sinks.table import Progress
 from feedlake.sources.tables import load_table
 
+GOLD_INPUTS = ("teams=raw_teams", "standings=raw_standings")
 MODEL_REPORT = record(step=INT, model=TEXT, row_count=LONG, column_count=INT, published=BOOLEAN)
 
 
@@ -68,9 +71,8 @@ def run_models(models: Sequence[Model], lake: Lake, data_dir: str | None = None)
 
     def run_and_measure(step: int, model: Model) -> dict:
         result = run_model(model, lake, data_dir)
-        return dict(
-            zip(MODEL_REPORT.names, (step, model.name, result.count(), len(result.columns), bool(model.target)))
-        )
+        figures = (step, model.name, result.count(), len(result.columns), model.target is not None)
+        return dict(zip(MODEL_REPORT.names, figures))
 
     report = [
         retry_once(f"model {model.name}", functools.partial(run_and_measure, step, model))
@@ -104,21 +106,42 @@ def silver_standings(
 
 
 def sql_model(
-    spark: SparkSession, data_dir: str, *, teams: str = "raw_teams", standings: str = "raw_standings"
+    spark: SparkSession, data_dir: str, *, sql_file: str | None = None, tables: Sequence[str] = GOLD_INPUTS
 ) -> DataFrame:
-    """Run the gold model's SQL over any two named tables, without storing the result."""
-    return run_model(packaged_model("teams_standings", teams=teams, standings=standings), Lake(spark, data_dir))
+    """Run the SELECT in a file, by default the gold model, without storing its result.
+
+    ``tables`` binds each of its parameters to a table, as ``parameter=table``.
+    """
+    return run_model(_model_from_options(spark, sql_file, tables), Lake(spark, data_dir))
 
 
 def ctas_replace(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, target: str = "gold_teams_standings"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    target: str = "gold_teams_standings",
+    sql_file: str | None = None,
+    tables: Sequence[str] = GOLD_INPUTS,
 ) -> DataFrame:
-    """Store the gold model's result as a table, replacing the rows and the schema of an earlier one."""
-    model = packaged_model("teams_standings", target, teams="raw_teams", standings="raw_standings")
-    return run_model(model, Lake(spark, output), data_dir)
+    """Store the result of a SELECT, by default the gold model, in place of a table's rows and schema.
+
+    ``tables`` binds each of its parameters to a table, as ``parameter=table``.
+    """
+    return run_model(_model_from_options(spark, sql_file, tables, target), Lake(spark, output), data_dir)
 
 
 def run_sql_models(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Rebuild both silver tables and run gold over them, and report each model's rows and columns."""
     gold = packaged_model("teams_standings", teams="silver_teams", standings="silver_standings")
     return run_models([*silver_models(), gold], Lake(spark, output), data_dir)
+
+
+def _model_from_options(
+    spark: SparkSession, sql_file: str | None, bindings: Sequence[str], target: str | None = None
+) -> Model:
+    tables = {parameter: table or parameter for parameter, _, table in (pair.partition("=") for pair in bindings)}
+    if sql_file is None:
+        return packaged_model("teams_standings", target, **tables)
+    folder, name = posixpath.split(sql_file)
+    return Model(name, Folder(spark, folder or ".").read_text(name), tables, target)

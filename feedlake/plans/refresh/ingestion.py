@@ -20,6 +20,7 @@ from feedlake.operators.frames import union_labelled
 from feedlake.operators.payloads import documents, flatten
 from feedlake.plans.cleaning import CURRENT_SEASON
 from feedlake.session import concurrently
+from feedlake.sinks.archive import Archive
 from feedlake.sinks.lake import Lake
 from feedlake.sources import endpoints, requests
 from feedlake.sources.endpoints import Endpoint
@@ -53,9 +54,20 @@ class Run:
         return times.run_id(self.run_at)
 
 
-def start_run(spark: SparkSession, data_dir: str, output: str | None, run_at: datetime | None, live: bool) -> Run:
-    """A run against the live providers, or against the reply tables in ``data_dir``."""
-    transport = HttpsTransport(configured_providers(spark)) if live else NewestReplies(data_dir)
+def start_run(
+    spark: SparkSession, data_dir: str, output: str | None, run_at: datetime | None, replies: str | None
+) -> Run:
+    """A run whose requests are answered as ``replies`` says.
+
+    Without it, the reply tables in ``data_dir`` answer, and with 'live' the providers do. Anything
+    else is a folder with an archive, which answers with what had been fetched by ``run_at``.
+    """
+    if replies is None:
+        transport = NewestReplies.in_folder(spark, data_dir)
+    elif replies == "live":
+        transport = HttpsTransport(configured_providers(spark))
+    else:
+        transport = NewestReplies(Archive(Lake(spark, replies)).replies, until=run_at)
     return Run(transport, Lake(spark, output), run_at or times.utc_now())
 
 
@@ -124,7 +136,7 @@ def ingest_teams_standings(
     *,
     output: str | None = None,
     run_at: datetime | None = None,
-    live: bool = False,
+    replies: str | None = None,
     allow_empty: bool = False,
 ) -> DataFrame:
     """Ingest provider 2: add a teams and a standings snapshot, and replace both raw tables.
@@ -132,7 +144,7 @@ def ingest_teams_standings(
     Returns the rows of both tables, told apart by ``entity``. A league whose reply is unusable has
     no rows in this run.
     """
-    run = start_run(spark, data_dir, output, run_at, live)
+    run = start_run(spark, data_dir, output, run_at, replies)
     return union_labelled("entity", ingest_provider_2(run, load_table(spark, data_dir, "league_requests"), allow_empty))
 
 
@@ -142,9 +154,9 @@ def ingest_season_standings(
     *,
     output: str | None = None,
     run_at: datetime | None = None,
-    live: bool = False,
+    replies: str | None = None,
     season: int = CURRENT_SEASON,
 ) -> DataFrame:
     """Ingest provider 1: find each tracked league by name and country, and snapshot its table for a season."""
-    run = start_run(spark, data_dir, output, run_at, live)
+    run = start_run(spark, data_dir, output, run_at, replies)
     return ingest_provider_1(run, load_table(spark, data_dir, "league_requests"), season)

@@ -69,11 +69,11 @@ def refresh_layers(
     *,
     output: str | None = None,
     run_at: datetime | None = None,
-    live: bool = False,
+    replies: str | None = None,
     allow_empty: bool = False,
 ) -> DataFrame:
     """The daily refresh: ingest provider 2, rebuild both silver tables, then publish and return gold."""
-    run = start_run(spark, data_dir, output, run_at, live)
+    run = start_run(spark, data_dir, output, run_at, replies)
     return refresh(run, load_table(spark, data_dir, "league_requests"), allow_empty)
 
 
@@ -83,12 +83,12 @@ def refresh_both_providers(
     *,
     output: str | None = None,
     run_at: datetime | None = None,
-    live: bool = False,
+    replies: str | None = None,
     season: int = CURRENT_SEASON,
     allow_empty: bool = False,
 ) -> DataFrame:
     """The full refresh: ingest both providers, union and consolidate them, and publish gold from all sources."""
-    run = start_run(spark, data_dir, output, run_at, live)
+    run = start_run(spark, data_dir, output, run_at, replies)
     return refresh_all(run, *load_tables(spark, data_dir, "league_requests", "team_crosswalk"), season, allow_empty)
 
 

@@ -1,44 +1,22 @@
-"""Keep every reply in full, so that any load can be repeated without asking the provider again."""
+"""Archive the reply tables."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.operators.frames import empty, union_all, union_labelled
-from feedlake.schemas import INT, LONG, REPLY_TABLES, TEXT, record, reply_schema
+from feedlake.schemas import REPLY_TABLES
+from feedlake.sinks.archive import Archive
 from feedlake.sinks.lake import Lake
-from feedlake.sources.stored_replies import each_once
 from feedlake.sources.tables import load_table
 
-ARCHIVED = record(reply_schema(league_id=LONG, league_name=TEXT, country_name=TEXT, season=LONG, page=INT), source=TEXT)
-
-
-class Archive:
-    """The replies of all endpoints, in folders by source table and fetch date."""
-
-    def __init__(self, lake: Lake):
-        self._spark = lake.spark
-        self._log = lake.reply_log("archive", ARCHIVED, origin=["source"])
-
-    def add(self, replies: Mapping[str, DataFrame]) -> None:
-        """Archive the replies, given by the name of their table, that aren't archived yet."""
-        distinct = union_labelled("source", {name: each_once(rows) for name, rows in replies.items()})
-        self._log.add(union_all([empty(self._spark, ARCHIVED), distinct]), union_labelled("source", replies))
-
-    def read(self) -> DataFrame:
-        return self._log.read()
-
-    def replies(self, source: str) -> DataFrame:
-        """One source as the reply table that it came from."""
-        folders = [name for name in self._log.files.partitions() if name.startswith(f"source={source}/")]
-        return self._log.read(folders).select(*REPLY_TABLES[source].names)
-
 
 def raw_archive(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Archive all replies of both providers, failures included, and list each body's size and SHA-256 as stored."""
+    """Archive all replies of both providers, failures included, and list each body's size and SHA-256 as stored.
+
+    Replies that are already archived add nothing. An ingestion or refresh whose ``replies`` option
+    names the output folder is answered from the archive.
+    """
     archive = Archive(Lake(spark, output))
     archive.add({name: load_table(spark, data_dir, name) for name in REPLY_TABLES})
     return archive.read().select(

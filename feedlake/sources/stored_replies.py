@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions import times
 from feedlake.operators.frames import greatest_per_key
 from feedlake.operators.joins import lookup
 from feedlake.operators.payloads import array_replies
@@ -38,17 +41,27 @@ def newest_good(replies: DataFrame, keys: Sequence[str] = ("league_id",)) -> Dat
 
 
 class NewestReplies:
-    """A transport that answers each request with its newest reply in a data folder."""
+    """A transport that answers each request with its newest stored reply, of those fetched by ``until``.
+
+    ``read`` gives the reply table of a name.
+    """
 
     max_attempts = 1
 
-    def __init__(self, data_dir: str):
-        self.data_dir = data_dir
+    def __init__(self, read: Callable[[str], DataFrame], until: datetime | None = None):
+        self._read = read
+        self._until = until
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, data_dir: str) -> NewestReplies:
+        return cls(functools.partial(load_table, spark, data_dir))
 
     def send(self, endpoint: Endpoint, requests: DataFrame, attempt: int) -> DataFrame:
+        stored = self._read(endpoint.reply_table)
+        if self._until:
+            stored = stored.where(F.col("fetched_at") <= times.moment(self._until))
         # As one struct, parameters match even where they are null, such as the page of a whole table.
         request = F.struct(*endpoint.parameters).cast(endpoint.request_schema).alias("_request")
-        stored = load_table(requests.sparkSession, self.data_dir, endpoint.reply_table)
         answers = newest(stored.select(request, *ANSWER.names), ["_request"])
         return requests.select("*", request).join(answers, "_request", "left").drop("_request")
 
@@ -58,12 +71,11 @@ class RecordedAttempts:
 
     max_attempts = 2
 
-    def __init__(self, data_dir: str):
-        self.data_dir = data_dir
+    def __init__(self, replies: DataFrame):
+        self._replies = replies
 
     def send(self, endpoint: Endpoint, requests: DataFrame, attempt: int) -> DataFrame:
-        keys = [*endpoint.parameters, "run_at"]
-        stored = load_table(requests.sparkSession, self.data_dir, endpoint.reply_table)
+        stored, keys = self._replies, [*endpoint.parameters, "run_at"]
         in_order = first_rows(stored.select(*keys, *REPLY_ORDER).distinct(), keys, REPLY_ORDER, attempt)
         nth = in_order.where(F.col("place") == attempt).select(*keys, "reply_id")
         answers = each_once(stored.select(*ANSWER.names))

@@ -22,8 +22,10 @@ def test_help_lists_every_job():
 
 def test_options_get_the_types_that_the_job_declares():
     parse = cli.build_parser().parse_args
-    options = parse(["refresh_both_providers", "data", "--run-at", "2023-06-12T06:00", "--season", "2021", "--live"])
-    assert (options.run_at, options.season, options.live, options.output) == (
+    options = parse(
+        ["refresh_both_providers", "data", "--run-at", "2023-06-12T06:00", "--season", "2021", "--allow-empty"]
+    )
+    assert (options.run_at, options.season, options.allow_empty, options.output) == (
         datetime(2023, 6, 12, 6), 2021, True, None
     )
     assert parse(["incremental_current_standings", "data", "--cuts", "2023-01-05"]).cuts == [datetime(2023, 1, 5)]

@@ -9,7 +9,7 @@ import pytest
 
 from feedlake import schemas
 from feedlake.plans.models.gold import gold_clean
-from feedlake.plans.models.sql_models import Model, run_models, silver_teams
+from feedlake.plans.models.sql_models import Model, ctas_replace, run_models, silver_teams, sql_model
 from feedlake.plans.refresh.ingestion import (
     EmptyLoad,
     Run,
@@ -18,6 +18,8 @@ from feedlake.plans.refresh.ingestion import (
     ingest_teams_standings,
 )
 from feedlake.plans.refresh.layers import GOLD_TABLE, refresh, refresh_both_providers, refresh_layers
+from feedlake.plans.storage.archive import raw_archive
+from feedlake.sinks.table import TableNotFound
 from feedlake.sources.stored_replies import NewestReplies
 from feedlake.sources.tables import load_table
 from tests.support import FAILURE, START, at, bag, failing_writes, files_under, reply, tuples, write_tables
@@ -25,14 +27,16 @@ from tests.support import FAILURE, START, at, bag, failing_writes, files_under,
 DAY = 24 * 60
 
 
-class CountingReplies(NewestReplies):
+class CountingReplies:
+    max_attempts = 1
+
     def __init__(self, data_dir: str):
-        super().__init__(data_dir)
+        self.data_dir = data_dir
         self.asked = []
 
     def send(self, endpoint, requests, attempt):
         self.asked.append(endpoint.name)
-        return super().send(endpoint, requests, attempt)
+        return NewestReplies.in_folder(requests.sparkSession, self.data_dir).send(endpoint, requests, attempt)
 
 
 def one_league(folder: Path, team_name: str, position: str) -> str:
@@ -130,6 +134,16 @@ def test_the_output_of_a_refresh_is_a_data_folder(spark, lake, monday):
     assert tuples(gold_clean(spark, lake.root)) == [("7", "Alder", None, None, "1", 2)]
 
 
+def test_a_past_refresh_is_replayed_from_the_archive(spark, lake, monday, tmp_path):
+    later = write_tables(tmp_path / "later", team_replies=[reply(DAY, '[{"team_key": 7, "team_name": "Renamed"}]')])
+    with pytest.raises(TableNotFound):
+        refresh_layers(spark, monday, replies=lake.root)
+    for data_dir in (monday, later):
+        raw_archive(spark, data_dir, output=lake.root)
+    for run_at, name in [(at(60), "Alder"), (None, "Renamed")]:
+        assert tuples(refresh_layers(spark, monday, replies=lake.root, run_at=run_at)) == gold_of(name, "2")
+
+
 def test_the_full_refresh_combines_both_providers(spark, lake, monday):
     gold = refresh_both_providers(spark, monday, output=lake.root)
     assert bag(gold) == bag(
@@ -148,6 +162,15 @@ def test_a_failed_model_leaves_its_table_readable(spark, lake, messy_dir, monday
     assert bag(lake.table("silver_teams").read()) == before
 
 
+def test_a_model_from_a_file_replaces_a_tables_schema(spark, lake, monday, tmp_path):
+    file = tmp_path / "count.sql"
+    file.write_text("SELECT count(*) AS leagues FROM IDENTIFIER(:listed)")
+    model = {"sql_file": str(file), "tables": ["listed=league_requests"]}
+    ctas_replace(spark, monday, output=lake.root, target="t")
+    ctas_replace(spark, monday, output=lake.root, target="t", **model)
+    assert tuples(lake.table("t").read()) == tuples(sql_model(spark, monday, **model)) == [(2,)]
+
+
 CHAINED_MODELS = [
     Model("ids", "SELECT league_id * 10 AS id FROM IDENTIFIER(:source)", {"source": "league_requests"}, target="ids"),
     Model("total", "SELECT sum(id) AS total, '{a}' AS note FROM IDENTIFIER(:ids)", {"ids": "ids"}, target="total"),
