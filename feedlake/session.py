@@ -24,8 +24,6 @@ PREFERRED_SETTINGS = {
     # minimum task sizes let modest inputs use every core; large inputs are split as before.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Join by hashing, without sorting, wherever every partition of one side is measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 STARTUP_SETTINGS = {
