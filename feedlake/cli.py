@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import argparse
+import functools
 import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
 from feedlake.jobs import JOBS
 from feedlake.session import build_session
 from feedlake.sinks.table import Table
@@ -25,28 +28,52 @@ VALUE_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedlake", description="Run one job on a folder of tables.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add_command(function: Callable) -> argparse.ArgumentParser:
+        description = inspect.getdoc(function)
+        return commands.add_parser(function.__name__, help=description.splitlines()[0], description=description)
+
+    for job in JOBS.values():
+        command = add_command(job)
+        command.set_defaults(action=functools.partial(run_job, job))
         command.add_argument("data_dir", help="folder with the tables that the job reads")
         command.add_argument("--save", metavar="PATH", help="publish the result as a table there, instead of a preview")
         _add_job_options(command, job)
+    for chore in (compact_table, list_superseded):
+        command = add_command(chore)
+        command.set_defaults(action=chore)
+        command.add_argument("path", help="folder of a published Parquet table")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    name, data_dir, save = options.pop("job"), options.pop("data_dir"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    spark = build_session(f"feedlake {name}")
-    result = JOBS[name](spark, data_dir, **options)
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    name, action = options.pop("command"), options.pop("action")
+    action(build_session(f"feedlake {name}"), **options)
+
+
+def run_job(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, save: str | None, **options) -> None:
+    result = job(spark, data_dir, **options)
     if save:
         Table(spark, save).replace(result)
     else:
         result.show(PREVIEW_ROWS)
 
 
+def compact_table(spark: SparkSession, path: str) -> None:
+    """Rewrite a table that has grown by many small loads as few large files. Stop its writer first."""
+    Table.open(spark, path).compact()
+
+
+def list_superseded(spark: SparkSession, path: str) -> None:
+    """Print the folders that a table no longer uses, for a retention policy to remove."""
+    for folder in Table.open(spark, path).superseded():
+        print(folder)
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job, eval_str=True).parameters.items():
         if parameter.kind is not parameter.KEYWORD_ONLY:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -24,6 +25,8 @@ from feedlake.sinks.lake import Lake
 from feedlake.sources.stored_replies import newest
 from feedlake.sources.tables import load_replies, load_table
 
+log = logging.getLogger(__name__)
+
 TYPED_STANDINGS = record(run_at=TIME, league_id=LONG, team_id=LONG, overall_league_position=LONG)
 
 
@@ -95,4 +98,5 @@ def export_gold_csv(spark: SparkSession, data_dir: str, *, output: str | None =
     """Export gold as CSV with headers in place of the last export, and return the rows as read back."""
     export = CsvExport(spark, Lake(spark, output).path("gold_csv"), schemas.GOLD)
     export.replace(gold_teams_standings(spark, data_dir))
+    log.info("the export's files are in %s", *export.folders())
     return export.read()

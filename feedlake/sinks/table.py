@@ -12,6 +12,7 @@ A write that fails is never named, so readers keep the earlier rows. One writer
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -27,6 +28,8 @@ from feedlake.operators.conform import bind
 from feedlake.operators.frames import empty
 from feedlake.schemas import TEXT, record
 
+log = logging.getLogger(__name__)
+
 LOAD_COLUMN = "load_id"
 PUBLISHED = "_published"
 
@@ -43,6 +46,7 @@ class Version:
 
     number: int = 0
     schema: dict | None = None
+    partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     progress: Progress | None = None
     properties: dict[str, Any] = field(default_factory=dict)
@@ -78,6 +82,14 @@ class Table:
         self._initial_properties = dict(properties or {})
         self.path = self._folder.uri
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """A table that exists, with the schema and partitioning that it was published with."""
+        version = cls(spark, path).version()
+        if version.schema is None:
+            raise TableNotFound(f"no table has been published at {path}")
+        return cls(spark, path, StructType.fromJson(version.schema), version.partition_by)
+
     def version(self) -> Version:
         """The newest publication. Its number is 0 if there is none."""
         newest = self._folder.last(f"{PUBLISHED}/*.json")
@@ -131,12 +143,10 @@ class Table:
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Create the table, or replace all of its rows."""
-        self._load(rows, progress, keep=lambda old, new: [])
+        self._load(rows, progress, keep=None)
 
     def append(self, rows: DataFrame, progress: Progress | None = None, partition: str = "") -> None:
         """Create the table, or add to it. Naming the rows' only ``partition`` saves a shuffle."""
-        if self.schema is None and self.exists():
-            rows = bind(rows, self.read(partitions=()).schema)
         self._load(rows, progress, keep=lambda old, new: old, partition=partition)
 
     def replace_partitions(self, rows: DataFrame, progress: Progress | None = None, clear: Iterable[str] = ()) -> None:
@@ -157,23 +167,31 @@ class Table:
         self,
         rows: DataFrame,
         progress: Progress | None,
-        keep: Callable[[list[str], list[str]], list[str]],
+        keep: Callable[[list[str], list[str]], list[str]] | None,
         partition: str = "",
     ) -> None:
+        """Write and publish. ``keep`` picks the old folders that stay beside the new ones."""
         before = self.version()
         if _has_reached(before, progress):
             return
         if self.schema is not None:
             rows = bind(rows, self.schema)
+        if keep and before.schema:
+            # Old and new files must be readable together.
+            if tuple(before.partition_by) != self.partition_by:
+                raise ValueError(f"{self.path} is partitioned by {before.partition_by}")
+            rows = bind(rows, StructType.fromJson(before.schema))
         written = self._write(rows, partition)
         after = Version(
             number=before.number + 1,
             schema=rows.schema.jsonValue(),
-            folders=[*keep(before.folders, written), *written],
+            partition_by=list(self.partition_by),
+            folders=[*(keep(before.folders, written) if keep else []), *written],
             progress=before.progress if progress is None else progress,
             properties=before.properties,
         )
         self._folder.create_text(f"{PUBLISHED}/{after.number:010d}.json", json.dumps(asdict(after)))
+        log.info("published version %d of %s", after.number, self.path)
 
     def _write(self, rows: DataFrame, partition: str) -> list[str]:
         load_id = uuid.uuid4().hex

@@ -59,9 +59,12 @@ def frame(spark, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def tuples(table: DataFrame | pa.Table) -> list[tuple]:
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in as_arrow(rows).columns)))
 
 
 def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
@@ -79,9 +82,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, job: Callable, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, job: Callable, data_dir: str) -> None:
     """The same columns, types and rows as the SQL file beside the job. Fractions may differ in the last digits."""
-    actual, expected = result.toArrow(), run_sql(sql_file(job).read_text(encoding="utf-8"), data_dir)
+    actual, expected = as_arrow(result), run_sql(sql_file(job).read_text(encoding="utf-8"), data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     found, wanted = bag(actual.select(exact)), bag(expected.select(exact))

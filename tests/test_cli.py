@@ -9,6 +9,7 @@ import pytest
 from feedlake import cli
 from feedlake.jobs import JOBS
 from feedlake.sources.tables import load_table
+from tests.support import bag, frame
 
 
 @pytest.fixture(autouse=True)
@@ -36,3 +37,14 @@ def test_a_result_is_previewed_or_saved(spark, messy_dir, tmp_path, capsys):
     assert "founded_year" in capsys.readouterr().out
     cli.main(["oldest_teams", messy_dir, "--per-country", "1", "--save", str(tmp_path / "oldest")])
     assert {row.place for row in load_table(spark, str(tmp_path), "oldest").collect()} == {1}
+
+
+def test_a_table_is_compacted_within_its_partitions_and_its_old_folders_are_listed(spark, lake, capsys):
+    table = lake.table("log", partition_by=["day"])
+    for value in "ab":
+        table.append(frame(spark, "day int, value string", [(1, value), (2, value)]))
+    rows, folders = bag(table.read()), table.folders()
+    cli.main(["compact_table", table.path])
+    assert bag(table.read()) == rows and table.partitions() == ["day=1", "day=2"] and len(table.folders()) == 2
+    cli.main(["list_superseded", table.path])
+    assert sorted(capsys.readouterr().out.split()) == sorted(folders)

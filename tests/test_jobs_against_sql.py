@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedlake.jobs import JOBS
@@ -14,19 +16,34 @@ ROWS_WITHOUT_INPUT = {
     "country_founding_rollup": 1,
     "approx_distinct_teams": 1,
 }
+JOBS_AT_ONCE = 4
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    data_dir = sample_dir("sf0.01")
-    assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+@pytest.fixture(scope="module")
+def folders(sample_dir, messy_dir, tmp_path_factory) -> dict[str, str]:
+    return {"sample": sample_dir("sf0.01"), "messy": messy_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The selected tests' jobs, run several at a time, because on small tables each keeps only one core busy."""
+
+    def run(name: str, tables: str):
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "messy"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_messy_tables(spark, messy_dir, name):
-    assert_matches_sql(JOBS[name](spark, messy_dir), JOBS[name], messy_dir)
+def test_result_equals_the_sql(runs, folders, name, tables):
+    assert_matches_sql(runs[name, tables].result(), JOBS[name], folders[tables])
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, tmp_path, name):
-    assert len(JOBS[name](spark, write_tables(tmp_path)).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_without_input_only_fixed_rows_remain(runs, name, tables):
+    assert runs[name, tables].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -65,6 +65,12 @@ def test_loads_are_matched_by_name_and_refused_without_a_declared_column(spark,
     assert bag(table.read()) == bag([(1, "a")])
 
 
+def test_a_load_with_other_partitioning_is_refused(lake, pairs):
+    lake.table("t", partition_by=["k"]).append(pairs((1, "a")))
+    with pytest.raises(ValueError, match="partitioned by"):
+        lake.table("t").append(pairs((2, "b")))
+
+
 def test_a_write_whose_progress_was_reached_is_skipped(lake, pairs):
     table = lake.table("t", PAIRS)
     for number in (0, 0, 1, 0):
@@ -102,7 +108,8 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path, pairs):
     table.replace(pairs(*[(k, "old") for k in (*range(40), 7)]))
     before = set(table.files.folders())
     reopened = BucketedTable(spark, str(tmp_path), PAIRS, ["k"], buckets=99)
-    reopened.upsert(pairs((7, "new")), ["k"])
+    changes = pairs((7, "new"))
+    reopened.upsert(changes, keys=changes.select("k"))
     assert bag(table.read()) == bag((k, "new" if k == 7 else "old") for k in range(40))
     assert len(before - set(table.files.folders())) == 1
 
