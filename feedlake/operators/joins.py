@@ -33,6 +33,9 @@ def lookup(
     Adaptive execution splits a hot partition only if both sides come straight out of a shuffle. An
     ordinary join would reuse the partitioning of an aggregated table and so could not be split.
     Null-safe keys are hashed differently, which gives the small side a shuffle of its own.
+
+    Where every row has a match, prefer a left join: Spark can then broadcast only the table, and
+    never rows that merely look small because they compress well.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

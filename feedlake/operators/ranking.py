@@ -22,7 +22,7 @@ def rank_by_score(rows: DataFrame, group: Sequence[str], score: Sequence[str]) -
         .agg(F.count("*").alias("tied"))
         .withColumn("ahead", F.sum("tied").over(better_first) - F.col("tied"))
     )
-    return lookup(rows, histogram, [*group, *score])
+    return lookup(rows, histogram, [*group, *score], "left")
 
 
 def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

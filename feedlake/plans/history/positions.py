@@ -30,7 +30,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = F.col("old_position"), F.col("new_position")
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved")
     return (
-        salted_lookup(standings, league_runs(standings), ["league_id", "run_at"])
+        salted_lookup(standings, league_runs(standings), ["league_id", "run_at"], "left")
         .select("league_id", "team_id", "position", F.posexplode(sides).alias("is_old", "run_at"))
         .where(F.col("run_at").isNotNull())
         .groupBy("league_id", "run_at", "team_id")
@@ -54,7 +54,7 @@ def leader_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     # Within a spell the league's runs and the team's leads count up together.
     spell = (F.col("run_number") - F.col("ordinal")).alias("spell")
     return (
-        lookup(leads, league_runs(tops), ["league_id", "run_at"])
+        lookup(leads, league_runs(tops), ["league_id", "run_at"], "left")
         .groupBy(*team, spell)
         .agg(
             F.min("run_at").alias("first_run_at"),

@@ -55,15 +55,16 @@ def preseason_features(entries: DataFrame, last_season: int) -> tuple[DataFrame,
     """The entries up to a season with ``teams``, ``surplus`` and features known beforehand, and the features' names."""
     entries = entries.where(F.col("season") <= last_season)
     sizes = entries.groupBy(*TABLE).agg(F.count("*").alias("teams"), F.avg("points").alias("mean_points"))
-    results = lookup(entries, sizes, TABLE).withColumn("surplus", F.col("points") - F.col("mean_points"))
+    results = lookup(entries, sizes, TABLE, "left").withColumn("surplus", F.col("points") - F.col("mean_points"))
     results = materialize(results, "results")
 
     history = _team_histories(results)
     features = [name for name in history.columns if name not in ("team_id", "season")]
-    rows = materialize(lookup(results, history, ["team_id", "season"]), "histories")
+    rows = materialize(lookup(results, history, ["team_id", "season"], "left"), "histories")
     opponents = rows.groupBy(*TABLE).agg(*[F.avg(name).alias(f"mean_{name}") for name in features])
     edges = [(F.col(name) - F.col(f"mean_{name}")).alias(name) for name in features]
-    return materialize(lookup(rows, opponents, TABLE).select(*results.columns, *edges), "features"), features
+    measured = lookup(rows, opponents, TABLE, "left").select(*results.columns, *edges)
+    return materialize(measured, "features"), features
 
 
 def _team_histories(results: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def team_ratings(spark: SparkSession, data_dir: str, *, penalty: float = 2.0) ->
     """
     table = ["league_id", "season"]
     entries = season_entries(load_table(spark, data_dir, "season_standings"))
-    results = lookup(entries, entries.groupBy(*table).count(), table).select(
+    results = lookup(entries, entries.groupBy(*table).count(), table, "left").select(
         F.col("team_id").alias("member"),
         F.col("league_id").alias("group"),
         (F.col("goals_diff") / F.col("count")).alias("value"),

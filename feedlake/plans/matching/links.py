@@ -56,7 +56,7 @@ def identity_groups(crosswalk: DataFrame) -> DataFrame:
         F.count_if(F.col("provider") == PROVIDER_1).alias("p1_members"),
         F.count_if(F.col("provider") == PROVIDER_2).alias("p2_members"),
     )
-    return lookup(members, sizes, ["group_id"])
+    return lookup(members, sizes, ["group_id"], "left")
 
 
 def team_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def league_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     position, holders = F.col("position"), F.col("count")
     return (
-        lookup(positions, sizes, table)
+        lookup(positions, sizes, table, "left")
         .groupBy(*table, "entries", "teams")
         .agg(
             F.sum(F.when(position.isNull(), holders).otherwise(0)).alias("unreadable"),
