@@ -21,7 +21,7 @@ class Folder:
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(str(path))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.uri: str = self._fs.makeQualified(root).toString()
+        self.uri: str = self._fs.makeQualified(root).toString().rstrip("/")
 
     def is_directory(self) -> bool:
         return self._fs.isDirectory(self._hadoop_path(self.uri))

@@ -39,6 +39,7 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
     This is an aggregate and not a window, so every task sends at most one row per key into the
     shuffle, however hot the key.
     """
-    others = F.struct(*[name for name in rows.columns if name not in keys])
-    winners = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_row"))
-    return winners.select(*keys, "_row.*").select(*rows.columns)
+    sort_key = F.struct(*order)
+    # One aggregate per column lets the optimizer drop the columns that nothing reads.
+    picks = [F.max_by(name, sort_key).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*picks).select(*rows.columns)

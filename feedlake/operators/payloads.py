@@ -109,11 +109,14 @@ def diagnose(replies: DataFrame, expected: str = "array") -> DataFrame:
     return parse_bodies(replies).withColumn("problem", problem.otherwise(body_problem(expected)))
 
 
-def flatten(parsed: DataFrame, layout: Layout, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """One row per object that the layout leads to; other elements are dropped, repeats stay.
+def flatten(
+    parsed: DataFrame, layout: Layout, keep: Sequence[Column | str] = (), *, objects_only: bool = True
+) -> DataFrame:
+    """One row per object that the layout leads to, repeats included.
 
     The result has the ``keep`` columns, then the fields. ``element_index``, the object's place in
-    its array from 1, can be among those kept.
+    its array from 1, can be among those kept. Other elements are dropped, or, without
+    ``objects_only``, treated as objects without keys.
     """
     rows, container = parsed, document_as(layout.shape())
     for depth, (path, fields) in enumerate(layout.levels()):
@@ -121,7 +124,9 @@ def flatten(parsed: DataFrame, layout: Layout, keep: Sequence[Column | str] = ()
         rows = rows.select("*", F.posexplode(_follow(container, path)).alias(index, item))
         container = F.col(item)
         values = {f"_field_{f.name}": f.convert(_follow(container, f.path)) for f in fields}
-        rows = rows.where(container.isNotNull()).withColumns({**values, "element_index": F.col(index) + 1})
+        if objects_only:
+            rows = rows.where(container.isNotNull())
+        rows = rows.withColumns({**values, "element_index": F.col(index) + 1})
     return rows.select(*keep, *[F.col(f"_field_{f.name}").alias(f.name) for f in layout.fields])
 
 

@@ -12,6 +12,5 @@ WITH replies AS (
            if(json_type(item, '$.league.name') = 'VARCHAR', item ->> '$.league.name', NULL) AS found_name,
            if(json_type(item, '$.country.name') = 'VARCHAR', item ->> '$.country.name', NULL) AS found_country
     FROM results
-    WHERE json_type(item) = 'OBJECT'
 )
 SELECT * FROM found

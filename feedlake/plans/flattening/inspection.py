@@ -58,7 +58,8 @@ def filter_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that provider 1's league searches returned, near misses included, beside what was asked."""
     searches = documents(each_once(load_replies(spark, data_dir, "league_replies")))
-    return flatten(searches, layouts.LEAGUE_SEARCH, keep=["reply_id", "element_index", "league_name", "country_name"])
+    asked = ["reply_id", "element_index", "league_name", "country_name"]
+    return flatten(searches, layouts.LEAGUE_SEARCH, keep=asked, objects_only=False)
 
 
 def stringify_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from feedlake.plans.cleaning import CURRENT_SEASON
 from feedlake.session import concurrently
 from feedlake.sinks.archive import Archive
 from feedlake.sinks.lake import Lake
+from feedlake.sinks.snapshots import Snapshots
 from feedlake.sources import endpoints, requests
 from feedlake.sources.endpoints import Endpoint
 from feedlake.sources.fetch import OUTCOME, Transport, final_replies
@@ -71,15 +72,18 @@ def start_run(
     return Run(transport, Lake(spark, output), run_at or times.utc_now())
 
 
-def fetch_once(run: Run, endpoint: Endpoint, asked: DataFrame) -> DataFrame:
-    """The run's stored replies. ``problem`` marks unanswered requests and unusable replies, which are also logged."""
+def stored_replies(lake: Lake, endpoint: Endpoint) -> Snapshots:
+    """How each request of each run ended. ``problem`` marks unanswered requests and unusable replies."""
     schema = schemas.record(endpoint.request_schema, OUTCOME)
-    store = run.lake.snapshots(f"replies/{endpoint.name}", endpoint.provider, schema)
+    return lake.snapshots(f"replies/{endpoint.name}", endpoint.provider, schema)
+
+
+def fetch_once(run: Run, endpoint: Endpoint, asked: DataFrame) -> DataFrame:
+    """The run's replies, fetched and stored unless that has been done. Their problems are counted in the log."""
+    store = stored_replies(run.lake, endpoint)
     replies = store.ensure(run.id, lambda: final_replies(asked, endpoint, run.transport))
     if problems := dict(replies.dropna(subset=["problem"]).groupBy("problem").count().collect()):
-        log.warning(
-            "run %s, %s requests without a usable reply: %s; see %s", run.id, endpoint.name, problems, store.files.path
-        )
+        log.warning("requests of run %s without a usable reply: %s; see %s", run.id, problems, store.files.path)
     return replies
 
 
@@ -117,6 +121,9 @@ def ingest_provider_2(run: Run, league_requests: DataFrame, allow_empty: bool =
 
 def ingest_provider_1(run: Run, league_requests: DataFrame, season: int) -> DataFrame:
     """Look up the tracked leagues, fetch their tables for a season, and return the run's snapshot."""
+    earlier = stored_replies(run.lake, endpoints.SEASON_TABLE)
+    if run.id in earlier.run_ids() and not earlier.read(run.id).where(F.col("season") != season).isEmpty():
+        raise ValueError(f"run {run.id} has fetched another season; give season {season} a run time of its own")
 
     def standings() -> DataFrame:
         searches = fetch_once(run, endpoints.LEAGUES, requests.league_searches(league_requests))

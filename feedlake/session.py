@@ -24,6 +24,8 @@ PREFERRED_SETTINGS = {
     # minimum task sizes let modest inputs use every core; large inputs are split as before.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A batch holds whole response bodies, which run to hundreds of kilobytes for a large cup.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
 STARTUP_SETTINGS = {

@@ -173,6 +173,7 @@ class Table:
         """Write and publish. ``keep`` picks the old folders that stay beside the new ones."""
         before = self.version()
         if _has_reached(before, progress):
+            log.info("%s is already at %s, so the load for %s is skipped", self.path, before.progress, progress)
             return
         if self.schema is not None:
             rows = bind(rows, self.schema)

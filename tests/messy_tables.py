@@ -55,6 +55,7 @@ NAMES = [
     "None",
     None,
 ]
+LEAGUE_NAMES = ["Top Flight", "top flight", "Cup ½", "A+B League", "Shield"]
 BROKEN_BODIES = [
     None,
     "",
@@ -89,10 +90,10 @@ class _Generator(random.Random):
         delays = [timedelta(0), timedelta(minutes=30), timedelta(days=25)]
         return {
             "league_requests": self.rows(
-                90, lambda: (self.league(), pick(["Top Flight", "Cup ½", "+", None]), pick(COUNTRIES))
+                90, lambda: (self.league(), pick([*LEAGUE_NAMES, None]), pick(COUNTRIES))
             ),
             "season_requests": self.rows(14, lambda: (self.league(), pick([2012, 2022]), pick([None, -1, 0, 1, 2, 3]))),
-            "league_replies": self.replies(60, self.search_reply),
+            "league_replies": self.replies(100, self.search_reply),
             "season_replies": self.replies(120, self.season_reply),
             "team_replies": self.replies(90, lambda: {"league_id": self.league(), "body": self.array(self.team)}),
             "standing_replies": self.replies(
@@ -145,7 +146,7 @@ class _Generator(random.Random):
         return None if self.random() < 0.06 else value
 
     def league(self) -> int:
-        return self.choice([1, 1, 1, 2, 3, 4, 5, 6, BIG])
+        return self.choice([1, 1, 1, 1, *range(1, 11), BIG])
 
     def array(self, make) -> list:
         return [
@@ -189,7 +190,7 @@ class _Generator(random.Random):
         )
 
     def search_reply(self) -> dict:
-        name, country = self.choice(["Top Flight", "Cup ½"]), self.choice(COUNTRIES[:6])
+        name, country = self.choice(LEAGUE_NAMES), self.choice(COUNTRIES[:6])
 
         def result() -> dict:
             league = self.damaged(id=self.choice([1, 1, 2, 3, BIG, "4"]), name=self.choice([name, name, name + " "]))
@@ -206,14 +207,14 @@ class _Generator(random.Random):
         league_id, season = self.league(), self.choice([2012, 2022, 2022])
 
         def entry() -> dict:
-            team = self.damaged(id=self.choice([1, 2, 3, "4", BIG, 2**63]), name=self.choice(NAMES))
+            team = self.damaged(id=self.choice([*range(1, 20), "4", "+5", BIG, 2**63]), name=self.choice(NAMES))
             points = self.choice([12, "12", "+4", "-0", " 1", "n/a", "9" * 20])
             return self.damaged(rank=self.randint(1, 4), team=team, points=points, goals_diff=-3)
 
         def item() -> dict:
             return self.damaged(league_id=league_id, season=season, table=self.array(entry))
 
-        body = self.damaged(response=self.array(item)[:2])
+        body = self.damaged(response=[item(), *self.array(item)[:2]])
         return {"league_id": league_id, "season": season, "page": self.choice([None, None, 1, 2]), "body": body}
 
     def team_row(self) -> tuple:

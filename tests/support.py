@@ -100,10 +100,14 @@ def assert_close(actual: Sequence[float], expected: Sequence[float], tolerance:
     assert apart[:5] == []
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan of rows that have been collected, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
+
+
 def final_plan(rows: DataFrame) -> str:
-    """The physical plan as it ran, after adaptive execution."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(rows)
 
 
 def failing(rows: DataFrame) -> DataFrame:

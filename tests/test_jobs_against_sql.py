@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
 from feedlake.jobs import JOBS
-from tests.support import assert_matches_sql, sql_file, write_tables
+from tests.support import assert_matches_sql, executed_plan, sql_file, write_tables
 
 WITH_SQL = [name for name, job in JOBS.items() if sql_file(job).exists()]
 ROWS_WITHOUT_INPUT = {
@@ -28,8 +29,9 @@ def folders(sample_dir, messy_dir, tmp_path_factory) -> dict[str, str]:
 def runs(request, spark, folders):
     """The selected tests' jobs, run several at a time, because on small tables each keeps only one core busy."""
 
-    def run(name: str, tables: str):
-        return JOBS[name](spark, folders[tables]).toArrow()
+    def run(name: str, tables: str) -> SimpleNamespace:
+        result = JOBS[name](spark, folders[tables])
+        return SimpleNamespace(rows=result.toArrow(), plan=executed_plan(result))
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
@@ -40,10 +42,20 @@ def runs(request, spark, folders):
 @pytest.mark.parametrize("tables", ["sample", "messy"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_result_equals_the_sql(runs, folders, name, tables):
-    assert_matches_sql(runs[name, tables].result(), JOBS[name], folders[tables])
+    rows = runs[name, tables].result().rows
+    assert rows.num_rows > 0
+    assert_matches_sql(rows, JOBS[name], folders[tables])
 
 
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
 def test_without_input_only_fixed_rows_remain(runs, name, tables):
-    assert runs[name, tables].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+    assert runs[name, tables].result().rows.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize("tables", ["sample"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_the_plan_pairs_no_rows_blindly_and_stays_in_the_jvm(runs, name, tables):
+    plan = runs[name, tables].result().plan
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    assert ("MapInArrow" in plan) == (name == "flat_map_records")

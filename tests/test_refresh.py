@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from feedlake import schemas
+from feedlake.plans.models import providers
 from feedlake.plans.models.gold import gold_clean
 from feedlake.plans.models.sql_models import Model, ctas_replace, run_models, silver_teams, sql_model
 from feedlake.plans.refresh.ingestion import (
@@ -22,7 +23,20 @@ from feedlake.plans.storage.archive import raw_archive
 from feedlake.sinks.table import TableNotFound
 from feedlake.sources.stored_replies import NewestReplies
 from feedlake.sources.tables import load_table
-from tests.support import FAILURE, START, at, bag, failing_writes, files_under, reply, tuples, write_tables
+from tests.support import (
+    FAILURE,
+    START,
+    assert_matches_sql,
+    at,
+    bag,
+    failing_writes,
+    files_under,
+    reply,
+    run_sql,
+    sql_file,
+    tuples,
+    write_tables,
+)
 
 DAY = 24 * 60
 
@@ -87,6 +101,12 @@ def test_a_league_that_matches_twice_counts_twice_in_each_snapshot(spark, lake,
     assert lake.snapshots("standings", "API1", schemas.SEASON_STANDINGS).history().count() == 8
 
 
+def test_a_run_is_not_resumed_for_another_season(spark, lake, monday):
+    ingest_season_standings(spark, monday, output=lake.root, run_at=START)
+    with pytest.raises(ValueError, match="another season"):
+        ingest_season_standings(spark, monday, output=lake.root, run_at=START, season=2021)
+
+
 def test_an_outage_wipes_no_table_unless_that_is_allowed(spark, lake, monday, tmp_path):
     outage = write_tables(
         tmp_path / "outage",
@@ -155,6 +175,26 @@ def test_the_full_refresh_combines_both_providers(spark, lake, monday):
     assert [lake.table(name).read().count() for name in ("silver_all_teams", "silver_all_standings")] == [3, 5]
 
 
+def test_the_full_refresh_equals_its_steps_in_sql_on_messy_replies(spark, lake, messy_dir, tmp_path):
+    def rows_by_sql(job) -> list[dict]:
+        return run_sql(sql_file(job).read_text(encoding="utf-8"), messy_dir).to_pylist()
+
+    raw = rows_by_sql(ingest_teams_standings)
+    ingested = write_tables(
+        tmp_path / "ingested",
+        raw_teams=[row for row in raw if row["entity"] == "teams"],
+        raw_standings=[row for row in raw if row["entity"] == "standings"],
+        season_standings=rows_by_sql(ingest_season_standings),
+        team_crosswalk=tuples(load_table(spark, messy_dir, "team_crosswalk")),
+    )
+    gold = refresh_both_providers(spark, messy_dir, output=lake.root)
+    assert {row.provider for row in gold.collect()} == {"API1", "API2", None}
+    assert_matches_sql(gold, providers.gold_all_providers, ingested)
+    assert_matches_sql(lake.table("silver_all_teams").read(), providers.union_teams, ingested)
+    assert_matches_sql(lake.table("silver_all_standings").read(), providers.union_standings, ingested)
+    assert_matches_sql(lake.table("consolidated_teams").read(), providers.consolidate_teams, ingested)
+
+
 def test_a_failed_model_leaves_its_table_readable(spark, lake, messy_dir, monday):
     before = bag(silver_teams(spark, messy_dir, output=lake.root))
     with failing_writes("silver_teams"), pytest.raises(Exception, match=FAILURE):
