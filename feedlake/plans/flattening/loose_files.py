@@ -19,15 +19,17 @@ log = logging.getLogger(__name__)
 
 
 def replay_reply_files(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, folder: str | None = None, export: bool = True
 ) -> DataFrame:
     """Export each league's last teams response as a file, then load the teams from the files alone.
 
-    The export is what a recipient would get, so the result is what they would be able to load.
+    The result is what a recipient of the folder would be able to load. Without ``export``, a folder
+    that came from elsewhere is loaded as it is.
     """
     folder = folder or scratch_dir(spark, "reply-files")
-    delivered = load_table(spark, data_dir, "team_replies").where(F.col("status") == HTTP_OK).dropna(subset=["body"])
-    write_reply_files(newest(delivered), folder)
+    if export:
+        delivered = load_table(spark, data_dir, "team_replies").where(F.col("status") == HTTP_OK)
+        write_reply_files(newest(delivered.dropna(subset=["body"])), folder)
     return load_team_files(folder, Lake(spark, output))
 
 

@@ -34,13 +34,17 @@ LAST_POSITIONS = record(league_id=TEXT, team_id=TEXT, last_position=INT, first_r
 CATCH_UP_CUTS = (datetime(2023, 2, 1), datetime(2023, 4, 1))
 
 
-def merge_standings(target: BucketedTable, standings: DataFrame, lake: Lake) -> DataFrame:
+def stage_standings(standings: DataFrame) -> DataFrame:
+    """Write the distinct rows to a temporary table, with a ``problem`` if their key is missing or contested."""
+    has_key = text.is_present("league_id") & text.is_present("team_id")
+    return materialize(screen_changes(standings, TEAM_IN_LEAGUE, has_key), "staged")
+
+
+def merge_staged(target: BucketedTable, staged: DataFrame, lake: Lake) -> DataFrame:
     """Merge by league and team, and return the table with each row's ``action``.
 
-    Rows without a key, and keys that come with differing positions, go to ``merge_quarantine``.
+    Staged rows with a problem change nothing and go to ``merge_quarantine``.
     """
-    has_key = text.is_present("league_id") & text.is_present("team_id")
-    staged = materialize(screen_changes(standings, TEAM_IN_LEAGUE, has_key), "staged")
     changes = staged.where(F.col("problem").isNull()).drop("problem")
     before = target.read()
     concurrently(
@@ -55,7 +59,10 @@ def merge_upsert(spark: SparkSession, data_dir: str, *, output: str | None = Non
     """Merge each league's newest good reply into the standings table: rows are 'updated', 'inserted' or 'kept'."""
     lake = Lake(spark, output)
     fetched = flatten(parse_bodies(newest_good(load_replies(spark, data_dir, "standing_replies"))), layouts.STANDINGS)
-    return merge_standings(_started_from_raw(lake, "merged_standings", data_dir), fetched, lake)
+    target, staged = concurrently(
+        spark, lambda: _started_from_raw(lake, "merged_standings", data_dir), lambda: stage_standings(fetched)
+    )
+    return merge_staged(target, staged, lake)
 
 
 def replace_leagues(target: BucketedTable, replies: DataFrame, lake: Lake) -> DataFrame:
@@ -135,6 +142,7 @@ def incremental_current_standings(
 
 
 def _started_from_raw(lake: Lake, name: str, data_dir: str) -> BucketedTable:
+    """The job's own table, which begins as a copy of the raw standings."""
     table = lake.bucketed(name, schemas.STANDINGS, ["league_id"])
     if not table.files.exists():
         table.replace(load_table(lake.spark, data_dir, "raw_standings"))

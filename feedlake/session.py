@@ -21,9 +21,10 @@ REQUIRED_SETTINGS = {
 
 PREFERRED_SETTINGS = {
     # These tables shrink some tenfold in Parquet, so a megabyte is already seconds of work. Lower
-    # minimum task sizes let modest inputs use every core; large inputs are split as before.
+    # size limits let modest inputs use every core and have a hot partition split sooner.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A batch holds whole response bodies, which run to hundreds of kilobytes for a large cup.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }

@@ -11,7 +11,7 @@ import pytest
 from feedlake import schemas
 from feedlake.operators.conform import MissingColumns
 from feedlake.plans.flattening.inspection import filter_objects
-from feedlake.plans.flattening.loose_files import load_team_files, replay_reply_files
+from feedlake.plans.flattening.loose_files import replay_reply_files
 from feedlake.plans.flattening.rejects import reject_log
 from feedlake.plans.storage.archive import Archive, raw_archive
 from feedlake.plans.storage.incremental import (
@@ -181,6 +181,6 @@ def test_response_files_hold_exactly_the_bodies_and_bad_ones_are_reported(spark,
     )
 
     (folder / "notes.txt").write_text('[{"team_key": "ignored"}]')
-    assert load_team_files(str(folder), lake).count() == 1
+    assert replay_reply_files(spark, data_dir, folder=str(folder), export=False).count() == 1
     with pytest.raises(FileExistsError):
         replay_reply_files(spark, data_dir, folder=str(folder))
