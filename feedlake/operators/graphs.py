@@ -61,15 +61,12 @@ def nearest_ends(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     that length lead to; both are null if there is no path. Besides its edges, every node follows one
     shortcut whose reach doubles with each pass, so a long chain doesn't need one pass per link.
     """
-    node, target = F.col("node"), F.col("target")
-    is_end = target.isNull()
-    first_targets = union_all([nodes, edges]).groupBy("node").agg(F.min("target").alias("target"))
-    state = first_targets.select(
-        node,
-        F.coalesce(target, node).alias("target"),
-        (~is_end).cast("long").alias("length"),
-        F.when(is_end, F.struct(F.lit(0).cast("long").alias("steps"), node.alias("end"))).alias("best"),
-    )
+    ends = nodes.select("node", F.col("node").alias("target"), F.lit(0).cast("long").alias("length"))
+    # A node's first shortcut is one of its edges; only a node without any is left pointing at itself.
+    options = union_all([edges.withColumn("is_end", F.lit(False)), ends.withColumn("is_end", F.lit(True))])
+    state = options.groupBy("node").agg(F.min(F.struct("is_end", "target", "length")).alias("shortcut"))
+    arrived = F.struct(F.col("length").alias("steps"), F.col("node").alias("end"))
+    state = state.select("node", "shortcut.*").withColumn("best", F.when(F.col("is_end"), arrived))
     while True:
         state = materialize(_follow_once(state, edges), "paths")
         if state.where("improved").isEmpty():
