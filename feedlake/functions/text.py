@@ -34,14 +34,19 @@ def digits(value: Column | str, fewest: int, most: int) -> Column:
     return F.when(value.rlike(rf"\A[0-9]{{{fewest},{most}}}\z"), value)
 
 
+def is_position(value: Column | str) -> Column:
+    """True for one to nine digits that aren't all zero: for '07', but not for '0', '2.0' or '4='."""
+    return _column(value).rlike(r"\A(?!0+\z)[0-9]{1,9}\z")
+
+
 def position(value: Column | str) -> Column:
-    """A league position as a number from 1. '07' is 7; '0', '2.0' and '4=' are null."""
-    return F.nullif(digits(value, 1, 9).cast("int"), F.lit(0))
+    """A league position as a number, or null if the text isn't one."""
+    return F.when(is_position(value), _column(value).try_cast("int"))
 
 
 def year(value: Column | str) -> Column:
     """A year of exactly four digits as a number; 'c. 1890' and '19011' are null."""
-    return digits(value, 4, 4).cast("int")
+    return digits(value, 4, 4).try_cast("int")
 
 
 def name_form(value: Column | str) -> Column:

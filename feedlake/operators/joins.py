@@ -5,13 +5,12 @@ from __future__ import annotations
 import functools
 import math
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions import times
 from feedlake.operators.frames import union_all
 from feedlake.scratch import materialize
 
@@ -21,9 +20,6 @@ PAIRS_PER_TASK = 4_000_000
 MAX_HEAVY_KEYS = 1_000
 MAX_TASKS_PER_KEY = 100_000
 
-SPANS = (times.month_start, F.to_date, times.hour_start, times.minute_start)
-VERSIONS_PER_SPAN = 64
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
@@ -43,22 +39,31 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys with their ``count``, stored so that one pass serves ``salted_lookup`` and its table."""
+    return materialize(rows.groupBy(*keys).count(), "key-counts")
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     where: Column | None = None,
+    counts: DataFrame | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """``lookup`` for rows that come straight from files and may hold masses of exact copies.
 
     Copies compress to almost nothing, so adaptive execution, which goes by bytes, overlooks them.
-    Here the keys are counted first. The rows of a hot key are divided by the input partition that
-    they come from, and the table's rows for that key are repeated for each part.
+    Here the keys are counted first, unless their ``counts`` are given. The rows of a hot key are
+    divided by the input partition that they come from, which stays the same when a task runs again,
+    and the table's rows for that key are repeated for each part.
     """
+    if counts is None:
+        counts = rows.groupBy(*keys).count()
     size = F.col("count")
-    hottest = rows.groupBy(*keys).count().where(size > rows_per_task).orderBy(size.desc(), *keys).limit(MAX_HEAVY_KEYS)
+    hottest = counts.where(size > rows_per_task).orderBy(size.desc(), *keys).limit(MAX_HEAVY_KEYS)
     parts = F.least(F.ceil(size / rows_per_task), F.lit(MAX_TASKS_PER_KEY))
     hot = F.broadcast(hottest.select(*keys, parts.alias("_parts")))
 
@@ -123,44 +128,6 @@ def many_to_many_join(
     return ordinary.unionByName(pairs.select(*ordinary.columns))
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, version_time: str) -> DataFrame:
-    """Give each row the columns of its key's last version that is not later than the row.
-
-    ``versions`` has one row per non-null key and ``version_time``. Time is cut into spans that hold
-    few versions of any key, and each span that has rows inherits the version in force at its start.
-    A row is then compared with the versions of its own span only, and the rows of a key are never
-    sorted together.
-    """
-    span = _longest_sparse_span(versions, key, version_time)
-    columns = [name for name in versions.columns if name not in (key, version_time)]
-    version = F.struct(version_time, *columns).alias("_version")
-    own = versions.select(key, span(version_time).alias("_span"), version)
-    rows = rows.withColumn("_span", span(time))
-
-    closing = union_all([own, rows.select(key, "_span").distinct()]).groupBy(key, "_span")
-    earlier_spans = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
-        closing.agg(F.max("_version").alias("_version"))
-        .withColumn("_version", F.last("_version", ignorenulls=True).over(earlier_spans))
-        .where(F.col("_version").isNotNull())
-    )
-
-    since, until = F.col("_version")[version_time], F.col("_until")
-    within_span = Window.partitionBy(key, "_span").orderBy(since)
-    periods = own.unionByName(inherited).withColumn("_until", F.lead(since).over(within_span))
-    in_force = (since <= F.col(time)) & (until.isNull() | (F.col(time) < until))
-    joined = salted_lookup(rows, periods, [key, "_span"], "left", where=in_force)
-    return joined.select(*rows.columns, "_version.*").drop("_span")
-
-
-def _longest_sparse_span(versions: DataFrame, key: str, time: str) -> Callable[[str], Column]:
-    for span in SPANS[:-1]:
-        (most,) = versions.groupBy(key, span(time)).count().agg(F.max("count")).first()
-        if (most or 0) <= VERSIONS_PER_SPAN:
-            return span
-    return SPANS[-1]
-
-
 def _heavy_keys(left: DataFrame, right: DataFrame, pairs_per_task: int) -> list[tuple]:
     """(key, left rows, right rows) of the keys that are too much work for one task."""
     sides = union_all([left.toDF("key").withColumn("left", F.lit(1)), right.toDF("key").withColumn("right", F.lit(1))])

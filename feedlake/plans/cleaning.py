@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions import text
-from feedlake.operators.joins import salted_lookup
+from feedlake.operators.joins import key_counts, salted_lookup
 from feedlake.schemas import TEAM_ATTRIBUTES
 
 # The season that provider 2's current standings belong to.
 CURRENT_SEASON = 2022
 
+LEAGUE_RUN = ("league_id", "run_at")
+
 
 def readable_standings(standings: DataFrame) -> DataFrame:
     """Provider 2 standings that name a league and a team and have a ``position``, added as a number."""
-    numbered = standings.withColumn("position", text.position("overall_league_position"))
-    return numbered.where(text.is_present("league_id") & text.is_present("team_id") & F.col("position").isNotNull())
+    position = F.col("overall_league_position")
+    readable = standings.where(text.is_present("league_id") & text.is_present("team_id") & text.is_position(position))
+    return readable.withColumn("position", position.try_cast("int"))
 
 
 def run_positions(snapshots: DataFrame) -> DataFrame:
@@ -27,8 +30,9 @@ def run_positions(snapshots: DataFrame) -> DataFrame:
 
 def latest_runs(snapshots: DataFrame) -> DataFrame:
     """All rows of each league's latest run. Null, '' and 'None' each count as a league."""
-    latest = snapshots.groupBy("league_id").agg(F.max("run_at").alias("run_at"))
-    return salted_lookup(snapshots, latest, ["league_id", "run_at"], "left_semi")
+    runs = key_counts(snapshots, LEAGUE_RUN)
+    latest = runs.groupBy("league_id").agg(F.max("run_at").alias("run_at"))
+    return salted_lookup(snapshots, latest, LEAGUE_RUN, "left_semi", counts=runs)
 
 
 def team_runs(team_snapshots: DataFrame) -> DataFrame:

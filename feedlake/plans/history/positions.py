@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions import times
-from feedlake.operators.joins import lookup, salted_lookup
+from feedlake.operators.joins import key_counts, lookup, salted_lookup
 from feedlake.operators.sequences import number_in_time
-from feedlake.plans.cleaning import readable_standings, run_positions
+from feedlake.plans.cleaning import LEAGUE_RUN, readable_standings, run_positions
 from feedlake.scratch import materialize
 from feedlake.sources.tables import load_table
 
@@ -16,21 +16,22 @@ DAYS_PER_WEEK = 7
 WEEKS_AVERAGED = 4
 
 
-def league_runs(standings: DataFrame) -> DataFrame:
-    """Each league's runs with ``run_number``, from 1, and ``next_run_at``."""
-    runs = number_in_time(standings.select("league_id", "run_at").distinct(), ["league_id"], "run_at")
-    return runs.withColumnsRenamed({"ordinal": "run_number", "next_time": "next_run_at"})
+def league_runs(runs: DataFrame) -> DataFrame:
+    """Distinct leagues and runs with ``run_number``, from 1 per league, and ``next_run_at``."""
+    numbered = number_in_time(runs.select(*LEAGUE_RUN), ["league_id"], "run_at")
+    return numbered.withColumnsRenamed({"ordinal": "run_number", "next_time": "next_run_at"})
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed from the full snapshots: the teams added, removed or moved since a league's run before."""
     standings = readable_standings(load_table(spark, data_dir, "standing_snapshots"))
+    runs = key_counts(standings, LEAGUE_RUN)
     # Each row is the new side of its own run's comparison and the old side of the next run's.
     sides = F.array(F.when(F.col("run_number") > 1, F.col("run_at")), "next_run_at")
     old, new = F.col("old_position"), F.col("new_position")
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved")
     return (
-        salted_lookup(standings, league_runs(standings), ["league_id", "run_at"], "left")
+        salted_lookup(standings, league_runs(runs), LEAGUE_RUN, "left", counts=runs)
         .select("league_id", "team_id", "position", F.posexplode(sides).alias("is_old", "run_at"))
         .where(F.col("run_at").isNotNull())
         .groupBy("league_id", "run_at", "team_id")
@@ -54,7 +55,7 @@ def leader_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     # Within a spell the league's runs and the team's leads count up together.
     spell = (F.col("run_number") - F.col("ordinal")).alias("spell")
     return (
-        lookup(leads, league_runs(tops), ["league_id", "run_at"], "left")
+        lookup(leads, league_runs(tops.select(*LEAGUE_RUN).distinct()), LEAGUE_RUN, "left")
         .groupBy(*team, spell)
         .agg(
             F.min("run_at").alias("first_run_at"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.functions import times
-from feedlake.operators.joins import as_of_join
+from feedlake.operators.as_of import as_of_join
 from feedlake.operators.sequences import stretches
 from feedlake.plans.cleaning import latest_runs, team_runs
 from feedlake.plans.models.gold import join_standings

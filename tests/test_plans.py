@@ -7,7 +7,7 @@ import re
 import pytest
 
 from feedlake.jobs import JOBS
-from tests.support import final_plan, session_settings
+from tests.support import at, final_plan, session_settings, write_tables
 
 AS_ON_LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
@@ -22,6 +22,11 @@ def scans(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
 
+def windows_go_by_span(plan: str) -> bool:
+    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan)
+    return {"_span" in window for window in windows} == {True}
+
+
 @pytest.mark.parametrize(
     "name, table",
     [
@@ -47,12 +52,18 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert {"LessThanOrEqual(stored_at" in scan for scan in scans(past, "standing_snapshots")} == {True}
 
 
-@pytest.mark.parametrize(
-    "name", ["changed_replies", "fetch_outages", "snapshot_changes", "leader_spells", "gold_history"]
-)
+@pytest.mark.parametrize("name", ["changed_replies", "fetch_outages", "snapshot_changes", "leader_spells"])
 def test_windows_hold_one_span_or_one_row_per_span(plan_of, name):
-    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan_of(name))
-    assert windows and all("_span" in window for window in windows)
+    assert windows_go_by_span(plan_of(name))
+
+
+def test_a_team_with_many_versions_is_looked_up_span_by_span(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        team_snapshots=[("1", "A", "", "", at(minute)) for minute in range(100)],
+        standing_snapshots=[("1", "1", "1", at(50), at(50))],
+    )
+    assert windows_go_by_span(final_plan(JOBS["gold_history"](spark, data_dir)))
 
 
 def test_gold_shuffles_each_side_once(plan_of):

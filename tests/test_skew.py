@@ -9,8 +9,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from feedlake.operators.as_of import as_of_join
 from feedlake.operators.frames import greatest_per_key
-from feedlake.operators.joins import as_of_join, lookup, many_to_many_join, salted_lookup, with_children
+from feedlake.operators.joins import lookup, many_to_many_join, salted_lookup, with_children
 from feedlake.operators.ranking import first_rows, rank_by_score
 from feedlake.operators.sequences import number_in_time, stretches
 from tests.support import START, at, bag, final_plan, frame, session_settings
@@ -80,7 +81,8 @@ def test_heavy_keys_are_joined_exactly_and_evenly(spark):
 
 
 @pytest.mark.parametrize(
-    "count, tick", [(25, timedelta(days=1)), (900, timedelta(minutes=9)), (900, timedelta(seconds=2))]
+    "count, tick",
+    [(25, timedelta(days=1)), (150, timedelta(days=9)), (900, timedelta(minutes=9)), (900, timedelta(seconds=2))],
 )
 def test_as_of_join_takes_the_last_version_up_to_each_row(spark, count, tick):
     rng = random.Random(1)
