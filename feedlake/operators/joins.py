@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from feedlake.operators.frames import union_all
 from feedlake.scratch import materialize
 
-ROWS_PER_TASK = 250_000
+# A key with more rows than this is divided into parts of about this size.
+HOT_KEY_ROWS = 20_000
 PAIRS_PER_TASK = 4_000_000
 # A key outside the heaviest thousand is under 0.1% of the work and takes the ordinary join.
 MAX_HEAVY_KEYS = 1_000
@@ -44,6 +45,11 @@ def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(rows.groupBy(*keys).count(), "key-counts")
 
 
+def hot_keys(counts: DataFrame, hot_key_rows: int) -> DataFrame:
+    """The keys whose ``count`` is above the limit, but only the heaviest ``MAX_HEAVY_KEYS`` of them."""
+    return counts.where(F.col("count") > hot_key_rows).orderBy(F.desc("count"), *counts.columns).limit(MAX_HEAVY_KEYS)
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -51,7 +57,7 @@ def salted_lookup(
     how: str = "inner",
     where: Column | None = None,
     counts: DataFrame | None = None,
-    rows_per_task: int = ROWS_PER_TASK,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """``lookup`` for rows that come straight from files and may hold masses of exact copies.
 
@@ -62,10 +68,8 @@ def salted_lookup(
     """
     if counts is None:
         counts = rows.groupBy(*keys).count()
-    size = F.col("count")
-    hottest = counts.where(size > rows_per_task).orderBy(size.desc(), *keys).limit(MAX_HEAVY_KEYS)
-    parts = F.least(F.ceil(size / rows_per_task), F.lit(MAX_TASKS_PER_KEY))
-    hot = F.broadcast(hottest.select(*keys, parts.alias("_parts")))
+    parts = F.least(F.ceil(F.col("count") / hot_key_rows), F.lit(MAX_TASKS_PER_KEY))
+    hot = F.broadcast(hot_keys(counts, hot_key_rows).select(*keys, parts.alias("_parts")))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return lookup(side, hot, keys, "left").fillna({"_parts": 1}).withColumn("_salt", salt).drop("_parts")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions import text
+from feedlake.operators.groups import WithTotals, within_groups
 from feedlake.operators.joins import key_counts, salted_lookup
 from feedlake.schemas import TEAM_ATTRIBUTES
 
@@ -13,6 +14,7 @@ from feedlake.schemas import TEAM_ATTRIBUTES
 CURRENT_SEASON = 2022
 
 LEAGUE_RUN = ("league_id", "run_at")
+LEAGUE_SEASON = ("league_id", "season")
 
 
 def readable_standings(standings: DataFrame) -> DataFrame:
@@ -57,6 +59,16 @@ def season_entries(season_standings: DataFrame) -> DataFrame:
     )
 
 
+def season_results(season_standings: DataFrame) -> DataFrame:
+    """``season_entries`` with the number of ``teams`` in the table and the ``surplus`` over their mean points."""
+
+    def measure(rows: DataFrame, with_totals: WithTotals) -> DataFrame:
+        entries = with_totals(season_entries(rows), {"teams": F.count("*"), "mean": F.avg("points")})
+        return entries.withColumn("surplus", F.col("points") - F.col("mean")).drop("mean")
+
+    return within_groups(season_standings.drop("team_name").dropna(), LEAGUE_SEASON, measure)
+
+
 def named_teams(teams: DataFrame) -> DataFrame:
     """The ids and names, of either provider, where neither is missing."""
     both_present = text.is_present(F.col("team_id").cast("string")) & text.is_present("team_name")

@@ -13,19 +13,19 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlake.operators.groups import WithTotals, within_groups
 from feedlake.operators.joins import lookup
-from feedlake.plans.cleaning import CURRENT_SEASON, season_entries
+from feedlake.plans.cleaning import CURRENT_SEASON, LEAGUE_SEASON, season_results
 from feedlake.scratch import materialize
 from feedlake.sources.tables import load_table
 
-TABLE = ("league_id", "season")
 BOTTOM_PLACES = 3
 PENALTY = 0.001
 
 
 def predict_season_points(spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON) -> DataFrame:
     """Forecast how many points above or below its league's average each team ends a season."""
-    rows, features = preseason_features(season_entries(load_table(spark, data_dir, "season_standings")), season)
+    rows, features = preseason_features(load_table(spark, data_dir, "season_standings"), season)
     # A larger league plays more matches, so the same edge is worth more points.
     rows = _assembled(rows, [F.col(name) * F.col("teams") for name in features])
     past, coming = rows.where(F.col("season") < season), rows.where(F.col("season") == season)
@@ -38,7 +38,7 @@ def predict_season_points(spark: SparkSession, data_dir: str, *, season: int = C
 
 def predict_bottom_three(spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON) -> DataFrame:
     """Estimate each team's risk of ending a season in its league's bottom three, beside what happened."""
-    rows, features = preseason_features(season_entries(load_table(spark, data_dir, "season_standings")), season)
+    rows, features = preseason_features(load_table(spark, data_dir, "season_standings"), season)
     at_bottom = F.col("rank") > F.col("teams") - BOTTOM_PLACES
     rows = rows.withColumns({"bottom_three": at_bottom, "label": at_bottom.cast("double")})
     rows = _assembled(rows, [*map(F.col, features), F.log("teams")])
@@ -51,20 +51,19 @@ def predict_bottom_three(spark: SparkSession, data_dir: str, *, season: int = CU
     return predicted.select("league_id", "team_id", "bottom_three", "risk")
 
 
-def preseason_features(entries: DataFrame, last_season: int) -> tuple[DataFrame, list[str]]:
-    """The entries up to a season with ``teams``, ``surplus`` and features known beforehand, and the features' names."""
-    entries = entries.where(F.col("season") <= last_season)
-    sizes = entries.groupBy(*TABLE).agg(F.count("*").alias("teams"), F.avg("points").alias("mean_points"))
-    results = lookup(entries, sizes, TABLE, "left").withColumn("surplus", F.col("points") - F.col("mean_points"))
-    results = materialize(results, "results")
-
+def preseason_features(season_standings: DataFrame, last_season: int) -> tuple[DataFrame, list[str]]:
+    """The results up to a season with features that were known beforehand, and the features' names."""
+    results = materialize(season_results(season_standings.where(F.col("season") <= last_season)), "results")
     history = _team_histories(results)
     features = [name for name in history.columns if name not in ("team_id", "season")]
     rows = materialize(lookup(results, history, ["team_id", "season"], "left"), "histories")
-    opponents = rows.groupBy(*TABLE).agg(*[F.avg(name).alias(f"mean_{name}") for name in features])
-    edges = [(F.col(name) - F.col(f"mean_{name}")).alias(name) for name in features]
-    measured = lookup(rows, opponents, TABLE, "left").select(*results.columns, *edges)
-    return materialize(measured, "features"), features
+
+    def against_opponents(part: DataFrame, with_totals: WithTotals) -> DataFrame:
+        compared = with_totals(part, {f"mean_{name}": F.avg(name) for name in features})
+        edges = [(F.col(name) - F.col(f"mean_{name}")).alias(name) for name in features]
+        return compared.select(*results.columns, *edges)
+
+    return materialize(within_groups(rows, LEAGUE_SEASON, against_opponents), "features"), features
 
 
 def _team_histories(results: DataFrame) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import lookup
 from feedlake.operators.two_way_ridge import fit_member_effects
-from feedlake.plans.cleaning import season_entries
+from feedlake.plans.cleaning import season_results
 from feedlake.sources.tables import load_table
 
 AVERAGE_RATING = 10.0
@@ -19,12 +18,10 @@ def team_ratings(spark: SparkSession, data_dir: str, *, penalty: float = 2.0) ->
     A season's result is the goal difference per team in the league. Teams that change league tie the
     leagues to each other, and the penalty pulls teams with few seasons towards the average of 10.
     """
-    table = ["league_id", "season"]
-    entries = season_entries(load_table(spark, data_dir, "season_standings"))
-    results = lookup(entries, entries.groupBy(*table).count(), table, "left").select(
+    results = season_results(load_table(spark, data_dir, "season_standings")).select(
         F.col("team_id").alias("member"),
         F.col("league_id").alias("group"),
-        (F.col("goals_diff") / F.col("count")).alias("value"),
+        (F.col("goals_diff") / F.col("teams")).alias("value"),
     )
     return fit_member_effects(results, penalty).select(
         F.col("member").alias("team_id"),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from feedlake.functions import text
 from feedlake.functions.json_values import ABSENT_TEXT, NULL_TEXT
 from feedlake.operators.frames import union_all, union_labelled
-from feedlake.operators.joins import lookup
+from feedlake.operators.groups import WithTotals, within_groups
 from feedlake.operators.ranking import rank_by_score
-from feedlake.plans.cleaning import CURRENT_SEASON, season_entries
+from feedlake.plans.cleaning import CURRENT_SEASON, LEAGUE_RUN, season_entries
 from feedlake.sources.tables import load_table
 
 FIRST_SEASON = 2011
@@ -70,26 +70,29 @@ def gold_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each stored league table lists every team once, in positions 1 to n."""
-    table = ["league_id", "run_at"]
-    entries = (
-        load_table(spark, data_dir, "standing_snapshots")
-        .where(text.is_present("league_id"))
-        .select(*table, "team_id", "overall_league_position")
-        .distinct()
-    )
-    sizes = entries.groupBy(*table).agg(
-        F.count("*").alias("entries"), F.count_distinct(text.present("team_id")).alias("teams")
-    )
-    positions = entries.groupBy(*table, text.position("overall_league_position").alias("position")).count()
+    snapshots = load_table(spark, data_dir, "standing_snapshots").where(text.is_present("league_id"))
+    return within_groups(snapshots.drop("stored_at"), LEAGUE_RUN, check_league_tables)
+
+
+def check_league_tables(standings: DataFrame, with_totals: WithTotals) -> DataFrame:
+    """Per league and run: its distinct entries and teams, and its unreadable, shared and vacant positions."""
+    listed = with_totals(standings.distinct(), {"entries": F.count("*")})
+    # Each entry is counted once under its team and once under its position.
+    by_team = F.col("by_team")
+    team = F.when(by_team, text.present("team_id")).alias("team")
+    place = F.when(~by_team, text.position("overall_league_position")).alias("position")
+    tallies = listed.withColumn("by_team", F.explode(F.lit([True, False]))).groupBy(*LEAGUE_RUN, "entries", team, place)
 
-    position, holders = F.col("position"), F.col("count")
+    entries, position = F.col("entries"), F.col("position")
+    holders = F.when(position.isNotNull(), F.col("count")).otherwise(0)
     return (
-        lookup(positions, sizes, table, "left")
-        .groupBy(*table, "entries", "teams")
+        tallies.count()
+        .groupBy(*LEAGUE_RUN, "entries")
         .agg(
-            F.sum(F.when(position.isNull(), holders).otherwise(0)).alias("unreadable"),
-            F.count_if(position.isNotNull() & (holders > 1)).alias("shared"),
-            (F.col("entries") - F.count_if(position <= F.col("entries"))).alias("gaps"),
+            F.count("team").alias("teams"),
+            (entries - F.sum(holders)).alias("unreadable"),
+            F.count_if(holders > 1).alias("shared"),
+            (entries - F.count_if(position <= entries)).alias("gaps"),
         )
         .withColumn("is_valid", (F.col("teams") == F.col("entries")) & (F.col("gaps") == 0))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedlake import layouts, schemas
 from feedlake.functions import times
 from feedlake.operators.frames import union_labelled
-from feedlake.operators.joins import lookup
+from feedlake.operators.groups import WithTotals, within_groups
 from feedlake.operators.payloads import flatten, parse_bodies
 from feedlake.plans.refresh.ingestion import replace_raw_tables
 from feedlake.schemas import DATE, PROVIDER_2, TEXT, TIME, record
@@ -75,9 +75,14 @@ def backfill_daily_snapshots(
 
 def last_run_of_each_day(snapshots: DataFrame) -> DataFrame:
     """The distinct rows of each league's last run on every date."""
-    closing = snapshots.groupBy("league_id", F.to_date("run_at")).agg(F.max("run_at").alias("run_at"))
-    rows = snapshots.select("run_at", *schemas.STANDINGS.names).distinct()
-    return lookup(rows, closing.select("league_id", "run_at"), ["league_id", "run_at"], "left_semi")
+    columns = ["run_at", *schemas.STANDINGS.names]
+
+    def thin_out(rows: DataFrame, with_totals: WithTotals) -> DataFrame:
+        dated = with_totals(rows, {"last_run_at": F.max("run_at")})
+        return dated.where("run_at = last_run_at").distinct().select(*columns)
+
+    league_day = F.struct("league_id", F.to_date("run_at").alias("day")).alias("league_day")
+    return within_groups(snapshots.select(*columns, league_day), ["league_day"], thin_out)
 
 
 def compact_snapshots(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

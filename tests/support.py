@@ -82,9 +82,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def expected_rows(job: Callable, data_dir: str) -> pa.Table:
+    return run_sql(sql_file(job).read_text(encoding="utf-8"), data_dir)
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, job: Callable, data_dir: str) -> None:
     """The same columns, types and rows as the SQL file beside the job. Fractions may differ in the last digits."""
-    actual, expected = as_arrow(result), run_sql(sql_file(job).read_text(encoding="utf-8"), data_dir)
+    actual, expected = as_arrow(result), expected_rows(job, data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     found, wanted = bag(actual.select(exact)), bag(expected.select(exact))

@@ -10,24 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedlake.operators.two_way_ridge import fit_member_effects
+from feedlake.plans.cleaning import season_results
 from feedlake.plans.learning.clusters import cluster_leagues
 from feedlake.plans.learning.forecasts import predict_bottom_three, predict_season_points
 from feedlake.plans.learning.ratings import team_ratings
-from tests.support import frame, run_sql, write_tables
-
-RESULTS = """
-    SELECT *, count(*) OVER league AS teams, points - avg(points) OVER league AS surplus
-    FROM (
-        SELECT DISTINCT ON (league_id, season, team_id) * EXCLUDE (team_name) FROM season_standings
-        WHERE COLUMNS(* EXCLUDE (team_name)) IS NOT NULL
-        ORDER BY rank, points DESC, goals_diff DESC
-    )
-    WINDOW league AS (PARTITION BY league_id, season)
-"""
+from tests.support import expected_rows, frame, write_tables
 
 
 def results(data_dir: str) -> pd.DataFrame:
-    return run_sql(RESULTS, data_dir).to_pandas()
+    return expected_rows(season_results, data_dir).to_pandas()
 
 
 def with_outcomes(predictions, data_dir: str) -> pd.DataFrame:

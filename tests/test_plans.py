@@ -66,5 +66,9 @@ def test_a_team_with_many_versions_is_looked_up_span_by_span(spark, tmp_path):
     assert windows_go_by_span(final_plan(JOBS["gold_history"](spark, data_dir)))
 
 
+def test_ordinary_league_tables_are_checked_with_one_shuffle(plan_of):
+    assert plan_of("league_table_check").count("Exchange hashpartitioning") == 1
+
+
 def test_gold_shuffles_each_side_once(plan_of):
     assert plan_of("gold_teams_standings").count("Exchange hashpartitioning") == 2

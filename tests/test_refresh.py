@@ -29,11 +29,10 @@ from tests.support import (
     assert_matches_sql,
     at,
     bag,
+    expected_rows,
     failing_writes,
     files_under,
     reply,
-    run_sql,
-    sql_file,
     tuples,
     write_tables,
 )
@@ -176,15 +175,12 @@ def test_the_full_refresh_combines_both_providers(spark, lake, monday):
 
 
 def test_the_full_refresh_equals_its_steps_in_sql_on_messy_replies(spark, lake, messy_dir, tmp_path):
-    def rows_by_sql(job) -> list[dict]:
-        return run_sql(sql_file(job).read_text(encoding="utf-8"), messy_dir).to_pylist()
-
-    raw = rows_by_sql(ingest_teams_standings)
+    raw = expected_rows(ingest_teams_standings, messy_dir).to_pylist()
     ingested = write_tables(
         tmp_path / "ingested",
         raw_teams=[row for row in raw if row["entity"] == "teams"],
         raw_standings=[row for row in raw if row["entity"] == "standings"],
-        season_standings=rows_by_sql(ingest_season_standings),
+        season_standings=expected_rows(ingest_season_standings, messy_dir).to_pylist(),
         team_crosswalk=tuples(load_table(spark, messy_dir, "team_crosswalk")),
     )
     gold = refresh_both_providers(spark, messy_dir, output=lake.root)

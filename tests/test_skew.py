@@ -9,12 +9,16 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from feedlake.functions.text import is_present
 from feedlake.operators.as_of import as_of_join
 from feedlake.operators.frames import greatest_per_key
+from feedlake.operators.groups import within_groups
 from feedlake.operators.joins import lookup, many_to_many_join, salted_lookup, with_children
 from feedlake.operators.ranking import first_rows, rank_by_score
 from feedlake.operators.sequences import number_in_time, stretches
-from tests.support import START, at, bag, final_plan, frame, session_settings
+from feedlake.plans.quality.tables import check_league_tables, league_table_check
+from feedlake.sources.tables import load_table
+from tests.support import START, assert_matches_sql, at, bag, executed_plan, final_plan, frame, session_settings
 
 SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -40,12 +44,19 @@ def test_lookup_in_an_aggregate_is_split_at_run_time(skewed):
 def test_salting_spreads_copies_and_changes_no_row(skewed, how):
     copies = skewed.select(F.nullif("key", F.lit(0)).alias("key"))
     table = copies.groupBy("key").count().where("key % 2 = 0" if how == "left_anti" else "key % 2 = 0 OR key IS NULL")
-    joined = salted_lookup(copies, table, ["key"], how, rows_per_task=2000)
+    joined = salted_lookup(copies, table, ["key"], how, hot_key_rows=2000)
     assert bag(joined) == bag(lookup(copies, table, ["key"], how))
     with session_settings(skewed.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         assert max(bag(joined.select(F.spark_partition_id())).values()) < 10_000
 
 
+def test_hot_groups_are_worked_apart_with_the_same_result(spark, messy_dir):
+    standings = load_table(spark, messy_dir, "standing_snapshots").where(is_present("league_id")).drop("stored_at")
+    mixed = within_groups(standings, ["league_id", "run_at"], check_league_tables, hot_key_rows=15)
+    assert_matches_sql(mixed, league_table_check, messy_dir)
+    assert "Union" in executed_plan(mixed)
+
+
 def test_children_of_one_parent_are_split_at_run_time(skewed):
     assert "skew=true" in final_plan(with_children(skewed.groupBy("key").count(), skewed, "key"))
 
