@@ -13,7 +13,7 @@ from feedlake.operators.joins import lookup, salted_lookup
 def replace_keys(stored: DataFrame, changes: DataFrame, keys: DataFrame, *, unique: bool = False) -> DataFrame:
     """The changes take the place of all stored rows with one of the distinct ``keys``. Other rows stay.
 
-    ``unique`` promises that no key is stored twice, which spares the search for hot keys.
+    ``unique`` promises that no row is stored twice, which spares the search for hot keys.
     """
     join = lookup if unique else salted_lookup
     return join(stored, keys, keys.columns, "left_anti").unionByName(changes)

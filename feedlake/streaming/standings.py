@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake import schemas
 from feedlake.functions import text, times
+from feedlake.operators.groups import within_groups
 from feedlake.operators.joins import lookup
 from feedlake.operators.merge import replace_keys
 from feedlake.plans.cleaning import latest_runs, readable_standings
 from feedlake.plans.models.gold import join_standings
 from feedlake.schemas import DATE, INT, LONG, TEXT, TIME, record
+from feedlake.scratch import materialize
 from feedlake.session import concurrently
 from feedlake.sinks.bucketed import BucketedTable
 from feedlake.sinks.lake import Lake
@@ -55,26 +57,28 @@ def start_position_tracking(snapshots: DataFrame, lake: Lake, trigger: Trigger =
     """Keep each team's rises and falls in ``position_changes``.
 
     A late run can land between any two earlier ones, so all positions are logged, by month. A batch
-    recounts only the months that it touches, for the teams that it brings, and then adds up those
-    teams' monthly counts. The rest of the log isn't read.
+    recounts only the months that it touches, for the leagues that it brings, and then adds up those
+    leagues' monthly counts. The rest of the log isn't read.
     """
     log = lake.table("position_log", record(TEAM, run_at=TIME, position=INT, month=DATE), partition_by=["month"])
     monthly = lake.table("monthly_moves", record(TEAM, MOVES, EDGES, month=DATE), partition_by=["month"])
-    totals, team_month = position_changes(lake), [*TEAM.names, "month"]
+    totals, league_month = position_changes(lake), ["league_id", "month"]
 
     def track(batch: DataFrame, number: int) -> None:
-        months, touched = log.partitions_of(batch), batch.select(*team_month).distinct()
-        positions = lookup(log.read(months), touched, team_month, "left_semi").unionByName(batch)
-        recounted = replace_keys(monthly.read(months), monthly_moves(positions), touched, unique=True)
+        touched = materialize(batch.select(*league_month).distinct(), "touched")
+        months = log.partitions_of(touched)
+        positions = lookup(log.read(months), touched, league_month, "left_semi").unionByName(batch)
+        counted = within_groups(positions, ["league_id"], lambda leagues, _: monthly_moves(leagues))
+        recounted = replace_keys(monthly.read(months), counted, touched, unique=True)
         concurrently(
             lake.spark,
             lambda: log.append(batch.distinct(), number),
             lambda: monthly.replace_partitions(recounted, number),
         )
 
-        teams = batch.select(*TEAM.names).distinct()
-        moves = chain_moves(lookup(monthly.read(), teams, TEAM.names, "left_semi")).drop(*EDGES.names)
-        totals.upsert(moves, teams, number, unique=True)
+        leagues = touched.select("league_id").distinct()
+        moves = chain_moves(lookup(monthly.read(), leagues, ["league_id"], "left_semi")).drop(*EDGES.names)
+        totals.upsert(moves, leagues, number, unique=True)
 
     positions = readable_standings(snapshots).withColumn("month", times.month_start("run_at"))
     return for_each_batch(positions.select(*log.schema.names), lake, "position_tracking", track, trigger)
