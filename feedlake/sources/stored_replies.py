@@ -63,7 +63,8 @@ class NewestReplies:
         # As one struct, parameters match even where they are null, such as the page of a whole table.
         request = F.struct(*endpoint.parameters).cast(endpoint.request_schema).alias("_request")
         answers = newest(stored.select(request, *ANSWER.names), ["_request"])
-        return requests.select("*", request).join(answers, "_request", "left").drop("_request")
+        # Broadcasting the answers would leave all their bodies to the few tasks that hold the requests.
+        return requests.select("*", request).join(answers.hint("merge"), "_request", "left").drop("_request")
 
 
 class RecordedAttempts:
@@ -78,5 +79,5 @@ class RecordedAttempts:
         stored, keys = self._replies, [*endpoint.parameters, "run_at"]
         in_order = first_rows(stored.select(*keys, *REPLY_ORDER).distinct(), keys, REPLY_ORDER, attempt)
         nth = in_order.where(F.col("place") == attempt).select(*keys, "reply_id")
-        answers = each_once(stored.select(*ANSWER.names))
+        answers = each_once(stored.select(*ANSWER.names)).hint("merge")
         return lookup(lookup(requests, nth, keys, "left"), answers, ["reply_id"], "left")
