@@ -45,6 +45,7 @@ class Layout:
         return replace(self, fields=tuple(fields))
 
     def without(self, *names: str) -> Layout:
+        """The same layout without those fields."""
         return replace(self, fields=tuple(f for f in self.fields if f.name not in names))
 
     def levels(self) -> list[tuple[str, list[Field]]]:
@@ -154,10 +155,12 @@ def elements(parsed: DataFrame, *, outer: bool = False) -> DataFrame:
 
 
 def drop_null_elements(exploded: DataFrame) -> DataFrame:
+    """Drop the elements that are JSON nulls."""
     return exploded.where(~F.is_variant_null("element"))
 
 
 def keep_objects(exploded: DataFrame) -> DataFrame:
+    """Keep the elements that are JSON objects; a string that holds JSON is not one."""
     return exploded.where(js.is_object(F.col("element")))
 
 

@@ -16,6 +16,8 @@ from feedlake.operators.joins import lookup
 from feedlake.scratch import materialize
 
 STEPS_PER_CYCLE = 7
+# Relative to the largest effect, a residual this small is floating-point error and won't shrink further.
+NOISE_FLOOR = 1e-12
 
 
 def fit_member_effects(observations: DataFrame, penalty: float, tolerance: float = 1e-6) -> DataFrame:
@@ -28,6 +30,8 @@ def fit_member_effects(observations: DataFrame, penalty: float, tolerance: float
     the groups alone. It is solved by Chebyshev iteration: as few steps as conjugate gradients need
     in the worst case, but without their global sums, so a whole cycle of steps runs as one query.
     """
+    if penalty <= 0:
+        raise ValueError("without a positive penalty the effects are not determined")
     cells = observations.groupBy("member", "group").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
     members = cells.groupBy("member").agg(F.sum("n").alias("member_n"), F.sum("total").alias("member_total"))
     share = F.col("n") / (F.col("member_n") + penalty)
@@ -57,6 +61,7 @@ def _group_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFr
         ]
     )
     links = materialize(links, "ridge")
+    # M has no negative entry, so its greatest row sum bounds its eigenvalues.
     contraction = links.agg(F.max("row_sum")).first()[0] or 0.0
 
     effects = links.where(F.col("own_group").isNotNull()).select("group", F.col("base").alias("effect"))
@@ -64,10 +69,10 @@ def _group_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFr
         for step_size in _step_sizes(contraction):
             effects = _step(links, effects, step_size)
         effects = materialize(effects, "ridge")
-        residual = effects.agg(F.max(F.abs("residual"))).first()[0] or 0.0
+        residual, largest = effects.agg(F.max(F.abs("residual")), F.max(F.abs("effect"))).fillna(0.0).first()
         if not math.isfinite(residual):
             raise ValueError("the values must be finite")
-        if residual <= tolerance * (1 - contraction):
+        if residual <= max(tolerance * (1 - contraction), largest * NOISE_FLOOR):
             return effects.select("group", "effect")
 
 

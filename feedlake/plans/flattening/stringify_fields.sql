@@ -12,5 +12,6 @@ WITH replies AS (
     WHERE json_type(e) = 'OBJECT'
 )
 SELECT reply_id, element_index, field_name,
-       CASE x::VARCHAR WHEN 'null' THEN 'None' WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' ELSE x ->> '$' END AS value
+       CASE x::VARCHAR WHEN 'null' THEN 'None' WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' ELSE x ->> '$' END
+           AS value
 FROM fields

@@ -20,7 +20,8 @@ WITH positions AS (
     WHERE run_number > 1
 )
 SELECT league_id, run_at, team_id,
-       CASE WHEN old_position IS NULL THEN 'added' WHEN new_position IS NULL THEN 'removed' ELSE 'moved' END AS change_type,
+       CASE WHEN old_position IS NULL THEN 'added' WHEN new_position IS NULL THEN 'removed' ELSE 'moved' END
+           AS change_type,
        old_position, new_position
 FROM earlier FULL JOIN later USING (league_id, run_at, team_id)
 WHERE old_position IS DISTINCT FROM new_position

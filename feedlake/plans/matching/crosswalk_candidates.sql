@@ -10,7 +10,8 @@ WITH unlinked AS (
     FROM raw_teams
     WHERE team_id NOT IN ('', 'None') AND length(form) >= 5
 ), pairs AS (
-    SELECT a.team_id AS p1_team_id, b.team_id AS p2_team_id, string_split(a.form, '') AS x, string_split(b.form, '') AS y,
+    SELECT a.team_id AS p1_team_id, b.team_id AS p2_team_id,
+           string_split(a.form, '') AS x, string_split(b.form, '') AS y,
            list_distinct(x || y) AS alphabet
     FROM unlinked a JOIN partners b ON abs(length(a.form) - length(b.form)) <= 2
     WHERE levenshtein(a.form, b.form) <= if(strlen(a.form || b.form) = length(a.form || b.form), 2, 8)

@@ -40,6 +40,7 @@ def provider_reconciliation(spark: SparkSession, data_dir: str, *, season: int =
 
 
 def identity_groups(crosswalk: DataFrame) -> DataFrame:
+    """One row per linked id, with its group and how many ids of each provider that group has."""
     links = complete_links(crosswalk).select("p1_team_id", "p2_team_id").distinct()
     # Each provider 2 id is tied to its smallest partner. Most links are one to one and end here;
     # only ids with several partners leave edges for the iterative part.

@@ -41,6 +41,7 @@ def packaged_model(name: str, target: str | None = None, **tables: str) -> Model
 
 
 def silver_models() -> list[Model]:
+    """The two models that copy the raw tables to silver."""
     return [
         packaged_model("teams", "silver_teams", teams="raw_teams"),
         packaged_model("standings", "silver_standings", standings="raw_standings"),

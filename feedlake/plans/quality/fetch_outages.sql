@@ -1,6 +1,7 @@
 -- Each league's stretches of failed standings replies.
 WITH attempts AS (
-    SELECT DISTINCT league_id, reply_id, fetched_at, coalesce(status = 200 AND try(json_type(body)) = 'ARRAY', false) AS good
+    SELECT DISTINCT league_id, reply_id, fetched_at,
+           coalesce(status = 200 AND try(json_type(body)) = 'ARRAY', false) AS good
     FROM standing_replies
 ), numbered AS (
     SELECT *, sum(good::INT) OVER (PARTITION BY league_id ORDER BY fetched_at, reply_id) - good::INT AS good_before

@@ -5,7 +5,8 @@ WITH counts AS (
     FULL JOIN (SELECT team_id, count(*) AS n FROM raw_standings GROUP BY ALL) s USING (team_id)
 )
 SELECT team_id,
-       CASE WHEN team_rows = 0 THEN 'no_team' WHEN standing_rows = 0 THEN 'no_standing' ELSE 'multiplied' END AS finding,
+       CASE WHEN team_rows = 0 THEN 'no_team' WHEN standing_rows = 0 THEN 'no_standing' ELSE 'multiplied' END
+           AS finding,
        team_rows, standing_rows, if(standing_rows = 0, team_rows, team_rows * standing_rows) AS gold_rows
 FROM counts
 WHERE team_id IS NOT NULL AND (team_rows, standing_rows) <> (1, 1)

@@ -38,6 +38,7 @@ def approx_distinct_teams(spark: SparkSession, data_dir: str, *, output: str | N
 
 
 def coverage_from_sketches(daily: DataFrame) -> DataFrame:
+    """The figures per day, per month and overall, from the daily sketches alone."""
     figures = [
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
         *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("teams", "leagues")],

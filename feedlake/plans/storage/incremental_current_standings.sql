@@ -7,6 +7,7 @@ WITH positions AS (
     GROUP BY ALL
     HAVING pos IS NOT NULL
 )
-SELECT league_id, team_id, arg_max(pos, run_at) AS last_position, min(run_at) AS first_run_at, max(run_at) AS last_run_at
+SELECT league_id, team_id, arg_max(pos, run_at) AS last_position,
+       min(run_at) AS first_run_at, max(run_at) AS last_run_at
 FROM positions
 GROUP BY ALL

@@ -28,6 +28,7 @@ class Archive:
         self._log.add(union_all([empty(self._spark, ARCHIVED), distinct]), union_labelled("source", replies))
 
     def read(self) -> DataFrame:
+        """All archived replies, with their ``source`` and ``fetch_date``."""
         return self._log.read()
 
     def replies(self, source: str) -> DataFrame:

@@ -29,6 +29,7 @@ class ReplyLog:
         return self.files.read(partitions)
 
     def partitions_of(self, replies: DataFrame) -> list[str]:
+        """The folders that these replies, and any copies of them, belong in."""
         return self.files.partitions_of(_dated(replies))
 
     def add(self, rows: DataFrame, replies: DataFrame) -> None:

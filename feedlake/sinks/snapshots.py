@@ -31,6 +31,7 @@ class Snapshots:
         return [partition.removeprefix("run_id=") for partition in self.files.partitions()]
 
     def write(self, run_id: str, rows: DataFrame) -> None:
+        """Write one run's snapshot. An earlier attempt that didn't finish is ignored."""
         if run_id in self.run_ids():
             raise SnapshotExists(f"{self.files.path} already holds run {run_id}")
         self.files.append(rows.withColumn("run_id", F.lit(run_id)), partition=f"run_id={run_id}")
@@ -50,6 +51,7 @@ class Snapshots:
         self.files.append(rows)
 
     def read(self, run_id: str) -> DataFrame:
+        """One finished snapshot."""
         if run_id not in self.run_ids():
             raise FileNotFoundError(f"{self.files.path} holds no finished run {run_id}")
         return self.files.read([f"run_id={run_id}"]).drop("run_id")

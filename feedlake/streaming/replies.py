@@ -33,6 +33,7 @@ PAIRS = record(READINESS, teams=ARRIVAL, standings=ARRIVAL)
 
 
 def standings_log(lake: Lake) -> ReplyLog:
+    """The standings of every reply streamed so far."""
     return lake.reply_log("streamed_standings", record(PLACE, schemas.STANDINGS))
 
 
@@ -49,6 +50,7 @@ def start_standings_ingest(replies: DataFrame, lake: Lake, trigger: Trigger = UN
 
 
 def current_teams(lake: Lake) -> BucketedTable:
+    """One record per team, with the reply and place that it comes from."""
     return lake.bucketed("current_teams", record(schemas.TEAMS, PLACE), ["team_id"])
 
 
@@ -65,6 +67,7 @@ def start_team_upserts(replies: DataFrame, lake: Lake, trigger: Trigger = UNTIL_
 
 
 def hourly_health(lake: Lake) -> Table:
+    """Replies and failures per entity and hour."""
     return lake.table("fetch_health", HEALTH, partition_by=["fetch_date"])
 
 
@@ -102,6 +105,7 @@ def start_fetch_health(
 
 
 def reply_pairs(lake: Lake) -> BucketedTable:
+    """Per league and run, which good replies have arrived and whether both have."""
     return lake.bucketed("reply_pairs", PAIRS, ["run_at"])
 
 

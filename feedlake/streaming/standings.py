@@ -29,6 +29,7 @@ EDGES = record(first_run_at=TIME, first_position=INT)
 
 
 def live_gold(lake: Lake) -> Table:
+    """Gold as of the last batch, with the run that each standing comes from."""
     return lake.table("live_gold", record(schemas.GOLD, run_at=TIME))
 
 
@@ -50,6 +51,7 @@ def start_gold(
 
 
 def position_changes(lake: Lake) -> BucketedTable:
+    """Each team's runs, current position, rises and falls."""
     return lake.bucketed("position_changes", record(TEAM, MOVES), ["league_id"])
 
 

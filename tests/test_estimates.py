@@ -46,9 +46,8 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
         (s, m, p) for s in REPLY_TABLES for m in measures for p in (50, 90, 99)
     )
     for row in rows:
-        values = run_sql(
-            f"SELECT {measures[row.measure]} AS v FROM {row.source} WHERE v IS NOT NULL", data_dir
-        )["v"].to_numpy()
+        query = f"SELECT {measures[row.measure]} AS v FROM {row.source} WHERE v IS NOT NULL"
+        values = run_sql(query, data_dir)["v"].to_numpy()
         assert row.value_count == len(values) and row.estimate in values
         assert np.mean(values <= row.estimate) * 100 >= row.percentile - 0.5
         assert np.mean(values < row.estimate) * 100 <= row.percentile + 0.5

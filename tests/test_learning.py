@@ -63,6 +63,13 @@ def test_ridge_converges_when_the_penalty_is_small_next_to_the_data(spark):
     assert np.abs(fitted - exact_member_effects(members, groups, values, penalty=2)).max() < 1e-6
 
 
+def test_ridge_ends_when_values_are_too_large_for_the_tolerance(spark):
+    members, groups, values = [1, 1, 2, 3], [1, 2, 2, 1], [1e18 / 3, -7e16, 5.0, 1e17 / 7]
+    observations = frame(spark, "member long, group long, value double", zip(members, groups, values))
+    fitted = fit_member_effects(observations, penalty=2).orderBy("member").toArrow()["effect"]
+    assert np.allclose(fitted, exact_member_effects(members, groups, values, penalty=2), rtol=1e-9)
+
+
 def test_points_forecast_beats_predicting_the_average(spark, sample_dir):
     data_dir = sample_dir("sf0.01")
     rows = with_outcomes(predict_season_points(spark, data_dir), data_dir)
