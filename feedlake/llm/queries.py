@@ -8,10 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.llm import mixing, quality, sharding, unigram
 from feedlake.llm.html_text import extract_text
+from feedlake.llm.jaccard.join import jaccard_join
+from feedlake.llm.lm_scoring import cross_entropy_difference
+from feedlake.llm.pii.redaction import find_personal_data
+from feedlake.llm.pii.training import fit_span_model, made_up_labels
 from feedlake.llm.text_signals import measure
 from feedlake.scratch import materialize, scratch_dir
 from feedlake.sources.tables import load_table
@@ -34,6 +39,34 @@ def sharded_documents(spark: SparkSession, data_dir: str, output: str | None = N
     return sharding.write_shards(assigned, output or scratch_dir(spark, "shards"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its certain spans of personal data counted and hashed, and all its spans as text."""
+    docs = _texts(spark, data_dir)
+    found = find_personal_data(docs, fit_span_model(made_up_labels(docs)))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = map(count, ("email", "ip", "card", "phone"))
+    digest = F.sha2(listed(certain), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies and its number of links, on five-word shingles at a similarity of 0.8."""
+    return jaccard_join(_texts(spark, data_dir))
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cross-entropy difference between the documents labelled good and harmless, and all."""
+    wanted = load_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
+    return cross_entropy_difference(_texts(spark, data_dir), wanted)
+
+
 def document_tokens(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives the text back."""
     return unigram.encode(_texts(spark, data_dir), load_tokenizer(model_file), verify=True).drop("text")
