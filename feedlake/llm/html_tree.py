@@ -78,8 +78,8 @@ class Element:
 def parse(html: str) -> list[Element]:
     """The body and all visible elements in page order, with their ``chars`` counted."""
     builder = _TreeBuilder()
-    builder.feed(LONG_REFERENCE.sub(r"&#\1", html))
-    builder.close()
+    # The added tag flushes the last text. A tag or comment that never ends takes the rest, as it does in browsers.
+    builder.feed(LONG_REFERENCE.sub(r"&#\1", html) + "</html>")
     body, *others = elements = builder.elements
     for element in reversed(elements):
         element.chars += element.own_chars

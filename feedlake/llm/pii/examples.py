@@ -49,7 +49,7 @@ IMPERSONAL = [
     *("8 999 999", "89.999.999", "899 999 999 999", "978-8-99-999999-9", "9999999", "99999999", "1699999999999"),
     *("99 99 99 99 99 99", "999 99 9999 9 999", "9999 999 99", "8.9 8.9 8.9 8.9", "99999-9999", "(2019) 899-899"),
     *("ffffffff-ffff-4fff-ffff-ffffffffffff", "AA-99999-XX", "AA99XXXXXXXXXXXX", "ff:ff:ff:ff:ff:ff", "AAAA9999"),
-    *("e9" + "f" * 62, "IMG_20190818", "189.189.89.189", "89.89.189.89", "+8.9999999", "9999999999", "99999999999999999"),
+    *("e9" + "f" * 62, "IMG_20190818", "189.189.89.189", "89.89.189.89", "+8.9999999", "9" * 10, "9" * 17),
 ]
 
 

@@ -84,7 +84,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_tokenizer(model_file: str | None = None) -> unigram.UnigramModel:
     """The model of a SentencePiece file, by default ``MODEL_FILE`` in the folder that ``TOKENIZER_DIR`` names."""
-    return unigram.UnigramModel(unigram.read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)))
+    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    return unigram.UnigramModel(unigram.read_pieces(path))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
