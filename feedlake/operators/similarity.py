@@ -1,7 +1,7 @@
 """Find similar strings without comparing all pairs.
 
 Both joins put strings into blocks that similar strings share and compare only within a block.
-Common words can crowd a block; a crowded block is divided again, never truncated. Callers pass
+Common words can crowd a block; a crowded block is divided without losing a pair. Callers pass
 distinct strings, so a name that is repeated a million times is still compared once.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.frames import spread, union_all
-from feedlake.operators.joins import lookup
+from feedlake.operators.joins import PAIRS_PER_TASK, lookup, many_to_many_join
 from feedlake.scratch import materialize
 
 CROWDED_BLOCK = 100
@@ -22,9 +22,8 @@ MAX_EDITS = 2
 SEGMENTS = 6
 
 GRAM_LENGTH = 3
-# (bands, hashes per band) at the first level and within crowded blocks. A pair with similarity 0.7
-# shares a block with probability 0.99, and 0.97 if its blocks are crowded at every level.
-BANDINGS = ((24, 5), (6, 3), (6, 3), (6, 3), (6, 3), (6, 3))
+# A pair with similarity 0.7 shares a band with probability 0.99.
+BANDS, HASHES_PER_BAND = 24, 5
 LEAST_SIMILARITY = 0.7
 
 
@@ -100,44 +99,41 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def similar_by_grams(
-    strings: DataFrame, threshold: float = LEAST_SIMILARITY, crowded_block: int = CROWDED_BLOCK
+    strings: DataFrame, threshold: float = LEAST_SIMILARITY, pairs_per_task: int = PAIRS_PER_TASK
 ) -> DataFrame:
     """Pairs (``a`` < ``b``) of a one-column frame whose gram ``similarity`` reaches the threshold.
 
     Blocks are MinHash bands, so about one in a hundred of the pairs right at 0.7 is missed, and far
-    fewer above it. Every candidate is verified, so the similarities are exact.
+    fewer above it. Every candidate is verified, so the similarities are exact. A pair is a candidate
+    only in the first band that it shares, and the pairs of a large block are spread over several tasks.
     """
     if threshold < LEAST_SIMILARITY:
         raise ValueError(f"the bands are sized for thresholds of at least {LEAST_SIMILARITY}")
-    rows = strings.toDF("text").withColumn("block", F.lit(0))
-    candidates = []
-    for level, (bands, hashes) in enumerate(BANDINGS, start=1):
-        rows = materialize(_minhash_blocks(rows, bands, hashes), "bands")
-        crowded = _crowded(rows, crowded_block) if level < len(BANDINGS) else None
-        settled = rows if crowded is None else lookup(rows, crowded, ["block"], "left_anti")
-        candidates.append(settled.toDF("a", "block").join(settled.toDF("b", "block"), "block").where("a < b"))
-        if crowded is None:
-            break
-        rows = lookup(rows, crowded, ["block"], "left_semi")
-
-    pairs = spread(union_all(candidates).select("a", "b"), "a", "b").distinct()
-    with_grams = pairs.withColumns({"grams_a": grams("a"), "grams_b": grams("b")})
-    # The generator keeps the filter, and with it the costly comparison, behind the removal of repeats.
+    banded = materialize(_with_bands(strings.toDF("text")), "bands")
+    entries = banded.select("*", F.posexplode("bands").alias("band", "block"))
+    shared = entries.groupBy("block").count().where("count > 1").select("block")
+    entries = lookup(entries.withColumn("bands", F.slice("bands", 1, F.col("band"))), shared, ["block"], "left_semi")
+    entries = materialize(entries.select("text", "bands", "block"), "blocks")
+
+    left, right = (entries.toDF(side, f"earlier_{side}", f"block_{side}") for side in "ab")
+    pairs = many_to_many_join(left, right, "block_a", "block_b", pairs_per_task=pairs_per_task)
+    candidates = pairs.where("a < b AND NOT arrays_overlap(earlier_a, earlier_b)")
+    with_grams = candidates.withColumns({"grams_a": grams("a"), "grams_b": grams("b")})
+    # The generator keeps the filter, and with it the costly comparison, out of the join's condition.
     similarity = F.explode(F.array(jaccard(F.col("grams_a"), F.col("grams_b")))).alias("similarity")
     return with_grams.select("a", "b", similarity).where(F.col("similarity") >= threshold)
 
 
-def _minhash_blocks(rows: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """One row per band, in a block of the strings that share the old block and the band's least hashes."""
+def _with_bands(texts: DataFrame) -> DataFrame:
+    """Each text with ``bands``: for every band, one hash of the least hashes of its grams."""
     expanded = (
-        spread(rows, "text")
+        spread(texts, "text")
         .withColumn("gram", F.explode(grams("text")))
-        .select("text", "block", F.xxhash64("gram", "block").alias("gram"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
     )
-    least = [F.min(F.xxhash64("gram", F.col("band") * hashes + number)) for number in range(hashes)]
-    banded = expanded.groupBy("text", "block", "band").agg(F.xxhash64(*least).alias("narrower"))
-    return banded.select("text", F.col("narrower").alias("block"))
+    least = [F.min(F.xxhash64("gram", F.col("band") * HASHES_PER_BAND + number)) for number in range(HASHES_PER_BAND)]
+    banded = expanded.groupBy("text", "band").agg(F.xxhash64(*least).alias("block"))
+    return banded.groupBy("text").agg(F.sort_array(F.collect_list(F.struct("band", "block")))["block"].alias("bands"))
 
 
 def _crowded(rows: DataFrame, crowded_block: int) -> DataFrame | None:

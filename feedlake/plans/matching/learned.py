@@ -1,9 +1,9 @@
 """Learn from the hand-made links how the providers' spellings differ, and propose the missing links.
 
-A name's core is what is left of it without the words that many clubs share. Two names are candidates
-if the core of one is the core or a word of the other, or, failing that, if the cores are nearly
-equal. A logistic regression scores the candidates. It sees which words only one name has, so it
-learns that a stray "FC" is harmless while "II" marks another team.
+Two names are candidates if they are equal but for spaces and one word, if they are within two edits, or
+if one holds the other's rarest word. The first two rules don't depend on what else the tables hold. A
+logistic regression scores the candidates. It sees how rare the words are that only one name has, and
+which they are, so it learns that a stray "FC" is harmless while "II" marks another team.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import text, times
 from feedlake.operators.frames import greatest_per_key, union_all
-from feedlake.operators.joins import lookup
+from feedlake.operators.joins import lookup, many_to_many_join
 from feedlake.operators.similarity import MAX_EDITS, grams, jaccard, within_two_edits
 from feedlake.plans.cleaning import named_teams, newest_links
 from feedlake.scratch import materialize
@@ -27,11 +27,6 @@ from feedlake.sources.tables import load_tables
 
 TRAINING_ENDS = datetime(2023, 4, 1)
 
-# A word is common if this share of all words, and at least this many, are that word. So there are
-# at most a thousand common words.
-COMMON_SHARE = 0.001
-COMMON_COUNT = 5
-
 WORD_FEATURES = 1024
 PENALTY = 0.0001
 
@@ -82,51 +77,57 @@ def _words(name: str) -> Column:
     return F.split(name, " ")
 
 
-def _common_words(names: DataFrame) -> list[str]:
-    words = names.select(F.explode(_words("name")).alias("word"))
-    least = F.greatest(words.agg(F.count("*") * COMMON_SHARE).scalar(), F.lit(COMMON_COUNT))
-    return sorted(word for word, _ in words.groupBy("word").count().where(F.col("count") >= least).collect())
-
-
 def _candidate_names(names_1: DataFrame, names_2: DataFrame) -> DataFrame:
-    """Pairs of names with their cores. One side of every match is a whole core, which few names share."""
-    common = _common_words(union_all([names_1.toDF("name"), names_2.toDF("name")]))
-    first, second = concurrently(
-        names_1.sparkSession,
-        lambda: materialize(_with_cores(names_1.toDF("name"), common).toDF("name_1", "core_1", "words_1")),
-        lambda: materialize(_with_cores(names_2.toDF("name"), common).toDF("name_2", "core_2", "words_2")),
-    )
-    unmatched = first.join(second.select(F.col("core_2").alias("core_1")).distinct(), "core_1", "left_anti")
-    close = within_two_edits(unmatched.select("core_1").distinct(), second.select("core_2").distinct())
-    matches = [
-        first.join(second, F.col("core_1") == F.col("core_2")),
-        first.join(second.withColumn("core_1", F.explode("words_2")), "core_1"),
-        first.withColumn("core_2", F.explode("words_1")).join(second, "core_2"),
-        close.toDF("core_1", "core_2", "distance").join(first, "core_1").join(second, "core_2"),
-    ]
-    return union_all(pairs.select("name_1", "name_2", "core_1", "core_2") for pairs in matches).distinct()
-
-
-def _with_cores(names: DataFrame, common: list[str]) -> DataFrame:
-    """Each name, its core, and its uncommon words if there are several. A name of common words is its own core."""
-    uncommon = F.filter(_words("name"), lambda word: ~word.isin(common))
-    named = names.where(F.col("name") != "").withColumn("uncommon", uncommon)
-    core = F.concat_ws("", F.when(F.size("uncommon") > 0, F.col("uncommon")).otherwise(_words("name")))
-    return named.select("name", core, F.when(F.size("uncommon") > 1, F.array_distinct("uncommon")))
+    """Pairs of names, each with its ``rarities``: the words as (rarity, word), rarest first."""
+    sides = union_all(names.toDF("name").withColumn("side", F.lit(n)) for n, names in ((1, names_1), (2, names_2)))
+    words = sides.where("name <> ''").withColumn("word", F.explode(F.array_distinct(_words("name"))))
+    rarity = words.groupBy("word").agg((1 / F.log(F.count("*") + 1)).alias("rarity"))
+    ranked = F.sort_array(F.collect_list(F.struct("rarity", "word")), asc=False).alias("rarities")
+    names = lookup(words, rarity, ["word"]).groupBy("side", "name").agg(ranked)
+    names = materialize(names.withColumn("letters", F.replace("name", F.lit(" "))), "names")
+    first, second = (names.where(F.col("side") == side) for side in (1, 2))
+
+    own = F.array("letters", F.col("rarities")[0]["word"])
+    without_one = F.transform(_words("name"), lambda word: F.concat_ws("", F.array_remove(_words("name"), word)))
+    contained = F.array_distinct(F.concat(F.array("letters"), _words("name"), without_one))
+
+    def sharing(keys_1: Column, keys_2: Column) -> DataFrame:
+        left = first.select("name", F.explode(keys_1)).toDF("name_1", "key_1")
+        right = second.select("name", F.explode(keys_2)).toDF("name_2", "key_2")
+        return many_to_many_join(left, right, "key_1", "key_2")
+
+    def misspelled() -> DataFrame:
+        close = within_two_edits(first.select("letters").distinct(), second.select("letters").distinct())
+        named = lookup(close, first.select("letters", "name").toDF("probe", "name_1"), ["probe"])
+        return lookup(named, second.select("letters", "name").toDF("indexed", "name_2"), ["indexed"])
+
+    steps = lambda: sharing(own, contained), lambda: sharing(contained, own), misspelled
+    pairs = union_all(found.select("name_1", "name_2") for found in concurrently(names.sparkSession, *steps)).distinct()
+    for n, side in ((1, first), (2, second)):
+        pairs = lookup(pairs, side.select("name", "rarities").toDF(f"name_{n}", f"rarities_{n}"), [f"name_{n}"], "left")
+    return pairs
 
 
 def _described(pairs: DataFrame) -> DataFrame:
-    words_1, words_2 = _words("name_1"), _words("name_2")
+    words_1, words_2 = F.col("rarities_1"), F.col("rarities_2")
     only_1, only_2 = F.array_except(words_1, words_2), F.array_except(words_2, words_1)
-    edits = F.levenshtein("core_1", "core_2", MAX_EDITS)
+    letters = [F.replace(name, F.lit(" ")) for name in ("name_1", "name_2")]
+    edits = {
+        "name": F.levenshtein(*letters, MAX_EDITS),
+        "rarest": F.levenshtein(words_1[0]["word"], words_2[0]["word"], MAX_EDITS),
+    }
+
+    def weight(words: Column) -> Column:
+        return F.aggregate(words["rarity"], F.lit(0.0), lambda total, rarity: total + rarity)
+
     return pairs.select(
         "name_1",
         "name_2",
-        F.concat(F.transform(only_1, lambda word: F.concat(F.lit("+"), word)), only_2).alias("odd_words"),
-        *[(edits == count).cast("double").alias(f"edits_{count}") for count in range(MAX_EDITS + 1)],
+        F.concat(F.transform(only_1["word"], lambda w: F.concat(F.lit("+"), w)), only_2["word"]).alias("odd_words"),
+        *[(edits[of] == n).cast("double").alias(f"{of}_edits_{n}") for of in edits for n in range(MAX_EDITS + 1)],
         F.coalesce(jaccard(grams("name_1"), grams("name_2")), F.lit(0.0)).alias("gram_share"),
-        (F.size(only_1) / F.size(words_1)).alias("added_share"),
-        (F.size(only_2) / F.size(words_2)).alias("dropped_share"),
+        (weight(only_1) / weight(words_1)).alias("added_share"),
+        (weight(only_2) / weight(words_2)).alias("dropped_share"),
     )
 
 

@@ -60,13 +60,13 @@ def test_long_names_are_compared_to_their_last_letter(spark):
     assert tuples(within_two_edits(strings(spark, [close, far]), strings(spark, [name]))) == [(close, name, 2)]
 
 
-@pytest.mark.parametrize("crowded_block", [100, 3])
-def test_similar_strings_are_found_among_many_with_common_words(spark, crowded_block):
+def test_similar_strings_are_found_among_many_with_common_words_however_blocks_are_divided(spark):
     rng, letters = random.Random(2), string.ascii_lowercase
     towns = ["".join(rng.choices(letters, k=12)) for _ in range(150)]
     names = {f"{spelling}athleticclub" for town in towns for spelling in (town, misspelled(town, rng, letters, 2))}
     expected = all_similar({name: name for name in names})
-    found = tuples(similar_by_grams(strings(spark, names), crowded_block=crowded_block))
+    found = tuples(similar_by_grams(strings(spark, names)))
+    assert bag(similar_by_grams(strings(spark, names), pairs_per_task=150)) == bag(found)
     assert all(expected[a, b] == score for a, b, score in found)
     assert len(set(found)) == len(found) >= 0.95 * len(expected) > 50
 
@@ -133,3 +133,13 @@ def test_names_are_matched_even_without_links_to_learn_from(spark, tmp_path):
         team_crosswalk=[(2, "2", START)],
     )
     assert bag(learn_team_links(spark, data_dir)) == bag([(1, "2", 1.0), (2, None, None), (3, None, None)])
+
+
+@pytest.mark.parametrize("others", [[], [f"{town} Club" for town in "ABCDEFG"], ["Alder", "Town", "Alder Rovers"]])
+def test_one_added_word_leaves_a_candidate_whatever_else_the_table_holds(spark, tmp_path, others):
+    data_dir = write_tables(
+        tmp_path,
+        season_standings=[(1, 1, "Alder Town", 0, 0, 2022, 1)],
+        raw_teams=[(str(i), name, "", "") for i, name in enumerate(["Alder Town Club", *others])],
+    )
+    assert learn_team_links(spark, data_dir).first().p2_team_id == "0"
