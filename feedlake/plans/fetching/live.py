@@ -6,9 +6,11 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.functions import times
 from feedlake.operators.frames import union_labelled
+from feedlake.operators.joins import lookup
 from feedlake.schemas import REPLY_TABLES
 from feedlake.scratch import materialize
 from feedlake.sinks.lake import Lake
@@ -34,7 +36,8 @@ def fetch_live_providers(
     """Send all listed requests over HTTPS, retry failures once, and append every attempt to the reply tables.
 
     Returns one row per attempt, without its body. Requests to a provider that has no host or key
-    set are not sent; they are stored as failed, with that reason.
+    set are not sent. They are reported as unanswered, with that reason, and not stored. Repeating a
+    run time sends only the requests that this run hasn't stored yet.
     """
     providers = configured_providers(spark, timeout_seconds=timeout_seconds, pause_seconds=pause_seconds)
     for provider in providers:
@@ -53,8 +56,12 @@ def collect_replies(
     """Fetch one endpoint after the other, so that a provider never sees more than the transport's concurrency."""
     attempts = {}
     for endpoint, asked in requests.items():
-        replies = materialize(every_reply(asked, endpoint, transport), "replies")
         table = lake.table(endpoint.reply_table, REPLY_TABLES[endpoint.reply_table])
-        table.append(replies.withColumns({"run_at": times.moment(run_at), "stored_at": times.moment(times.utc_now())}))
+        done = table.read().where(F.col("run_at") == times.moment(run_at)).select(*endpoint.parameters).distinct()
+        pending = lookup(asked, done, endpoint.parameters, "left_anti")
+        replies = materialize(every_reply(pending, endpoint, transport), "replies")
+        sent = replies.dropna(subset=["reply_id"])
+        if not sent.isEmpty():
+            table.append(sent.withColumns({"run_at": times.moment(run_at), "stored_at": times.moment(times.utc_now())}))
         attempts[endpoint.name] = replies.select("url", "attempt", "status", "problem", "error")
     return union_labelled("endpoint", attempts)

@@ -27,7 +27,7 @@ class Transport(Protocol):
     max_attempts: int
 
     def send(self, endpoint: Endpoint, requests: DataFrame, attempt: int) -> DataFrame:
-        """Each of the distinct requests with the columns of ``ANSWER``, all null if it is unanswered."""
+        """Each of the distinct requests with the columns of ``ANSWER``. An unanswered one has no ``reply_id``."""
 
 
 def final_replies(requests: DataFrame, endpoint: Endpoint, transport: Transport) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 
@@ -40,8 +41,8 @@ def configured_providers(spark: SparkSession, **options) -> list[Provider]:
 class HttpsTransport:
     """At most ``concurrency`` tasks per endpoint each send one request at a time.
 
-    A request that fails is recorded with its error and doesn't stop the others. That includes the
-    requests to a provider without a host or key, which are never sent.
+    A request that fails is recorded with its error and doesn't stop the others. Requests to a
+    provider without a host or key are never sent; they stay unanswered, with an error that says why.
     """
 
     def __init__(self, providers: Sequence[Provider], concurrency: int = 8, max_attempts: int = 2):
@@ -59,11 +60,13 @@ class HttpsTransport:
         def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(Client(provider)) as client:
                 for batch in batches:
+                    time.sleep(provider.retry_seconds * (attempt - 1))
                     for start in range(0, batch.num_rows, REPLIES_PER_BATCH):
                         asked = batch.slice(start, REPLIES_PER_BATCH).to_pylist()
                         answered = [request | client.get(request["url"]) for request in asked]
                         yield pa.RecordBatch.from_pylist(answered, schema=arrow_schema)
 
-        reply_id = F.shiftrightunsigned(F.xxhash64("url", "fetched_at", F.lit(attempt)), 1)
+        sent = F.col("fetched_at").isNotNull()
+        reply_id = F.when(sent, F.shiftrightunsigned(F.xxhash64("url", "fetched_at", F.lit(attempt)), 1))
         replies = addressed.mapInArrow(call, schema).withColumn("reply_id", reply_id)
         return replies.select(*requests.columns, *ANSWER.names)

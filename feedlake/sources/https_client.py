@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import email.utils
 import http.client
 import os
 import time
@@ -14,6 +15,8 @@ from urllib.parse import quote
 KEY_HEADER = "x-apisports-key"
 
 REDACTED = "[redacted]"
+# A provider that asks for a longer pause than this is asked again sooner, rather than stalling the task.
+MAX_WAIT_SECONDS = 120.0
 
 
 @dataclass(frozen=True)
@@ -22,6 +25,7 @@ class Provider:
 
     Only the variable's name travels with the job, so the key is in no plan, log or table.
     ``key_parameter`` is set for a provider that also wants the key in the query string.
+    ``pause_seconds`` pass before every request, and ``retry_seconds`` before a round of retries.
     """
 
     name: str
@@ -30,6 +34,7 @@ class Provider:
     key_parameter: str | None = None
     timeout_seconds: float = 30.0
     pause_seconds: float = 0.0
+    retry_seconds: float = 2.0
     connect: Callable[..., http.client.HTTPConnection] = http.client.HTTPSConnection
 
 
@@ -42,14 +47,17 @@ class Client:
         self._connection = None
 
     def get(self, url: str) -> dict:
-        """``fetched_at`` with either ``status`` and ``body``, or ``error``. Nothing is raised."""
+        """``fetched_at`` with either ``status`` and ``body``, or ``error``. Nothing is raised.
+
+        A request that couldn't even be sent has only the ``error``.
+        """
         provider = self._provider
-        time.sleep(provider.pause_seconds)
-        response = {"fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
         if not provider.host:
-            return response | {"error": f"not sent: no host is set for {provider.name}"}
+            return {"error": f"not sent: no host is set for {provider.name}"}
         if not self._key:
-            return response | {"error": f"not sent: {provider.key_variable} is not set"}
+            return {"error": f"not sent: {provider.key_variable} is not set"}
+        time.sleep(provider.pause_seconds)
+        response = {"fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
         try:
             status, body = self._exchange(url)
         except (OSError, ValueError, http.client.HTTPException) as error:
@@ -70,8 +78,19 @@ class Client:
             url = f"{url}&{provider.key_parameter}={quote(self._key, safe='')}"
         self._connection.request("GET", url, headers={KEY_HEADER: self._key})
         reply = self._connection.getresponse()
-        return reply.status, reply.read().decode("utf-8-sig", errors="replace")
+        body = reply.read().decode("utf-8-sig", errors="replace")
+        # Waiting here holds back this task's next request, and the round of retries that follows the task.
+        time.sleep(requested_wait(reply.getheader("Retry-After") or ""))
+        return reply.status, body
 
     def _redact(self, text: str) -> str:
         """Error pages and messages tend to quote the request, key included."""
         return text.replace(self._key, REDACTED).replace(quote(self._key, safe=""), REDACTED)
+
+
+def requested_wait(retry_after: str) -> float:
+    """The seconds that a Retry-After header asks for, as a number or a date. Anything else asks for none."""
+    if retry_after.strip().isdecimal():
+        return min(float(retry_after), MAX_WAIT_SECONDS)
+    date = email.utils.parsedate_tz(retry_after)
+    return min(max(email.utils.mktime_tz(date) - time.time(), 0.0), MAX_WAIT_SECONDS) if date else 0.0

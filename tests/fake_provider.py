@@ -13,7 +13,7 @@ KEY_VARIABLE = "FEEDLAKE_TEST_KEY"
 
 
 class FakeConnection:
-    """League 2 fails once, league 3 always times out, and league 4's error page quotes the request."""
+    """League 2 fails once, 3 always times out, 4's error page quotes the request, and 5 asks for a pause."""
 
     def __init__(self, calls_folder: str, host: str, timeout: float):
         self._folder = Path(calls_folder)
@@ -26,14 +26,16 @@ class FakeConnection:
         (self._folder / f"{self._league}-{uuid.uuid4().hex}.json").write_text(json.dumps(call))
 
     def getresponse(self) -> SimpleNamespace:
-        status, body = 200, json.dumps([{"team_key": self._league}])
+        status, body, headers = 200, json.dumps([{"team_key": self._league}]), {}
         if self._league == "2" and len(list(self._folder.glob("2-*"))) == 1:
             status = 503
         if self._league == "3":
             raise TimeoutError(f"no answer to {self._url}")
         if self._league == "4":
             status, body = 403, f"<html>{KEY} may not ask for {self._url}</html>"
-        return SimpleNamespace(status=status, read=body.encode)
+        if self._league == "5":
+            status, headers = 429, {"Retry-After": "7"}
+        return SimpleNamespace(status=status, read=body.encode, getheader=headers.get)
 
     def close(self) -> None:
         self._url = None

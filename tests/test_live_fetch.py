@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import functools
 import json
+import time
+from email.utils import formatdate
 
 import pytest
 from pyspark import cloudpickle
@@ -13,7 +15,7 @@ from feedlake.schemas import PROVIDER_2
 from feedlake.sources.endpoints import TEAMS
 from feedlake.sources.fetch import final_replies
 from feedlake.sources.https import KEY_PARAMETERS, HttpsTransport, configured_providers
-from feedlake.sources.https_client import KEY_HEADER, Client, Provider
+from feedlake.sources.https_client import KEY_HEADER, MAX_WAIT_SECONDS, Client, Provider, requested_wait
 from feedlake.sources.requests import PAGES_PER_BLOCK, table_pages
 from feedlake.sources.tables import load_table
 from tests import fake_provider
@@ -66,14 +68,29 @@ def test_nothing_is_sent_without_a_key(provider, calls, monkeypatch):
     assert calls() == []
 
 
-def test_requests_to_a_provider_without_a_host_are_recorded_as_not_sent(spark, tmp_path):
+def test_requests_to_a_provider_without_a_host_are_reported_but_not_stored(spark, lake, tmp_path):
     assert [provider.host for provider in configured_providers(spark)] == [None, None]
-    data_dir = write_tables(tmp_path, season_requests=[(39, 2022, 1)])
-    assert set(tuples(fetch_live_providers(spark, data_dir).select("url", "problem", "error"))) == {
-        (
-            f"/standings?league=39&season=2022{page}", "request_failed", "not sent: no host is set for API1"
-        ) for page in ("", "&page=1")
+    data_dir = write_tables(tmp_path / "data", season_requests=[(39, 2022, 1)])
+    assert set(tuples(fetch_live_providers(spark, data_dir, output=lake.root).select("url", "problem", "error"))) == {
+        (f"/standings?league=39&season=2022{page}", "unanswered", "not sent: no host is set for API1")
+        for page in ("", "&page=1")
     }
+    assert lake.names() == []
+
+
+def test_a_repeated_run_sends_only_what_it_has_not_stored(spark, lake, provider, calls):
+    for ids in ([10, 11], [10, 11, 12]):
+        collect_replies({TEAMS: leagues(spark, ids)}, HttpsTransport([provider]), lake, START)
+    assert len(calls()) == load_table(spark, lake.root, "team_replies").count() == 3
+
+
+def test_a_pause_that_the_provider_asks_for_is_kept(provider, monkeypatch):
+    pauses = []
+    monkeypatch.setenv(KEY_VARIABLE, KEY)
+    monkeypatch.setattr(time, "sleep", pauses.append)
+    assert Client(provider).get("/?league_id=5")["status"] == 429 and sum(pauses) == 7
+    assert requested_wait(formatdate(time.time() + 60, usegmt=True)) == pytest.approx(60, abs=2)
+    assert [requested_wait(text) for text in ("", "soon", "-1", "99999")] == [0, 0, 0, MAX_WAIT_SECONDS]
 
 
 def test_any_number_of_pages_is_requested_once_each(spark):
