@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions import times
 from feedlake.operators.frames import union_all
-from feedlake.operators.joins import salted_lookup
+from feedlake.operators.joins import HOT_KEY_ROWS, hot_keys, lookup, salted_lookup
+from feedlake.scratch import materialize
 
 SPANS = (times.month_start, F.to_date, times.hour_start, times.minute_start)
 FEW_VERSIONS = 32
@@ -19,12 +20,15 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, versio
     ``versions`` has one row per non-null key and ``version_time``. A row is tested against the
     periods of its key's versions, so the rows of a key are never sorted together. If some key has
     many versions, time is cut into spans that hold few, and a row meets only those of its own span.
+    Only the rows of hot keys are salted, so a filter on the result reaches the scan of all others.
     """
+    versions = materialize(versions, "versions")
     columns = [name for name in versions.columns if name not in (key, version_time)]
     candidates = versions.select(key, version_time, F.struct(version_time, *columns).alias("_version"))
     probes, keys = rows, [key]
-    if not _few_versions_per(versions, key):
-        span = next((span for span in SPANS if _few_versions_per(versions, key, span(version_time))), SPANS[-1])
+    overall, *per_span = _most_versions(versions, key, version_time)
+    if overall > FEW_VERSIONS:
+        span = next((span for span, most in zip(SPANS, per_span) if most <= FEW_VERSIONS), SPANS[-1])
         probes, keys = rows.withColumn("_span", span(time)), [key, "_span"]
         candidates = _with_inherited(candidates.withColumn("_span", span(version_time)), probes, key)
 
@@ -32,12 +36,23 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, versio
     in_order = Window.partitionBy(*keys).orderBy(since)
     periods = candidates.select(*keys, "_version", F.lead(since).over(in_order).alias("_until"))
     in_force = (since <= F.col(time)) & (until.isNull() | (F.col(time) < until))
-    return salted_lookup(probes, periods, keys, "left", where=in_force).select(*rows.columns, "_version.*")
+    heaviest = hot_keys(probes.groupBy(*keys).count(), HOT_KEY_ROWS)
+    if hot_rows := heaviest.toArrow():
+        hot = F.broadcast(rows.sparkSession.createDataFrame(hot_rows, heaviest.schema))
+        ordinary, crowded = (lookup(probes, hot.select(*keys), keys, how) for how in ("left_anti", "left_semi"))
+        salted = salted_lookup(crowded, periods, keys, "left", in_force, counts=hot)
+        joined = lookup(ordinary, periods, keys, "left", in_force).unionByName(salted)
+    else:
+        joined = lookup(probes, periods, keys, "left", in_force)
+    return joined.select(*rows.columns, "_version.*")
 
 
-def _few_versions_per(versions: DataFrame, *group: Column | str) -> bool:
-    (most,) = versions.groupBy(*group).count().agg(F.max("count")).first()
-    return (most or 0) <= FEW_VERSIONS
+def _most_versions(versions: DataFrame, key: str, version_time: str) -> list[int]:
+    """The most versions that a key has in all, and within one span of each length."""
+    periods = F.array(F.lit(None), *[span(version_time).cast("timestamp_ntz") for span in SPANS])
+    counts = versions.select(key, F.posexplode(periods).alias("_level", "_period")).groupBy(key, "_level", "_period")
+    most = dict(counts.count().groupBy("_level").max("count").collect())
+    return [most.get(level, 0) for level in range(len(SPANS) + 1)]
 
 
 def _with_inherited(own: DataFrame, probes: DataFrame, key: str) -> DataFrame:
