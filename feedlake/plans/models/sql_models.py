@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedlake.filesystem import Folder
+from feedlake.operators.frames import task_count
 from feedlake.retry import retry_once
 from feedlake.schemas import BOOLEAN, INT, LONG, TEXT, record
 from feedlake.sinks.lake import Lake
-from feedlake.sinks.table import Progress
+from feedlake.sinks.table import Progress, TableNotFound
 from feedlake.sources.tables import load_table
 
 GOLD_INPUTS = ("teams=raw_teams", "standings=raw_standings")
@@ -26,7 +27,10 @@ MODEL_REPORT = record(step=INT, model=TEXT, row_count=LONG, column_count=INT, pu
 
 @dataclass(frozen=True)
 class Model:
-    """``sql`` names its inputs as ``IDENTIFIER(:parameter)``, and ``tables`` maps those parameters to tables."""
+    """``sql`` names its inputs as ``IDENTIFIER(:parameter)``, and ``tables`` maps those parameters to tables.
+
+    It may also read any table of the session by its name, and use ``:tasks`` for the number of shuffle tasks.
+    """
 
     name: str
     sql: str
@@ -51,16 +55,16 @@ def silver_models() -> list[Model]:
 def run_model(model: Model, lake: Lake, data_dir: str | None = None, progress: Progress | None = None) -> DataFrame:
     """The model's result, read back from its target if it has one.
 
-    Its tables are looked for in the lake first, so that it sees the targets of earlier models, and
-    then in ``data_dir``.
+    Its tables are looked for in the lake first, so that it sees the targets of earlier models, then
+    in ``data_dir``, and then among the session's named tables.
     """
     spark = lake.spark
     views = {parameter: f"feedlake_{uuid.uuid4().hex}" for parameter in model.tables}
     try:
         for parameter, name in model.tables.items():
             home = lake.root if data_dir is None or lake.table(name).exists() else data_dir
-            load_table(spark, home, name).createTempView(views[parameter])
-        result = spark.sql(model.sql, args=views)
+            _stored_or_named(spark, home, name).createTempView(views[parameter])
+        result = spark.sql(model.sql, args={"tasks": task_count(spark), **views})
     finally:
         for view in views.values():
             spark.catalog.dropTempView(view)
@@ -138,6 +142,15 @@ def run_sql_models(spark: SparkSession, data_dir: str, *, output: str | None = N
     return run_models([*silver_models(), gold], Lake(spark, output), data_dir)
 
 
+def _stored_or_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    try:
+        return load_table(spark, data_dir, name)
+    except TableNotFound:
+        if spark.catalog.tableExists(name):
+            return spark.table(name)
+        raise
+
+
 def _model_from_options(
     spark: SparkSession, sql_file: str | None, bindings: Sequence[str], target: str | None = None
 ) -> Model:
