@@ -14,6 +14,10 @@ from feedlake.session import prepare
 
 HTTP_OK = 200
 
+# Spark's JSON parser refuses a document with a longer string, deeper nesting or a longer number anywhere in it.
+MAX_STRING_CHARS, MAX_NESTING, MAX_NUMBER_DIGITS = 20_000_000, 999, 1000
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 @dataclass(frozen=True)
 class Field:
@@ -60,15 +64,21 @@ class Layout:
             inner = {path: f"array<{_object_shape({f.path: 'variant' for f in fields} | inner)}>"}
         return _object_shape(inner)
 
+    def read(self, element: Column) -> Column:
+        """The fields of one record that is already at hand, as a struct. For layouts with a single array."""
+        item = element.try_cast(_object_shape({f.path: "variant" for f in self.fields}))
+        return F.struct(*[f.convert(_follow(item, f.path)).alias(f.name) for f in self.fields])
+
 
 def parse_bodies(rows: DataFrame) -> DataFrame:
     """Add ``document``, to be read with ``document_as``. It is null unless ``body`` is exactly one JSON value."""
     prepare(rows.sparkSession)
     # Spark's parser ignores whatever follows the first value. So the body is parsed as the first
-    # element of an array, where trailing text is an error or displaces the closing marker.
-    wrapped = F.expr("try_parse_json(concat('[', body, ',', string(octet_length(body)), ']'))")
+    # element of an array, where trailing text is an error or displaces the closing marker. The
+    # marker is a hash of the body, which the body can't contain.
+    wrapped = F.expr("try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']'))")
     complete = F.expr(
-        "try_variant_get(document, '$[1]', 'int') = octet_length(body) AND try_variant_get(document, '$[2]') IS NULL"
+        "try_variant_get(document, '$[1]', 'bigint') = xxhash64(body) AND try_variant_get(document, '$[2]') IS NULL"
     )
     # Behind a generator the body is parsed once; a projection would be copied into each filter.
     parsed = rows.withColumn("document", F.explode(F.array(wrapped)))
@@ -131,6 +141,16 @@ def flatten(
     return rows.select(*keep, *[F.col(f"_field_{f.name}").alias(f.name) for f in layout.fields])
 
 
+def flatten_once(replies: DataFrame, layout: Layout, keep: Sequence[str], *, objects_only: bool = True) -> DataFrame:
+    """``flatten`` for stored replies with status 200, of which some are copies. ``keep`` must name the reply.
+
+    Copies are removed from the flattened rows, so that only the fields that were asked for are shuffled.
+    """
+    places = [f"_index_{depth}" for depth in range(len(layout.arrays))]
+    rows = flatten(documents(replies), layout, [*keep, *places], objects_only=objects_only)
+    return rows.distinct().drop(*places)
+
+
 def count_records(layout: Layout) -> Column:
     """How many rows ``flatten`` would give for a parsed body."""
 
@@ -164,25 +184,47 @@ def keep_objects(exploded: DataFrame) -> DataFrame:
     return exploded.where(js.is_object(F.col("element")))
 
 
-def faults(replies: DataFrame) -> DataFrame:
-    """Exactly what flattening drops from replies that should be arrays of objects.
+def screen(replies: DataFrame) -> DataFrame:
+    """The elements of replies that should be arrays of objects, and exactly what flattening drops from them.
 
-    A fault is an unusable reply, with ``element_index`` 0, or an element that isn't an object. It
-    has a ``reason``, and the body or element as ``offending_text``.
+    An unusable reply is one row with ``element_index`` 0. It has a ``reason``, as has every element that
+    isn't an object, and the body or element as ``offending_text``. Each body is parsed once. If one
+    may have been refused only for its size, ``error`` says which of the parser's limits it passes.
     """
     problem, element = F.col("problem"), F.col("element")
-    has_stray_elements = F.exists(document_as(js.ANY_ARRAY), lambda item: item.isNull())
     # A usable reply's body is dropped here so that it isn't copied to each of its elements.
-    suspects = diagnose(replies).where(problem.isNotNull() | has_stray_elements).withColumns(
-        {"document": F.when(problem.isNull(), F.col("document")), "body": F.when(problem.isNotNull(), F.col("body"))}
+    diagnosed = diagnose(replies).withColumns(
+        {
+            "document": F.when(problem.isNull(), F.col("document")),
+            "body": F.when(problem.isNotNull(), F.col("body")),
+            "error": F.coalesce(F.when(problem == "malformed_json", _passed_limit(F.col("body"))), "error"),
+        }
     )
+    stray = F.when(F.is_variant_null(element), "null_element").when(~js.is_object(element), "not_object")
     details = {
         "element_index": F.coalesce("element_index", F.lit(0)),
-        "reason": F.coalesce(problem, F.when(F.is_variant_null(element), "null_element").otherwise("not_object")),
-        "offending_text": F.coalesce("body", F.to_json(element)),
+        "reason": F.coalesce(problem, stray),
+        "offending_text": F.coalesce("body", F.when(~js.is_object(element), F.to_json(element))),
     }
-    dropped = elements(suspects, outer=True).where(~js.is_object(element))
-    return dropped.withColumns(details).drop("body", "problem", "element")
+    rows = elements(diagnosed, outer=True).where(problem.isNotNull() | element.isNotNull())
+    return rows.withColumns(details).drop("body", "problem")
+
+
+def _passed_limit(body: Column) -> Column:
+    def step(depths: Column, bracket: Column) -> Column:
+        depth = depths[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, depths[1]))
+
+    structure = F.regexp_replace(body, JSON_STRING, "")
+    brackets = F.regexp_extract_all(structure, F.lit(r"[\[\]{}]"), 0)
+    nesting = F.aggregate(brackets, F.lit([0, 0]).cast("array<int>"), step)[1]
+    long_number = structure.rlike(f"(?<![0-9])[0-9]{{{MAX_NUMBER_DIGITS + 1}}}")
+    limit = (
+        F.when(F.length(body) - F.length(structure) > MAX_STRING_CHARS, f"{MAX_STRING_CHARS} characters in strings")
+        .when(nesting > MAX_NESTING, f"{MAX_NESTING} levels of nesting")
+        .when(long_number, f"{MAX_NUMBER_DIGITS} digits in a number")
+    )
+    return F.concat(F.lit("beyond the parser's limits: over "), limit)
 
 
 def _follow(container: Column, path: str) -> Column:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from feedlake import layouts
 from feedlake.functions import json_values as js
 from feedlake.operators.flat_map import Record, flat_map
-from feedlake.operators.payloads import Field, Layout, documents, flatten, parse_bodies
+from feedlake.operators.payloads import Field, Layout, flatten, flatten_once, parse_bodies
 from feedlake.schemas import INT, LONG, TEXT, record
-from feedlake.sources.stored_replies import each_once, newest_good
-from feedlake.sources.tables import load_replies
+from feedlake.sources.stored_replies import newest_good
+from feedlake.sources.tables import load_table
 
 SQUADS = Layout(fields=(Field("team_id", "team_key", js.string_or_digits), Field("players", "players", F.to_json)))
 PLAYERS = record(league_id=LONG, team_index=INT, player_index=INT, team_id=TEXT, player_name=TEXT)
@@ -22,18 +22,18 @@ PLAYERS = record(league_id=LONG, team_index=INT, player_index=INT, team_id=TEXT,
 
 def flatten_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw team rows of every stored reply, each naming its reply and its place in it."""
-    return flatten_all(load_replies(spark, data_dir, "team_replies"), layouts.TEAMS)
+    return flatten_all(load_table(spark, data_dir, "team_replies"), layouts.TEAMS)
 
 
 def flatten_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw standings rows of every stored reply, each naming its reply and its place in it."""
-    return flatten_all(load_replies(spark, data_dir, "standing_replies"), layouts.STANDINGS)
+    return flatten_all(load_table(spark, data_dir, "standing_replies"), layouts.STANDINGS)
 
 
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams and their venues' names from every stored reply, with real nulls in place of '' and 'None'."""
     layout = Layout(fields=(*layouts.TEAMS.fields, Field("venue_name", "venue.venue_name")))
-    return flatten_all(load_replies(spark, data_dir, "team_replies"), layout.with_real_nulls())
+    return flatten_all(load_table(spark, data_dir, "team_replies"), layout.with_real_nulls())
 
 
 def flatten_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def flatten_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Season and league are those that the reply states, which need not be those that were asked for.
     """
-    return flatten_all(load_replies(spark, data_dir, "season_replies"), layouts.SEASON_STANDINGS).drop("element_index")
+    return flatten_all(load_table(spark, data_dir, "season_replies"), layouts.SEASON_STANDINGS).drop("element_index")
 
 
 def flatten_teams_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +70,9 @@ def named_players(team: Record) -> Iterator[Record]:
 
 def flatten_all(replies: DataFrame, layout: Layout) -> DataFrame:
     """The records of every reply with status 200, each reply once, under any array paths and field mapping."""
-    return flatten(documents(each_once(replies)), layout, keep=["reply_id", "element_index"])
+    return flatten_once(replies, layout, keep=["reply_id", "element_index"])
 
 
 def current_team_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's newest good teams reply, parsed."""
-    return parse_bodies(newest_good(load_replies(spark, data_dir, "team_replies")))
+    return parse_bodies(newest_good(load_table(spark, data_dir, "team_replies")))

@@ -17,14 +17,16 @@ from feedlake.operators.payloads import (
     documents,
     drop_null_elements,
     elements,
-    flatten,
+    flatten_once,
     keep_objects,
     parse_bodies,
 )
 from feedlake.schemas import REPLY_TABLES
 from feedlake.sources.endpoints import PROVIDER_2_ENDPOINTS
 from feedlake.sources.stored_replies import each_once
-from feedlake.sources.tables import load_replies
+from feedlake.sources.tables import load_table
+
+PLACE = ("entity", "reply_id", "element_index")
 
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(
         "source",
         {
-            name: each_once(parse_bodies(load_replies(spark, data_dir, name)).select("reply_id", "status", body_type))
+            name: each_once(parse_bodies(load_table(spark, data_dir, name)).select("reply_id", "status", body_type))
             for name in REPLY_TABLES
         },
     )
@@ -52,28 +54,28 @@ def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elements of provider 2's good replies that become rows: the objects, with their number of keys."""
     key_count = F.size(js.entries(F.col("element"))).alias("key_count")
-    return keep_objects(provider_2_elements(spark, data_dir)).select("entity", "reply_id", "element_index", key_count)
+    return keep_objects(provider_2_elements(spark, data_dir)).select(*PLACE, key_count).distinct()
 
 
 def explode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that provider 1's league searches returned, near misses included, beside what was asked."""
-    searches = documents(each_once(load_replies(spark, data_dir, "league_replies")))
+    searches = load_table(spark, data_dir, "league_replies")
     asked = ["reply_id", "element_index", "league_name", "country_name"]
-    return flatten(searches, layouts.LEAGUE_SEARCH, keep=asked, objects_only=False)
+    return flatten_once(searches, layouts.LEAGUE_SEARCH, keep=asked, objects_only=False)
 
 
 def stringify_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key of every stored standing with its value as text, including keys that the raw table omits."""
-    standings = elements(documents(each_once(load_replies(spark, data_dir, "standing_replies"))))
+    standings = elements(documents(load_table(spark, data_dir, "standing_replies")))
     pairs = F.explode(js.entries(F.col("element"))).alias("field_name", "value")
-    return standings.select("reply_id", "element_index", pairs).withColumn("value", js.text(F.col("value")))
+    return standings.select("reply_id", "element_index", pairs).withColumn("value", js.text(F.col("value"))).distinct()
 
 
 def provider_2_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elements of provider 2's good replies, each reply once, labelled with their ``entity``."""
-    replies = {e.name: each_once(load_replies(spark, data_dir, e.reply_table)) for e in PROVIDER_2_ENDPOINTS}
+    """The elements of provider 2's good replies with their ``entity``. Reduce them before removing the copies."""
+    replies = {e.name: load_table(spark, data_dir, e.reply_table) for e in PROVIDER_2_ENDPOINTS}
     return elements(documents(union_labelled("entity", replies)))
 
 
 def _described(exploded: DataFrame) -> DataFrame:
-    return exploded.select("entity", "reply_id", "element_index", js.json_type(F.col("element")).alias("json_type"))
+    return exploded.select(*PLACE, js.json_type(F.col("element")).alias("json_type")).distinct()

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators.frames import union_labelled
-from feedlake.operators.payloads import documents, elements, faults, keep_objects
+from feedlake.operators.payloads import screen
 from feedlake.schemas import INT, LONG, TEXT, TIME, record
+from feedlake.scratch import materialize
 from feedlake.session import concurrently
 from feedlake.sinks.lake import Lake
 from feedlake.sources.endpoints import PROVIDER_2_ENDPOINTS
-from feedlake.sources.tables import load_replies
+from feedlake.sources.tables import load_table
 
 ORIGIN = record(entity=TEXT, reply_id=LONG, element_index=INT, league_id=LONG, fetched_at=TIME)
 REJECTS = record(ORIGIN, reason=TEXT, status=INT, error=TEXT, offending_text=TEXT)
@@ -24,7 +25,7 @@ def reject_log(spark: SparkSession, data_dir: str, *, output: str | None = None)
     A whole reply is logged with element index 0. The stored log also has the offending text and the
     transport's message, and the elements that pass go to a second table.
     """
-    replies = {e.name: load_replies(spark, data_dir, e.reply_table) for e in PROVIDER_2_ENDPOINTS}
+    replies = {e.name: load_table(spark, data_dir, e.reply_table) for e in PROVIDER_2_ENDPOINTS}
     _, rejects = screen_replies(union_labelled("entity", replies), Lake(spark, output))
     return rejects.select(*ORIGIN.names, "reason")
 
@@ -33,10 +34,11 @@ def screen_replies(replies: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame
     """Append to ``accepted_elements`` and ``reject_log`` and return both. Replies seen before add nothing."""
     accepted = lake.reply_log("accepted_elements", ACCEPTED, origin=["entity"])
     rejects = lake.reply_log("reject_log", REJECTS, origin=["entity"])
-    objects = keep_objects(elements(documents(replies.dropDuplicates(["entity", "reply_id"]))))
+    screened = screen(replies).select(*REJECTS.names, F.col("element").cast("string"))
+    screened = materialize(screened.distinct(), "screened")
     concurrently(
         lake.spark,
-        lambda: accepted.add(objects.withColumn("element", F.col("element").cast("string")), replies),
-        lambda: rejects.add(faults(replies).distinct(), replies),
+        lambda: accepted.add(screened.where("reason IS NULL"), screened),
+        lambda: rejects.add(screened.where("reason IS NOT NULL"), screened),
     )
     return accepted.read(), rejects.read()

@@ -16,7 +16,7 @@ from feedlake.scratch import materialize
 from feedlake.sources.endpoints import PROVIDER_2_ENDPOINTS
 from feedlake.sources.requests import tracked_leagues
 from feedlake.sources.stored_replies import REPLY_ORDER
-from feedlake.sources.tables import load_replies, load_table
+from feedlake.sources.tables import load_table
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +25,10 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = F.explode(js.entries(F.col("element"))).alias("field_name", "value")
     return (
         provider_2_elements(spark, data_dir)
-        .select("entity", "reply_id", "fetched_at", pairs)
+        .select("entity", "reply_id", "fetched_at", "element_index", pairs)
         .withColumn("json_type", js.json_type(F.col("value")))
         .groupBy(*field, "reply_id", "fetched_at")
-        .count()
+        .agg(F.count_distinct("element_index").alias("count"))
         .groupBy(*field)
         .agg(
             F.sum("count").alias("elements"),
@@ -45,7 +45,7 @@ def league_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     Age is measured up to the last attempt for any league, so that the report is the same on any day.
     """
     feed = ["league_id", "entity"]
-    tables = {e.name: _attempts(load_replies(spark, data_dir, e.reply_table)) for e in PROVIDER_2_ENDPOINTS}
+    tables = {e.name: _attempts(load_table(spark, data_dir, e.reply_table)) for e in PROVIDER_2_ENDPOINTS}
     attempts = materialize(union_labelled("entity", tables), "attempts")
 
     fetched_at, last_good_at = F.col("fetched_at"), F.col("last_good_at")
@@ -68,7 +68,7 @@ def league_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's unbroken stretches of failed standings fetches, and when a good reply ended them."""
-    attempts = _attempts(load_replies(spark, data_dir, "standing_replies"))
+    attempts = _attempts(load_table(spark, data_dir, "standing_replies"))
     return stretches(attempts, ["league_id"], REPLY_ORDER, ["good"]).where(~F.col("good")).select(
         "league_id",
         F.col("first.reply_id").alias("first_reply_id"),
@@ -84,7 +84,7 @@ def changed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Bodies are compared by their SHA-256, so none of them is shuffled.
     """
-    good = array_replies(load_replies(spark, data_dir, "team_replies"))
+    good = array_replies(load_table(spark, data_dir, "team_replies"))
     digests = good.select("league_id", *REPLY_ORDER, F.sha2("body", 256).alias("digest")).distinct()
     return stretches(digests, ["league_id"], REPLY_ORDER, ["digest"]).select(
         "league_id",

@@ -15,7 +15,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -114,6 +114,19 @@ def final_plan(rows: DataFrame) -> str:
     return executed_plan(rows)
 
 
+@contextlib.contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of everything that is written meanwhile."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        start(writer, rows)
+
+    with mock.patch.object(DataFrameWriter, "__init__", recording):
+        yield plans
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same rows, followed by a task that fails while it runs."""
     first = rows.schema[0]

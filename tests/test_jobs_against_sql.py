@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from feedlake.jobs import JOBS
-from tests.support import assert_matches_sql, executed_plan, sql_file, write_tables
+from tests.support import assert_matches_sql, executed_plan, sql_file, write_tables, written_plans
 
 WITH_SQL = [name for name, job in JOBS.items() if sql_file(job).exists()]
 ROWS_WITHOUT_INPUT = {
@@ -26,7 +26,13 @@ def folders(sample_dir, messy_dir, tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, folders):
+def written():
+    with written_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders, written):
     """The selected tests' jobs, run several at a time, because on small tables each keeps only one core busy."""
 
     def run(name: str, tables: str) -> SimpleNamespace:
@@ -55,7 +61,9 @@ def test_without_input_only_fixed_rows_remain(runs, name, tables):
 
 @pytest.mark.parametrize("tables", ["sample"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_the_plan_pairs_no_rows_blindly_and_stays_in_the_jvm(runs, name, tables):
+def test_the_plan_pairs_no_rows_blindly_and_stays_in_the_jvm(runs, written, name, tables):
+    """A job that publishes returns a bare scan, so the plans of all writes so far are inspected as well."""
     plan = runs[name, tables].result().plan
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    for inspected in [plan, *(written.pop() for _ in range(len(written)))]:
+        assert not any(step in inspected for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython")), inspected
     assert ("MapInArrow" in plan) == (name == "flat_map_records")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedlake import layouts
 from feedlake.functions import json_values as js
 from feedlake.operators.flat_map import OUTPUT_BATCH_ROWS, flat_map
-from feedlake.operators.payloads import Field, Layout, diagnose, document_as, documents, faults, flatten, parse_bodies
+from feedlake.operators.payloads import Field, Layout, diagnose, document_as, documents, flatten, parse_bodies, screen
 from feedlake.schemas import LONG, record
 from tests.support import bag, final_plan, frame, tuples
 
@@ -92,13 +92,33 @@ def test_each_unusable_reply_gets_its_first_problem(spark):
 
 
 def test_every_element_is_either_flattened_or_a_fault(spark):
-    replies = frame(spark, "status int, body string", [(200, '[{}, null, "{}", {"a": 1}]'), (200, "[]"), (503, "[{}]")])
+    bodies = [(200, '[{}, null, "{}", {"a": 1}]'), (200, "[]"), (503, "[{}]")]
+    replies = frame(spark, "status int, body string, error string", bodies)
     assert bag(flatten(documents(replies), Layout(fields=()), keep=["element_index"])) == bag([(1,), (4,)])
-    assert bag(faults(replies).select("element_index", "reason", "offending_text")) == bag(
+    assert bag(screen(replies).dropna(subset="reason").select("element_index", "reason", "offending_text")) == bag(
         [(2, "null_element", "null"), (3, "not_object", '"{}"'), (0, "http_error", "[{}]")]
     )
 
 
+def test_a_body_cannot_supply_its_own_end_marker(spark):
+    bodies = ['[{"team_key":1}],20]', *(f"[],{number}]" for number in range(20))]
+    assert parsed(spark, *bodies).dropna(subset="document").count() == 0
+
+
+def test_replies_beyond_the_parsers_limits_are_told_from_broken_ones(spark):
+    def nested(levels: int) -> str:
+        return '[{"a": ' + "[" * (levels - 2) + "]" * (levels - 2) + "}]"
+
+    bodies = [nested(999), nested(1000), json.dumps(["x" * 20_100_000]), "1" * 1001, json.dumps(["[" * 5000])[:-1]]
+    replies = frame(spark, "n int, status int, body string, error string", [(n, 200, b) for n, b in enumerate(bodies)])
+    assert dict(tuples(screen(replies).where("reason = 'malformed_json'").select("n", "error"))) == {
+        1: "beyond the parser's limits: over 999 levels of nesting",
+        2: "beyond the parser's limits: over 20000000 characters in strings",
+        3: "beyond the parser's limits: over 1000 digits in a number",
+        4: None,
+    }
+
+
 def test_a_layout_can_follow_any_arrays_and_read_from_any_level(spark):
     layout = Layout(
         arrays=("data.cups", "groups", ""),

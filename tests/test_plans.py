@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake.jobs import JOBS
-from tests.support import at, final_plan, session_settings, write_tables
+from tests.support import at, final_plan, session_settings, write_tables, written_plans
 
 AS_ON_LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
@@ -72,3 +73,37 @@ def test_ordinary_league_tables_are_checked_with_one_shuffle(plan_of):
 
 def test_gold_shuffles_each_side_once(plan_of):
     assert plan_of("gold_teams_standings").count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    """flatten_teams flatten_standings flatten_season_standings extract_fields explode_array explode_envelope
+    filter_not_null filter_objects stringify_fields payload_schema_drift""".split(),
+)
+def test_bodies_are_filtered_at_the_scan_and_parsed_once_before_any_shuffle(plan_of, name):
+    _, before_parsing = plan_of(name).split("parseJson")
+    assert "Exchange" not in before_parsing
+    assert before_parsing.count("EqualTo(status,200)") == before_parsing.count("FileScan") > 0
+
+
+def test_the_reject_log_parses_each_body_once(spark, messy_dir):
+    with written_plans() as plans:
+        JOBS["reject_log"](spark, messy_dir)
+    assert "".join(plans).count("parseJson") == 1
+
+
+def test_a_filter_on_the_gold_history_reaches_the_scan(spark, plan_of, messy_dir):
+    (scan,) = scans(final_plan(JOBS["gold_history"](spark, messy_dir).where("league_id = '1'")), "standing_snapshots")
+    assert "EqualTo(league_id,1)" in scan
+
+
+def test_the_sql_gold_model_spreads_an_id_that_repeats_on_both_sides(spark, plan_of, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        raw_teams=[("", "A")] * 5000 + [(None, "B"), ("lone", "C")] * 2500 + [("1", "D")],
+        raw_standings=[("1", "", "1")] * 5000 + [("1", "1", "1"), ("1", None, "1")] * 2500,
+    )
+    gold = JOBS["sql_model"](spark, data_dir)
+    per_task = gold.groupBy("team_name", F.spark_partition_id()).count().toPandas()
+    assert per_task.groupby("team_name")["count"].sum().to_dict() == {"A": 25_000_000, "B": 2500, "C": 2500, "D": 2500}
+    assert per_task["count"].max() < 10_000_000
