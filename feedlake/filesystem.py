@@ -41,6 +41,21 @@ class Folder:
     def count(self, pattern: str) -> int:
         return len(self._matches(pattern))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
+    def state(self, name: str) -> str:
+        """A text that changes whenever the file does."""
+        status = self._fs.getFileStatus(self._child(name))
+        return f"{self.uri}/{name} of {status.getLen()} bytes at {status.getModificationTime()}"
+
+    def move(self, name: str, target: str) -> None:
+        """Rename a file or folder. Nothing that exists is ever replaced."""
+        self._fs.mkdirs(self._child(target).getParent())
+        if self.exists(target) or not self._fs.rename(self._child(name), self._child(target)):
+            raise FileExistsError(f"{self.uri}/{target}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -50,14 +65,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        target, draft = self._child(name), self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.uri}/{name}")
+        self.move(draft, name)
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")

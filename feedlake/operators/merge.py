@@ -1,4 +1,4 @@
-"""Merge new rows into stored ones."""
+"""Check changes before a merge, and tell afterwards what the merge did."""
 
 from __future__ import annotations
 
@@ -10,15 +10,6 @@ from pyspark.sql import functions as F
 from feedlake.operators.joins import lookup, salted_lookup
 
 
-def replace_keys(stored: DataFrame, changes: DataFrame, keys: DataFrame, *, unique: bool = False) -> DataFrame:
-    """The changes take the place of all stored rows with one of the distinct ``keys``. Other rows stay.
-
-    ``unique`` promises that no row is stored twice, which spares the search for hot keys.
-    """
-    join = lookup if unique else salted_lookup
-    return join(stored, keys, keys.columns, "left_anti").unionByName(changes)
-
-
 def screen_changes(changes: DataFrame, keys: Sequence[str], has_key: Column) -> DataFrame:
     """Each distinct change with ``problem``: 'missing_key', 'conflicting_key' or null if it can be merged."""
     distinct = changes.distinct()

@@ -1,7 +1,7 @@
 """Bring standings tables up to date without rewriting them.
 
-The tables are bucketed by league, the unit in which the provider answers, so a load rewrites only
-the buckets of the leagues that it brings.
+A load writes only the rows that it changes. The tables are bucketed by league, the unit in which the
+provider answers, so a load reads only the buckets of the leagues that it brings.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from feedlake.session import concurrently
 from feedlake.sinks.bucketed import BucketedTable
 from feedlake.sinks.lake import Lake
 from feedlake.sources.stored_replies import newest, newest_good
-from feedlake.sources.tables import load_replies, load_table, stored_since
+from feedlake.sources.tables import load_table
 
 log = logging.getLogger(__name__)
 
@@ -58,9 +58,11 @@ def merge_staged(target: BucketedTable, staged: DataFrame, lake: Lake) -> DataFr
 def merge_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge each league's newest good reply into the standings table: rows are 'updated', 'inserted' or 'kept'."""
     lake = Lake(spark, output)
-    fetched = flatten(parse_bodies(newest_good(load_replies(spark, data_dir, "standing_replies"))), layouts.STANDINGS)
+    fetched = flatten(parse_bodies(newest_good(load_table(spark, data_dir, "standing_replies"))), layouts.STANDINGS)
     target, staged = concurrently(
-        spark, lambda: _started_from_raw(lake, "merged_standings", data_dir), lambda: stage_standings(fetched)
+        spark,
+        lambda: _started_from_raw(lake, "merged_standings", TEAM_IN_LEAGUE, data_dir),
+        lambda: stage_standings(fetched),
     )
     return merge_staged(target, staged, lake)
 
@@ -91,39 +93,35 @@ def replace_leagues(target: BucketedTable, replies: DataFrame, lake: Lake) -> Da
 def replace_fetched_leagues(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Refresh standings league by league: departed teams vanish, but a failed or empty reply wipes nothing."""
     lake = Lake(spark, output)
-    target = _started_from_raw(lake, "league_standings", data_dir)
+    target = _started_from_raw(lake, "league_standings", ["league_id"], data_dir)
     return replace_leagues(target, load_table(spark, data_dir, "standing_replies"), lake)
 
 
 def load_new_positions(table: BucketedTable, snapshots: DataFrame, before: datetime | None = None) -> None:
     """Fold the rows stored since the last call, and before ``before`` if given, into the table.
 
-    How far ``stored_at`` has been read is published together with the rows, and folding a row in
-    twice changes nothing, so a load that was stopped can be repeated.
+    How far ``stored_at`` has been read is published together with the rows. That very instant is read
+    again, because more rows may have been stored at it. Folding a row in twice changes nothing, so a
+    load that was stopped can be repeated.
     """
     if before:
         snapshots = snapshots.where(F.col("stored_at") < times.moment(before))
-    snapshots, mark = stored_since(snapshots, table.files.version().progress)
-    if mark is None:
+    if mark := table.files.version().properties.get("read_until"):
+        snapshots = snapshots.where(F.col("stored_at") >= times.moment(datetime.fromisoformat(mark)))
+    (latest,) = snapshots.agg(F.max("stored_at")).first()
+    if latest is None:
         return
 
-    run_at = F.col("run_at")
-    sightings = readable_standings(snapshots).select(
-        *TEAM_IN_LEAGUE,
-        F.col("position").alias("last_position"),
-        run_at.alias("first_run_at"),
-        run_at.alias("last_run_at"),
-    )
-
-    def fold(stored: DataFrame) -> DataFrame:
-        teams = stored.unionByName(sightings).groupBy(*TEAM_IN_LEAGUE)
-        return teams.agg(
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*TEAM_IN_LEAGUE).agg(
             F.max_by("last_position", F.struct("last_run_at", -F.col("last_position"))).alias("last_position"),
             F.min("first_run_at").alias("first_run_at"),
             F.max("last_run_at").alias("last_run_at"),
         )
 
-    table.update(snapshots, fold, progress=mark)
+    sightings = readable_standings(snapshots).select(*TEAM_IN_LEAGUE, "position", "run_at", "run_at")
+    news = materialize(fold(sightings.toDF(*LAST_POSITIONS.names)), "positions")
+    table.update(news, lambda stored: fold(stored.unionByName(news)), read_until=latest.isoformat())
 
 
 def incremental_current_standings(
@@ -134,16 +132,16 @@ def incremental_current_standings(
     A long backlog is loaded in several steps that end at ``cuts``; cuts already passed are skipped.
     A row that arrives late never replaces the position of a newer run.
     """
-    table = Lake(spark, output).bucketed("last_positions", LAST_POSITIONS, ["league_id"])
+    table = Lake(spark, output).bucketed("last_positions", LAST_POSITIONS, TEAM_IN_LEAGUE, bucket_by=["league_id"])
     snapshots = load_table(spark, data_dir, "standing_snapshots")
     for before in [*sorted(cuts), None]:
         load_new_positions(table, snapshots, before)
     return table.read()
 
 
-def _started_from_raw(lake: Lake, name: str, data_dir: str) -> BucketedTable:
+def _started_from_raw(lake: Lake, name: str, key: Sequence[str], data_dir: str) -> BucketedTable:
     """The job's own table, which begins as a copy of the raw standings."""
-    table = lake.bucketed(name, schemas.STANDINGS, ["league_id"])
+    table = lake.bucketed(name, schemas.STANDINGS, key, bucket_by=["league_id"], copies=True)
     if not table.files.exists():
         table.replace(load_table(lake.spark, data_dir, "raw_standings"))
     return table

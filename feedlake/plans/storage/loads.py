@@ -23,7 +23,7 @@ from feedlake.session import concurrently
 from feedlake.sinks.csv_export import CsvExport
 from feedlake.sinks.lake import Lake
 from feedlake.sources.stored_replies import newest
-from feedlake.sources.tables import load_replies, load_table
+from feedlake.sources.tables import load_table
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ def sink_partitioned(spark: SparkSession, data_dir: str, *, output: str | None =
     if not table.exists():
         table.replace(load_table(spark, data_dir, "season_standings"))
 
-    whole = documents(load_replies(spark, data_dir, "season_replies").where(F.col("page").isNull()))
+    whole = documents(load_table(spark, data_dir, "season_replies").where(F.col("page").isNull()))
     usable = whole.where(document_as(f"struct<response:{js.ANY_ARRAY}>")["response"].isNotNull()).drop("document")
     # The request decides the folder, so that a wrong season inside one body can't wipe another season.
     request = ["season", "league_id"]
@@ -96,7 +96,7 @@ def conform_schema(spark: SparkSession, data_dir: str, *, output: str | None = N
 
 def export_gold_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Export gold as CSV with headers in place of the last export, and return the rows as read back."""
-    export = CsvExport(spark, Lake(spark, output).path("gold_csv"), schemas.GOLD)
+    export = CsvExport(spark, Lake(spark, output).root, "gold_csv", schemas.GOLD)
     export.replace(gold_teams_standings(spark, data_dir))
-    log.info("the export's files are in %s", *export.folders())
+    log.info("the export's files are in %s", export.path)
     return export.read()

@@ -1,59 +1,132 @@
-"""A table for frequent updates, in which a change rewrites only the buckets that it touches."""
+"""A table for frequent updates, each of which writes only the rows that it changes.
+
+An update appends its rows under a new change number, with a marker row for each key that it replaces.
+Readers skip the rows that a later marker has replaced. A bucket that has gathered many updates is
+rewritten without them, and the buckets are divided as the table grows, so that this stays cheap.
+"""
 
 from __future__ import annotations
 
+import math
+import posixpath
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlake.operators.merge import replace_keys
-from feedlake.schemas import INT, record
+from feedlake.operators.conform import bind
+from feedlake.operators.frames import union_all
+from feedlake.operators.joins import lookup, salted_lookup
+from feedlake.schemas import BOOLEAN, INT, record
 from feedlake.sinks.table import Progress, Table
 
-BUCKET_COLUMN = "bucket"
+BOOKKEEPING = record(_change=INT, _is_marker=BOOLEAN, bucket=INT)
+BUCKET_BYTES = 64 << 20
+MAX_LOADS_PER_BUCKET = 16
 
 
 class BucketedTable:
-    """Rows are spread over folders by a hash of ``bucket_by``.
+    """Rows are replaced by ``key``, and spread over folders by a hash of ``bucket_by``, which is part of the key.
 
-    The number of buckets is fixed by the first write. It defaults to the cluster's parallelism.
+    ``buckets`` is the number to start with. ``copies`` says that a row may be stored many times over.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, bucket_by: Sequence[str], buckets: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        *,
+        bucket_by: Sequence[str] = (),
+        buckets: int = 1,
+        copies: bool = False,
     ):
-        wanted = {"buckets": buckets or spark.sparkContext.defaultParallelism}
-        self.files = Table(spark, path, record(schema, **{BUCKET_COLUMN: INT}), [BUCKET_COLUMN], wanted)
-        count = self.files.version().properties["buckets"]
-        hashed = F.xxhash64(*[F.col(name).cast(schema[name].dataType) for name in bucket_by])
-        self._bucket = F.pmod(hashed, F.lit(count)).cast("int")
+        self.schema = schema
+        layout = {"key": list(key), "bucket_by": list(bucket_by or key), "buckets": buckets, "copies": copies}
+        self.files = Table(spark, path, record(schema, BOOKKEEPING), ["bucket"], layout)
+
+    @classmethod
+    def over(cls, files: Table) -> BucketedTable:
+        """The table that these published files belong to."""
+        schema = StructType([column for column in files.schema if column.name not in BOOKKEEPING.names])
+        return cls(files.spark, files.path, schema, files.version().properties["key"])
+
+    def read(self, buckets: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of those named."""
+        rows, layout = self.files.read(buckets), self.files.version().properties
+        current = rows.where(~F.col("_is_marker"))
+        if max(self._loads().values(), default=0) > 1:
+            latest = rows.where("_is_marker").groupBy(*layout["key"]).agg(F.max("_change").alias("_latest"))
+            join = salted_lookup if layout["copies"] else lookup
+            current = join(current, latest, layout["key"], "left_anti", where=F.col("_change") < F.col("_latest"))
+        return current.select(*self.schema.names)
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match distinct values of some columns, ``bucket_by`` among them."""
+        touched = self.files.partitions_of(self._in_buckets(keys)) if len(self._loads()) > 1 else None
+        return lookup(self.read(touched), keys, keys.columns, "left_semi")
 
-    def read(self) -> DataFrame:
-        return self.files.read().drop(BUCKET_COLUMN)
+    def replace(self, rows: DataFrame) -> None:
+        self.files.replace(self._in_buckets(self._numbered(rows)))
+        self._divide_if_outgrown()
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        self.files.replace(self._with_bucket(rows), progress)
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Add rows beside those that their keys already have."""
+        self._add(self._numbered(rows), progress, {})
+
+    def upsert(self, rows: DataFrame, keys: DataFrame, progress: Progress | None = None, **properties) -> None:
+        """The rows take the place of all stored rows with one of the distinct keys, in one publication."""
+        self._add(self._numbered(rows, keys if self.files.exists() else None), progress, properties)
 
     def update(
-        self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], progress: Progress | None = None
+        self,
+        changes: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        progress: Progress | None = None,
+        **properties,
     ) -> None:
-        """Replace the buckets of ``changes`` with ``merge`` of their stored rows, in one publication.
+        """Replace the rows of the keys in ``changes`` with what ``merge`` makes of them.
 
-        ``changes`` is read to find those buckets, so it should be stored or cheap to compute.
+        ``changes`` is read several times, so it should be stored or cheap to compute.
         """
-        if self.files.has_reached(progress):
-            return
-        touched = self.files.partitions_of(self._with_bucket(changes)) if self.files.exists() else []
-        merged = merge(self.files.read(touched).drop(BUCKET_COLUMN))
-        self.files.replace_partitions(self._with_bucket(merged), progress, clear=touched)
-
-    def upsert(
-        self, changes: DataFrame, keys: DataFrame, progress: Progress | None = None, *, unique: bool = False
-    ) -> None:
-        """Apply ``replace_keys`` to the touched buckets. The columns of ``keys`` include ``bucket_by``."""
-        self.update(keys, lambda stored: replace_keys(stored, changes, keys, unique=unique), progress)
+        if not self.files.has_reached(progress):
+            keys = changes.select(*self.files.version().properties["key"]).distinct()
+            self.upsert(merge(self.rows_of(keys)), keys, progress, **properties)
+
+    def compact(self) -> None:
+        """Rewrite the whole table without its replaced rows."""
+        self.replace(self.read())
+
+    def _add(self, numbered: DataFrame, progress: Progress | None, properties: dict) -> None:
+        self.files.append(self._in_buckets(numbered), progress, properties=properties)
+        if cluttered := [bucket for bucket, loads in self._loads().items() if loads > MAX_LOADS_PER_BUCKET]:
+            self.files.replace_partitions(self._in_buckets(self._numbered(self.read(cluttered))), clear=cluttered)
+            self._divide_if_outgrown()
+
+    def _divide_if_outgrown(self) -> None:
+        wanted = math.ceil(self.files.size() / BUCKET_BYTES)
+        if wanted > 2 * self.files.version().properties["buckets"]:
+            self.files.replace(self._in_buckets(self._numbered(self.read()), wanted), properties={"buckets": wanted})
+
+    def _loads(self) -> Counter[str]:
+        return Counter(map(posixpath.dirname, self.files.version().folders))
+
+    def _numbered(self, rows: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
+        parts = [bind(rows, self.schema).withColumn("_is_marker", F.lit(False))]
+        if replaced is not None:
+            parts.append(replaced.withColumn("_is_marker", F.lit(True)))
+        return union_all(parts).withColumn("_change", F.lit(self.files.version().number))
+
+    def _in_buckets(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        layout = self.files.version().properties
+        hashed = F.xxhash64(*[F.col(name).cast(self.schema[name].dataType) for name in layout["bucket_by"]])
+        return rows.withColumn("bucket", F.pmod(hashed, F.lit(buckets or layout["buckets"])).cast("int"))
+
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET_COLUMN, self._bucket)
+def open_table(spark: SparkSession, path: str) -> Table | BucketedTable:
+    """Whichever kind of table has been published at a path."""
+    files = Table.open(spark, path)
+    return BucketedTable.over(files) if "key" in files.version().properties else files

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from feedlake.sinks.table import Table
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from feedlake.filesystem import Folder, escape_glob
+from feedlake.operators.conform import bind
 
 # RFC 4180 quoting in UTF-8, with a header in every file and no trimming.
 DIALECT = {
@@ -18,11 +22,27 @@ DIALECT = {
 }
 
 
-class CsvExport(Table):
-    """A published folder of CSV files. Null is an empty field and the empty string is ``""``."""
+class CsvExport:
+    """A plain folder of CSV files, ``<parent>/<name>``, for any tool to read.
+
+    Null is an empty field and the empty string is ``""``. A new export is written under ``_staged``
+    and swapped in once it is complete. The one that it replaces is kept under ``_earlier``.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, name: str, schema: StructType):
+        self._spark, self._parent, self._name, self._schema = spark, Folder(spark, parent), name, schema
+        self.path = f"{self._parent.uri}/{name}"
+
+    def replace(self, rows: DataFrame) -> None:
+        label = f"{self._name}-{uuid.uuid4().hex}"
+        writer = bind(rows, self._schema).write.options(**DIALECT, nullValue="", emptyValue='""')
+        writer.csv(f"{self._parent.uri}/_staged/{label}")
+        if self._parent.exists(self._name):
+            self._parent.move(self._name, f"_earlier/{label}")
+        self._parent.move(f"_staged/{label}", self._name)
 
-    file_format = "csv"
-    write_options = {**DIALECT, "nullValue": "", "emptyValue": '""'}
-    # The reader puts its null text into unquoted empty fields and then turns every value equal to
-    # that text into null, so the text must be one that no value can equal.
-    read_options = {**DIALECT, "multiLine": "true", "emptyValue": "", "nullValue": uuid.uuid4().hex}
+    def read(self) -> DataFrame:
+        # The reader puts its null text into unquoted empty fields and then turns every value equal to
+        # that text into null, so the text must be one that no value can equal.
+        reader = self._spark.read.options(**DIALECT, multiLine="true", emptyValue="", nullValue=uuid.uuid4().hex)
+        return reader.csv(escape_glob(self.path), self._schema)

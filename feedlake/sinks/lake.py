@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import contextlib
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedlake.filesystem import Folder
 from feedlake.scratch import scratch_dir
 from feedlake.session import prepare
 from feedlake.sinks.bucketed import BucketedTable
 from feedlake.sinks.reply_log import ReplyLog
 from feedlake.sinks.snapshots import Snapshots
-from feedlake.sinks.table import Progress, Table
+from feedlake.sinks.table import PUBLISHED, Progress, Table, TableNotFound
+from feedlake.sources.tables import RUN_HISTORIES, load_table
+
+# The session setting that holds the root of the attached lake.
+ATTACHED = "spark.feedlake.attached"
 
 
 class Lake:
@@ -26,19 +33,57 @@ class Lake:
         return f"{self.root}/{name}"
 
     def table(self, name: str, schema: StructType | None = None, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), schema, partition_by)
+        table = Table(self.spark, self.path(name), schema, partition_by)
+        self._follow(table, name)
+        return table
 
-    def bucketed(self, name: str, schema: StructType, bucket_by: Sequence[str]) -> BucketedTable:
-        return BucketedTable(self.spark, self.path(name), schema, bucket_by)
+    def bucketed(self, name: str, schema: StructType, key: Sequence[str], **layout) -> BucketedTable:
+        table = BucketedTable(self.spark, self.path(name), schema, key, **layout)
+        self._follow(table.files, name)
+        return table
 
     def reply_log(self, name: str, schema: StructType, origin: Sequence[str] = ()) -> ReplyLog:
-        return ReplyLog(self.spark, self.path(name), schema, origin)
+        log = ReplyLog(self.spark, self.path(name), schema, origin)
+        self._follow(log.files, name)
+        return log
 
     def snapshots(self, entity: str, provider: str, schema: StructType) -> Snapshots:
-        return Snapshots(self.spark, self.path(f"{entity}/{provider}"), schema)
+        snapshots = Snapshots(self.spark, self.path(f"{entity}/{provider}"), schema)
+        for name, history in RUN_HISTORIES.items():
+            if history.folder == f"{entity}/{provider}":
+                self._follow(snapshots.files, name)
+        return snapshots
 
     def publish(self, name: str, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Create or replace a table, rows and schema, and return it as stored."""
         table = self.table(name)
         table.replace(rows, progress)
         return table.read()
+
+    def names(self) -> list[str]:
+        """The tables that ``load_table`` finds published here."""
+        folder = Folder(self.spark, self.root)
+        histories = [name for name, history in RUN_HISTORIES.items() if folder.exists(f"{history.folder}/{PUBLISHED}")]
+        return sorted({*histories, *(found.partition("/")[0] for found in folder.glob(f"*/{PUBLISHED}"))})
+
+    def attach(self) -> Lake:
+        """Let the session's SQL read this lake's tables by name, in place of those of the lake attached before.
+
+        Each name is a temporary view of a finished load, and moves on whenever the session publishes
+        the table again. Attach again to see what other sessions have published since.
+        """
+        if (earlier := self.spark.conf.get(ATTACHED, self.root)) != self.root:
+            for name in Lake(self.spark, earlier).names():
+                self.spark.catalog.dropTempView(name)
+        self.spark.conf.set(ATTACHED, self.root)
+        for name in self.names():
+            self._name(name)
+        return self
+
+    def _follow(self, table: Table, name: str) -> None:
+        table.on_publish = functools.partial(self._name, name)
+
+    def _name(self, name: str) -> None:
+        if self.spark.conf.get(ATTACHED, None) == self.root and name.isidentifier():
+            with contextlib.suppress(TableNotFound):
+                load_table(self.spark, self.root, name).createOrReplaceTempView(f"`{name}`")

@@ -20,7 +20,7 @@ class Snapshots:
     """The snapshots of one entity, in folders named ``run_id=<run id>``.
 
     The files hold exactly the declared columns; the run id is recovered from the folder's name.
-    Only finished snapshots are read, and a finished snapshot is never written again.
+    Only finished snapshots are read, and only ``rewrite`` changes a finished one.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -36,6 +36,10 @@ class Snapshots:
             raise SnapshotExists(f"{self.files.path} already holds run {run_id}")
         self.files.append(rows.withColumn("run_id", F.lit(run_id)), partition=f"run_id={run_id}")
 
+    def rewrite(self, run_id: str, rows: DataFrame) -> None:
+        """Put other rows in place of a run's snapshot."""
+        self.files.replace_partitions(rows.withColumn("run_id", F.lit(run_id)), clear=[f"run_id={run_id}"])
+
     def ensure(self, run_id: str, make_rows: Callable[[], DataFrame]) -> DataFrame:
         """The run's snapshot, which is made and written first unless it is already finished."""
         if run_id not in self.run_ids():

@@ -34,6 +34,7 @@ LOAD_COLUMN = "load_id"
 PUBLISHED = "_published"
 
 Progress = int | str
+Properties = Mapping[str, Any] | None
 
 
 class TableNotFound(LookupError):
@@ -58,29 +59,29 @@ class Table:
     With a declared ``schema`` every write is bound to it by column name, and the table reads as
     empty before the first write. Without one it takes the schema of the rows that replace it.
 
-    Writes accept a ``progress`` value that grows from write to write, such as a batch number or a
-    run id. It is published with the rows, and a write whose progress the table has already reached
-    is skipped. That makes it safe to repeat a job from its beginning.
+    Writes accept a ``progress`` value, such as a batch number or a run id, which is published with
+    the rows. A write that adds to the table is skipped if the table has reached its progress, and one
+    that replaces the table if it is exactly there. That makes it safe to repeat a job from its beginning.
+    ``properties`` are published with the rows too, and stay until they are given again.
     """
 
-    file_format = "parquet"
-    read_options: Mapping[str, str] = {}
-    write_options: Mapping[str, str] = {}
-
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType | None = None,
         partition_by: Sequence[str] = (),
-        properties: Mapping[str, Any] | None = None,
+        properties: Properties = None,
+        rows_per_file: int = 0,
     ):
         self.spark = spark
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self._rows_per_file = rows_per_file
         self._folder = Folder(spark, path)
         self._initial_properties = dict(properties or {})
         self.path = self._folder.uri
+        self.on_publish: Callable[[], None] = lambda: None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
@@ -107,6 +108,10 @@ class Table:
         """Where the current files are, for readers other than this class."""
         return [f"{self.path}/{name}" for name in self.version().folders]
 
+    def size(self) -> int:
+        """The bytes of the current files."""
+        return sum(map(self._folder.size, self.version().folders))
+
     def partitions(self) -> list[str]:
         """The current partitions as they are spelled in paths, such as ``season=2022``."""
         return sorted({posixpath.dirname(name) for name in self.version().folders})
@@ -124,30 +129,22 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows; later writes don't change them. Only the given partitions are listed."""
-        version = self.version()
-        schema = StructType.fromJson(version.schema) if version.schema else self.schema
-        if schema is None:
-            raise TableNotFound(f"no table has been published at {self.path}")
-        wanted = None if partitions is None else set(partitions)
-        names = [name for name in version.folders if wanted is None or posixpath.dirname(name) in wanted]
-        if not names:
-            return empty(self.spark, schema)
-        rows = self.spark.read.load(
-            [escape_glob(f"{self.path}/{name}") for name in names],
-            format=self.file_format,
-            schema=record(schema, **{LOAD_COLUMN: TEXT}),
-            basePath=self.path,
-            **self.read_options,
-        )
-        return rows.select(*schema.names)
+        version, wanted = self.version(), None if partitions is None else set(partitions)
+        return self._read(version, [n for n in version.folders if wanted is None or posixpath.dirname(n) in wanted])
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
+    def read_loads(self, names: Iterable[str]) -> DataFrame:
+        """The rows in some of the folders that a version lists."""
+        return self._read(self.version(), sorted(names))
+
+    def replace(self, rows: DataFrame, progress: Progress | None = None, properties: Properties = None) -> None:
         """Create the table, or replace all of its rows."""
-        self._load(rows, progress, keep=None)
+        self._load(rows, progress, keep=None, properties=properties)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None, partition: str = "") -> None:
+    def append(
+        self, rows: DataFrame, progress: Progress | None = None, partition: str = "", properties: Properties = None
+    ) -> None:
         """Create the table, or add to it. Naming the rows' only ``partition`` saves a shuffle."""
-        self._load(rows, progress, keep=lambda old, new: old, partition=partition)
+        self._load(rows, progress, keep=lambda old, new: old, partition=partition, properties=properties)
 
     def replace_partitions(self, rows: DataFrame, progress: Progress | None = None, clear: Iterable[str] = ()) -> None:
         """Replace the partitions that have rows, and those in ``clear``. Other files stay untouched."""
@@ -163,16 +160,27 @@ class Table:
         rows = self.read()
         self.replace(rows if self.partition_by else rows.hint("rebalance"))
 
+    def _read(self, version: Version, names: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema) if version.schema else self.schema
+        if schema is None:
+            raise TableNotFound(f"no table has been published at {self.path}")
+        if not names:
+            return empty(self.spark, schema)
+        paths = [escape_glob(f"{self.path}/{name}") for name in names]
+        rows = self.spark.read.load(paths, "parquet", record(schema, **{LOAD_COLUMN: TEXT}), basePath=self.path)
+        return rows.select(*schema.names)
+
     def _load(
         self,
         rows: DataFrame,
         progress: Progress | None,
         keep: Callable[[list[str], list[str]], list[str]] | None,
         partition: str = "",
+        properties: Properties = None,
     ) -> None:
         """Write and publish. ``keep`` picks the old folders that stay beside the new ones."""
         before = self.version()
-        if _has_reached(before, progress):
+        if _has_reached(before, progress) and (keep or before.progress == progress):
             log.info("%s is already at %s, so the load for %s is skipped", self.path, before.progress, progress)
             return
         if self.schema is not None:
@@ -185,25 +193,27 @@ class Table:
         written = self._write(rows, partition)
         after = Version(
             number=before.number + 1,
-            schema=rows.schema.jsonValue(),
+            schema=rows.schema.toNullable().jsonValue(),
             partition_by=list(self.partition_by),
             folders=[*(keep(before.folders, written) if keep else []), *written],
             progress=before.progress if progress is None else progress,
-            properties=before.properties,
+            properties={**before.properties, **(properties or {})},
         )
         self._folder.create_text(f"{PUBLISHED}/{after.number:010d}.json", json.dumps(asdict(after)))
         log.info("published version %d of %s", after.number, self.path)
+        self.on_publish()
 
     def _write(self, rows: DataFrame, partition: str) -> list[str]:
         load_id = uuid.uuid4().hex
         if partition or not self.partition_by:
             name = posixpath.join(partition, f"{LOAD_COLUMN}={load_id}")
-            rows.drop(*self.partition_by).write.save(f"{self.path}/{name}", self.file_format, **self.write_options)
+            writer = rows.drop(*self.partition_by).write
+            writer.save(f"{self.path}/{name}", "parquet", maxRecordsPerFile=self._rows_per_file)
             return [name]
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         arranged = rows.hint("rebalance", *self.partition_by).withColumn(LOAD_COLUMN, F.lit(load_id))
         writer = arranged.write.mode("append").partitionBy(*self.partition_by, LOAD_COLUMN)
-        writer.save(self.path, self.file_format, **self.write_options)
+        writer.save(self.path, "parquet", maxRecordsPerFile=self._rows_per_file)
         return self._load_folders(load_id)
 
     def _load_folders(self, load_id: str) -> list[str]:

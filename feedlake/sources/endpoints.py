@@ -57,3 +57,4 @@ TEAMS = Endpoint("teams", PROVIDER_2, ("league_id",), _teams_url, "array", "team
 STANDINGS = Endpoint("standings", PROVIDER_2, ("league_id",), _standings_url, "array", "standing_replies")
 
 PROVIDER_2_ENDPOINTS = (TEAMS, STANDINGS)
+ENDPOINTS = (LEAGUES, SEASON_TABLE, *PROVIDER_2_ENDPOINTS)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake import layouts
+from feedlake import layouts, schemas
 from feedlake.operators.payloads import documents, flatten
 from feedlake.sources import endpoints
 from feedlake.sources.endpoints import Endpoint
@@ -15,6 +15,16 @@ from feedlake.sources.endpoints import Endpoint
 PAGES_PER_BLOCK = 10_000
 
 
+def named_leagues(spark: SparkSession, leagues: Sequence[str]) -> DataFrame:
+    """A request list of leagues that are each written as ``id`` or, to be found at provider 1, ``id:name:country``."""
+    rows = []
+    for league in leagues:
+        number, _, search = league.partition(":")
+        name, _, country = search.rpartition(":")
+        rows.append((int(number), name or None, country or None))
+    return spark.createDataFrame(rows, schemas.TABLES["league_requests"])
+
+
 def tracked_leagues(league_requests: DataFrame) -> DataFrame:
     """Provider 2's league ids, for its teams and its standings."""
     return league_requests.select("league_id").distinct()

@@ -2,30 +2,61 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.filesystem import Folder, escape_glob
-from feedlake.functions import times
+from feedlake.operators.frames import empty
+from feedlake.schemas import PROVIDER_1, PROVIDER_2
 from feedlake.session import prepare
+from feedlake.sinks.bucketed import open_table
 from feedlake.sinks.table import Table
+from feedlake.sources import endpoints
+
+
+class RunHistory(NamedTuple):
+    """A table that is read from what the ingestion stores per run: the folder, and a query of its ``{runs}``."""
+
+    folder: str
+    sql: str
+
+
+_RUN_AT = "to_timestamp_ntz(run_id, 'yyyyMMdd-HHmmss')"
+_SNAPSHOTS = f"SELECT *, {_RUN_AT} AS run_at, {_RUN_AT} AS stored_at FROM {{runs}}"
+_REPLIES = f"SELECT *, {_RUN_AT} AS run_at, fetched_at AS stored_at FROM {{runs}} WHERE reply_id IS NOT NULL"
+_NEWEST_SEASON_TABLES = """
+    SELECT * FROM {runs} AS entry
+    LEFT SEMI JOIN (SELECT league_id, season, max(run_id) AS run_id FROM {runs} GROUP BY ALL) AS newest
+        ON entry.league_id <=> newest.league_id AND entry.season <=> newest.season AND entry.run_id = newest.run_id
+"""
+_LAST_TRACKED_LEAGUES = """
+    SELECT league_id, string(NULL) AS league_name, string(NULL) AS country_name
+    FROM {runs} WHERE run_id = (SELECT max(run_id) FROM {runs})
+"""
+
+RUN_HISTORIES = {
+    "team_snapshots": RunHistory(f"teams/{PROVIDER_2}", _SNAPSHOTS),
+    "standing_snapshots": RunHistory(f"standings/{PROVIDER_2}", _SNAPSHOTS),
+    "season_standings": RunHistory(f"standings/{PROVIDER_1}", _NEWEST_SEASON_TABLES),
+    "league_requests": RunHistory(f"replies/{endpoints.TEAMS.name}/{PROVIDER_2}", _LAST_TRACKED_LEAGUES),
+    **{e.reply_table: RunHistory(f"replies/{e.name}/{e.provider}", _REPLIES) for e in endpoints.ENDPOINTS},
+}
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, a file or a folder, or else the table that a job published as ``name``.
+    """Read the first there is of ``<name>.parquet``, a table published as ``name``, and its ``RUN_HISTORIES`` entry.
 
     One job's output folder can therefore be the next job's data folder. Known tables are read under
     their declared schema, which also spares Spark a look at the files' footers.
     """
-    prepare(spark)
-    schema = schemas.TABLES.get(name)
-    folder = Folder(spark, data_dir)
+    schema, folder = schemas.TABLES.get(name), Folder(prepare(spark), data_dir)
     if folder.exists(f"{name}.parquet"):
         return spark.read.load(escape_glob(f"{folder.uri}/{name}.parquet"), "parquet", schema)
-    rows = Table(spark, f"{folder.uri}/{name}").read()
+    path, sql = _published(spark, folder, name)
+    rows = _shaped(open_table(spark, path).read(), sql)
     return rows.select(*schema.names) if schema else rows
 
 
@@ -33,25 +64,28 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
-def load_replies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a reply table for a job that parses all of its bodies.
+def load_unseen(spark: SparkSession, data_dir: str, name: str, seen: Collection[str]) -> tuple[DataFrame, set[str]]:
+    """The rows of a known table's parts that haven't been seen, and the names of all its parts.
 
-    JSON compresses so well that a table of a few file splits can be minutes of parsing. Such a
-    table is spread over all cores; a larger one is parsed where it is read.
+    A part is a load of a published table, or one state of a single file. What a row says about its own
+    arrival doesn't matter. A file that has changed is read whole, so some rows may come a second time.
     """
-    replies = load_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    few_splits = replies.rdd.getNumPartitions() <= cores and len(replies.inputFiles()) < cores
-    return replies.repartition(cores, "reply_id") if few_splits else replies
+    schema, folder = schemas.TABLES[name], Folder(prepare(spark), data_dir)
+    if folder.exists(f"{name}.parquet"):
+        state = folder.state(f"{name}.parquet")
+        return empty(spark, schema) if state in seen else load_table(spark, data_dir, name), {state}
+    path, sql = _published(spark, folder, name)
+    table = Table.open(spark, path)
+    loads = set(table.version().folders)
+    return _shaped(table.read_loads(loads.difference(seen)), sql).select(*schema.names), loads
 
 
-def stored_since(rows: DataFrame, mark: str | None) -> tuple[DataFrame, str | None]:
-    """The rows whose ``stored_at`` has reached a mark, and the mark for the next call; None if there are none.
+def _published(spark: SparkSession, folder: Folder, name: str) -> tuple[str, str | None]:
+    history = RUN_HISTORIES.get(name)
+    if history and folder.exists(history.folder) and not Table(spark, f"{folder.uri}/{name}").exists():
+        return f"{folder.uri}/{history.folder}", history.sql
+    return f"{folder.uri}/{name}", None
 
-    The mark's own instant is read again, because more rows may have been stored at it. So whatever
-    takes the rows must not mind getting some of them twice.
-    """
-    if mark:
-        rows = rows.where(F.col("stored_at") >= times.moment(datetime.fromisoformat(mark)))
-    (latest,) = rows.agg(F.max("stored_at")).first()
-    return rows, latest and latest.isoformat(timespec="microseconds")
+
+def _shaped(stored: DataFrame, sql: str | None) -> DataFrame:
+    return stored.sparkSession.sql(sql, runs=stored) if sql else stored

@@ -13,8 +13,8 @@ from feedlake import schemas
 from feedlake.filesystem import Folder, escape_glob
 from feedlake.session import prepare
 from feedlake.sinks.lake import Lake
-from feedlake.sinks.table import LOAD_COLUMN
-from feedlake.sources.tables import load_table, stored_since
+from feedlake.sinks.table import LOAD_COLUMN, Table
+from feedlake.sources.tables import load_unseen
 
 Trigger = Mapping[str, Any]
 
@@ -33,17 +33,19 @@ def watch_folder(spark: SparkSession, pattern: str, table: str, files_per_batch:
 def stream_table(lake: Lake, data_dir: str, table: str, batches: int = CATCH_UP_BATCHES) -> DataFrame:
     """A stored table as a stream that delivers what it holds now in about that many batches.
 
-    A folder of Parquet files is watched in place. Spark can't stream any other table, such as a
-    single file, so its new rows are copied into the lake's inbox as files by time of arrival.
-    Either way, a later run continues with what has been added since.
+    A folder of Parquet files is watched in place. Spark can't stream a single file or a published
+    table, so the parts of those that are new are copied into the lake's inbox, which remembers them.
+    Either way, a later run gets every row that has been added since, whatever times the row holds.
     """
     spark = lake.spark
     folder, below = Folder(spark, f"{data_dir}/{table}.parquet"), ""
     if not folder.is_directory():
         inbox = lake.table(f"inbox/{table}")
-        rows, mark = stored_since(load_table(spark, data_dir, table), inbox.version().progress)
-        if mark:
-            inbox.append(rows.repartitionByRange(batches * rows.rdd.getNumPartitions(), "stored_at"), mark)
+        seen = set(inbox.version().properties.get("parts", ()))
+        rows, parts = load_unseen(spark, data_dir, table, seen)
+        if parts - seen:
+            in_batches = Table(spark, inbox.path, rows_per_file=math.ceil(rows.count() / batches))
+            in_batches.append(rows, properties={"parts": sorted(parts)})
         folder, below = Folder(spark, inbox.path), f"{LOAD_COLUMN}=*/"
     files_per_batch = math.ceil(folder.count(f"{below}*.parquet") / batches)
     return watch_folder(spark, f"{escape_glob(folder.uri)}/{below}", table, files_per_batch)

@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake import layouts, schemas
 from feedlake.functions import text, times
 from feedlake.operators.frames import greatest_per_key, union_all, union_labelled
-from feedlake.operators.payloads import HTTP_OK, array_replies, diagnose, documents, faults, flatten
+from feedlake.operators.payloads import HTTP_OK, array_replies, diagnose, documents, flatten, screen
 from feedlake.schemas import BOOLEAN, DATE, INT, LONG, TEXT, TIME, record
 from feedlake.session import concurrently
 from feedlake.sinks.bucketed import BucketedTable
 from feedlake.sinks.lake import Lake
 from feedlake.sinks.reply_log import ReplyLog
 from feedlake.sinks.table import Table
-from feedlake.sources.stored_replies import REPLY_ORDER, each_once
+from feedlake.sources.stored_replies import REPLY_ORDER
 from feedlake.streaming.batches import CATCH_UP_BATCHES, UNTIL_CAUGHT_UP, Trigger, for_each_batch, stream_table
 
 PLACE = record(reply_id=LONG, element_index=INT, fetched_at=TIME)
@@ -42,11 +42,12 @@ def start_standings_ingest(replies: DataFrame, lake: Lake, trigger: Trigger = UN
     standings, rejects = standings_log(lake), lake.reply_log("streamed_rejects", REJECTS)
 
     def ingest(batch: DataFrame, number: int) -> None:
-        rows = flatten(documents(each_once(batch)), layouts.STANDINGS, keep=PLACE.names)
-        dropped = faults(batch).distinct()
+        rows = batch.where("reason IS NULL").select(*PLACE.names, "standing.*").distinct()
+        dropped = batch.where("reason IS NOT NULL").drop("standing").distinct()
         concurrently(lake.spark, lambda: standings.add(rows, batch), lambda: rejects.add(dropped, batch))
 
-    return for_each_batch(replies, lake, "standings_ingest", ingest, trigger)
+    screened = screen(replies).select(*REJECTS.names, layouts.STANDINGS.read(F.col("element")).alias("standing"))
+    return for_each_batch(screened, lake, "standings_ingest", ingest, trigger)
 
 
 def current_teams(lake: Lake) -> BucketedTable:
@@ -106,7 +107,7 @@ def start_fetch_health(
 
 def reply_pairs(lake: Lake) -> BucketedTable:
     """Per league and run, which good replies have arrived and whether both have."""
-    return lake.bucketed("reply_pairs", PAIRS, ["run_at"])
+    return lake.bucketed("reply_pairs", PAIRS, ["league_id", "run_at"])
 
 
 def start_pairing(

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake import schemas
 from feedlake.functions import text, times
 from feedlake.operators.groups import within_groups
-from feedlake.operators.joins import lookup
-from feedlake.operators.merge import replace_keys
+from feedlake.operators.joins import lookup, salted_lookup
 from feedlake.plans.cleaning import latest_runs, readable_standings
 from feedlake.plans.models.gold import join_standings
 from feedlake.schemas import DATE, INT, LONG, TEXT, TIME, record
@@ -18,7 +17,6 @@ from feedlake.scratch import materialize
 from feedlake.session import concurrently
 from feedlake.sinks.bucketed import BucketedTable
 from feedlake.sinks.lake import Lake
-from feedlake.sinks.table import Table
 from feedlake.sources.tables import load_table
 from feedlake.streaming.batches import CATCH_UP_BATCHES, UNTIL_CAUGHT_UP, Trigger, for_each_batch, stream_table
 
@@ -28,23 +26,33 @@ MOVES = record(runs=LONG, current_position=INT, rises=LONG, falls=LONG, last_cha
 EDGES = record(first_run_at=TIME, first_position=INT)
 
 
-def live_gold(lake: Lake) -> Table:
+def live_gold(lake: Lake) -> BucketedTable:
     """Gold as of the last batch, with the run that each standing comes from."""
-    return lake.table("live_gold", record(schemas.GOLD, run_at=TIME))
+    return lake.bucketed("live_gold", record(schemas.GOLD, run_at=TIME), ["team_key"], copies=True)
 
 
 def start_gold(
     snapshots: DataFrame, teams: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep each league's newest run in ``current_standings``, and publish ``live_gold`` after every batch."""
+    """Keep each league's newest run in ``current_standings``, and publish ``live_gold`` after every batch.
+
+    Only the teams that are or were in a league of the batch are joined and written again.
+    """
     current = lake.bucketed("current_standings", record(schemas.STANDINGS, run_at=TIME), ["league_id"])
     gold = live_gold(lake)
-    if not gold.exists():
+    if not gold.files.exists():
         gold.replace(join_standings(teams, current.read()))
 
     def advance(batch: DataFrame, number: int) -> None:
-        current.update(batch, lambda stored: latest_runs(stored.unionByName(batch)).distinct(), number)
-        gold.replace(join_standings(teams, current.read()), number)
+        leagues = batch.select("league_id").distinct()
+        before = current.rows_of(leagues)
+        after = materialize(latest_runs(before.unionByName(batch)).distinct(), "standings")
+        affected = materialize(before.unionByName(after).select("team_id").dropna().distinct(), "teams")
+        elsewhere = lookup(lookup(current.read(), affected, ["team_id"], "left_semi"), leagues, ["league_id"], "anti")
+        rejoined = join_standings(salted_lookup(teams, affected, ["team_id"], "left_semi"), after.union(elsewhere))
+        # Gold goes first, because a repeated batch finds the departed teams only in the old standings.
+        gold.upsert(rejoined, affected.toDF("team_key"), number)
+        current.upsert(after, leagues, number)
 
     standings = snapshots.where(text.is_present("league_id")).drop("stored_at")
     return for_each_batch(standings, lake, "gold", advance, trigger)
@@ -58,29 +66,24 @@ def position_changes(lake: Lake) -> BucketedTable:
 def start_position_tracking(snapshots: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep each team's rises and falls in ``position_changes``.
 
-    A late run can land between any two earlier ones, so all positions are logged, by month. A batch
-    recounts only the months that it touches, for the leagues that it brings, and then adds up those
-    leagues' monthly counts. The rest of the log isn't read.
+    A late run can land between any two earlier ones, so all positions are logged. A batch recounts only
+    the leagues and months that it brings, and then adds up those leagues' monthly counts. Buckets that
+    hold none of these aren't read, and nothing else is written.
     """
-    log = lake.table("position_log", record(TEAM, run_at=TIME, position=INT, month=DATE), partition_by=["month"])
-    monthly = lake.table("monthly_moves", record(TEAM, MOVES, EDGES, month=DATE), partition_by=["month"])
-    totals, league_month = position_changes(lake), ["league_id", "month"]
+    league_month, totals = ["league_id", "month"], position_changes(lake)
+    log = lake.bucketed("position_log", record(TEAM, run_at=TIME, position=INT, month=DATE), league_month)
+    counts = record(TEAM, MOVES, EDGES, month=DATE)
+    monthly = lake.bucketed("monthly_moves", counts, league_month, bucket_by=["league_id"])
 
     def track(batch: DataFrame, number: int) -> None:
         touched = materialize(batch.select(*league_month).distinct(), "touched")
-        months = log.partitions_of(touched)
-        positions = lookup(log.read(months), touched, league_month, "left_semi").unionByName(batch)
+        positions = log.rows_of(touched).unionByName(batch)
         counted = within_groups(positions, ["league_id"], lambda leagues, _: monthly_moves(leagues))
-        recounted = replace_keys(monthly.read(months), counted, touched, unique=True)
         concurrently(
-            lake.spark,
-            lambda: log.append(batch.distinct(), number),
-            lambda: monthly.replace_partitions(recounted, number),
+            lake.spark, lambda: log.append(batch.distinct(), number), lambda: monthly.upsert(counted, touched, number)
         )
-
         leagues = touched.select("league_id").distinct()
-        moves = chain_moves(lookup(monthly.read(), leagues, ["league_id"], "left_semi")).drop(*EDGES.names)
-        totals.upsert(moves, leagues, number, unique=True)
+        totals.upsert(chain_moves(monthly.rows_of(leagues)), leagues, number)
 
     positions = readable_standings(snapshots).withColumn("month", times.month_start("run_at"))
     return for_each_batch(positions.select(*log.schema.names), lake, "position_tracking", track, trigger)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedlake import schemas, scratch
 from feedlake.operators.conform import MissingColumns
 from feedlake.schemas import INT, TEXT, record
-from feedlake.sinks.bucketed import BucketedTable
+from feedlake.sinks import bucketed
 from feedlake.sinks.csv_export import CsvExport
 from feedlake.sinks.snapshots import SnapshotExists
 from feedlake.sinks.table import Table, TableNotFound
@@ -103,15 +103,25 @@ def test_only_the_partitions_brought_are_replaced(spark, tmp_path, pairs):
     assert "PartitionFilters: [isnotnull(k" in final_plan(table.read().where("k = 3"))
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path, pairs):
-    table = BucketedTable(spark, str(tmp_path), PAIRS, ["k"], buckets=6)
+def test_an_upsert_rewrites_nothing_until_its_bucket_is_cluttered(spark, lake, pairs, monkeypatch):
+    monkeypatch.setattr(bucketed, "MAX_LOADS_PER_BUCKET", 3)
+    table = lake.bucketed("t", PAIRS, ["k"], buckets=6)
     table.replace(pairs(*[(k, "old") for k in (*range(40), 7)]))
     before = set(table.files.folders())
-    reopened = BucketedTable(spark, str(tmp_path), PAIRS, ["k"], buckets=99)
-    changes = pairs((7, "new"))
-    reopened.upsert(changes, keys=changes.select("k"))
-    assert bag(table.read()) == bag((k, "new" if k == 7 else "old") for k in range(40))
-    assert len(before - set(table.files.folders())) == 1
+    for value, rewritten in [("a", 0), ("b", 0), ("c", 1)]:
+        changes = pairs((7, value))
+        lake.bucketed("t", PAIRS, ["k"], buckets=99).upsert(changes, keys=changes.select("k"))
+        assert bag(load_table(spark, lake.root, "t")) == bag((k, value if k == 7 else "old") for k in range(40))
+        assert len(before - set(table.files.folders())) == rewritten
+    assert len(table.files.folders()) == 6 and len(table.rows_of(changes.select("k")).inputFiles()) == 1
+
+
+def test_buckets_are_divided_as_the_table_grows(lake, pairs, monkeypatch):
+    monkeypatch.setattr(bucketed, "BUCKET_BYTES", 300)
+    table, rows = lake.bucketed("t", PAIRS, ["k"]), [(k, "old") for k in range(40)]
+    table.replace(pairs(*rows))
+    table.upsert(pairs((0, "new")), keys=pairs((0, ""), (1, "")).select("k"))
+    assert len(table.files.partitions()) > 2 and bag(table.read()) == bag([(0, "new"), *rows[2:]])
 
 
 def test_a_bucket_can_be_emptied(lake, pairs):
@@ -147,7 +157,7 @@ CELLS = st.none() | st.text(st.sampled_from(',"\\\t\r\n #\0﻿Naé😀'), max_si
 @example([(None, None), ("", ""), ("a", "b"), ('""', "\\N"), ("None", "null"), ("007", "x" * 100_000)])
 def test_csv_reads_back_without_loss(spark, tmp_path_factory, rows):
     folder = tmp_path_factory.mktemp("csv")
-    export = CsvExport(spark, str(folder), record(a=TEXT, b=TEXT))
+    export = CsvExport(spark, str(folder), "export", record(a=TEXT, b=TEXT))
     export.replace(frame(spark, "a string, b string", rows))
     assert bag(export.read()) == bag(rows)
 
@@ -160,6 +170,15 @@ def test_csv_reads_back_without_loss(spark, tmp_path_factory, rows):
     assert bag(lines) == bag((a or "", b or "") for a, b in rows)
 
 
+def test_a_plain_reader_sees_only_the_last_complete_export(spark, tmp_path, pairs):
+    export = CsvExport(spark, str(tmp_path), "export", PAIRS)
+    export.replace(pairs((1, "a")))
+    export.replace(pairs((2, "b")))
+    with pytest.raises(Exception, match=FAILURE):
+        export.replace(failing(pairs((3, "c"))))
+    assert bag(spark.read.csv(export.path, header=True, recursiveFileLookup=True)) == bag([("2", "b")])
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark, tmp_path, pairs):
     with session_settings(
         spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}

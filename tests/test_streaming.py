@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedlake import schemas
+from feedlake.session import concurrently
+from feedlake.sinks.lake import Lake
 from feedlake.streaming.replies import (
     stream_fetch_health,
     stream_ingest_standings,
@@ -19,6 +23,14 @@ from tests.messy_tables import messy_tables
 from tests.support import arrow_table, assert_matches_sql, bag, failing_writes, files_under, reply, write_tables
 
 STREAMED = ("team_replies", "standing_replies", "standing_snapshots")
+STREAMS = (
+    stream_ingest_standings,
+    stream_upsert_teams,
+    stream_fetch_health,
+    stream_pair_branches,
+    stream_gold,
+    stream_position_changes,
+)
 
 
 @pytest.mark.parametrize(
@@ -57,21 +69,30 @@ def test_a_stream_resumes_after_a_failure_with_rows_arriving_newest_first(spark,
 def test_gold_is_published_after_each_batch_and_not_again_without_news(spark, lake, messy_dir):
     stream_gold(spark, messy_dir, output=lake.root, batches=2)
     assert len(list(Path(lake.root, "progress/gold/commits").glob("[0-9]*"))) == 2
-    assert live_gold(lake).version().progress == 1
+    assert live_gold(lake).files.version().progress == 1
 
     published = files_under(lake.path("live_gold"))
     assert_matches_sql(stream_gold(spark, messy_dir, output=lake.root), stream_gold, messy_dir)
     assert files_under(lake.path("live_gold")) == published
 
 
-def test_rows_added_to_a_single_file_table_reach_the_next_run(spark, lake, tmp_path):
-    replies = []
-    for number in (1, 2):
-        replies.append(reply(number, f'[{{"team_id": {number}}}]'))
-        data_dir = write_tables(tmp_path / "data", standing_replies=replies)
-        assert_matches_sql(
-            stream_ingest_standings(spark, data_dir, output=lake.root), stream_ingest_standings, data_dir
-        )
+@pytest.mark.parametrize("stored_as", ["file", "published table"])
+def test_rows_added_at_or_before_the_last_arrival_time_reach_the_next_run(spark, tmp_path, stored_as):
+    tables, source = messy_tables(seed=2), Lake(spark, str(tmp_path / "data"))
+    newest_first = {name: arrow_table(name, tables[name]).sort_by([("stored_at", "descending")]) for name in STREAMED}
+    source.publish("raw_teams", spark.createDataFrame(arrow_table("raw_teams", tables["raw_teams"])))
+    for second_half in (False, True):
+        for name, rows in newest_first.items():
+            half = len(rows) // 2
+            if stored_as == "file":
+                pq.write_table(rows if second_half else rows[:half], source.path(f"{name}.parquet"))
+            else:
+                added = rows[half:] if second_half else rows[:half]
+                source.table(name).append(spark.createDataFrame(added, schemas.TABLES[name]))
+        runs = [partial(job, spark, source.root, output=str(tmp_path / job.__name__), batches=1) for job in STREAMS]
+        results = concurrently(spark, *runs)
+    for job, result in zip(STREAMS, results):
+        assert_matches_sql(result, job, write_tables(tmp_path / "whole", **tables))
 
 
 def test_unusable_replies_and_elements_go_to_the_reject_folder_once(spark, lake, tmp_path):
