@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.jobs import JOBS
 from feedlake.session import build_session
+from feedlake.sinks.bucketed import open_table
+from feedlake.sinks.lake import Lake
 from feedlake.sinks.table import Table
 
 PREVIEW_ROWS = 20
@@ -22,6 +24,8 @@ SHARED_OPTIONS = {
     "run_at": "the run's start in UTC; give the same time again to resume a run; default: now",
     "replies": "'live' to call the providers, or a folder with an archive; default: the reply tables",
     "allow_empty": "let a run without rows replace a filled table",
+    "rollback": "let this run replace the tables of a later run",
+    "leagues": "leagues to fetch, each as ID or ID:NAME:COUNTRY; default: the table league_requests",
 }
 VALUE_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
@@ -44,6 +48,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = add_command(chore)
         command.set_defaults(action=chore)
         command.add_argument("path", help="folder of a published Parquet table")
+    command = add_command(query)
+    command.set_defaults(action=query)
+    command.add_argument("output", help="output folder of earlier jobs")
+    command.add_argument("sql", help="a statement that names its tables, such as silver_teams")
     return parser
 
 
@@ -63,9 +71,15 @@ def run_job(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, s
         result.show(PREVIEW_ROWS)
 
 
+def query(spark: SparkSession, output: str, sql: str) -> None:
+    """Preview a SQL statement over the tables that jobs have published in a folder."""
+    Lake(spark, output).attach()
+    spark.sql(sql).show(PREVIEW_ROWS)
+
+
 def compact_table(spark: SparkSession, path: str) -> None:
     """Rewrite a table that has grown by many small loads as few large files. Stop its writer first."""
-    Table.open(spark, path).compact()
+    open_table(spark, path).compact()
 
 
 def list_superseded(spark: SparkSession, path: str) -> None:

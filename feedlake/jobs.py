@@ -55,6 +55,7 @@ from feedlake.plans.quality.tables import (
 )
 from feedlake.plans.refresh.ingestion import ingest_season_standings, ingest_teams_standings
 from feedlake.plans.refresh.layers import refresh_both_providers, refresh_layers
+from feedlake.plans.refresh.named_tables import publish_named_tables
 from feedlake.plans.reports.capacity import approx_distinct_teams, approx_hot_keys, approx_reply_quantiles
 from feedlake.plans.reports.countries import country_founding_rollup, oldest_teams
 from feedlake.plans.reports.seasons import all_time_table, league_moves, league_season_summary, league_tiers
@@ -67,6 +68,7 @@ from feedlake.plans.storage.loads import (
     sink_partitioned,
     sink_table_overwrite,
 )
+from feedlake.plans.storage.season_gaps import backfill_season_tables
 from feedlake.plans.storage.snapshots import (
     backfill_daily_snapshots,
     compact_snapshots,
@@ -88,6 +90,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ingest_season_standings,
         refresh_layers,
         refresh_both_providers,
+        publish_named_tables,
+        backfill_season_tables,
         gold_teams_standings,
         gold_clean,
         venue_table,

@@ -1,13 +1,15 @@
 """Fetch, flatten and store one run of each provider.
 
 Every step stores its result under the run's id and is skipped if that result exists. Calling a
-function again with the same run time therefore finishes what is left and never fetches twice.
+function again with the same run time therefore finishes what is left without fetching again. Only
+a run that was refused for bringing no rows stores no snapshot, and asks the provider once more.
 """
 
 from __future__ import annotations
 
 import functools
 import logging
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -23,6 +25,7 @@ from feedlake.session import concurrently
 from feedlake.sinks.archive import Archive
 from feedlake.sinks.lake import Lake
 from feedlake.sinks.snapshots import Snapshots
+from feedlake.sinks.table import Table
 from feedlake.sources import endpoints, requests
 from feedlake.sources.endpoints import Endpoint
 from feedlake.sources.fetch import OUTCOME, Transport, final_replies
@@ -42,34 +45,71 @@ class EmptyLoad(RuntimeError):
     """A run without rows would have wiped a table, which usually means that the provider is down."""
 
 
+class EarlierRun(RuntimeError):
+    """A run would have replaced the tables of a later run."""
+
+
 @dataclass(frozen=True)
 class Run:
-    """Where a run's replies come from, where its tables go, and when it started."""
+    """Where a run's replies come from, where its tables go, when it started, and whether it may undo later runs."""
 
     transport: Transport
     lake: Lake
     run_at: datetime
+    rollback: bool = False
 
     @property
     def id(self) -> str:
         return times.run_id(self.run_at)
 
+    def check_order(self) -> None:
+        if not self.rollback:
+            refuse_earlier_run(self.id, [self.lake.table(f"raw_{entity}") for entity in PROVIDER_2_ENTITIES])
+
+
+def refuse_earlier_run(run_id: str, tables: Iterable[Table]) -> None:
+    for table in tables:
+        if (loaded := table.version().progress or "") > run_id:
+            raise EarlierRun(f"{table.path} holds run {loaded}; ask for a rollback to replace it with run {run_id}")
+
+
+def refuse_empty_load(run_id: str, rows: DataFrame, table: Table) -> DataFrame:
+    """The rows, unless there are none although the table has some from another run."""
+    if table.exists() and table.version().progress != run_id and rows.isEmpty() and not table.read().isEmpty():
+        raise EmptyLoad(f"run {run_id} has no rows for {table.path}; allow an empty load to go on anyway")
+    return rows
 
-def start_run(
-    spark: SparkSession, data_dir: str, output: str | None, run_at: datetime | None, replies: str | None
-) -> Run:
-    """A run whose requests are answered as ``replies`` says.
 
-    Without it, the reply tables in ``data_dir`` answer, and with 'live' the providers do. Anything
-    else is a folder with an archive, which answers with what had been fetched by ``run_at``.
+def choose_transport(
+    spark: SparkSession, data_dir: str, replies: str | None, until: datetime | None = None
+) -> Transport:
+    """Without ``replies``, the reply tables in ``data_dir`` answer, and with 'live' the providers do.
+
+    Anything else is a folder with an archive, which answers with what had been fetched by ``until``.
     """
     if replies is None:
-        transport = NewestReplies.in_folder(spark, data_dir)
-    elif replies == "live":
-        transport = HttpsTransport(configured_providers(spark))
-    else:
-        transport = NewestReplies(Archive(Lake(spark, replies)).replies, until=run_at)
-    return Run(transport, Lake(spark, output), run_at or times.utc_now())
+        return NewestReplies.in_folder(spark, data_dir)
+    if replies == "live":
+        return HttpsTransport(configured_providers(spark))
+    return NewestReplies(Archive(Lake(spark, replies)).replies, until)
+
+
+def start_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    run_at: datetime | None,
+    replies: str | None,
+    rollback: bool = False,
+) -> Run:
+    """A run whose tables the session's SQL can read by name."""
+    transport = choose_transport(spark, data_dir, replies, run_at)
+    return Run(transport, Lake(spark, output).attach(), run_at or times.utc_now(), rollback)
+
+
+def leagues_to_fetch(spark: SparkSession, data_dir: str, leagues: Sequence[str]) -> DataFrame:
+    """The leagues that are named, or else those of the folder's request list."""
+    return requests.named_leagues(spark, leagues) if leagues else load_table(spark, data_dir, "league_requests")
 
 
 def stored_replies(lake: Lake, endpoint: Endpoint) -> Snapshots:
@@ -78,26 +118,34 @@ def stored_replies(lake: Lake, endpoint: Endpoint) -> Snapshots:
     return lake.snapshots(f"replies/{endpoint.name}", endpoint.provider, schema)
 
 
-def fetch_once(run: Run, endpoint: Endpoint, asked: DataFrame) -> DataFrame:
+def fetch_once(run: Run, endpoint: Endpoint, asked: DataFrame, again: bool = False) -> DataFrame:
     """The run's replies, fetched and stored unless that has been done. Their problems are counted in the log."""
     store = stored_replies(run.lake, endpoint)
+    if again:
+        store.rewrite(run.id, final_replies(asked, endpoint, run.transport))
     replies = store.ensure(run.id, lambda: final_replies(asked, endpoint, run.transport))
     if problems := dict(replies.dropna(subset=["problem"]).groupBy("problem").count().collect()):
         log.warning("requests of run %s without a usable reply: %s; see %s", run.id, problems, store.files.path)
     return replies
 
 
-def snapshot_provider_2(run: Run, league_requests: DataFrame) -> dict[str, DataFrame]:
-    """Fetch and flatten the tracked leagues' teams and standings, side by side, into the run's snapshots."""
-    leagues = requests.tracked_leagues(league_requests)
+def take_snapshot(
+    run: Run, store: Snapshots, first: Endpoint, load: Callable[[bool], DataFrame], protected: Table | None
+) -> DataFrame:
+    """The run's snapshot, which ``load`` makes by asking the ``first`` endpoint and perhaps further ones.
 
-    def snapshot(entity: str) -> DataFrame:
-        endpoint, layout, schema = PROVIDER_2_ENTITIES[entity]
-        store = run.lake.snapshots(entity, endpoint.provider, schema)
-        return store.ensure(run.id, lambda: flatten(documents(fetch_once(run, endpoint, leagues)), layout))
+    An empty snapshot is refused if the ``protected`` table has rows. Replies from an earlier try are
+    used if they give any rows; otherwise ``load`` is told to fetch again.
+    """
 
-    snapshots = concurrently(run.lake.spark, *[functools.partial(snapshot, entity) for entity in PROVIDER_2_ENTITIES])
-    return dict(zip(PROVIDER_2_ENTITIES, snapshots))
+    def rows() -> DataFrame:
+        resumed = run.id in stored_replies(run.lake, first).run_ids()
+        loaded = load(False)
+        if resumed and loaded.isEmpty():
+            loaded = load(True)
+        return refuse_empty_load(run.id, loaded, protected) if protected else loaded
+
+    return store.ensure(run.id, rows)
 
 
 def replace_raw_tables(
@@ -105,36 +153,50 @@ def replace_raw_tables(
 ) -> dict[str, DataFrame]:
     """Replace ``raw_<entity>`` for each load, in order. If a load would wipe its table, none is replaced."""
     tables = {entity: lake.table(f"raw_{entity}", schemas.TABLES[f"raw_{entity}"]) for entity in loads}
-    for entity, table in tables.items():
-        at_risk = table.exists() and not table.has_reached(run_id) and not allow_empty
-        if at_risk and loads[entity].isEmpty() and not table.read().isEmpty():
-            raise EmptyLoad(f"run {run_id} has no {entity}; allow an empty load to replace {table.path} anyway")
+    if not allow_empty:
+        for entity, table in tables.items():
+            refuse_empty_load(run_id, loads[entity], table)
     for entity, table in tables.items():
         table.replace(loads[entity], progress=run_id)
     return {entity: table.read() for entity, table in tables.items()}
 
 
 def ingest_provider_2(run: Run, league_requests: DataFrame, allow_empty: bool = False) -> dict[str, DataFrame]:
-    """Write the run's two snapshots and load the raw tables from them. Returns the tables by entity."""
-    return replace_raw_tables(run.lake, run.id, snapshot_provider_2(run, league_requests), allow_empty)
+    """Write the run's two snapshots, side by side, and load the raw tables from them. Returns the tables by entity."""
+    run.check_order()
+    leagues = requests.tracked_leagues(league_requests)
+
+    def snapshot(entity: str) -> DataFrame:
+        endpoint, layout, schema = PROVIDER_2_ENTITIES[entity]
+        return take_snapshot(
+            run,
+            run.lake.snapshots(entity, endpoint.provider, schema),
+            endpoint,
+            lambda again: flatten(documents(fetch_once(run, endpoint, leagues, again)), layout),
+            protected=None if allow_empty else run.lake.table(f"raw_{entity}"),
+        )
+
+    snapshots = concurrently(run.lake.spark, *[functools.partial(snapshot, entity) for entity in PROVIDER_2_ENTITIES])
+    return replace_raw_tables(run.lake, run.id, dict(zip(PROVIDER_2_ENTITIES, snapshots)), allow_empty)
 
 
-def ingest_provider_1(run: Run, league_requests: DataFrame, season: int) -> DataFrame:
+def ingest_provider_1(run: Run, league_requests: DataFrame, season: int, allow_empty: bool = True) -> DataFrame:
     """Look up the tracked leagues, fetch their tables for a season, and return the run's snapshot."""
     earlier = stored_replies(run.lake, endpoints.SEASON_TABLE)
     if run.id in earlier.run_ids() and not earlier.read(run.id).where(F.col("season") != season).isEmpty():
         raise ValueError(f"run {run.id} has fetched another season; give season {season} a run time of its own")
 
-    def standings() -> DataFrame:
-        searches = fetch_once(run, endpoints.LEAGUES, requests.league_searches(league_requests))
+    def standings(again: bool) -> DataFrame:
+        searches = fetch_once(run, endpoints.LEAGUES, requests.league_searches(league_requests), again)
         found = requests.matched_seasons(requests.search_matches(searches), [season])
-        tables = fetch_once(run, endpoints.SEASON_TABLE, requests.whole_tables(found))
+        tables = fetch_once(run, endpoints.SEASON_TABLE, requests.whole_tables(found), again)
         matched = tables.join(found, ["league_id", "season"])
         rows = flatten(documents(matched), layouts.SEASON_STANDINGS, keep=["matches"])
         # A league that matched several times is requested once but counts once per match.
         return rows.withColumn("match", F.explode(F.sequence(F.lit(1), "matches")))
 
-    return run.lake.snapshots("standings", schemas.PROVIDER_1, schemas.SEASON_STANDINGS).ensure(run.id, standings)
+    store = run.lake.snapshots("standings", schemas.PROVIDER_1, schemas.SEASON_STANDINGS)
+    return take_snapshot(run, store, endpoints.LEAGUES, standings, protected=None if allow_empty else store.files)
 
 
 def ingest_teams_standings(
@@ -144,15 +206,17 @@ def ingest_teams_standings(
     output: str | None = None,
     run_at: datetime | None = None,
     replies: str | None = None,
+    leagues: Sequence[str] = (),
     allow_empty: bool = False,
+    rollback: bool = False,
 ) -> DataFrame:
     """Ingest provider 2: add a teams and a standings snapshot, and replace both raw tables.
 
     Returns the rows of both tables, told apart by ``entity``. A league whose reply is unusable has
     no rows in this run.
     """
-    run = start_run(spark, data_dir, output, run_at, replies)
-    return union_labelled("entity", ingest_provider_2(run, load_table(spark, data_dir, "league_requests"), allow_empty))
+    run = start_run(spark, data_dir, output, run_at, replies, rollback)
+    return union_labelled("entity", ingest_provider_2(run, leagues_to_fetch(spark, data_dir, leagues), allow_empty))
 
 
 def ingest_season_standings(
@@ -162,8 +226,9 @@ def ingest_season_standings(
     output: str | None = None,
     run_at: datetime | None = None,
     replies: str | None = None,
+    leagues: Sequence[str] = (),
     season: int = CURRENT_SEASON,
 ) -> DataFrame:
     """Ingest provider 1: find each tracked league by name and country, and snapshot its table for a season."""
     run = start_run(spark, data_dir, output, run_at, replies)
-    return ingest_provider_1(run, load_table(spark, data_dir, "league_requests"), season)
+    return ingest_provider_1(run, leagues_to_fetch(spark, data_dir, leagues), season)

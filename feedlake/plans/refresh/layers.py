@@ -2,13 +2,14 @@
 
 A stage that fails is tried once more; after a second failure no later stage runs. Readers keep the
 earlier version of every table that wasn't reached. Calling the job again with the same run time
-resumes it, and does nothing if it had finished.
+resumes it, and does nothing if it had finished. An earlier run time than the tables hold is refused
+unless a rollback is asked for. Afterwards the session's SQL can read the tables by name.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,11 @@ from feedlake.plans.cleaning import CURRENT_SEASON
 from feedlake.plans.models import providers
 from feedlake.plans.models.gold import join_standings
 from feedlake.plans.models.sql_models import run_model, silver_models
-from feedlake.plans.refresh.ingestion import Run, ingest_provider_1, ingest_provider_2, start_run
+from feedlake.plans.refresh.ingestion import Run, ingest_provider_1, ingest_provider_2, leagues_to_fetch, start_run
 from feedlake.retry import retry_once
 from feedlake.session import concurrently
 from feedlake.sinks.lake import Lake
-from feedlake.sources.tables import load_table, load_tables
+from feedlake.sources.tables import load_table
 
 GOLD_TABLE = "gold_teams_standings"
 
@@ -43,11 +44,12 @@ def refresh_all(
     run: Run, league_requests: DataFrame, crosswalk: DataFrame, season: int, allow_empty: bool = False
 ) -> DataFrame:
     """Ingest both providers, combine them in silver, and publish gold from all sources. Returns gold."""
+    run.check_order()
     lake = run.lake
     seasons, raw = _stage(
         lake,
         "ingestion",
-        lambda: ingest_provider_1(run, league_requests, season),
+        lambda: ingest_provider_1(run, league_requests, season, allow_empty),
         lambda: ingest_provider_2(run, league_requests, allow_empty),
     )
     _stage(
@@ -70,11 +72,13 @@ def refresh_layers(
     output: str | None = None,
     run_at: datetime | None = None,
     replies: str | None = None,
+    leagues: Sequence[str] = (),
     allow_empty: bool = False,
+    rollback: bool = False,
 ) -> DataFrame:
     """The daily refresh: ingest provider 2, rebuild both silver tables, then publish and return gold."""
-    run = start_run(spark, data_dir, output, run_at, replies)
-    return refresh(run, load_table(spark, data_dir, "league_requests"), allow_empty)
+    run = start_run(spark, data_dir, output, run_at, replies, rollback)
+    return refresh(run, leagues_to_fetch(spark, data_dir, leagues), allow_empty)
 
 
 def refresh_both_providers(
@@ -85,11 +89,14 @@ def refresh_both_providers(
     run_at: datetime | None = None,
     replies: str | None = None,
     season: int = CURRENT_SEASON,
+    leagues: Sequence[str] = (),
     allow_empty: bool = False,
+    rollback: bool = False,
 ) -> DataFrame:
     """The full refresh: ingest both providers, union and consolidate them, and publish gold from all sources."""
-    run = start_run(spark, data_dir, output, run_at, replies)
-    return refresh_all(run, *load_tables(spark, data_dir, "league_requests", "team_crosswalk"), season, allow_empty)
+    run = start_run(spark, data_dir, output, run_at, replies, rollback)
+    crosswalk = load_table(spark, data_dir, "team_crosswalk")
+    return refresh_all(run, leagues_to_fetch(spark, data_dir, leagues), crosswalk, season, allow_empty)
 
 
 def _stage(lake: Lake, name: str, *steps: Callable) -> list:

@@ -12,11 +12,11 @@ from feedlake.functions import times
 from feedlake.operators.frames import union_labelled
 from feedlake.operators.groups import WithTotals, within_groups
 from feedlake.operators.payloads import flatten, parse_bodies
-from feedlake.plans.refresh.ingestion import replace_raw_tables
+from feedlake.plans.refresh.ingestion import refuse_earlier_run, refuse_empty_load, replace_raw_tables
 from feedlake.schemas import DATE, PROVIDER_2, TEXT, TIME, record
 from feedlake.sinks.lake import Lake
 from feedlake.sources.stored_replies import newest_good
-from feedlake.sources.tables import load_replies, load_table
+from feedlake.sources.tables import load_table
 
 DAILY_STANDINGS = record(record(run_date=DATE), schemas.STANDINGS)
 COMPACTED_STANDINGS = record(record(run_month=TEXT, run_at=TIME), schemas.STANDINGS)
@@ -31,7 +31,12 @@ def sink_parquet_snapshot(spark: SparkSession, data_dir: str, *, output: str | N
 
 
 def sink_fanout(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, run_at: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_at: datetime | None = None,
+    rollback: bool = False,
 ) -> DataFrame:
     """Reload standings from each league's last good reply into a snapshot and the raw table, parsing once.
 
@@ -39,8 +44,11 @@ def sink_fanout(
     Returns the rows of both, told apart by ``sink``.
     """
     lake, run_id = Lake(spark, output), times.run_id(run_at or times.utc_now())
-    rows = flatten(parse_bodies(newest_good(load_replies(spark, data_dir, "standing_replies"))), layouts.STANDINGS)
-    snapshot = lake.snapshots("standings", PROVIDER_2, schemas.STANDINGS).ensure(run_id, lambda: rows)
+    rows = flatten(parse_bodies(newest_good(load_table(spark, data_dir, "standing_replies"))), layouts.STANDINGS)
+    raw, store = lake.table("raw_standings"), lake.snapshots("standings", PROVIDER_2, schemas.STANDINGS)
+    if not rollback:
+        refuse_earlier_run(run_id, [raw])
+    snapshot = store.ensure(run_id, lambda: refuse_empty_load(run_id, rows, raw))
     table = replace_raw_tables(lake, run_id, {"standings": snapshot})["standings"]
     return union_labelled("sink", {"snapshot": snapshot, "table": table})
 
@@ -58,7 +66,7 @@ def backfill_daily_snapshots(
     A day holds each league's last good reply of that day's runs. All days in the range are built in
     one pass and published together, so a backfill that was stopped is simply started again.
     """
-    replies = load_replies(spark, data_dir, "standing_replies").withColumn("run_date", F.to_date("run_at"))
+    replies = load_table(spark, data_dir, "standing_replies").withColumn("run_date", F.to_date("run_at"))
     if first_day:
         replies = replies.where(F.col("run_date") >= first_day)
     if last_day:
@@ -67,9 +75,13 @@ def backfill_daily_snapshots(
 
     lake = Lake(spark, output)
     days = lake.table("daily_standings", DAILY_STANDINGS, partition_by=["run_date"])
-    days.replace_partitions(flatten(closing, layouts.STANDINGS, keep=["run_date"]))
-    if stored_days := days.partitions():
-        lake.table("raw_standings", schemas.STANDINGS).replace(days.read(stored_days[-1:]))
+    rebuilt = days.partitions_of(replies)
+    days.replace_partitions(flatten(closing, layouts.STANDINGS, keep=["run_date"]), clear=rebuilt)
+    if rebuilt:
+        # A day without rows has no folder, so the raw table remembers which day it holds.
+        raw = lake.table("raw_standings", schemas.STANDINGS)
+        last = max(*rebuilt, *days.partitions(), raw.version().properties.get("day", ""))
+        raw.replace(days.read([last]), properties={"day": last})
     return days.read()
 
 

@@ -48,3 +48,9 @@ def test_a_table_is_compacted_within_its_partitions_and_its_old_folders_are_list
     assert bag(table.read()) == rows and table.partitions() == ["day=1", "day=2"] and len(table.folders()) == 2
     cli.main(["list_superseded", table.path])
     assert sorted(capsys.readouterr().out.split()) == sorted(folders)
+
+
+def test_sql_reads_the_tables_of_an_output_folder(spark, lake, capsys):
+    lake.publish("notes", frame(spark, "note string", [("hello",)]))
+    cli.main(["query", lake.root, "SELECT upper(note) FROM notes"])
+    assert "HELLO" in capsys.readouterr().out

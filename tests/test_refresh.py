@@ -8,10 +8,12 @@ from pathlib import Path
 import pytest
 
 from feedlake import schemas
+from feedlake.jobs import JOBS
 from feedlake.plans.models import providers
 from feedlake.plans.models.gold import gold_clean
 from feedlake.plans.models.sql_models import Model, ctas_replace, run_models, silver_teams, sql_model
 from feedlake.plans.refresh.ingestion import (
+    EarlierRun,
     EmptyLoad,
     Run,
     ingest_provider_2,
@@ -20,6 +22,8 @@ from feedlake.plans.refresh.ingestion import (
 )
 from feedlake.plans.refresh.layers import GOLD_TABLE, refresh, refresh_both_providers, refresh_layers
 from feedlake.plans.storage.archive import raw_archive
+from feedlake.plans.storage.snapshots import sink_fanout
+from feedlake.sinks.lake import Lake
 from feedlake.sinks.table import TableNotFound
 from feedlake.sources.stored_replies import NewestReplies
 from feedlake.sources.tables import load_table
@@ -142,12 +146,63 @@ def test_a_stopped_refresh_leaves_complete_tables_and_resumes_without_fetching(s
     transport, requests = CountingReplies(tuesday), load_table(spark, tuesday, "league_requests")
     assert tuples(refresh(Run(transport, lake, at(DAY)), requests)) == gold_of("Alder FC", "1")
     finished = files_under(lake.root)
-    for run_at in (at(DAY), START):
-        assert tuples(refresh(Run(transport, lake, run_at), requests)) == gold_of("Alder FC", "1")
+    assert tuples(refresh(Run(transport, lake, at(DAY)), requests)) == gold_of("Alder FC", "1")
     assert transport.asked == [] and files_under(lake.root) == finished
     assert lake.snapshots("teams", "API2", schemas.TEAMS).history().count() == 2
 
 
+@pytest.mark.parametrize("job", [ingest_teams_standings, refresh_layers, refresh_both_providers, sink_fanout])
+def test_an_earlier_run_is_refused_unless_it_is_a_rollback(spark, lake, monday, tuesday, job):
+    job(spark, tuesday, output=lake.root, run_at=at(DAY))
+    before = files_under(lake.root)
+    with pytest.raises(EarlierRun):
+        job(spark, monday, output=lake.root, run_at=START)
+    assert files_under(lake.root) == before
+    positions = {row[-1] for row in tuples(job(spark, monday, output=lake.root, run_at=START, rollback=True))}
+    assert "2" in positions and "1" not in positions
+
+
+@pytest.mark.parametrize("table, down", [("raw_standings", "standing_replies"), ("standings/API1", "league_replies")])
+def test_a_run_that_met_an_outage_changes_no_gold_and_succeeds_later(spark, lake, monday, tuesday, table, down):
+    before = bag(refresh_both_providers(spark, monday, output=lake.root, run_at=START))
+    tables = {name: load_table(spark, tuesday, name).toArrow().to_pylist() for name in schemas.TABLES}
+    outage = write_tables(Path(tuesday + "-outage"), **tables | {down: [r | {"status": 503} for r in tables[down]]})
+    with pytest.raises(EmptyLoad, match=table):
+        refresh_both_providers(spark, outage, output=lake.root, run_at=at(DAY))
+    assert bag(spark.sql("SELECT * FROM gold_all_providers")) == before
+
+    gold = refresh_both_providers(spark, tuesday, output=lake.root, run_at=at(DAY))
+    assert bag(row[-3:] for row in tuples(gold)) == bag([("API2", "1", "1"), ("API1", "39", "3")])
+
+
+def test_sql_and_the_analytics_read_what_two_refreshes_published(spark, lake, monday, tuesday):
+    for data_dir, run_at, name in [(monday, START, "Alder"), (tuesday, at(DAY), "Alder FC")]:
+        refresh_both_providers(spark, data_dir, output=lake.root, run_at=run_at)
+        assert tuples(spark.sql("SELECT team_name FROM raw_teams")) == [(name,)]
+    later = Lake(spark.newSession(), lake.root).attach().spark
+    history = later.sql("SELECT team_name, run_at FROM team_snapshots")
+    assert bag(history) == bag([("Alder", START), ("Alder FC", at(DAY))])
+    assert later.table("season_standings").count() == 4
+
+    rows = {"team_history": 2, "snapshot_changes": 1, "all_time_table": 0, "union_teams": 3, "league_freshness": 4}
+    assert {name: JOBS[name](spark, lake.root).count() for name in rows} == rows
+
+    Lake(spark).attach()
+    assert not spark.catalog.tableExists("silver_teams")
+
+
+def test_a_league_can_be_named_without_a_request_list(spark, monday):
+    Path(monday, "league_requests.parquet").write_text("not a table")
+    assert tuples(refresh_layers(spark, monday, leagues=["1"])) == gold_of("Alder", "2")
+    assert ingest_season_standings(spark, monday, leagues=["1:Top:Norland"]).count() == 4
+
+
+def test_a_model_reads_the_sessions_named_tables(spark, lake, monday):
+    spark.range(3).createOrReplaceTempView("numbers")
+    model = Model("both", "SELECT * FROM IDENTIFIER(:n) JOIN numbers USING (id)", {"n": "numbers"})
+    assert run_models([model], lake, monday).first().row_count == 3
+
+
 def test_the_output_of_a_refresh_is_a_data_folder(spark, lake, monday):
     refresh_layers(spark, monday, output=lake.root)
     assert tuples(gold_clean(spark, lake.root)) == [("7", "Alder", None, None, "1", 2)]
@@ -217,7 +272,7 @@ def test_a_model_is_retried_and_feeds_the_next(spark, lake, monday):
     with failing_writes("ids"):
         assert tuples(run_models(CHAINED_MODELS, lake, monday)) == [(1, "ids", 2, 1, True), (2, "total", 1, 2, True)]
     assert tuples(lake.table("total").read()) == [(30, "{a}")]
-    assert spark.catalog.listTables() == []
+    assert spark.catalog.listTables(pattern="feedlake_*") == []
 
 
 def test_a_model_that_fails_twice_stops_the_rest(lake, monday):

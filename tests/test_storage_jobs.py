@@ -30,6 +30,7 @@ from feedlake.plans.storage.loads import (
     sink_partitioned,
     sink_table_overwrite,
 )
+from feedlake.plans.storage.season_gaps import backfill_season_tables
 from feedlake.plans.storage.snapshots import backfill_daily_snapshots, compact_snapshots, last_run_of_each_day
 from feedlake.sources.tables import load_table
 from tests.support import (
@@ -60,7 +61,7 @@ def standings(*rows: tuple) -> str:
         (incremental_current_standings, "last_positions", 1),
         (backfill_daily_snapshots, "raw_standings", 0),
         (compact_snapshots, "compacted_standings", 0),
-        (export_gold_csv, "gold_csv", 0),
+        (backfill_season_tables, "season_standings", 1),
     ],
 )
 def test_stopping_and_repeating_give_the_result_of_one_run(spark, lake, messy_dir, job, table, writes_before):
@@ -128,6 +129,44 @@ def test_an_incremental_load_reads_only_new_rows_and_keeps_newer_positions(spark
     assert bag(table.read()) == bag([("1", "a", 3, at(0), at(10)), ("1", "b", 1, at(10), at(10))])
 
 
+def test_a_row_stored_at_the_mark_is_loaded_without_a_later_one(spark, lake, tmp_path):
+    rows = []
+    for team in "ab":
+        rows.append(("1", team, "1", START, START))
+        data_dir = write_tables(tmp_path / "data", standing_snapshots=rows)
+        assert incremental_current_standings(spark, data_dir, output=lake.root).count() == len(rows)
+
+
+def test_a_day_with_only_empty_replies_keeps_no_earlier_rows(spark, lake, tmp_path):
+    first_day = reply(1, standings(("1", "a", "1")))
+    for body, days, raw in [(standings(("1", "b", "1")), 2, 1), ("[]", 1, 0)]:
+        data_dir = write_tables(tmp_path / "data", standing_replies=[first_day, reply(2, body, run_at=at(24 * 60))])
+        for last_day in (None, START.date()):
+            assert backfill_daily_snapshots(spark, data_dir, output=lake.root, last_day=last_day).count() == days
+            assert lake.table("raw_standings").read().count() == raw
+
+
+def test_a_second_export_takes_the_place_of_the_first(spark, lake, messy_dir):
+    for _ in range(2):
+        assert_matches_sql(export_gold_csv(spark, messy_dir, output=lake.root), export_gold_csv, messy_dir)
+
+
+def test_season_tables_with_a_bad_page_are_held_back_and_reported(spark, lake, tmp_path):
+    page = json.dumps({"response": [{"table": [{"rank": 1}]}]})
+    answers = [(1, 1, page), (1, 2, page), (2, 1, page), (2, 2, "{}"), (3, 1, page), (4, 1, page), (4, 2, page)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        season_standings=[{"league_id": 4, "season": 2011}],
+        season_requests=[(league, 2011, 2) for league in (1, 2, 3, 4)],
+        season_replies=[reply(i, body, league_id=n, season=2011, page=p) for i, (n, p, body) in enumerate(answers)],
+    )
+    history = backfill_season_tables(spark, data_dir, output=lake.root)
+    assert bag(history.select("league_id", "backfilled")) == bag([(4, False), (1, True), (1, True)])
+    assert bag(lake.table("season_pages_held_back").read().select("league_id", "page", "problem")) == bag(
+        [(2, 2, "no_response_array"), (3, 2, "unanswered")]
+    )
+
+
 def test_rebuilding_a_day_changes_no_other_and_leaves_the_last_day_loaded(spark, lake, messy_dir):
     days = bag(backfill_daily_snapshots(spark, messy_dir, output=lake.root))
     folders, day = set(lake.table("daily_standings").folders()), date(2023, 3, 11)
