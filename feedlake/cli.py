@@ -7,7 +7,7 @@ import functools
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ SHARED_OPTIONS = {
 VALUE_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Iterable[Callable] = JOBS.values()) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedlake", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
@@ -38,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(function)
         return commands.add_parser(function.__name__, help=description.splitlines()[0], description=description)
 
-    for job in JOBS.values():
+    for job in jobs:
         command = add_command(job)
         command.set_defaults(action=functools.partial(run_job, job))
         command.add_argument("data_dir", help="folder with the tables that the job reads")
@@ -55,8 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Iterable[Callable] = JOBS.values()) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     name, action = options.pop("command"), options.pop("action")
