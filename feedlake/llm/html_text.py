@@ -11,6 +11,7 @@ as page furniture count as links, and are never selected.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -19,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.columns import restore, set_aside
-from feedlake.llm.html_tree import BLOCKS, PARAGRAPHS, Element, parse
+from feedlake.llm.html_tree import BLOCKS, Element, parse
 from feedlake.llm.tasks import per_portion, prepare_tasks
 
-# These belong to a list or table, and are no article by themselves.
-FRAGMENTS = frozenset("dl ol table tbody tfoot thead tr ul".split())
+# These are part of the prose around them, and no article by themselves.
+FRAGMENTS = frozenset("dl figure ol table tbody tfoot thead ul".split())
 # Without a class, these lay out a page, and two of them side by side needn't belong together.
-LAYOUT_CELLS = frozenset((tag, "") for tag in ("div", "table", "td", "tr"))
+LAYOUT_CELLS = frozenset((tag, "") for tag in ("div", "td", "tr"))
+# An element that holds the headline is preferred to a denser one, such as a long thread, up to this factor.
+HEADLINE_WEIGHT = 3
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -51,13 +54,22 @@ def main_text(html: str) -> str:
     eligible = [e for e in elements if not e.furniture and e.is_container and e.chars > e.furniture_chars]
     if not eligible:
         return ""
-    # Where the page says which part is its article, the search keeps to that part.
-    declared = [e for e in eligible if e.landmark and e.chars > e.link_chars]
-    densest = max(declared or eligible, key=lambda element: element.density_sum)
+    densest = max(_search_area(eligible), key=_standing)
     threshold = min(element.density for element in densest.lineage())
     return "\n".join(_blocks(_whole_article(densest, threshold), threshold))
 
 
+def _search_area(eligible: list[Element]) -> list[Element]:
+    """Where the page declares a titled article, or else a main part, the search keeps to that."""
+    prose = [element for element in eligible if element.chars > element.link_chars]
+    return [e for e in prose if e.article and e.article.has_title] or [e for e in prose if e.in_main] or eligible
+
+
+def _standing(element: Element) -> float:
+    headed = element.tag == "article" or any(e.tag == "h1" and not e.link_chars for e in element.elements())
+    return element.density_sum * (HEADLINE_WEIGHT if headed and element.parent else 1)
+
+
 def _measure(elements: list[Element]) -> None:
     """Count characters and tags from the leaves upwards, then work out densities and their sums."""
     for element in reversed(elements):
@@ -91,31 +103,38 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
     return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(link_tags, 1), base)
 
 
-def _whole_article(densest: Element, threshold: float) -> Element:
+def _whole_article(densest: Element, threshold: float) -> list[Element | str]:
     """Widen the densest element to the article of which it is one section."""
-    article = densest
-    for part in densest.lineage():
-        if part.tag == "article":
-            return part
-        if part.tag == "main" or not part.parent:
+    if densest.article:
+        return densest.article.children
+    selected = densest.children
+    for part, parent in itertools.pairwise(densest.lineage()):
+        content = [i for i, child in enumerate(parent.children) if _has_prose(child)]
+        joined = [i for i in content if _continues(part, parent.children[i], threshold)]
+        if part.tag == "main" or not joined:
+            break
+        if len(joined) > 1:
+            selected = parent.children[joined[0] : joined[-1] + 1]
+        if (joined[0], joined[-1]) != (content[0], content[-1]):
             break
-        is_fragment = part is article and part.tag in FRAGMENTS
-        if is_fragment or any(_continues(part, other, threshold) for other in part.parent.elements()):
-            article = part.parent
-    return article
-
-
-def _continues(part: Element, other: Element, threshold: float) -> bool:
-    """Whether an element beside a part of the article is its title, more of its prose, or another such part."""
-    if other is part or other.furniture:
-        return False
-    if other.tag in PARAGRAPHS:
-        return part.parent.tag != "body" and (other.tag == "h1" or other.density >= threshold)
+    return selected
+
+
+def _has_prose(child: Element | str) -> bool:
+    return bool(child.strip()) if isinstance(child, str) else child.chars > 2 * child.link_chars - child.furniture_chars
+
+
+def _continues(part: Element, other: Element | str, threshold: float) -> bool:
+    """Whether something beside a part of the article is its title, more of its prose, or another such part."""
+    if other is part:
+        return True
+    if isinstance(other, str) or not other.is_container or other.tag in FRAGMENTS or other.tag == "header":
+        return part.parent.tag != "body" or part.tag in FRAGMENTS
     return other.kind == part.kind and part.kind not in LAYOUT_CELLS and other.density >= threshold
 
 
-def _blocks(article: Element, threshold: float) -> Iterator[str]:
-    pending: list[Element | str | None] = [None, *reversed(article.children)]
+def _blocks(article: list[Element | str], threshold: float) -> Iterator[str]:
+    pending: list[Element | str | None] = [None, *reversed(article)]
     parts: list[str] = []
     while pending:
         item = pending.pop()

@@ -37,7 +37,7 @@ FURNITURE_WORDS = frozenset(
     copyright disclaimer foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup
     promo related replies reply share sharing side sidebar social sponsor sponsored subscribe toolbar topbar""".split()
 )
-# These are furniture except within an article, where they hold its title.
+# These are furniture except where they hold the title of the article.
 HEADER_WORDS = frozenset({"head", "header"})
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -56,11 +56,15 @@ class Element:
         self.is_container = tag in CONTAINERS or "-" in tag
         self.is_link = tag == "a" and "href" in attributes
         self.in_link = self.is_link or bool(parent and parent.in_link)
-        declares_article = tag in ("article", "main") or attributes.get("role") == "main"
-        self.landmark = declares_article or bool(parent and parent.landmark)
+        self.article = parent and parent.article or (self if tag == "article" else None)
+        self.in_main = "main" in (tag, attributes.get("role")) or bool(parent and parent.in_main)
         self.hidden = _is_hidden(tag, attributes) or bool(parent and parent.hidden)
-        self.furniture = _is_furniture(tag, attributes, self.landmark)
-        self.has_title = tag in ("h1", "main")
+        names = _names(tag, attributes)
+        self.is_header = bool(names & HEADER_WORDS)
+        # The standard has reader comments be articles within the article.
+        self.furniture = bool(names & FURNITURE_WORDS) or tag == "article" and self.article is not self
+        self.furniture |= tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES
+        self.has_title, self.has_paragraphs = tag in ("h1", "main"), False
         self.own_chars = self.chars = self.link_chars = self.furniture_chars = self.tags = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
@@ -86,10 +90,9 @@ def parse(html: str) -> list[Element]:
         if element.parent:
             element.parent.chars += element.chars
             element.parent.has_title |= element.has_title
+            element.parent.has_paragraphs |= element.tag == "p"
     for element in others:
-        # A form around the whole page, or a class like "with-sidebar", doesn't make the article furniture.
-        wraps_page = element.has_title and 2 * element.chars > body.chars and element.tag != "header"
-        element.furniture = element.parent.furniture or element.furniture and not wraps_page
+        element.furniture = element.parent.furniture or _is_furniture(element, body)
     return elements
 
 
@@ -97,15 +100,20 @@ def _is_hidden(tag: str, attributes: Mapping[str, str | None]) -> bool:
     return tag in INVISIBLE or "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
 
 
-def _is_furniture(tag: str, attributes: Mapping[str, str | None], in_article: bool) -> bool:
-    if tag in FURNITURE_TAGS or tag == "header" and not in_article or attributes.get("role") in FURNITURE_ROLES:
-        return True
+def _names(tag: str, attributes: Mapping[str, str | None]) -> set[str]:
+    """A block's tag and the words of its class and id. The id of a heading is left out, as it repeats the text."""
     if not attributes or tag not in BLOCKS:
-        return False
-    # The id of a heading is usually made from its text.
-    names = f"{attributes.get('class') or ''} {tag in CONTAINERS and attributes.get('id') or ''}"
-    words = {word.lower() for word in NAME_WORD.findall(names)}
-    return bool(words & FURNITURE_WORDS or words & HEADER_WORDS and not in_article)
+        return {tag}
+    names = f"{tag} {attributes.get('class') or ''} {tag in CONTAINERS and attributes.get('id') or ''}"
+    return {word.lower() for word in NAME_WORD.findall(names)}
+
+
+def _is_furniture(element: Element, body: Element) -> bool:
+    if element.furniture:
+        # A form around the whole page, or a class like "with-sidebar", doesn't make the article furniture.
+        return not (element.has_title and (element.tag in ("article", "main") or 2 * element.chars > body.chars))
+    beside_prose = element.has_title and element.parent is not body and element.parent.has_paragraphs
+    return element.is_header and not (element.article or element.in_main and element.has_title or beside_prose)
 
 
 class _TreeBuilder(HTMLParser):

@@ -66,10 +66,13 @@ def jaccard_join(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row of each class of ``jaccard_join``, which takes the options: that with the least id, unchanged."""
+    """One row of each class of ``jaccard_join``, which takes the options: that with the least id, unchanged.
+
+    Rows without an id are in no class, and all stay.
+    """
     firsts = jaccard_join(docs, **options).where("doc_id = class_id").select(F.col("doc_id").alias("id"))
     rows = _one_row_per_id(set_aside(docs, id=F.col("doc_id").cast("long"), lot=F.xxhash64("text")), lot="lot")
-    return restore(rows.join(firsts, "id", "left_semi"), docs)
+    return restore(rows.join(firsts, "id", "left_semi"), docs).union(docs.where("doc_id IS NULL"))
 
 
 def _one_row_per_id(rows: DataFrame, lot: str = "xxhash64(text)") -> DataFrame:

@@ -44,7 +44,8 @@ def cross_entropy_difference(
     ``target`` lists the doc_ids of the wanted kind of text. Tokens are the words of the whole ``text``
     and the end mark, so a null or empty text has one. Losses are in bits per token, and the score is
     the first less the second: the lower, the more like the target. ``weight`` is the share that an
-    order has against all lower ones, wherever its context has been seen.
+    order has against all lower ones, wherever its context has been seen. The background model
+    learns a text from its copies, so remove those first.
 
     Repeated rows are counted and scored as separate documents. A null id is never in the target, an
     empty target makes its model uniform, and other columns are ignored.
@@ -144,7 +145,7 @@ class _Models:
         """The losses of a block's documents, given the totals for all its questions."""
         block, answers = _Block(rows), answers.sort_by("shard")
         probabilities = {model: np.full(len(block.tokens), 1 / self.vocabulary) for model in MODELS}
-        contexts = {}
+        contexts, at_start = {}, {}
         for n, (_, which) in enumerate(block.ngrams(self.order)):
             totals = answers.filter(pc.equal(answers["n"], n))
             own = _times_in_document(block.owners, which)
@@ -156,8 +157,8 @@ class _Models:
                 contexts[model] = np.roll(counts, 1)
                 # As many documents start as end, and a document's last token is its end mark.
                 if n < 2:
-                    contexts[model, "start"] = counts[block.bounds[1:] - 1]
-                contexts[model][block.bounds[:-1]] = contexts[model, "start"]
+                    at_start[model] = counts[block.bounds[1:] - 1]
+                contexts[model][block.bounds[:-1]] = at_start[model]
         losses = {
             f"{model}_loss": np.bincount(block.owners, -np.log2(probabilities[model]), len(block.ids)) / block.lengths
             for model in MODELS

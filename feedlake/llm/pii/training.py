@@ -19,7 +19,7 @@ from feedlake.operators.flat_map import Record, flat_map
 from feedlake.operators.frames import spread
 
 MAX_CANDIDATES = 40_000
-EXAMPLE_TEXTS, VALUES_PER_EXAMPLE = 500, 24
+EXAMPLE_TEXTS, VALUES_PER_EXAMPLE, PROSE_CHARS = 500, 24, 2000
 # One text in this many is held out to calibrate the scores and choose the thresholds.
 FOLDS = 4
 
@@ -60,14 +60,16 @@ def fit_span_model(labelled: DataFrame, precision: float = 0.98, max_candidates:
     return SpanModel(trees, slope, offset, thresholds)
 
 
-def made_up_labels(docs: DataFrame, text: str = "text", texts: int = EXAMPLE_TEXTS) -> DataFrame:
+def made_up_labels(
+    docs: DataFrame, text: str = "text", texts: int = EXAMPLE_TEXTS, prose_chars: int = PROSE_CHARS
+) -> DataFrame:
     """``texts`` labelled rows for ``fit_span_model``, set in the prose of as many documents, chosen by hash.
 
-    If there are fewer documents, or none, the remaining rows hold their values between filler words.
+    Each of those lends the words of up to ``prose_chars`` characters. If there are fewer documents, or
+    none, the remaining rows hold their values between filler words.
     """
     spark = prepare_tasks(docs.sparkSession)
-    # The examples need only a few hundred words of a document to stand between.
-    prose = docs.select(F.xxhash64(text).alias("seed"), F.left(text, F.lit(2000)).alias("prose"))
+    prose = docs.select(F.xxhash64(text).alias("seed"), F.left(text, F.lit(prose_chars)).alias("prose"))
     filler = spark.range(texts).select(F.col("id").alias("seed"), F.lit(None).alias("prose"))
     chosen = prose.dropna().union(filler).orderBy(F.isnull("prose"), "seed").limit(texts)
     numbered = chosen.agg(F.sort_array(F.collect_list(F.struct("seed", "prose")))["prose"].alias("all"))

@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm import mixing, quality, sharding, unigram
+from feedlake.llm.fingerprints import fingerprint
 from feedlake.llm.html_text import extract_text
 from feedlake.llm.jaccard.join import jaccard_join
 from feedlake.llm.lm_scoring import cross_entropy_difference
 from feedlake.llm.pii.redaction import find_personal_data
 from feedlake.llm.pii.training import fit_span_model, made_up_labels
 from feedlake.llm.text_signals import measure
+from feedlake.llm.url_filter import filter_urls
 from feedlake.scratch import materialize, scratch_dir
 from feedlake.sources.tables import load_table
 
@@ -33,7 +35,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
-def sharded_documents(spark: SparkSession, data_dir: str, output: str | None = None, shards: int = SHARDS) -> DataFrame:
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Merkle tree and its root, to be stored and compared with a later version."""
+    return fingerprint(_texts(spark, data_dir)).drop("text")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str, *, blocklist: str = "blocklist") -> DataFrame:
+    """Whether each page is allowed, or blocked because a table's ``url`` column lists it in some spelling."""
+    pages = load_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, load_table(spark, data_dir, blocklist))
+
+
+def sharded_documents(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, shards: int = SHARDS
+) -> DataFrame:
     """Write the documents to one folder per shard, and return them as read back with their slot and shard."""
     assigned = sharding.assign_shards(load_table(spark, data_dir, "documents"), shards)
     return sharding.write_shards(assigned, output or scratch_dir(spark, "shards"))
@@ -67,7 +82,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_entropy_difference(_texts(spark, data_dir), wanted)
 
 
-def document_tokens(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+def document_tokens(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives the text back."""
     return unigram.encode(_texts(spark, data_dir), load_tokenizer(model_file), verify=True).drop("text")
 

@@ -55,7 +55,8 @@ def test_an_edit_is_located_and_leaves_the_other_branches_alone(spark):
 
 def test_likeness_is_the_weight_of_the_common_paragraphs(spark):
     chance = random.Random(3)
-    texts = ["\n".join(chance.choices(["", "a", "bb", "😀😀😀", "dddd", "e e"], k=chance.randrange(25))) for _ in range(150)]
+    paragraphs = ["", "a", "bb", "😀😀😀", "dddd", "e e"]
+    texts = ["\n".join(chance.choices(paragraphs, k=chance.randrange(25))) for _ in range(150)]
     pairs = [*zip(texts, texts[1:]), (None, ""), (None, "a"), (ODD_TEXTS[-1], ODD_TEXTS[-1][:500_000])]
     for i, row in compared(spark, pairs).items():
         a, b = (Counter((text or "").split("\n")) for text in pairs[i])

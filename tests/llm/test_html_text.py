@@ -23,7 +23,11 @@ REMARKS = f'<div><a href="/u">reader</a> <i>today</i><p>{D}</p></div>'
     "page",
     [
         BODY,
-        f"<title>T</title><header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><footer>{D}</footer>",
+        f"<title>T</title><header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><footer>{D}",
+        f"<div><div>{LINKS}</div><div>{D}</div><div><div>{BODY}</div><div>{REMARKS * 12}</div></div><p>{E}</p></div>",
+        f"<main><article>{BODY}<article>{D}</article></article><div>{REMARKS * 30}</div></main>",
+        f"<div>{BODY}</div><div><article><a href=/>More</a><p>{D}</article></div>",
+        f"{LINKS}<div><header><h1>Title</h1></header><p>{A}<p>Short.<ul><li>{B}<li>{C}</ul></div>",
         f"<div>{LINKS}</div><div>We use cookies.</div><div>{BODY}</div><div>{REMARKS * 2}</div><div>{LINKS}</div>",
         f"<table><tr><td>{LINKS}<td>{BODY}<td>Buy now!</table>",
         f'<form><div class="with-sidebar"><div>{BODY}</div><div id="sideBar">{D} {E}</div></div></form>',
@@ -57,7 +61,7 @@ def test_links_lower_the_density():
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("< > </ /> <! <![ <!-- --> <? & &# ; ' = a p li td nav script x 9 href".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>&;'= apx9", *"</ /> <! <![ <!-- --> <? &# li td nav script href".split()])))
 def test_broken_markup_never_fails(parts):
     assert all(line and line == " ".join(line.split()) for line in main_text("".join(parts)).splitlines())
 

@@ -73,5 +73,5 @@ def test_one_row_of_each_class_stays(spark):
     a, b = prose(1), prose(2)
     rows = [(7, a), (-3, reworded(a, 1, 1)), (2**62, b), (2**62, b), (None, prose(3)), (4, None), (5, "")]
     docs = with_clashes(frame(spark, "doc_id long, text string", rows), "id", "rank", "lot", "class_id")
-    assert bag(drop_near_duplicates(docs)) == bag(tuples(docs)[i] for i in (1, 2, 5))
+    assert bag(drop_near_duplicates(docs)) == bag(tuples(docs)[i] for i in (1, 2, 4, 5))
     assert drop_near_duplicates(docs.limit(0)).count() == 0

@@ -15,10 +15,10 @@ from tests.support import bag, frame, tuples
 
 
 def greatest_lag(order: list, weights: dict) -> Fraction:
-    given_so_far, lag = Counter(), Fraction(0)
+    given_so_far, lag, total = Counter(), Fraction(0), sum(weights.values())
     for length, source in enumerate(order, start=1):
         given_so_far[source] += 1
-        lag = max(lag, *(abs(given_so_far[s] - Fraction(w * length, sum(weights.values()))) for s, w in weights.items()))
+        lag = max(lag, *(abs(given_so_far[s] - Fraction(w * length, total)) for s, w in weights.items()))
     return lag
 
 

@@ -17,7 +17,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def test_each_stage_works_on_what_the_last_one_kept(spark):
     texts = {i: prose(i + 1) for i in range(200)} | {200: ODD_TEXTS[-1], 201: f"{prose(999)} Mail jo@example.com now."}
     unwanted = {300: None, 301: "", 302: "spam " * 99, 303: texts[0], 304: reworded(texts[1], 1, 1)}
-    rows = [(i, text, None, "hot" if i < 160 else [None, "a", "b"][i % 3], None) for i, text in (texts | unwanted).items()]
+    sources = ["hot"] * 160 + [None, "a", "b"] * 50
+    rows = [(i, text, None, sources[i], None) for i, text in (texts | unwanted).items()]
     docs = with_clashes(frame(spark, DOCUMENTS, [*rows, rows[5]]), "kept", "position", "row", "id")
 
     results, columns = {}, docs.columns
