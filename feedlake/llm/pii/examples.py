@@ -9,8 +9,8 @@ from __future__ import annotations
 import random
 import string
 
-from feedlake.llm.pii.features import CUES, IMPERSONAL_CUES, KEY_PREFIXES, iban_remainder
-from feedlake.llm.pii.spans import DIGITS, Span, passes_luhn
+from feedlake.llm.pii.features import CUES, IMPERSONAL_CUES, iban_remainder
+from feedlake.llm.pii.spans import DIGITS, KEY_PREFIXES, Span, passes_luhn
 
 ALPHABETS = {
     "9": string.digits,
@@ -35,7 +35,7 @@ EVIDENT = {
     ],
     "iban": ["DE99 9999 9999 9999 9999 99", "GB99AAAA99999999999999", "ES99 9999 9999 9999 9999 9999"],
     "ssn": ["189-89-8999", "489-89-8999"],
-    "secret": ["X" * 15 + "9", "9" + "A" * 15, "x" * 35 + "9", "x" * 23 + "9"],
+    "secret": ["X" * 16, "A" * 16, "x" * 36, "x" * 24],
 }
 # Formats that are personal only after a word that says so.
 AMBIGUOUS = {

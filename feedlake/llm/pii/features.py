@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from feedlake.llm.pii.spans import DIGITS, KINDS, Span, digits_of, passes_luhn
+from feedlake.llm.pii.spans import DIGITS, KEY_PREFIXES, KINDS, Span, digits_of, passes_luhn
 
 CONTEXT_CHARS = 48
 # No candidate's format shows later than this. Its length is a feature of its own.
@@ -27,8 +27,6 @@ CUES = {
 # Words that announce numbers and codes which identify things and not people.
 IMPERSONAL_CUES = """order invoice serial sku isbn version build commit sha checksum ticket tracking total population
     model timestamp bestellung rechnung commande facture pedido factura""".split()
-# How the access keys of well-known services begin.
-KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "sk-", "sk_live_", "xoxb-", "xoxp-")
 
 LETTERS = re.compile(r"[^\W\d_]+")
 NUMBER_BEFORE = re.compile(r"([0-9]+)([ ().-]{1,2})\Z")

@@ -25,6 +25,9 @@ DIGIT_SHAPES = {"card": (13, 19, 5), "phone": (7, 15, 6), "ssn": (9, 9, 3)}
 
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 SPELLED_DOMAIN = re.compile(rf"(?:[\[(]at[\])] ?| at | @ )[a-z0-9-]{{1,63}}+(?:{_DOT}[a-z0-9-]{{2,63}}+){{1,4}}", re.I)
+# How the access keys of well-known services begin.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "sk-", "sk_live_", "xoxb-", "xoxp-")
+KEY_WITHOUT_DIGITS = re.compile(rf"(?<![\w-])(?:{'|'.join(KEY_PREFIXES)})[A-Za-z]{{16,}}+(?![\w-])")
 # These are looked for only in the lines that hold a digit.
 CODE_PATTERNS = {
     "ip": re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}\b"),
@@ -66,6 +69,8 @@ def candidate_spans(text: str) -> Iterator[Span]:
     """Whatever could be personal data by its shape. Most candidates aren't, and many overlap."""
     if "at]" in text or "at)" in text or " dot " in text or " @ " in text:
         yield from _emails(text, SPELLED_DOMAIN, gap=" ")
+    if any(prefix in text for prefix in KEY_PREFIXES):
+        yield from (Span("secret", *found.span()) for found in KEY_WITHOUT_DIGITS.finditer(text))
     for start, end in _numeric_stretches(text):
         yield from _digit_groups(text, start, end)
     line_end = 0
