@@ -35,10 +35,18 @@ def within_groups(
         summary = part.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
         return part.join(F.broadcast(summary), keys)
 
+    ordinary, hot = split_groups(rows, keys, hot_key_rows)
+    result = compute(ordinary, totals_in_place)
+    return result if hot is None else result.unionByName(compute(hot, totals_by_broadcast))
+
+
+def split_groups(
+    rows: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary groups, each brought together, and the rows of the hot groups if there are any."""
     found = hot_keys(rows.groupBy(*keys).count(), hot_key_rows).select(*keys)
     listed = found.toArrow()
     if not listed.num_rows:
-        return compute(rows.repartition(*keys), totals_in_place)
+        return rows.repartition(*keys), None
     hot = F.broadcast(rows.sparkSession.createDataFrame(listed, found.schema))
-    ordinary = compute(rows.join(hot, keys, "left_anti").repartition(*keys), totals_in_place)
-    return ordinary.unionByName(compute(rows.join(hot, keys, "left_semi"), totals_by_broadcast))
+    return rows.join(hot, list(keys), "left_anti").repartition(*keys), rows.join(hot, list(keys), "left_semi")

@@ -2,27 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import lookup
+from feedlake.operators.groups import split_groups
+from feedlake.operators.joins import HOT_KEY_ROWS, lookup
 
 
-def rank_by_score(rows: DataFrame, group: Sequence[str], score: Sequence[str]) -> DataFrame:
-    """Add ``ahead``, the group's rows with a higher score, and ``tied``, those with the same score.
+def rank_by_score(
+    rows: DataFrame,
+    group: Sequence[str],
+    score: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Add ``ahead``, the non-null group's rows with a higher score, and ``tied``, those with the same score.
 
-    ``tied`` includes the row itself. Only the histogram of scores is put in order, so the window is
-    bounded by the range of the scores and not by the size of the group.
+    ``tied`` includes the row itself. ``reduce`` first makes the rows to be ranked, by steps within the
+    groups, so that ordinary groups need one shuffle in all.
     """
-    better_first = Window.partitionBy(*group).orderBy(*[F.desc(name) for name in score])
-    histogram = (
-        rows.groupBy(*group, *score)
-        .agg(F.count("*").alias("tied"))
-        .withColumn("ahead", F.sum("tied").over(better_first) - F.col("tied"))
-    )
-    return lookup(rows, histogram, [*group, *score], "left")
+    ordinary, hot = split_groups(rows, group, hot_key_rows)
+    better_first = Window.partitionBy(*group).orderBy(*map(F.desc, score))
+    peers = better_first.rangeBetween(Window.currentRow, Window.currentRow)
+    ahead = F.rank().over(better_first).cast("long") - 1
+    ranked = reduce(ordinary).withColumns({"tied": F.count("*").over(peers), "ahead": ahead})
+    return ranked if hot is None else ranked.unionByName(_rank_by_histogram(reduce(hot), group, score))
+
+
+def _rank_by_histogram(rows: DataFrame, group: Sequence[str], score: Sequence[str]) -> DataFrame:
+    """Only counts are put in order, one part of the score at a time, so a window holds one part's distinct values."""
+    histogram = rows.groupBy(*group, *score).agg(F.count("*").alias("tied"))
+    ranked = histogram.withColumn("ahead", F.lit(0))
+    for depth, part in enumerate(score):
+        level = [*group, *score[:depth]]
+        above = F.sum("tied").over(Window.partitionBy(*level).orderBy(F.desc(part))) - F.col("tied")
+        steps = histogram.groupBy(*level, part).agg(F.sum("tied").alias("tied")).withColumn("above", above)
+        ranked = lookup(ranked, steps.drop("tied"), [*level, part], "left")
+        ranked = ranked.withColumn("ahead", F.col("ahead") + F.col("above")).drop("above")
+    return lookup(rows, ranked, [*group, *score], "left")
 
 
 def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

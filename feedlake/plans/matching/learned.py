@@ -133,7 +133,8 @@ def _described(pairs: DataFrame) -> DataFrame:
 
 def _examples(pairs: DataFrame, first: DataFrame, second: DataFrame, links: DataFrame) -> DataFrame:
     """The candidates of linked teams, labelled 1 where the second name is that of the linked partner."""
-    tried = pairs.select("name_1", "name_2").join(lookup(first, links, ["p1_team_id"]), "name_1")
+    linked = lookup(first, links, ["p1_team_id"]).withColumnRenamed("name_1", "linked_name")
+    tried = many_to_many_join(pairs.select("name_1", "name_2"), linked, "name_1", "linked_name")
     outcomes = lookup(tried, second.withColumn("label", F.lit(1.0)), ["p2_team_id", "name_2"], "left")
     labels = outcomes.groupBy("name_1", "name_2").agg(F.coalesce(F.max("label"), F.lit(0.0)).alias("label"))
     return materialize(pairs.join(labels, ["name_1", "name_2"]), "examples")

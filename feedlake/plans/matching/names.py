@@ -58,8 +58,8 @@ def approx_duplicate_teams(spark: SparkSession, data_dir: str, *, threshold: flo
 def _team_pairs(form_pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Turn pairs of forms into the pairs of teams that have them, however many namesakes there are."""
     first, second = form_pairs.columns[:2]
-    with_left = materialize(form_pairs.join(left.withColumnRenamed("form", first), first), "pairs")
-    return many_to_many_join(with_left, right, second, "form")
+    with_left = many_to_many_join(materialize(form_pairs, "forms"), left, first, "form").drop("form")
+    return many_to_many_join(materialize(with_left, "pairs"), right, second, "form")
 
 
 def _name_forms(names: DataFrame) -> DataFrame:

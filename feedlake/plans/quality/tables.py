@@ -100,8 +100,8 @@ def check_league_tables(standings: DataFrame, with_totals: WithTotals) -> DataFr
 
 def season_rank_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season ranks that points and goal difference contradict. Fully tied teams may stand in any order."""
-    entries = season_entries(load_table(spark, data_dir, "season_standings"))
-    ranked = rank_by_score(entries, ["league_id", "season"], ["points", "goals_diff"])
+    standings = load_table(spark, data_dir, "season_standings")
+    ranked = rank_by_score(standings, ["league_id", "season"], ["points", "goals_diff"], season_entries)
     return ranked.select(
         "league_id",
         "season",

@@ -15,17 +15,22 @@ from feedlake.sources.tables import load_table
 
 def all_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's table over all stored seasons, by points and then goal difference. Ties share a place."""
-    totals = season_entries(load_table(spark, data_dir, "season_standings")).groupBy("league_id", "team_id").agg(
-        F.count("*").alias("seasons"),
-        F.min("season").alias("first_season"),
-        F.max("season").alias("last_season"),
-        F.sum("points").alias("total_points"),
-        F.sum("goals_diff").alias("total_goals_diff"),
-        F.count_if(F.col("rank") == 1).alias("titles"),
-        F.min("rank").alias("best_rank"),
-    )
-    ranked = rank_by_score(totals, ["league_id"], ["total_points", "total_goals_diff"])
-    return ranked.select(*totals.columns, (F.col("ahead") + 1).alias("place"))
+
+    def totals(standings: DataFrame) -> DataFrame:
+        teams = season_entries(standings).groupBy("league_id", "team_id")
+        return teams.agg(
+            F.count("*").alias("seasons"),
+            F.min("season").alias("first_season"),
+            F.max("season").alias("last_season"),
+            F.sum("points").alias("total_points"),
+            F.sum("goals_diff").alias("total_goals_diff"),
+            F.count_if(F.col("rank") == 1).alias("titles"),
+            F.min("rank").alias("best_rank"),
+        )
+
+    standings = load_table(spark, data_dir, "season_standings")
+    ranked = rank_by_score(standings, ["league_id"], ["total_points", "total_goals_diff"], totals)
+    return ranked.withColumn("place", F.col("ahead") + 1).drop("ahead", "tied")
 
 
 def table_summaries(entries: DataFrame, order: list[Column | str]) -> DataFrame:

@@ -28,6 +28,9 @@ def hot_dir(tmp_path_factory) -> str:
     "name",
     [
         "league_table_check",
+        "season_rank_check",
+        "all_time_table",
+        "sql_model",
         "compact_snapshots",
         "snapshot_changes",
         "gold_history",

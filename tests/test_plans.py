@@ -67,8 +67,9 @@ def test_a_team_with_many_versions_is_looked_up_span_by_span(spark, tmp_path):
     assert windows_go_by_span(final_plan(JOBS["gold_history"](spark, data_dir)))
 
 
-def test_ordinary_league_tables_are_checked_with_one_shuffle(plan_of):
-    assert plan_of("league_table_check").count("Exchange hashpartitioning") == 1
+@pytest.mark.parametrize("name", ["league_table_check", "season_rank_check", "all_time_table"])
+def test_ordinary_league_tables_take_one_shuffle(plan_of, name):
+    assert plan_of(name).count("Exchange hashpartitioning") == 1
 
 
 def test_gold_shuffles_each_side_once(plan_of):

@@ -149,9 +149,10 @@ def test_stretches_join_up_across_spans(spark):
     assert bag(found) == bag(expected)
 
 
-def test_rank_by_score_counts_rows_ahead_and_tied(spark):
+@pytest.mark.parametrize("hot_key_rows", [1000, 66])
+def test_rank_by_score_counts_rows_ahead_and_tied(spark, hot_key_rows):
     rng = random.Random(4)
     rows = [(rng.randrange(3), rng.randrange(5), rng.randrange(-2, 2)) for _ in range(200)]
     expected = [(*row, sum(other[0] == row[0] and other > row for other in rows), rows.count(row)) for row in rows]
-    ranked = rank_by_score(frame(spark, "g int, a int, b int", rows), ["g"], ["a", "b"])
+    ranked = rank_by_score(frame(spark, "g int, a int, b int", rows), ["g"], ["a", "b"], hot_key_rows=hot_key_rows)
     assert bag(ranked.select("g", "a", "b", "ahead", "tied")) == bag(expected)
