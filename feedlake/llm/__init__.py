@@ -1 +1,5 @@
-"""Prepare text corpora for training language models. Nothing else in the library depends on this package."""
+"""Prepare text corpora for training language models. Nothing else in the library depends on this package.
+
+Every operator reads whole texts of any length, and gives no rows for an empty table. Columns that it
+doesn't read may hold anything and have any name; one that is named like a result is replaced by it.
+"""

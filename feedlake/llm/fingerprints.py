@@ -26,7 +26,10 @@ SECTION_END_BELOW = "2"
 
 
 def fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add each text's ``tree`` and its root as ``fingerprint``, replacing input columns of those names."""
+    """Add each text's ``tree`` and its root as ``fingerprint``, replacing input columns of those names.
+
+    Null and empty texts share one tree. Every row comes back, repeated or not, and an empty table stays empty.
+    """
     trees = set_aside(docs, tree=merkle_tree(F.col(text)))
     return restore(trees.withColumn("fingerprint", F.col("tree.root")), docs, "fingerprint", "tree")
 

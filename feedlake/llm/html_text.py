@@ -36,7 +36,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and the blocks are
     joined by line breaks in page order. A null page or one without an article gives an empty text.
-    Pages are read whole and one by one, however long, deep or broken, and nothing is shuffled.
+    Pages are read whole and one by one, however long, deep, broken or often repeated, and nothing is
+    shuffled. An empty table stays empty.
     """
     prepare_tasks(pages.sparkSession)
     texts = set_aside(pages, text=per_portion(_main_texts, html, "string"))

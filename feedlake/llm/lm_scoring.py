@@ -48,7 +48,7 @@ def cross_entropy_difference(
     learns a text from its copies, so remove those first.
 
     Repeated rows are counted and scored as separate documents. A null id is never in the target, an
-    empty target makes its model uniform, and other columns are ignored.
+    empty target makes its model uniform, other columns are ignored, and an empty table gives no rows.
     """
     if order < 1 or not 0 < weight < 1:
         raise ValueError("the order must be positive and the weight between 0 and 1")

@@ -62,7 +62,7 @@ def mix(
 
     Null is a source like any other, and sources without a positive weight are left out. Repeated rows
     count as separate documents; those that share a key, null included, follow each other in any
-    order. Texts are only carried along. No task gets a whole source, however large.
+    order. Texts are only carried along. An empty table gives an empty mix. No task gets a whole source.
     """
     spark = prepare(docs.sparkSession)
     if block_docs < 1 or slots < 0 or len(weights) > MAX_SOURCES:

@@ -25,7 +25,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     The spans that their format proves are ``certain`` and always stay. The model adds the candidates
     that reach their kind's threshold, unless certain spans cover them. Where added spans would overlap,
     the more probable wins, then the longer, then the earlier. Null and empty texts have no spans. Every
-    row is read by itself, repeated or not, and nothing is shuffled.
+    row is read by itself, repeated or not, and nothing is shuffled. An empty table stays empty.
     """
     prepare_tasks(docs.sparkSession)
     find = functools.partial(_span_lists, model=model, returns=to_arrow_type(DataType.fromDDL(SPANS)))

@@ -138,6 +138,9 @@ def judge(measured: DataFrame, model: LabelModel, threshold: float = 0.5) -> Dat
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
-    """The rows that ``judge`` keeps, with their columns unchanged. The texts are read twice and never shuffled."""
+    """The rows that ``judge`` keeps. The whole texts are read twice and never shuffled.
+
+    Other columns stay as they are, whatever their names and values. An empty table stays empty.
+    """
     measured = measure(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
     return judge(measured, fit_label_model(measured, rules), threshold).where("kept").select("row.*")

@@ -52,6 +52,7 @@ def assign_shards(
 
     ``shards`` is a count or the shards' numbers. The table is broadcast, so no row is shuffled. Rows
     with the same key, null included, share a shard; no other column matters, and no row is dropped.
+    An empty table stays empty.
     """
     owners = lookup_table(range(shards) if isinstance(shards, int) else shards, table_size)
     listed = F.split(F.lit(",".join(map(str, owners))), ",").cast("array<int>")

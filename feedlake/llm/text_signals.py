@@ -51,7 +51,8 @@ SIGNALS = {
 def measure(docs: DataFrame, text: str = "text", stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """Add the ``SIGNALS`` of each whole text, replacing input columns of those names. Nothing is shuffled.
 
-    Null and empty texts count zero throughout. Every row is measured by itself, repeated or not.
+    Null and empty texts count zero throughout. Every row is measured by itself, repeated or not, so an
+    empty table stays empty.
     """
     prepare_tasks(docs.sparkSession)
     count = functools.partial(_signals, stop_words=sorted(stop_words))

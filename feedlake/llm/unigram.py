@@ -26,6 +26,8 @@ SPACE_MARKER = "▁"
 UNKNOWN_TEXT = " ⁇ "
 # A character spelled in bytes scores this much below the least likely piece.
 FALLBACK_PENALTY = 10.0
+# Stretches of more bytes, such as a row of dashes, are too few to be worth array operations.
+LONG_STRETCH = 256
 
 
 class Piece(NamedTuple):
@@ -110,14 +112,25 @@ class UnigramModel:
         return pa.array(texts, pa.string(), mask=np.asarray(ids.is_null()))
 
     def _best_paths(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """The Viterbi path of each stretch, worked out for all of them in step, from their ends backwards."""
+        """The Viterbi path of each stretch. From its end backwards, each place gets the best piece to go on with."""
         sizes = np.diff(bounds)
-        limits = np.repeat(bounds[1:], sizes)
+        limits, is_long = np.repeat(bounds[1:], sizes), sizes > LONG_STRETCH
         lattice = self._lattice(data, limits)
+        choice = self._choose_in_step(lattice, bounds[1:][~is_long], sizes[~is_long])
+        for start, end in zip(bounds[:-1][is_long], bounds[1:][is_long]):
+            choice[start:end] = self._choose_alone(lattice[start:end])
 
-        best, choice = np.zeros(len(data) + 1), np.empty(len(data), np.int32)
-        ends = bounds[1:][np.argsort(-sizes)]
-        longer_than = len(sizes) - np.cumsum(np.bincount(sizes))
+        on_path, places = np.zeros(len(data), bool), bounds[:-1]
+        while len(places):
+            on_path[places] = True
+            following = places + self.lengths[choice[places]]
+            places = following[following < limits[places]]
+        return pa.ListArray.from_arrays(offsets_of(on_path)[bounds].astype(np.int32), choice[on_path])
+
+    def _choose_in_step(self, lattice: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The choices of many stretches, with one array operation for all places equally far from their end."""
+        best, choice = np.zeros(len(lattice) + 1), np.empty(len(lattice), np.int32)
+        ends, longer_than = ends[np.argsort(-sizes)], len(sizes) - np.cumsum(np.bincount(sizes))
         for left in range(1, len(longer_than)):
             places = ends[: longer_than[left - 1]] - left
             options = lattice[places, : left + 1]
@@ -125,13 +138,17 @@ class UnigramModel:
             totals = self.scores[options] + np.where(lengths < left, best[places[:, None] + lengths], 0)
             winners = np.arange(len(places)), totals.argmax(axis=1)
             best[places], choice[places] = totals[winners], options[winners]
-
-        on_path, places = np.zeros(len(data), bool), bounds[:-1]
-        while len(places):
-            on_path[places] = True
-            following = places + self.lengths[choice[places]]
-            places = following[following < limits[places]]
-        return pa.ListArray.from_arrays(offsets_of(on_path)[bounds].astype(np.int32), choice[on_path])
+        return choice
+
+    def _choose_alone(self, lattice: np.ndarray) -> list[int]:
+        """The choices of one stretch."""
+        scores, lengths = memoryview(self.scores), memoryview(self.lengths)
+        best, choice = [-np.inf] * len(lattice) + [0.0], [self.no_piece] * len(lattice)
+        for place in reversed(range(len(lattice))):
+            for piece in lattice[place].tolist():
+                if (total := scores[piece] + best[place + lengths[piece]]) > best[place]:
+                    best[place], choice[place] = total, piece
+        return choice
 
     def _lattice(self, data: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """For each place, the byte piece and then the other pieces that start there, shortest first."""
@@ -159,7 +176,8 @@ def encode(docs: DataFrame, model: UnigramModel, text: str = "text", verify: boo
 
     With ``verify``, the ids are decoded in the same pass, and ``round_trip`` tells whether that gave
     the text. An empty text has no ids, and a null text null ones. Of equally likely segmentations,
-    the one that starts with the shorter piece is taken. Rows are encoded one by one, with no shuffle.
+    the one that starts with the shorter piece is taken. Rows are encoded one by one, repeated or not,
+    with no shuffle. An empty table stays empty.
     """
     prepare_tasks(docs.sparkSession)
     fields = "ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")

@@ -86,7 +86,8 @@ def filter_urls(
     a page is blocked if its canonical URL is that of a ``url`` in the blocklist. Only the pages that
     a Bloom filter of the list can't rule out are shuffled, to an exact join that clears the false hits.
 
-    Every row comes back once. A null URL, or one without a host, is never listed and blocks nothing.
+    Every row comes back once, repeated or not, and either table may be empty. A null URL, or one
+    without a host, is never listed and blocks nothing.
     """
     prepare(pages.sparkSession)
     listed = blocklist.select(canonical_url(F.col("url")).alias("canonical_url")).distinct()

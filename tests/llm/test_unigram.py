@@ -70,6 +70,14 @@ def test_no_segmentation_scores_higher(spellings, texts, chance):
         assert sum(vocabulary[i].score for i in ids) == pytest.approx(best(marked))
 
 
+def test_long_stretches_are_cut_as_short_ones_are(model, monkeypatch):
+    texts = pa.array([prose(1), "-" * 300, "ab" * 500 + " " * 400, "😀日本語"])
+    monkeypatch.setattr(unigram, "LONG_STRETCH", 0)
+    alone = model.encode(texts)
+    monkeypatch.setattr(unigram, "LONG_STRETCH", 10**6)
+    assert model.encode(texts) == alone
+
+
 def test_a_tie_goes_to_the_shorter_first_piece():
     vocabulary = [*BYTES, Piece("▁", -1.0), Piece("a", -2.0), Piece("aa", -3.0)]
     assert UnigramModel(vocabulary).encode(pa.array(["aaa"])).to_pylist() == [[256, 257, 258]]
