@@ -23,12 +23,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     while not merges or not edges.isEmpty():
-        merged = materialize(_with_leaders(edges.distinct(), seed=len(merges)), "components")
-        ends = [F.struct(F.col(end).alias("node"), F.col(f"{end}_leader").alias("leader")) for end in "ab"]
-        merges.append(merged.select(F.inline(F.array(*ends))).distinct())
-        edges = merged.select(F.col("a_leader").alias("a"), F.col("b_leader").alias("b")).where("a <> b")
+        leaders, edges = contract(edges, seed=len(merges))
+        merges.append(leaders)
+    return follow_merges(merges)
 
-    leaders = merges.pop()
+
+def contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: each ``node`` with the ``leader`` that it merges into, and the edges left between leaders."""
+    merged = materialize(_with_leaders(edges.distinct(), seed), "components")
+    ends = [F.struct(F.col(end).alias("node"), F.col(f"{end}_leader").alias("leader")) for end in "ab"]
+    remaining = merged.select(F.col("a_leader").alias("a"), F.col("b_leader").alias("b")).where("a <> b")
+    return merged.select(F.inline(F.array(*ends))).distinct(), remaining
+
+
+def follow_merges(passes: list[DataFrame]) -> DataFrame:
+    """Each ``node`` of the first pass with ``component``, the smallest node that ends up with the same leader."""
+    *merges, leaders = passes
     for earlier in reversed(merges):
         followed = lookup(earlier, leaders.toDF("leader", "last_leader"), ["leader"], "left")
         leaders = followed.select("node", F.coalesce("last_leader", "leader").alias("leader"))
