@@ -52,7 +52,7 @@ def main_text(html: str) -> str:
     """The article of one page. Of elements with the same density sum, the first is taken."""
     elements = parse(html)
     _measure(elements)
-    eligible = [e for e in elements if not e.furniture and e.is_container and e.chars > e.furniture_chars]
+    eligible = [e for e in elements if (e.is_container or e.has_paragraphs) and e.chars > e.furniture_chars]
     if not eligible:
         return ""
     densest = max(_search_area(eligible), key=_standing)
@@ -110,19 +110,24 @@ def _whole_article(densest: Element, threshold: float) -> list[Element | str]:
         return densest.article.children
     selected = densest.children
     for part, parent in itertools.pairwise(densest.lineage()):
-        content = [i for i, child in enumerate(parent.children) if _has_prose(child)]
-        joined = [i for i in content if _continues(part, parent.children[i], threshold)]
-        if part.tag == "main" or not joined:
+        if part.tag == "main":
             break
+        content = [i for i, child in enumerate(parent.children) if child is part or _has_prose(child)]
+        runs = itertools.groupby(content, lambda i: _continues(part, parent.children[i], threshold))
+        place = parent.children.index(part)
+        joined = next(run for run in (list(members) for _, members in runs) if place in run)
         if len(joined) > 1:
             selected = parent.children[joined[0] : joined[-1] + 1]
-        if (joined[0], joined[-1]) != (content[0], content[-1]):
+        if joined != content:
             break
     return selected
 
 
 def _has_prose(child: Element | str) -> bool:
-    return bool(child.strip()) if isinstance(child, str) else child.chars > 2 * child.link_chars - child.furniture_chars
+    """Whether less than half of the text is links, leaving furniture aside."""
+    if isinstance(child, str):
+        return bool(child.strip())
+    return 2 * (child.link_chars - child.furniture_chars) < child.chars - child.furniture_chars
 
 
 def _continues(part: Element, other: Element | str, threshold: float) -> bool:
@@ -146,7 +151,6 @@ def _blocks(article: list[Element | str], threshold: float) -> Iterator[str]:
                 yield block
             parts.clear()
         else:
-            mostly_links = 2 * (item.link_chars - item.furniture_chars) > item.chars - item.furniture_chars
-            link_list = item.tag in ("div", "section", "ul", "ol") and mostly_links and item.density < threshold
+            link_list = item.tag in ("div", "section", "ul", "ol") and not _has_prose(item) and item.density < threshold
             content = [] if item.furniture or link_list else reversed(item.children)
             pending.extend([None, *content, None] if item.tag in BLOCKS else content)

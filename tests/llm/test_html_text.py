@@ -25,6 +25,7 @@ REMARKS = f'<div><a href="/u">reader</a> <i>today</i><p>{D}</p></div>'
         BODY,
         f"<title>T</title><header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><footer>{D}",
         f"<div><div>{LINKS}</div><div>{D}</div><div><div>{BODY}</div><div>{REMARKS * 12}</div></div><p>{E}</p></div>",
+        f"<div>{LINKS}<div><font>{BODY}</font></div><div>{REMARKS * 3}</div><p>{E}</p></div>",
         f"<main><article>{BODY}<article>{D}</article></article><div>{REMARKS * 30}</div></main>",
         f"<div>{BODY}</div><div><article><a href=/>More</a><p>{D}</article></div>",
         f"{LINKS}<div><header><h1>Title</h1></header><p>{A}<p>Short.<ul><li>{B}<li>{C}</ul></div>",
