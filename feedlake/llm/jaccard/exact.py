@@ -1,50 +1,114 @@
-"""Work out the exact similarities within groups of candidates, tile by tile, without listing the pairs."""
+"""Count the exact links within groups of candidates, without listing the pairs.
+
+A group is cut into blocks, and each pair of blocks, a tile, is compared by one matrix product. A large
+group first gets a centre: the shingles that most of its sets hold. The sets closest to that form its
+core. They provably all link to each other, so a mass of lightly edited copies needs no tiles at all.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.jaccard.forests import least_connected
 from feedlake.llm.jaccard.shingles import shingle_sets
 from feedlake.llm.tasks import offsets_of, portions, whole
-from feedlake.operators.frames import spread
+from feedlake.operators.frames import spread, union_all
 from feedlake.operators.joins import lookup
+from feedlake.operators.ranking import first_rows
+from feedlake.scratch import materialize
 
-# A group is cut into blocks of about this many sets, or fewer if they are long. A tile is a pair of blocks.
+# A block has about this many sets, or fewer if they are long.
 BLOCK_SETS = 1_000
 BLOCK_SHINGLES = 1_000_000
 MATRIX_CELLS = 4_000_000
+# So many sets vote on a centre. A poor centre only makes the core smaller.
+VOTERS = 9
 
 
-def count_links(members: DataFrame, texts: DataFrame, threshold: float, width: int, block_sets: int) -> DataFrame:
-    """Compare the sets of each group.
+def count_links(members: DataFrame, threshold: float, width: int, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """Compare the sets of each group, given as stored rows of id, group, size, copies and text.
 
-    ``members`` has id, group, size and copies, and ``texts`` has id and text. The result has a row per
-    set and tile in which it has partners: its ``id``, the sum of their copies as ``links``, the least id
-    that the tile connects it to as ``root``, and whether its group is ``divided`` into several tiles.
+    The result has a row per set and tile or core in which it has partners: its ``id``, the sum of their
+    copies as ``links``, the least id that it is connected to there as ``root``, and whether its group is ``divided``.
     """
-    load = F.greatest(F.count("*") / block_sets, F.sum("size") / BLOCK_SHINGLES)
-    groups = members.groupBy("group").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
-    placed = lookup(members, groups, ["group"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+
+    def blocks_for(chosen: Column) -> Column:
+        sets, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
+        return F.least(F.ceil(F.greatest(sets / block_sets, shingles / BLOCK_SHINGLES)), sets)
+
+    large = members.groupBy("group").agg(blocks_for(F.lit(True)).alias("blocks")).where("blocks > 1")
+    large = materialize(large, "large-groups")
+    small = lookup(members, large, ["group"], "left_anti").withColumn("divided", F.lit(False))
+    small = small.withColumns(dict.fromkeys(["block", "row", "column"], F.lit(0).cast("long")))
+    if large.isEmpty():
+        return _compare_tiles(small, threshold, width)
+
+    marked, in_core = materialize(_with_cores(lookup(members, large, ["group"]), threshold, width)), F.col("in_core")
+    layouts = marked.groupBy("group").agg(
+        blocks_for(~in_core).alias("rim_blocks"),
+        blocks_for(in_core).alias("core_blocks"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(in_core, F.col("id"))).alias("root"),
+    )
+    placed = lookup(marked, layouts, ["group"])
+    cores = placed.where(in_core).selectExpr("id", "core_copies - copies AS links", "root", "true AS divided")
+    # The rim's blocks are numbered first and meet all blocks. The core's blocks meet only the rim's.
+    block = F.expr("if(in_core, rim_blocks + pmod(xxhash64(id), core_blocks), pmod(xxhash64(id), rim_blocks))")
     tiled = (
-        texts.join(placed, "id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
+        placed.where("rim_blocks > 0")
+        .withColumn("other", F.expr("explode(sequence(0, rim_blocks + if(in_core, 0, core_blocks) - 1))"))
+        .withColumns({"block": block, "row": F.least(block, "other"), "column": F.greatest(block, "other")})
+        .withColumn("divided", F.lit(True))
+    )
+    return _compare_tiles(union_all([small, tiled]), threshold, width).unionByName(cores)
+
+
+def _with_cores(members: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Add ``in_core``. Every block gets a copy of its group's voters, and so arrives at the same centre."""
+    drawn = members.withColumn("lot", F.xxhash64("id"))
+    voters = first_rows(drawn, ["group"], ["lot"], VOTERS).selectExpr(
+        "group", "text", "true AS is_voter", "explode(sequence(0, blocks - 1)) AS block"
     )
+    dealt = union_all([drawn.selectExpr("*", "false AS is_voter", "pmod(lot, blocks) AS block"), voters])
+
+    def mark(block: pa.Table) -> pa.Table:
+        votes = _sets_of(block.filter(block["is_voter"]), width)
+        shingles, holders = np.unique(np.concatenate(votes), return_counts=True)
+        centre = shingles[2 * holders > len(votes)]
+        rows = block.filter(pc.invert(block["is_voter"])).select(["id", "group", "size", "copies", "text"])
+        flags = [_is_in_core(own, centre, threshold) for own in _sets_of(rows, width)]
+        return rows.append_column("in_core", pa.array(flags, pa.bool_()))
+
+    blocks = spread(dealt, "group", "block").groupBy("group", "block")
+    return blocks.applyInArrow(mark, "id long, group long, size long, copies long, text string, in_core boolean")
+
+
+def _is_in_core(shingles: np.ndarray, centre: np.ndarray, threshold: float) -> bool:
+    """Two sets share at least the centre less what each misses, and hold at most the centre and what each adds."""
+    held = len(np.intersect1d(shingles, centre, assume_unique=True))
+    missing, added = len(centre) - held, len(shingles) - held
+    return (len(centre) - 2 * missing) / (len(centre) + 2 * added) >= threshold
+
+
+def _sets_of(rows: pa.Table, width: int) -> list[np.ndarray]:
+    return [shingles for texts in portions(whole(rows["text"])) for shingles in shingle_sets(texts, width)]
+
 
+def _compare_tiles(tiled: DataFrame, threshold: float, width: int) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile.sort_by("id"), threshold, width)
 
-    tile_key = ["group", "row", "column"]
-    tiles = spread(tiled.select(*tile_key, "blocks", "block", "id", "copies", "text"), *tile_key).groupBy(*tile_key)
+    key = ["group", "row", "column"]
+    tiles = spread(tiled.select(*key, "divided", "block", "id", "copies", "text"), *key).groupBy(*key)
     return tiles.applyInArrow(compare, "id long, links long, root long, divided boolean")
 
 
 def _compare_tile(tile: pa.Table, threshold: float, width: int) -> pa.Table:
-    sets = [shingles for texts in portions(whole(tile["text"])) for shingles in shingle_sets(texts, width)]
+    sets = _sets_of(tile, width)
     ids, copies, block = (tile[name].to_numpy() for name in ("id", "copies", "block"))
     rows, columns = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("row", "column"))
     sizes = np.array([len(shingles) for shingles in sets])
@@ -55,7 +119,7 @@ def _compare_tile(tile: pa.Table, threshold: float, width: int) -> pa.Table:
     links[rows], links[columns] = linked @ copies[columns], copies[rows] @ linked
     left, right = np.nonzero(linked)
     roots = least_connected(np.arange(len(ids)), rows[left], columns[right])
-    found = {"id": ids, "links": links, "root": ids[roots], "divided": tile["blocks"].to_numpy() > 1}
+    found = {"id": ids, "links": links, "root": ids[roots], "divided": tile["divided"].to_numpy()}
     return pa.table({name: values[links > 0] for name, values in found.items()})
 
 

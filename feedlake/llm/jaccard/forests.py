@@ -1,8 +1,37 @@
-"""Reduce the links found in one task to one edge per node."""
+"""Reduce links to one edge per node, within a task and across the cluster."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from feedlake.operators.graphs import contract, follow_merges
+
+# A pass over fewer edges than this would be all overhead.
+LAST_EDGES = 10_000
+
+
+def components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+    """For stored edges (``a``, ``b``), each ``node`` with ``component``, the least node that it is connected to.
+
+    The graph is contracted pass by pass across the cluster. The last few edges are resolved in one step.
+    """
+    passes = []
+    while edges.count() > last_edges:
+        leaders, edges = contract(edges, seed=len(passes))
+        passes.append(leaders)
+    resolved = edges.coalesce(1).mapInArrow(_resolve, "node long, component long")
+    return follow_merges([*passes, resolved.toDF("node", "leader")]) if passes else resolved
+
+
+def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if ends := [np.column_stack([batch["a"], batch["b"]]) for batch in batches]:
+        nodes, numbers = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
+        roots = least_connected(np.arange(len(nodes)), numbers[::2], numbers[1::2])
+        yield pa.record_batch({"node": nodes, "component": nodes[roots]})
 
 
 def least_connected(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -13,9 +13,9 @@ from feedlake.llm.bloom import BloomFilter
 from feedlake.llm.columns import restore, set_aside
 from feedlake.llm.jaccard.chosen_paths import SMALL_BUCKET, candidate_edges
 from feedlake.llm.jaccard.exact import BLOCK_SETS, count_links
+from feedlake.llm.jaccard.forests import components
 from feedlake.llm.jaccard.shingles import summary
 from feedlake.llm.tasks import prepare_tasks
-from feedlake.operators.graphs import connected_components
 from feedlake.operators.joins import lookup
 from feedlake.scratch import materialize
 
@@ -38,7 +38,7 @@ def jaccard_join(
 
     A text of fewer words is one shingle, so null and blank texts are copies of each other. Rows that
     repeat an id are one document, whose text is the one with the least hash. Rows without an id and
-    all other columns are ignored.
+    all other columns are ignored, and an empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and width > 0):
         raise ValueError("the threshold must be in (0, 1], the recall in (0, 1), and the width positive")
@@ -51,10 +51,10 @@ def jaccard_join(
     sets = materialize(summaries.drop("id", "lot").dropDuplicates(["digest"]).join(distinct, "digest"), "sets")
 
     edges = materialize(candidate_edges(sets, threshold, recall, small_bucket).distinct(), "candidates")
-    members = connected_components(edges).toDF("id", "group").join(sets.select("id", "size", "copies"), "id")
-    members = materialize(members, "groups")
-    needed = BloomFilter.of(members, "id").probe(texts, "id", "possible").where("possible").drop("possible")
-    tiles = materialize(count_links(members, _one_row_per_id(needed), threshold, width, block_sets), "links")
+    groups = materialize(components(edges).toDF("id", "group"), "groups")
+    needed = BloomFilter.of(groups, "id").probe(texts, "id", "possible").where("possible").drop("possible")
+    members = _one_row_per_id(needed).join(groups, "id").join(sets.select("id", "size", "copies"), "id")
+    tiles = materialize(count_links(materialize(members, "members"), threshold, width, block_sets), "links")
 
     linked = lookup(sets.select("digest", "id", "copies"), _classes(tiles), ["id"], "left").select(
         "digest",
@@ -87,5 +87,5 @@ def _classes(tiles: DataFrame) -> DataFrame:
     if divided.isEmpty():
         return totals
     between_roots = divided.join(totals.select("id", F.col("root").alias("b")), "id").select("a", "b")
-    merged = connected_components(materialize(between_roots.distinct(), "roots")).toDF("root", "least")
+    merged = components(materialize(between_roots.where("a <> b").distinct(), "roots")).toDF("root", "least")
     return lookup(totals, merged, ["root"], "left").select("id", "links", F.coalesce("least", "root").alias("root"))

@@ -7,6 +7,8 @@ import itertools
 import pytest
 
 from feedlake.llm.jaccard.chosen_paths import RecallOdds, candidate_edges
+from feedlake.llm.jaccard.exact import count_links
+from feedlake.llm.jaccard.forests import components
 from feedlake.llm.jaccard.join import drop_near_duplicates, jaccard_join
 from feedlake.llm.jaccard.shingles import summary
 from feedlake.llm.tasks import prepare_tasks
@@ -48,6 +50,16 @@ def test_hot_groups_and_shared_passages_are_divided_without_loss(spark):
     assert bag(jaccard_join(documents(spark, texts), small_bucket=30, block_sets=25)) == bag(all_pairs(texts))
 
 
+@pytest.mark.parametrize("outliers", [0, 12])
+def test_a_mass_of_lightly_edited_copies_is_counted_without_comparing_its_pairs(spark, outliers):
+    texts = [reworded(prose(1, 400), 6 if seed < outliers else 1 + seed % 3, seed) for seed in range(200)]
+    docs = documents(prepare_tasks(spark), texts)
+    members = docs.selectExpr("doc_id id", "0L group", "396L size", "1L copies", "text")
+    counted = materialize(count_links(members, 0.8, 5, block_sets=20))
+    assert bag(counted.groupBy("id").sum("links")) == bag((i, links) for i, _, links, _ in all_pairs(texts))
+    assert counted.count() <= len(texts) * (1 + bool(outliers)) + 10 * outliers
+
+
 def test_another_threshold_and_width(spark):
     texts = [reworded(prose(seed, 40), changes, seed) for seed in range(15) for changes in (0, 4, 8, 16)]
     assert bag(jaccard_join(documents(spark, texts), 0.45, 2)) == bag(all_pairs(texts, 0.45, 2))
@@ -61,6 +73,12 @@ def test_pairs_right_at_the_threshold_reach_the_target_recall(spark, recall):
     assert edges <= {(i, i + 1) for i in range(0, 1000, 2)} and len(edges) >= recall * 500
 
 
+@pytest.mark.parametrize("last_edges", [25, 1000])
+def test_components_do_not_depend_on_when_the_passes_end(spark, last_edges):
+    edges = frame(prepare_tasks(spark), "a long, b long", [(node + 3, node) for node in range(90)])
+    assert bag(components(edges, last_edges)) == bag((node, node % 3) for node in range(93))
+
+
 def test_a_deeper_recursion_calls_for_more_runs():
     odds = RecallOdds(0.8, 0.99)
     odds.record(odds.runs_needed(3), depth=12)
