@@ -17,6 +17,7 @@ from feedlake.llm.pii.spans import KINDS, Span, candidate_spans
 from feedlake.llm.tasks import prepare_tasks
 from feedlake.operators.flat_map import Record, flat_map
 from feedlake.operators.frames import spread
+from feedlake.scratch import materialize
 
 MAX_CANDIDATES = 40_000
 EXAMPLE_TEXTS, VALUES_PER_EXAMPLE, PROSE_CHARS = 500, 24, 2000
@@ -44,7 +45,7 @@ def fit_span_model(labelled: DataFrame, precision: float = 0.98, max_candidates:
     """
     prepare_tasks(labelled.sparkSession)
     schema = StructType.fromDDL("lot long, place int, kind string, personal boolean, features array<float>")
-    texts = labelled.select("text", "spans", F.xxhash64("text").alias("lot"))
+    texts = _thinned(labelled.select("text", "spans"), max_candidates)
     candidates = flat_map(texts, _labelled_candidates, schema)
     sample = candidates.orderBy(F.xxhash64("lot", "place"), "personal").limit(max_candidates).toArrow()
     y, held_out = sample["personal"].to_numpy(), sample["lot"].to_numpy() % FOLDS == 0
@@ -69,12 +70,23 @@ def made_up_labels(
     none, the remaining rows hold their values between filler words.
     """
     spark = prepare_tasks(docs.sparkSession)
-    prose = docs.select(F.xxhash64(text).alias("seed"), F.left(text, F.lit(prose_chars)).alias("prose"))
-    filler = spark.range(texts).select(F.col("id").alias("seed"), F.lit(None).alias("prose"))
-    chosen = prose.dropna().union(filler).orderBy(F.isnull("prose"), "seed").limit(texts)
-    numbered = chosen.agg(F.sort_array(F.collect_list(F.struct("seed", "prose")))["prose"].alias("all"))
+    lenders = _thinned(docs.select(F.col(text).alias("text")), texts)
+    prose = lenders.select("lot", F.left("text", F.lit(prose_chars)).alias("prose"))
+    filler = spark.range(texts, numPartitions=1).selectExpr("id", "NULL")
+    chosen = prose.dropna().distinct().union(filler).orderBy(F.isnull("prose"), "lot").limit(texts)
+    numbered = chosen.agg(F.sort_array(F.collect_list(F.struct("lot", "prose")))["prose"].alias("all"))
+    seeded = spread(numbered.select(F.posexplode("all").alias("seed", "prose")), "seed")
     schema = StructType.fromDDL("text string, spans array<struct<kind: string, start: int, end: int>>")
-    return flat_map(spread(numbered.select(F.posexplode("all").alias("seed", "prose")), "seed"), _example, schema)
+    return materialize(flat_map(seeded, _example, schema), "examples")
+
+
+def _thinned(rows: DataFrame, wanted: int) -> DataFrame:
+    """A few times as many rows as wanted, by the hash of their text, which is added as ``lot``.
+
+    A limit alone would have every task of the scan send that many rows to a single task.
+    """
+    one_in = rows.count() // (4 * wanted) + 1
+    return rows.withColumn("lot", F.xxhash64("text")).where(F.pmod(F.xxhash64("lot"), F.lit(one_in)) == 0)
 
 
 def _example(row: Record) -> Iterator[Record]:
