@@ -17,14 +17,14 @@ from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.columns import restore, set_aside
 from feedlake.operators.joins import lookup
 from feedlake.session import prepare
 
-BLOCK_DOCS = 8
+BLOCK_SIZE = 8
 # The order of turns repeats after this many slots at most, and one more per source. Finer weights are rounded.
 MAX_PERIOD = 100_000
 MAX_SOURCES = 50_000
@@ -47,7 +47,8 @@ def mix(
     weights: Mapping[Hashable, float],
     slots: int,
     *,
-    block_docs: int = BLOCK_DOCS,
+    block_size: int = BLOCK_SIZE,
+    length: str | None = None,
     repeat: bool = False,
     source: str = "source",
     key: str = "doc_id",
@@ -60,40 +61,43 @@ def mix(
     its share gives a random choice of them. One with fewer starts another epoch if ``repeat`` is
     set, and otherwise leaves its remaining positions empty.
 
+    Blocks and positions count documents, unless ``length`` names a column such as a token count. A
+    document is then as long as that says, at least 1, and belongs whole to the block in which it starts.
+
     Null is a source like any other, and sources without a positive weight are left out. Repeated rows
     count as separate documents; those that share a key, null included, follow each other in any
     order. Texts are only carried along. An empty table gives an empty mix. No task gets a whole source.
     """
     spark = prepare(docs.sparkSession)
-    if block_docs < 1 or slots < 0 or len(weights) > MAX_SOURCES:
+    if block_size < 1 or slots < 0 or len(weights) > MAX_SOURCES:
         raise ValueError(f"blocks need a size, the mix a length, and there can be at most {MAX_SOURCES} sources")
     names = sorted((name for name, weight in weights.items() if weight > 0), key=lambda name: (name is None, name))
     shares = whole_shares([weights[name] for name in names])
     period = max(sum(shares), 1)
     turns = pd.DataFrame(earliest_deadline_first(shares, min(period, slots)), columns=Turn._fields, dtype="int64")
 
-    sizes = source_sizes(docs, source)
-    numbered = _numbered(set_aside(docs, source=source, key=key), {name: sizes.get(name, 0) for name in names}, seed)
+    sizes, rows = source_sizes(docs, source, length), set_aside(docs, source=source, key=key, length=_length(length))
+    numbered = _numbered(rows, {name: sizes.get(name, 0) for name in names}, seed)
     numbered = numbered.join(_broadcast(spark, pd.DataFrame({"share": shares}, dtype="int64"), "stream"), "stream")
 
     # A source gets at most one block more than its share, so later epochs can't be in the mix.
-    wanted = F.expr(f"(({slots}L div {period} * share) + ({slots % period}L * share div {period}) + 1) * {block_docs}")
+    wanted = F.expr(f"(({slots}L div {period} * share) + ({slots % period}L * share div {period}) + 1) * {block_size}")
     last_epoch = F.expr("(wanted - 1 - number) div size") if repeat else F.lit(0)
     drawn = (
         numbered.withColumn("wanted", wanted)
         .where("number < wanted")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last_epoch)))
         .withColumn("draw", F.expr("epoch * size + number"))
-        .withColumn("block", F.expr(f"draw div {block_docs}"))
+        .withColumn("block", F.expr(f"draw div {block_size}"))
         .withColumn("turn", F.expr("block % share"))
     )
     times = {name: F.expr(f"block div share * {period} + {name}") for name in ("release", "deadline", "slot")}
     placed = drawn.join(_broadcast(spark, turns), ["stream", "turn"]).withColumns(times).where(F.col("slot") < slots)
-    placed = placed.withColumn("position", F.col("slot") * block_docs + F.col("draw") % block_docs)
+    placed = placed.withColumn("position", F.col("slot") * block_size + F.col("draw") % block_size)
     return restore(placed, docs, "position", "slot", "block", "release", "deadline", "epoch").orderBy("position")
 
 
-def temper(docs: DataFrame, exponent: float = 0.5, block_docs: int = BLOCK_DOCS, source: str = "source") -> DataFrame:
+def temper(docs: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE, source: str = "source") -> DataFrame:
     """``mix`` with weights that damp large sources and need no document twice.
 
     Sources up to the mean size are taken whole. One that is ``k`` times as large gives only
@@ -101,13 +105,13 @@ def temper(docs: DataFrame, exponent: float = 0.5, block_docs: int = BLOCK_DOCS,
     """
     sizes = source_sizes(docs, source)
     mean = sum(sizes.values()) / max(len(sizes), 1)
-    blocks = {name: math.ceil(min(size, mean * (size / mean) ** exponent) / block_docs) for name, size in sizes.items()}
-    return mix(docs, blocks, sum(blocks.values()), block_docs=block_docs, source=source)
+    blocks = {name: math.ceil(min(size, mean * (size / mean) ** exponent) / block_size) for name, size in sizes.items()}
+    return mix(docs, blocks, sum(blocks.values()), block_size=block_size, source=source)
 
 
-def source_sizes(docs: DataFrame, source: str = "source") -> dict[Hashable, int]:
-    """The number of rows of every source."""
-    sizes = docs.groupBy(source).count().take(MAX_SOURCES + 1)
+def source_sizes(docs: DataFrame, source: str = "source", length: str | None = None) -> dict[Hashable, int]:
+    """The number of rows of every source, or their total length."""
+    sizes = docs.groupBy(source).agg(F.sum(_length(length))).take(MAX_SOURCES + 1)
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"there are more than {MAX_SOURCES} sources; mix groups of them")
     return dict(sizes)
@@ -141,8 +145,12 @@ def earliest_deadline_first(shares: Sequence[int], slots: int) -> Iterator[Turn]
         announce(stream, turn + 1, slot + 1)
 
 
+def _length(column: str | None) -> Column:
+    return (F.greatest(F.col(column), F.lit(1)) if column else F.lit(1)).cast("long")
+
+
 def _numbered(rows: DataFrame, sizes: Mapping[Hashable, int], seed: int) -> DataFrame:
-    """Add the source's index as ``stream``, its ``size``, and the row's ``number`` in a random order of the source."""
+    """Add the source's index as ``stream``, its ``size``, and the row's start in it as ``number``."""
     spark, total = rows.sparkSession, max(sum(sizes.values()), 1)
     streams = spark.createDataFrame(
         [(name, i, size, size * NUMBERING_GROUPS // total + 1) for i, (name, size) in enumerate(sizes.items())],
@@ -151,11 +159,12 @@ def _numbered(rows: DataFrame, sizes: Mapping[Hashable, int], seed: int) -> Data
     lot = F.xxhash64("key", F.lit(seed))
     grouped = lookup(rows, F.broadcast(streams), ["source"]).withColumn("part", F.pmod(lot, "parts"))
 
-    counts = grouped.groupBy("stream", "part").count().toArrow().to_pandas().sort_values(["stream", "part"])
-    counts["first"] = counts.groupby("stream")["count"].cumsum() - counts.pop("count")
-    rank = F.row_number().over(Window.partitionBy("stream", "part").orderBy(lot, "key"))
-    ranked = grouped.withColumn("rank", rank).join(_broadcast(spark, counts), ["stream", "part"])
-    return ranked.withColumn("number", F.col("first") + F.col("rank") - 1)
+    group = ["stream", "part"]
+    starts = grouped.groupBy(*group).agg(F.sum("length").alias("total")).toArrow().to_pandas().sort_values(group)
+    starts["first"] = starts.groupby("stream")["total"].cumsum() - starts.pop("total")
+    so_far = Window.partitionBy(*group).orderBy(lot, "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = grouped.withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
+    return placed.join(_broadcast(spark, starts), group).withColumn("number", F.col("first") + F.col("offset"))
 
 
 def _broadcast(spark: SparkSession, table: pd.DataFrame, index: str | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ def test_weights_become_whole_shares():
 
 def test_the_distributed_mix_equals_the_sequential_one_over_many_periods(spark):
     weights, docs = {"a": 7, "b": 2, "c": 1, None: 1}, corpus(spark, {"a": 90, "b": 900, "c": 7, None: 50, "unused": 9})
-    mixed = mix(docs, weights | {"unused": 0}, 115, block_docs=3, repeat=True)
+    mixed = mix(docs, weights | {"unused": 0}, 115, block_size=3, repeat=True)
     rows = mixed.collect()
     assert [row.position for row in rows] == list(range(345))
     assert [(row.source, row.block, row.release, row.deadline, row.slot) for row in rows[::3]] == [
@@ -51,12 +51,22 @@ def test_the_distributed_mix_equals_the_sequential_one_over_many_periods(spark):
     assert greatest_lag([row.source for row in rows], weights) < 3
     assert len({(row.doc_id, row.epoch) for row in rows}) == 345
     assert set(Counter(row.doc_id for row in rows if row.source == "a").values()) == {2, 3}
-    assert tuples(mix(docs.repartition(5), weights, 115, block_docs=3, repeat=True)) == tuples(mixed)
-    assert tuples(mix(docs, weights, 115, block_docs=3, repeat=True, seed=1)) != tuples(mixed)
+    assert tuples(mix(docs.repartition(5), weights, 115, block_size=3, repeat=True)) == tuples(mixed)
+    assert tuples(mix(docs, weights, 115, block_size=3, repeat=True, seed=1)) != tuples(mixed)
+
+
+def test_weights_can_hold_for_tokens_instead_of_documents(spark):
+    rows = [(i, "long", 30 + i % 11) for i in range(100)] + [(i, "short", i % 4 or None) for i in range(100, 2000)]
+    docs = frame(spark, "doc_id long, source string, tokens int", rows)
+    totals = Counter()
+    for row in mix(docs, {"long": 1, "short": 1}, 40, block_size=100, length="tokens").collect():
+        totals[row.source] += row.tokens or 1
+        assert abs(totals["long"] - totals.total() / 2) < 100
+    assert all(2000 <= total < 2040 for total in totals.values())
 
 
 def test_without_repeats_a_short_source_leaves_its_positions_empty(spark):
-    mixed = mix(corpus(spark, {"a": 2, "b": 9}), {"a": 1, "b": 1, "absent": 1}, 12, block_docs=1)
+    mixed = mix(corpus(spark, {"a": 2, "b": 9}), {"a": 1, "b": 1, "absent": 1}, 12, block_size=1)
     assert tuples(mixed.select("source", "position")) == [("a", 0), ("b", 2), ("a", 3), ("b", 5), ("b", 8), ("b", 11)]
 
 
@@ -69,9 +79,9 @@ def test_tempering_cuts_only_the_large_source(spark):
 def test_odd_rows(spark):
     rows = [(i // 3 or None, text, "a" if i % 2 else None) for i, text in enumerate(ODD_TEXTS)]
     docs = with_clashes(frame(spark, "doc_id long, text string, source string", rows), "slot", "size", "key", "part")
-    mixed = temper(docs, block_docs=2)
+    mixed = temper(docs, block_size=2)
     assert bag(mixed.select(*docs.drop("slot").columns)) == bag(docs.drop("slot"))
     assert tuples(mixed.select("position")) == list(zip(range(len(rows))))
     assert temper(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
-        mix(docs, {"a": 1}, 5, block_docs=0)
+        mix(docs, {"a": 1}, 5, block_size=0)
