@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake import schemas
+from feedlake.functions import times
 from feedlake.operators.frames import union_labelled
 from feedlake.plans.refresh.ingestion import Run
 from feedlake.plans.refresh.layers import refresh
@@ -26,10 +27,12 @@ def publish_named_tables(
     """Replay the daily refresh at past times, and return what a later session's SQL reads under each table's name.
 
     Each run is answered by the replies fetched before it, and may be empty. The silver tables then
-    hold the last run, and the two histories all runs.
+    hold the last run, and the two histories all runs. Repeating the job resumes where it stopped.
     """
     lake, read = Lake(spark, output).attach(), functools.partial(load_table, spark, data_dir)
-    for run_at in sorted(run_times):
+    loaded = lake.table("raw_teams").version().progress
+    resume_at = next((run_at for run_at in run_times if times.run_id(run_at) == loaded), min(run_times))
+    for run_at in sorted(run_at for run_at in run_times if run_at >= resume_at):
         earlier_replies = NewestReplies(read, until=run_at - timedelta.resolution)
         refresh(Run(earlier_replies, lake, run_at), read("league_requests"), allow_empty=True)
 

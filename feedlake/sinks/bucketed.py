@@ -54,11 +54,13 @@ class BucketedTable:
         schema = StructType([column for column in files.schema if column.name not in BOOKKEEPING.names])
         return cls(files.spark, files.path, schema, files.version().properties["key"])
 
-    def read(self, buckets: Sequence[str] | None = None) -> DataFrame:
+    def read(self, buckets: set[str] | None = None) -> DataFrame:
         """The current rows, of all buckets or of those named."""
-        rows, layout = self.files.read(buckets), self.files.version().properties
+        version = self.files.version()
+        loads = [name for name in version.folders if buckets is None or posixpath.dirname(name) in buckets]
+        rows, layout = self.files.read_loads(loads), version.properties
         current = rows.where(~F.col("_is_marker"))
-        if max(self._loads().values(), default=0) > 1:
+        if len(loads) > len(set(map(posixpath.dirname, loads))):
             latest = rows.where("_is_marker").groupBy(*layout["key"]).agg(F.max("_change").alias("_latest"))
             join = salted_lookup if layout["copies"] else lookup
             current = join(current, latest, layout["key"], "left_anti", where=F.col("_change") < F.col("_latest"))
@@ -66,7 +68,7 @@ class BucketedTable:
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The current rows that match distinct values of some columns, ``bucket_by`` among them."""
-        touched = self.files.partitions_of(self._in_buckets(keys)) if len(self._loads()) > 1 else None
+        touched = set(self.files.partitions_of(self._in_buckets(keys))) if len(self._loads()) > 1 else None
         return lookup(self.read(touched), keys, keys.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
@@ -102,7 +104,7 @@ class BucketedTable:
 
     def _add(self, numbered: DataFrame, progress: Progress | None, properties: dict) -> None:
         self.files.append(self._in_buckets(numbered), progress, properties=properties)
-        if cluttered := [bucket for bucket, loads in self._loads().items() if loads > MAX_LOADS_PER_BUCKET]:
+        if cluttered := {bucket for bucket, loads in self._loads().items() if loads > MAX_LOADS_PER_BUCKET}:
             self.files.replace_partitions(self._in_buckets(self._numbered(self.read(cluttered))), clear=cluttered)
             self._divide_if_outgrown()
 

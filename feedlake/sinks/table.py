@@ -79,7 +79,7 @@ class Table:
         self.partition_by = tuple(partition_by)
         self._rows_per_file = rows_per_file
         self._folder = Folder(spark, path)
-        self._initial_properties = dict(properties or {})
+        self._known = Version(properties=dict(properties or {}))
         self.path = self._folder.uri
         self.on_publish: Callable[[], None] = lambda: None
 
@@ -92,11 +92,12 @@ class Table:
         return cls(spark, path, StructType.fromJson(version.schema), version.partition_by)
 
     def version(self) -> Version:
-        """The newest publication. Its number is 0 if there is none."""
-        newest = self._folder.last(f"{PUBLISHED}/*.json")
-        if newest is None:
-            return Version(properties=self._initial_properties)
-        return Version(**json.loads(self._folder.read_text(newest)))
+        """The newest publication. Its number is 0 if there is none. Once one is known, they aren't listed again."""
+        if not self._known.number and (newest := self._folder.last(f"{PUBLISHED}/*.json")):
+            self._known = Version(**json.loads(self._folder.read_text(newest)))
+        while self._known.number and self._folder.exists(following := _manifest(self._known.number + 1)):
+            self._known = Version(**json.loads(self._folder.read_text(following)))
+        return self._known
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -199,7 +200,7 @@ class Table:
             progress=before.progress if progress is None else progress,
             properties={**before.properties, **(properties or {})},
         )
-        self._folder.create_text(f"{PUBLISHED}/{after.number:010d}.json", json.dumps(asdict(after)))
+        self._folder.create_text(_manifest(after.number), json.dumps(asdict(after)))
         log.info("published version %d of %s", after.number, self.path)
         self.on_publish()
 
@@ -221,5 +222,9 @@ class Table:
         return self._folder.glob("/".join([*levels, f"{LOAD_COLUMN}={load_id}"]))
 
 
+def _manifest(number: int) -> str:
+    return f"{PUBLISHED}/{number:010d}.json"
+
+
 def _has_reached(version: Version, progress: Progress | None) -> bool:
     return progress is not None and version.progress is not None and version.progress >= progress

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 
@@ -60,7 +59,8 @@ class HttpsTransport:
         def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(Client(provider)) as client:
                 for batch in batches:
-                    time.sleep(provider.retry_seconds * (attempt - 1))
+                    if attempt > 1:
+                        client.back_off()
                     for start in range(0, batch.num_rows, REPLIES_PER_BATCH):
                         asked = batch.slice(start, REPLIES_PER_BATCH).to_pylist()
                         answered = [request | client.get(request["url"]) for request in asked]

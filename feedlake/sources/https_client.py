@@ -65,6 +65,11 @@ class Client:
             return response | {"error": self._redact(f"{type(error).__name__}: {error}")}
         return response | {"status": status, "body": self._redact(body)}
 
+    def back_off(self) -> None:
+        """Give the provider time to recover before failed requests are sent again."""
+        if self._provider.host and self._key:
+            time.sleep(self._provider.retry_seconds)
+
     def close(self) -> None:
         if self._connection is not None:
             self._connection.close()

@@ -13,6 +13,7 @@ from feedlake.operators.conform import MissingColumns
 from feedlake.plans.flattening.inspection import filter_objects
 from feedlake.plans.flattening.loose_files import replay_reply_files
 from feedlake.plans.flattening.rejects import reject_log
+from feedlake.plans.refresh.named_tables import publish_named_tables
 from feedlake.plans.storage.archive import Archive, raw_archive
 from feedlake.plans.storage.incremental import (
     LAST_POSITIONS,
@@ -61,11 +62,12 @@ def standings(*rows: tuple) -> str:
         (incremental_current_standings, "last_positions", 1),
         (backfill_daily_snapshots, "raw_standings", 0),
         (compact_snapshots, "compacted_standings", 0),
+        (publish_named_tables, "gold_teams_standings", 1),
         (backfill_season_tables, "season_standings", 1),
     ],
 )
 def test_stopping_and_repeating_give_the_result_of_one_run(spark, lake, messy_dir, job, table, writes_before):
-    with failing_writes(table, after=writes_before), pytest.raises(Exception, match=FAILURE):
+    with failing_writes(table, times=2, after=writes_before), pytest.raises(Exception, match=FAILURE):
         job(spark, messy_dir, output=lake.root)
     for _ in range(2):
         assert_matches_sql(job(spark, messy_dir, output=lake.root), job, messy_dir)
@@ -96,7 +98,7 @@ def test_a_merge_quarantines_bad_keys_survives_a_failure_and_can_be_repeated(spa
     data_dir = write_tables(tmp_path / "data", raw_standings=before, standing_replies=[reply(1, fetched)])
     with failing_writes("merged_standings", after=1), pytest.raises(Exception, match=FAILURE):
         merge_upsert(spark, data_dir, output=lake.root)
-    assert bag(lake.table("merged_standings").read().drop("bucket")) == bag(before)
+    assert bag(load_table(spark, lake.root, "merged_standings")) == bag(before)
 
     for new_row in ("inserted", "updated"):
         assert bag(merge_upsert(spark, data_dir, output=lake.root)) == bag(
