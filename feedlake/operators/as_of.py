@@ -9,6 +9,7 @@ from feedlake.functions import times
 from feedlake.operators.frames import union_all
 from feedlake.operators.joins import HOT_KEY_ROWS, hot_keys, lookup, salted_lookup
 from feedlake.scratch import materialize
+from feedlake.session import concurrently
 
 SPANS = (times.month_start, F.to_date, times.hour_start, times.minute_start)
 FEW_VERSIONS = 32
@@ -22,23 +23,27 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, versio
     many versions, time is cut into spans that hold few, and a row meets only those of its own span.
     Only the rows of hot keys are salted, so a filter on the result reaches the scan of all others.
     """
-    versions = materialize(versions, "versions")
+
+    def stored_and_measured() -> tuple[DataFrame, list[int]]:
+        stored = materialize(versions, "versions")
+        return stored, _most_versions(stored, key, version_time)
+
+    measured, hot = concurrently(rows.sparkSession, stored_and_measured, lambda: _hot_counts(rows, [key]))
+    versions, (overall, *per_span) = measured
     columns = [name for name in versions.columns if name not in (key, version_time)]
     candidates = versions.select(key, version_time, F.struct(version_time, *columns).alias("_version"))
     probes, keys = rows, [key]
-    overall, *per_span = _most_versions(versions, key, version_time)
     if overall > FEW_VERSIONS:
         span = next((span for span, most in zip(SPANS, per_span) if most <= FEW_VERSIONS), SPANS[-1])
         probes, keys = rows.withColumn("_span", span(time)), [key, "_span"]
         candidates = _with_inherited(candidates.withColumn("_span", span(version_time)), probes, key)
+        hot = hot and _hot_counts(probes, keys)
 
     since, until = F.col("_version")[version_time], F.col("_until")
     in_order = Window.partitionBy(*keys).orderBy(since)
     periods = candidates.select(*keys, "_version", F.lead(since).over(in_order).alias("_until"))
     in_force = (since <= F.col(time)) & (until.isNull() | (F.col(time) < until))
-    heaviest = hot_keys(probes.groupBy(*keys).count(), HOT_KEY_ROWS)
-    if hot_rows := heaviest.toArrow():
-        hot = F.broadcast(rows.sparkSession.createDataFrame(hot_rows, heaviest.schema))
+    if hot:
         ordinary, crowded = (lookup(probes, hot.select(*keys), keys, how) for how in ("left_anti", "left_semi"))
         salted = salted_lookup(crowded, periods, keys, "left", in_force, counts=hot)
         joined = lookup(ordinary, periods, keys, "left", in_force).unionByName(salted)
@@ -47,6 +52,12 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, versio
     return joined.select(*rows.columns, "_version.*")
 
 
+def _hot_counts(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    heaviest = hot_keys(rows.groupBy(*keys).count(), HOT_KEY_ROWS)
+    listed = heaviest.toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(listed, heaviest.schema)) if listed.num_rows else None
+
+
 def _most_versions(versions: DataFrame, key: str, version_time: str) -> list[int]:
     """The most versions that a key has in all, and within one span of each length."""
     periods = F.array(F.lit(None), *[span(version_time).cast("timestamp_ntz") for span in SPANS])
