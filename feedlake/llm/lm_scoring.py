@@ -26,10 +26,14 @@ from feedlake.llm.packing import pack_counts, pack_fixed, unpack_counts, unpack_
 from feedlake.llm.tasks import offsets_of, per_portion, portions, prepare_tasks, whole
 from feedlake.llm.words import Words, extend_hash
 from feedlake.operators.frames import spread, union_all
+from feedlake.operators.joins import lookup
+from feedlake.scratch import materialize
 
 # A task needs some 200 bytes per token of a block, and 60 per n-gram of a shard.
 BLOCK_BYTES = 6_000_000
 SHARD_BLOCKS = 2
+# A row that is repeated very often is dealt in bundles of this many copies, and scored once for each bundle.
+BUNDLE_COPIES = 1_000
 # Within its shard an n-gram is named by 48 bits of its hash. About one in 10^8 is mistaken for another.
 KEY_BYTES = 6
 MODELS = ("target", "background")
@@ -47,20 +51,16 @@ def cross_entropy_difference(
     order has against all lower ones, wherever its context has been seen. The background model
     learns a text from its copies, so remove those first.
 
-    Repeated rows are counted and scored as separate documents. A null id is never in the target, an
-    empty target makes its model uniform, other columns are ignored, and an empty table gives no rows.
+    Repeated rows and rows that share an id are counted and scored as separate documents, by several
+    tasks if they are many. A null id is never in the target, an empty target makes its model uniform,
+    other columns are ignored, and an empty table gives no rows.
     """
     if order < 1 or not 0 < weight < 1:
         raise ValueError("the order must be positive and the weight between 0 and 1")
     prepare_tasks(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.lit(False).alias("is_mark"))
-    marks = target.select(F.col("doc_id").cast("long"), F.lit(True).alias("is_mark")).dropna().distinct()
-    (size,) = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()
-    block_count = (size or 0) // block_bytes + 1
-    models = _Models(order, weight, vocabulary_size(texts), math.ceil(block_count * order / 2 / SHARD_BLOCKS))
+    blocks, block_count = deal_blocks(docs, target, block_bytes)
+    models = _Models(order, weight, vocabulary_size(docs), math.ceil(block_count * order / 2 / SHARD_BLOCKS))
 
-    lot = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
-    blocks = spread(union_all([texts, marks]).withColumn("block", F.pmod(lot, F.lit(block_count))), "block")
     answer_schema = "block long, shard long, n int, target binary, background binary"
     questions = blocks.groupBy("block").applyInArrow(lambda rows: models.ask(rows), f"{answer_schema}, keys binary")
     answers = spread(questions, "shard").groupBy("shard").applyInArrow(_add_up, answer_schema)
@@ -72,6 +72,38 @@ def cross_entropy_difference(
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def deal_blocks(docs: DataFrame, target: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """The texts with their ``block`` and their number of ``copies``, and how many blocks there are.
+
+    A target id goes along as a row with ``is_mark``. Texts are dealt by id, so they meet their marks
+    without a join. Only the ids that are repeated enough to fill a block are dealt by text.
+    """
+    lot = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.lit(1).alias("copies")).withColumn("lot", lot)
+    marks = target.select(F.col("doc_id").cast("long"), F.lit(True).alias("is_mark")).dropna().distinct()
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)
+    lots = texts.groupBy("lot").agg(size.alias("size"), ((F.count("*") > 1) & (size > block_bytes)).alias("hot"))
+    total, any_hot = lots.agg(F.sum("size"), F.bool_or("hot")).first()
+
+    parts = [texts]
+    if any_hot:
+        hot = materialize(lots.where("hot").select("lot"), "hot-ids")
+        bundles = materialize(_bundled(lookup(texts, hot, ["lot"], "left_semi")), "bundles")
+        their_marks = lookup(bundles.select("doc_id", "lot"), marks, ["doc_id"])
+        parts = [lookup(texts, hot, ["lot"], "left_anti"), bundles, their_marks]
+    dealt = union_all([*parts, marks.withColumn("lot", F.xxhash64("doc_id"))]).fillna({"is_mark": False})
+    count = (total or 0) // block_bytes + 1
+    return spread(dealt.withColumn("block", F.pmod("lot", F.lit(count))).drop("lot"), "block"), count
+
+
+def _bundled(texts: DataFrame) -> DataFrame:
+    """Fold equal rows into bundles, each with a ``lot`` of its own."""
+    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(BUNDLE_COPIES)))
+    copies = F.least(F.col("count") - F.col("first"), F.lit(BUNDLE_COPIES)).cast("int").alias("copies")
+    folded = texts.groupBy("doc_id", "text").count().withColumn("first", firsts)
+    return folded.select("doc_id", "text", copies, F.xxhash64("doc_id", "text", "first").alias("lot"))
+
+
 def vocabulary_size(docs: DataFrame) -> int:
     """The number of different words in all texts, and one for the end mark."""
     return docs.select(F.explode(per_portion(_new_words, "text", "array<long>"))).distinct().count() + 1
@@ -90,7 +122,7 @@ class _Block:
 
     def __init__(self, rows: pa.Table):
         docs = rows.filter(pc.invert(rows["is_mark"]))
-        self.ids = docs["doc_id"]
+        self.ids, self.copies = docs["doc_id"], docs["copies"].to_numpy()
         self.in_target = np.asarray(pc.is_in(self.ids, whole(rows["doc_id"].filter(rows["is_mark"]))), bool)
         tokens, lengths = [], []
         for words in map(Words, portions(whole(docs["text"]))):
@@ -114,6 +146,10 @@ class _Block:
             hashed = extend_hash(context, self.tokens)
             yield np.unique(hashed, return_inverse=True)
 
+    def count(self, which: np.ndarray, included: np.ndarray | bool = True) -> np.ndarray:
+        """How often each n-gram occurs in the included documents and their copies."""
+        return np.bincount(which, (self.copies * included)[self.owners]).astype(np.int64)
+
 
 @dataclass(frozen=True)
 class _Models:
@@ -134,8 +170,8 @@ class _Models:
                 "block": np.full(len(shards), rows["block"][0].as_py()),
                 "shard": shards,
                 "n": np.full(len(shards), n, np.int32),
-                "target": pack_counts(np.bincount(which[block.in_target[block.owners]], minlength=len(keys)), cuts),
-                "background": pack_counts(np.bincount(which, minlength=len(keys)), cuts),
+                "target": pack_counts(block.count(which, block.in_target), cuts),
+                "background": pack_counts(block.count(which), cuts),
                 "keys": pack_fixed(extend_hash(keys, keys), cuts, KEY_BYTES),
             }
             questions.append(pa.table(columns))
@@ -163,7 +199,8 @@ class _Models:
             f"{model}_loss": np.bincount(block.owners, -np.log2(probabilities[model]), len(block.ids)) / block.lengths
             for model in MODELS
         }
-        return pa.table({"doc_id": block.ids, "in_target": block.in_target, "n_tokens": block.lengths, **losses})
+        scored = pa.table({"doc_id": block.ids, "in_target": block.in_target, "n_tokens": block.lengths, **losses})
+        return scored.take(np.repeat(np.arange(len(scored)), block.copies))
 
 
 def _times_in_document(owners: np.ndarray, which: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedlake.llm import packing
-from feedlake.llm.lm_scoring import cross_entropy_difference
+from feedlake.llm.lm_scoring import cross_entropy_difference, deal_blocks
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 from tests.support import bag, frame
 
@@ -61,6 +61,23 @@ def test_unlisted_documents_of_the_target_kind_score_lowest(spark):
     assert max(scores[i]["score"] for i in range(61, 120, 2)) < min(scores[i]["score"] for i in range(0, 120, 2))
 
 
+def test_hot_ids_and_hot_rows_are_spread_over_blocks_and_scored_as_ever(spark):
+    rows = [(1, f"a b c{i % 40} {'d ' * (i % 40)}") for i in range(400)] + [(3, "a b"), (4, None)]
+    rows += [(2, "a b a")] * 2100 + [(None, "b c1")] * 1000 + [(None, None)] * 1001
+    docs, target = frame(spark, "doc_id long, text string", rows), ids(spark, [1, 3])
+    blocks, _ = deal_blocks(docs, target, block_bytes=2000)
+    assert max(row["count"] for row in blocks.where("NOT is_mark").groupBy("block").count().collect()) < 10
+
+    scored = cross_entropy_difference(docs, target, block_bytes=2000).collect()
+    vocabulary, expected = len({word for _, text in rows for word in words_of(text)}) + 1, Counter()
+    for (doc_id, text), copies in Counter(rows).items():
+        others = list(rows)
+        others.remove((doc_id, text))
+        pools = [other for i, other in others if i in (1, 3)], [other for _, other in others]
+        expected[doc_id, doc_id in (1, 3), *(round(loss(text, pool, 2, vocabulary), 6) for pool in pools)] += copies
+    assert Counter((*row[:2], round(row.target_loss, 6), round(row.background_loss, 6)) for row in scored) == expected
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, ODD_TEXTS[-1])]
     docs = with_clashes(frame(spark, "doc_id long, text string", rows), "block", "is_mark", "score")
