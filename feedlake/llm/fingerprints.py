@@ -2,12 +2,15 @@
 
 A paragraph is a line. A section ends with an empty line, or with a paragraph whose hash says so.
 Such boundaries depend on content and not on position, so an inserted paragraph changes only its own
-section. A tree is::
+section. Paragraphs branch into sentences, so that an edit is found in a text without line breaks too::
 
-    struct<root, n_chars, sections: array<struct<hash, paragraphs: array<struct<hash, number, n_chars>>>>>
+    tree       struct<root, n_chars, sections>
+    section    struct<hash, paragraphs>
+    paragraph  struct<hash, number, n_chars, sentences>
+    sentence   struct<hash, paragraph, number, n_chars>
 
 Roots are equal exactly if the texts are. A null text counts as empty, which is one empty paragraph.
-All work is within the row, and takes n log n steps for n paragraphs.
+All work is within the row, and takes n log n steps for n sentences.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from feedlake.llm.columns import restore, set_aside
 HASH_DIGITS = 32
 # One hash in eight sorts below this, which gives sections eight paragraphs on average.
 SECTION_END_BELOW = "2"
+# A sentence keeps the space after it, and the last of a paragraph the line break.
+SENTENCE_BORDER = "(?<=[.!?] |[。！？])"
 
 
 def fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -35,13 +40,9 @@ def fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def merkle_tree(text: Column) -> Column:
-    """The tree of a whole text. Paragraphs are numbered from 0."""
+    """The tree of a whole text. Paragraphs are numbered from 0, and so are the sentences of each."""
     text = F.coalesce(text, F.lit(""))
 
-    def leaf(paragraph: Column, number: Column) -> Column:
-        hashed, length = _hash("P", paragraph), F.length(paragraph)
-        return F.struct(hashed.alias("hash"), number.alias("number"), length.alias("n_chars"))
-
     def ends_section(paragraph: Column, _following: Column) -> Column:
         return (paragraph["n_chars"] == 0) | (paragraph["hash"] < SECTION_END_BELOW)
 
@@ -52,7 +53,7 @@ def merkle_tree(text: Column) -> Column:
         root = _hash("D", F.array_join(sections["hash"], ""))
         return F.struct(root.alias("root"), F.length(text).cast("long").alias("n_chars"), sections.alias("sections"))
 
-    return _with(F.transform(_runs(F.transform(F.split(text, "\n"), leaf), ends_section), branch), top)
+    return _with(F.transform(_runs(F.transform(F.split(text, "\n"), _paragraph), ends_section), branch), top)
 
 
 def changed_paragraphs(tree: Column, other: Column) -> Column:
@@ -69,15 +70,33 @@ def changed_paragraphs(tree: Column, other: Column) -> Column:
     return F.when(tree["root"] == other["root"], F.array()).otherwise(differing)
 
 
+def changed_sentences(tree: Column, other: Column) -> Column:
+    """The same for sentences. Only the paragraphs that changed are opened."""
+    own, others = (F.flatten(changed_paragraphs(*pair)["sentences"]) for pair in ((tree, other), (other, tree)))
+    return _unmatched(own, others)
+
+
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of both texts that lies in paragraphs they have in common, from 0 to 1.
+    """The share of both texts that lies in sections, paragraphs or sentences they have in common, from 0 to 1.
 
-    A paragraph weighs its code points and one more for its end, so two empty texts are alike too.
+    Each weighs its code points. The last paragraph counts a line break too, so two empty texts are alike.
     """
-    lost = F.aggregate(changed_paragraphs(tree, other), F.lit(0).cast("long"), lambda n, leaf: n + leaf["n_chars"] + 1)
+    lost = F.aggregate(changed_sentences(tree, other), F.lit(0).cast("long"), lambda n, leaf: n + leaf["n_chars"])
     return 2 * (tree["n_chars"] + 1 - lost) / (tree["n_chars"] + other["n_chars"] + 2)
 
 
+def _paragraph(line: Column, place: Column) -> Column:
+    def leaf(sentence: Column, number: Column) -> Column:
+        hashed, length = _hash("L", sentence), F.length(sentence)
+        return F.struct(hashed.alias("hash"), place.alias("paragraph"), number.alias("number"), length.alias("n_chars"))
+
+    def branch(leaves: Column) -> Column:
+        hashed, length = _hash("P", F.array_join(leaves["hash"], "")), F.length(line)
+        return F.struct(hashed.alias("hash"), place.alias("number"), length.alias("n_chars"), leaves.alias("sentences"))
+
+    return _with(F.transform(F.split(F.concat(line, F.lit("\n")), SENTENCE_BORDER), leaf), branch)
+
+
 def _hash(level: str, content: Column) -> Column:
     """Each level has its own prefix, so that no text can pose as the hashes of another."""
     return F.substring(F.sha2(F.concat(F.lit(level), content), 256), 1, HASH_DIGITS)

@@ -4,24 +4,29 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.llm.fingerprints import changed_paragraphs, fingerprint, likeness, merkle_tree
+from feedlake.llm.fingerprints import changed_paragraphs, changed_sentences, fingerprint, likeness, merkle_tree
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support import final_plan, frame
 
 
+def sentences_of(text: str | None) -> list[str]:
+    return re.findall(r".*?(?:[.!?] |[。！？\n])", (text or "") + "\n")
+
+
 def root_of(text: str | None) -> str:
     def digest(content: str) -> str:
         return hashlib.sha256(content.encode()).hexdigest()[:32]
 
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        sections[-1] += (leaf := digest("P" + paragraph))
-        if not paragraph or leaf[0] in "01":
+        sections[-1] += (node := digest("P" + "".join(digest("L" + leaf) for leaf in sentences_of(paragraph))))
+        if not paragraph or node[0] in "01":
             sections.append("")
     return digest("D" + "".join(digest("S" + section) for section in sections if section))
 
@@ -53,12 +58,22 @@ def test_an_edit_is_located_and_leaves_the_other_branches_alone(spark):
     assert max(found[i]["sections"] for i in (0, 1, 3)) <= 2
 
 
-def test_likeness_is_the_weight_of_the_common_paragraphs(spark):
+def test_an_edit_is_located_within_a_text_of_one_paragraph(spark):
+    sentences = [f"This is number {i}. " for i in range(20_000)]
+    edited = "".join([*sentences[:700], "New! ", *sentences[701:]])
+    texts = frame(spark, "a string, b string", [(edited, "".join(sentences))])
+    trees, a, b = texts.withColumns({side: merkle_tree(F.col(side)) for side in "ab"}), F.col("a"), F.col("b")
+    changed, alike = trees.select(changed_sentences(a, b), likeness(a, b)).first()
+    assert [(leaf.paragraph, leaf.number, leaf.n_chars) for leaf in changed] == [(0, 700, 5)]
+    assert 0.9999 < alike < 1
+
+
+def test_likeness_is_the_weight_of_the_common_sentences(spark):
     chance = random.Random(3)
-    paragraphs = ["", "a", "bb", "😀😀😀", "dddd", "e e"]
+    paragraphs = ["", "a", "bb", "😀😀😀", "dddd", "e e", "f. a", "f. f. g? ", "一。二。"]
     texts = ["\n".join(chance.choices(paragraphs, k=chance.randrange(25))) for _ in range(150)]
     pairs = [*zip(texts, texts[1:]), (None, ""), (None, "a"), (ODD_TEXTS[-1], ODD_TEXTS[-1][:500_000])]
     for i, row in compared(spark, pairs).items():
-        a, b = (Counter((text or "").split("\n")) for text in pairs[i])
-        common, total = (sum((len(line) + 1) * n for line, n in lines.items()) for lines in (a & b, a + b))
+        a, b = (Counter(sentences_of(text)) for text in pairs[i])
+        common, total = (sum(len(leaf) * n for leaf, n in leaves.items()) for leaves in (a & b, a + b))
         assert row["likeness"] == pytest.approx(2 * common / total)
