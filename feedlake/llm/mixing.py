@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.columns import restore, set_aside
-from feedlake.operators.joins import lookup
+from feedlake.operators.joins import HOT_KEY_ROWS, lookup
+from feedlake.scratch import materialize
 from feedlake.session import prepare
 
 BLOCK_SIZE = 8
@@ -30,6 +31,7 @@ MAX_PERIOD = 100_000
 MAX_SOURCES = 50_000
 # Documents are numbered in this many groups of equal size, and up to one more per source.
 NUMBERING_GROUPS = 65_536
+GROUP = ["stream", "part"]
 
 
 class Turn(NamedTuple):
@@ -65,8 +67,9 @@ def mix(
     document is then as long as that says, at least 1, and belongs whole to the block in which it starts.
 
     Null is a source like any other, and sources without a positive weight are left out. Repeated rows
-    count as separate documents; those that share a key, null included, follow each other in any
-    order. Texts are only carried along. An empty table gives an empty mix. No task gets a whole source.
+    count as separate documents. Those that share a key, null included, follow each other in any
+    order, or are scattered over their source if they are too many for one task. Texts are only
+    carried along. An empty table gives an empty mix. No task gets a whole source.
     """
     spark = prepare(docs.sparkSession)
     if block_size < 1 or slots < 0 or len(weights) > MAX_SOURCES:
@@ -156,15 +159,29 @@ def _numbered(rows: DataFrame, sizes: Mapping[Hashable, int], seed: int) -> Data
         [(name, i, size, size * NUMBERING_GROUPS // total + 1) for i, (name, size) in enumerate(sizes.items())],
         f"source {rows.schema['source'].dataType.simpleString()}, stream long, size long, parts long",
     )
-    lot = F.xxhash64("key", F.lit(seed))
-    grouped = lookup(rows, F.broadcast(streams), ["source"]).withColumn("part", F.pmod(lot, "parts"))
-
-    group = ["stream", "part"]
-    starts = grouped.groupBy(*group).agg(F.sum("length").alias("total")).toArrow().to_pandas().sort_values(group)
-    starts["first"] = starts.groupby("stream")["total"].cumsum() - starts.pop("total")
-    so_far = Window.partitionBy(*group).orderBy(lot, "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grouped = _dealt(lookup(rows, F.broadcast(streams), ["source"]), F.xxhash64("key", F.lit(seed)))
+    groups = _group_sizes(grouped)
+    crowded = groups.loc[groups["rows"] > 2 * groups["rows"].mean() + HOT_KEY_ROWS, GROUP]
+    if len(crowded):
+        # Only their place in the input tells copies apart, so their new lots are stored before anything counts them.
+        listed, lot = _broadcast(spark, crowded), F.xxhash64("lot", F.monotonically_increasing_id())
+        scattered = materialize(_dealt(grouped.join(listed, GROUP, "left_semi"), lot), "hot-keys")
+        grouped = grouped.join(listed, GROUP, "left_anti").unionByName(scattered)
+        groups = _group_sizes(grouped)
+
+    starts = groups[GROUP].assign(first=groups.groupby("stream")["total"].cumsum() - groups["total"])
+    so_far = Window.partitionBy(*GROUP).orderBy("lot", "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = grouped.withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
-    return placed.join(_broadcast(spark, starts), group).withColumn("number", F.col("first") + F.col("offset"))
+    return placed.join(_broadcast(spark, starts), GROUP).withColumn("number", F.col("first") + F.col("offset"))
+
+
+def _dealt(rows: DataFrame, lot: Column) -> DataFrame:
+    return rows.withColumn("lot", lot).withColumn("part", F.pmod("lot", "parts"))
+
+
+def _group_sizes(grouped: DataFrame) -> pd.DataFrame:
+    sizes = grouped.groupBy(*GROUP).agg(F.count("*").alias("rows"), F.sum("length").alias("total"))
+    return sizes.toArrow().to_pandas().sort_values(GROUP)
 
 
 def _broadcast(spark: SparkSession, table: pd.DataFrame, index: str | None = None) -> DataFrame:

@@ -76,6 +76,15 @@ def test_tempering_cuts_only_the_large_source(spark):
     assert mixed.select("doc_id").distinct().count() == 1200
 
 
+@pytest.mark.parametrize("hot_key", ["NULL", "-1"])
+def test_a_key_with_a_third_of_the_rows_is_scattered_over_the_mix(spark, hot_key):
+    docs = spark.range(75_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id) doc_id", "id % 3 = 0 is_hot", "'a' source")
+    mixed = temper(docs).toArrow().to_pandas()
+    assert mixed["position"].tolist() == list(range(75_000))
+    assert mixed.loc[~mixed["is_hot"], "doc_id"].nunique() == 50_000 and mixed["is_hot"].sum() == 25_000
+    assert mixed.groupby(mixed["position"] // 5000)["is_hot"].mean().between(0.28, 0.39).all()
+
+
 def test_odd_rows(spark):
     rows = [(i // 3 or None, text, "a" if i % 2 else None) for i, text in enumerate(ODD_TEXTS)]
     docs = with_clashes(frame(spark, "doc_id long, text string, source string", rows), "slot", "size", "key", "part")
