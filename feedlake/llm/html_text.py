@@ -5,8 +5,8 @@ article is the element whose children's densities have the greatest sum. The lea
 from the body to that element is the threshold: neighbouring parts of the article must reach it, and
 link lists inside the article fall below it.
 
-Density can't tell an advert or a reader's comment from an article, so elements that the markup names
-as page furniture count as links, and are never selected.
+Density can't tell an advert or a reader's comment from an article, so elements that their markup,
+caption or controls show to be page furniture count as links, and are never selected.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ FRAGMENTS = frozenset("dl figure ol table tbody tfoot thead ul".split())
 LAYOUT_CELLS = frozenset((tag, "") for tag in ("div", "td", "tr"))
 # An element that holds the headline is preferred to a denser one, such as a long thread, up to this factor.
 HEADLINE_WEIGHT = 3
+# A title has no more characters than this, with its subtitle and byline.
+HEADLINE_CHARS = 300
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -53,7 +55,7 @@ def main_text(html: str) -> str:
     elements = parse(html)
     _measure(elements)
     eligible = [e for e in elements if (e.is_container or e.has_paragraphs) and e.chars > e.furniture_chars]
-    if not eligible:
+    if not any(element.chars > element.link_chars or element.article for element in eligible):
         return ""
     densest = max(_search_area(eligible), key=_standing)
     threshold = min(element.density for element in densest.lineage())
@@ -107,8 +109,8 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
 def _whole_article(densest: Element, threshold: float) -> list[Element | str]:
     """Widen the densest element to the article of which it is one section."""
     if densest.article:
-        return densest.article.children
-    selected = densest.children
+        return _with_headline(densest.article)
+    selected = _with_headline(densest)
     for part, parent in itertools.pairwise(densest.lineage()):
         if part.tag == "main":
             break
@@ -123,6 +125,17 @@ def _whole_article(densest: Element, threshold: float) -> list[Element | str]:
     return selected
 
 
+def _with_headline(part: Element) -> list[Element | str]:
+    """The content of an element, after its title if that stands just before it."""
+    for inner, parent in itertools.pairwise(part.lineage()):
+        earlier = [e for e in itertools.takewhile(lambda e: e is not inner, parent.elements()) if e.chars]
+        if earlier:
+            head = earlier[-1]
+            is_title = head.heads_prose and head.chars <= HEADLINE_CHARS and _has_prose(head)
+            return [head] * is_title + part.children
+    return part.children
+
+
 def _has_prose(child: Element | str) -> bool:
     """Whether less than half of the text is links, leaving furniture aside."""
     if isinstance(child, str):

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from html.parser import HTMLParser
 
@@ -32,13 +33,28 @@ FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright disclaimer foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply share sharing side sidebar social sponsor sponsored subscribe toolbar topbar""".split()
+ADVERT_WORDS = frozenset("ad adbox ads adsbygoogle adslot advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookiebar cookies copyright disclaimer
+    disqus foot footer gdpr mainmenu mainnav masthead menu modal nav navbar navigation newsletter notice pagination
+    popup related replies reply share sharing side sidebar signup social submenu subnav subscribe toolbar topbar
+    topnav""".split()
 )
+# With one of these, a class such as "no-sidebar" or "category-social" describes an element and doesn't name it.
+QUALIFIERS = frozenset("category disabled enabled free has no tag topic with without".split())
 # These are furniture except where they hold the title of the article.
 HEADER_WORDS = frozenset({"head", "header"})
+# Texts that give unnamed furniture away, in English, German, French and Spanish: its caption, or a control in it.
+CAPTION = re.compile(
+    r"[\W\d]*(comments|responses|replies|kommentare|commentaires|comentarios|related (articles|posts|stories)"
+    r"|advertisement|sponsored|anzeige|publicité|publicidad)[\W\d]*",
+    re.IGNORECASE,
+)
+CONTROL = re.compile(
+    r"reply|antworten|répondre|responder|ok|got it|i agree|accept( all| cookies)?|akzeptieren|accepter|aceptar",
+    re.IGNORECASE,
+)
+LABEL_CHARS, NOTICE_CHARS = 30, 400
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -65,6 +81,7 @@ class Element:
         self.furniture = bool(names & FURNITURE_WORDS) or tag == "article" and self.article is not self
         self.furniture |= tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES
         self.has_title, self.has_paragraphs = tag in ("h1", "main"), False
+        self.has_caption = self.has_control = self.heads_prose = False
         self.own_chars = self.chars = self.link_chars = self.furniture_chars = self.tags = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
@@ -91,8 +108,13 @@ def parse(html: str) -> list[Element]:
             element.parent.chars += element.chars
             element.parent.has_title |= element.has_title
             element.parent.has_paragraphs |= element.tag == "p"
+    controlled = Counter((element.parent, element.kind) for element in others if element.has_control)
     for element in others:
-        element.furniture = element.parent.furniture or _is_furniture(element, body)
+        repeated = controlled[element.parent, element.kind] > 1 if element.has_control else False
+        element.furniture = element.parent.furniture or _is_furniture(element, body) or _is_labelled(element, repeated)
+        if element.has_title and element.chars < body.chars:
+            for head, following in itertools.pairwise(child for child in element.elements() if child.chars):
+                head.heads_prose = head.has_title and not following.has_title and _opens_with_paragraph(following)
     return elements
 
 
@@ -101,19 +123,41 @@ def _is_hidden(tag: str, attributes: Mapping[str, str | None]) -> bool:
 
 
 def _names(tag: str, attributes: Mapping[str, str | None]) -> set[str]:
-    """A block's tag and the words of its class and id. The id of a heading is left out, as it repeats the text."""
-    if not attributes or tag not in BLOCKS:
+    """The words of a tag, its classes and its id. The id of a heading is left out, as it repeats the text.
+
+    Within a line only adverts count, since a "comment" there is usually highlighted source code.
+    """
+    if not attributes:
         return {tag}
     names = f"{tag} {attributes.get('class') or ''} {tag in CONTAINERS and attributes.get('id') or ''}"
-    return {word.lower() for word in NAME_WORD.findall(names)}
+    spelled = ({word.lower() for word in NAME_WORD.findall(name)} for name in names.split())
+    words = set().union(*(name for name in spelled if not name & QUALIFIERS))
+    return words if tag in BLOCKS else words & ADVERT_WORDS
 
 
 def _is_furniture(element: Element, body: Element) -> bool:
     if element.furniture:
-        # A form around the whole page, or a class like "with-sidebar", doesn't make the article furniture.
+        # A form around the whole page, or a class like "sidebar-left", doesn't make the article furniture.
+        if element.tag == "form" and element.chars == body.chars and any(e.is_container for e in element.elements()):
+            return False
         return not (element.has_title and (element.tag in ("article", "main") or 2 * element.chars > body.chars))
     beside_prose = element.has_title and element.parent is not body and element.parent.has_paragraphs
-    return element.is_header and not (element.article or element.in_main and element.has_title or beside_prose)
+    heads_article = element.article or element.in_main and element.has_title or beside_prose or element.heads_prose
+    return element.is_header and not heads_article
+
+
+def _is_labelled(element: Element, repeated: bool) -> bool:
+    """Whether a caption marks a thread or an advert, or a control one comment of several or a short notice."""
+    if element.has_title or element.tag == "article":
+        return False
+    captioned = element.has_caption and not element.has_paragraphs
+    return captioned or element.has_control and (repeated or element.chars <= NOTICE_CHARS)
+
+
+def _opens_with_paragraph(element: Element | None) -> bool:
+    while element and element.is_container:
+        element = next((child for child in element.elements() if child.chars), None)
+    return bool(element) and element.tag == "p"
 
 
 class _TreeBuilder(HTMLParser):
@@ -122,6 +166,8 @@ class _TreeBuilder(HTMLParser):
         self.elements = [Element("body", {}, None)]
         self._open = self.elements[:]
         self._depths: dict[str, list[int]] = defaultdict(list)
+        # So many of the open elements have had text.
+        self._filled = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -144,19 +190,34 @@ class _TreeBuilder(HTMLParser):
             self._end((tag,))
 
     def handle_data(self, data: str) -> None:
-        element = self._open[-1]
+        element, text = self._open[-1], data.strip()
         element.children.append(data)
-        element.own_chars += len(data.strip())
+        element.own_chars += len(text)
+        if text and not element.hidden:
+            if len(text) <= LABEL_CHARS:
+                self._note_label(element, text)
+            self._filled = len(self._open)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(i, report)
 
+    def _note_label(self, element: Element, text: str) -> None:
+        if (element.in_link or element.tag == "button") and CONTROL.fullmatch(text):
+            # In a paragraph, such a link is a word of the prose.
+            if (depth := self._innermost([*CONTAINERS, "li"])) > self._innermost(["p"]):
+                self._open[depth].has_control = True
+        elif not element.in_link and CAPTION.fullmatch(text):
+            # In a table, such a word heads a row or a column.
+            if (depth := self._innermost(CONTAINERS)) >= self._filled and self._open[depth].tag in ("div", "section"):
+                self._open[depth].has_caption = True
+
     def _end(self, tags: Iterable[str], barriers: Iterable[str] = ()) -> None:
         depth = self._innermost(tags)
         if depth and depth > self._innermost(barriers):
             while len(self._open) > depth:
                 self._depths[self._open.pop().tag].pop()
+            self._filled = min(self._filled, depth)
 
     def _innermost(self, tags: Iterable[str]) -> int:
         return max([depths[-1] for tag in tags if (depths := self._depths[tag])], default=0)

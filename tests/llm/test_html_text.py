@@ -17,6 +17,8 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{i}">Section {i}</a>' for i in range(8)
 BODY = f"<h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p><p>{C}</p>"
 TEXT = f"Title\n{A}\nShort.\n{B}\n{C}"
 REMARKS = f'<div><a href="/u">reader</a> <i>today</i><p>{D}</p></div>'
+ANSWERABLE = f'<div><b>reader</b><p>{D}</p><a href="#r">Reply</a></div>'
+PROSE = BODY.removeprefix("<h1>Title</h1>")
 
 
 @pytest.mark.parametrize(
@@ -38,12 +40,43 @@ REMARKS = f'<div><a href="/u">reader</a> <i>today</i><p>{D}</p></div>'
         f'{LINKS}<div><h1>Title</h1><div class="part"><p>{A}<p>Short.</div><div class="part"><p>{B}<p>{C}</div></div>',
         f"{LINKS}<div>Title<br>{A}<br><br>Short.<br>{B}<br>{C}</div><div>{D}</div>",
         f'<div>{BODY}<script>"</p>"</script><style>p{{}}</style><!-- {D} --><p hidden>{D}<p style="display: none">{E}',
+        f'{LINKS}<div class="content no-sidebar">{BODY}</div><div id="comments">{REMARKS * 20}</div>',
+        f'<article><h1>Title</h1><div class="entry has-ads">{PROSE}</div></article>',
+        f'{LINKS}<article class="post category-social"><h2>Title</h2>{PROSE}</article>',
+        f'<form>{LINKS}<div><h2>Title</h2>{PROSE}</div><div class="footer">{D}</div></form>',
+        f'<div>{BODY}<ol class="commentlist"><li>{REMARKS}<li>{REMARKS}</ol></div>',
+        f"<article>{BODY}<div><h3>3 comments</h3>{REMARKS * 3}</div></article>",
+        f"{LINKS}<div>{BODY}</div><div>{ANSWERABLE * 60}</div>",
+        f'<article>{BODY}<div><small>Advertisement</small> {D}</div><span class="ad">{E}</span></article>',
+        f"<div>{BODY}<div>{D} <button>Accept all</button></div></div>",
+        f'{LINKS}<div><div class="top"><h1>Title</h1></div><div class="text">{PROSE}</div></div><div>{D}</div>',
+        f"{LINKS}<div><header><h1>Title</h1></header><div>{PROSE}</div></div><div>{D}</div>",
+        f"{LINKS}<main><h1>Title</h1><article>{PROSE}</article></main>",
+        f'<div><div id="header"><h1>Site</h1></div><div><h2>Title</h2>{PROSE}</div></div><footer>{D}</footer>',
     ],
 )
 def test_the_article_is_found_whole_and_alone(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        (f"<section><h2>Comments</h2><p>{D}</section>", f"Comments\n{D}"),
+        ('<pre>x <span class="comment"># why</span></pre>', "x # why"),
+        ('<div><p>Read their <a href="/r">reply</a> first.</div>', "Read their reply first."),
+        ("<table><tr><th>Responses<td>12</table>", "Responses\n12"),
+        ("<div><pre>run it</pre><button>Copy</button></div>", "run it"),
+    ],
+)
+def test_prose_that_only_sounds_like_furniture_stays(markup, text):
+    assert main_text(f"<article>{BODY}{markup}</article>") == f"{TEXT}\n{text}"
+
+
+def test_a_page_of_menus_alone_has_no_article():
+    assert main_text(f"<div>{LINKS}</div><footer>{D}</footer>") == ""
+
+
 def test_inline_markup_lists_and_references():
     page = """<article><p><b>Bold <a href="/x">link</a>ed,\n\t&lt;i&gt; &amp;amp; caf&eacute;&#x1F600;&nbsp;!<br>
         <p>Next</b> one<ul><li>one<li>two</ul><table><tr><td>x<td>y</table><pre> a\n b </pre><p>Same<p>Same"""
