@@ -36,9 +36,10 @@ SKETCH_MISS_SHARE = 0.1
 
 
 def candidate_edges(sets: DataFrame, threshold: float, recall: float, small_bucket: int = SMALL_BUCKET) -> DataFrame:
-    """Edges (``a``, ``b``) between the ids of summarised sets, fewer than the sets for each bucket.
+    """Edges (``a``, ``b``) between the ids of summarised sets, each with its ``cluster``.
 
-    Two sets at or above the threshold are connected, directly or not, with a probability of at least ``recall``.
+    A cluster is the sets of one bucket that look alike, and its edges tie them to their least id. Two
+    sets at or above the threshold share a cluster with a probability of at least ``recall``.
     """
     odds = RecallOdds(threshold, recall)
     edges, runs, depth = [], range(0), EXPECTED_DEPTH
@@ -96,10 +97,11 @@ def _search(
         level = _in_company(_split(crowded, "sketch", 1, threshold), _mean_similarity() >= DENSE_SHARE * threshold)
 
     entries = union_all(levels)
-    stars = entries.where(~is_small & F.col("dense")).select(F.col("least").alias("a"), F.col("id").alias("b"))
+    stars = entries.where(~is_small & F.col("dense")).selectExpr("least AS a", "id AS b", "bucket")
     buckets = entries.where(is_small).groupBy("bucket").agg(F.collect_list(F.struct("id", "sketch")).alias("sets"))
     compare = functools.partial(_compare_sketches, least_agreement=least_agreement)
-    return stars.union(buckets.select(F.sort_array("sets")).mapInArrow(compare, "a long, b long")), len(levels)
+    compared = buckets.select(F.sort_array("sets"), "bucket").mapInArrow(compare, "a long, b long, bucket long")
+    return stars.union(compared).select("a", "b", F.xxhash64("bucket", "a").alias("cluster")), len(levels)
 
 
 def _split(entries: DataFrame, tokens: str, token_bytes: int, threshold: float) -> DataFrame:
@@ -141,4 +143,5 @@ def _compare_sketches(batches: Iterator[pa.RecordBatch], least_agreement: int) -
             alike = apart[agreement >= least_agreement]
             roots = least_connected(roots, alike, alike + distance)
         tied = ids[roots] != ids
-        yield pa.record_batch({"a": ids[roots[tied]], "b": ids[tied]})
+        buckets = np.repeat(batch["bucket"].to_numpy(), sizes)
+        yield pa.record_batch({"a": ids[roots[tied]], "b": ids[tied], "bucket": buckets[tied]})

@@ -3,6 +3,9 @@
 A group is cut into blocks, and each pair of blocks, a tile, is compared by one matrix product. A large
 group first gets a centre: the shingles that most of its sets hold. The sets closest to that form its
 core. They provably all link to each other, so a mass of lightly edited copies needs no tiles at all.
+
+A sprawling group, such as a long chain of revisions, would fill most of its tiles with unrelated sets.
+It is tiled by the clusters of the candidate search instead, and a pair counts in the first that it shares.
 """
 
 from __future__ import annotations
@@ -27,39 +30,40 @@ BLOCK_SHINGLES = 1_000_000
 MATRIX_CELLS = 4_000_000
 # So many sets vote on a centre. A poor centre only makes the core smaller.
 VOTERS = 9
+# A set is in about this many clusters, so a group of fewer blocks is best compared whole.
+FEW_BLOCKS = 16
 
 
-def count_links(members: DataFrame, threshold: float, width: int, block_sets: int = BLOCK_SETS) -> DataFrame:
+def count_links(
+    members: DataFrame, threshold: float, width: int, block_sets: int = BLOCK_SETS, clusters: DataFrame | None = None
+) -> DataFrame:
     """Compare the sets of each group, given as stored rows of id, group, size, copies and text.
 
+    ``clusters`` lists each ``id`` with every ``cluster`` that it is in. Without it, all groups are compared whole.
+
     The result has a row per set and tile or core in which it has partners: its ``id``, the sum of their
     copies as ``links``, the least id that it is connected to there as ``root``, and whether its group is ``divided``.
     """
-
-    def blocks_for(chosen: Column) -> Column:
-        sets, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
-        return F.least(F.ceil(F.greatest(sets / block_sets, shingles / BLOCK_SHINGLES)), sets)
-
-    large = members.groupBy("group").agg(blocks_for(F.lit(True)).alias("blocks")).where("blocks > 1")
+    large = members.groupBy("group").agg(_blocks_for(F.lit(True), block_sets).alias("blocks")).where("blocks > 1")
     large = materialize(large, "large-groups")
-    small = lookup(members, large, ["group"], "left_anti").withColumn("divided", F.lit(False))
+    small = _undivided(lookup(members, large, ["group"], "left_anti")).withColumn("divided", F.lit(False))
     small = small.withColumns(dict.fromkeys(["block", "row", "column"], F.lit(0).cast("long")))
-    if large.isEmpty():
+    (most_blocks,) = large.agg(F.max("blocks")).first()
+    if not most_blocks:
         return _compare_tiles(small, threshold, width)
 
-    marked, in_core = materialize(_with_cores(lookup(members, large, ["group"]), threshold, width)), F.col("in_core")
-    layouts = marked.groupBy("group").agg(
-        blocks_for(~in_core).alias("rim_blocks"),
-        blocks_for(in_core).alias("core_blocks"),
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-        F.min(F.when(in_core, F.col("id"))).alias("root"),
-    )
-    placed = lookup(marked, layouts, ["group"])
-    cores = placed.where(in_core).selectExpr("id", "core_copies - copies AS links", "root", "true AS divided")
+    marked = materialize(_with_cores(lookup(members, large, ["group"]), threshold, width))
+    inner = marked.where("in_core")
+    totals = inner.groupBy("group").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
+    cores = lookup(inner, totals, ["group"]).selectExpr("id", "total - copies AS links", "root", "true AS divided")
+
+    may_sprawl = clusters is not None and most_blocks > FEW_BLOCKS
+    parts = _by_cluster_where_cheaper(marked, clusters, block_sets) if may_sprawl else _undivided(marked)
     # The rim's blocks are numbered first and meet all blocks. The core's blocks meet only the rim's.
     block = F.expr("if(in_core, rim_blocks + pmod(xxhash64(id), core_blocks), pmod(xxhash64(id), rim_blocks))")
     tiled = (
-        placed.where("rim_blocks > 0")
+        lookup(parts, _layouts(parts, block_sets), ["group", "part"])
+        .where("rim_blocks > 0")
         .withColumn("other", F.expr("explode(sequence(0, rim_blocks + if(in_core, 0, core_blocks) - 1))"))
         .withColumns({"block": block, "row": F.least(block, "other"), "column": F.greatest(block, "other")})
         .withColumn("divided", F.lit(True))
@@ -67,6 +71,41 @@ def count_links(members: DataFrame, threshold: float, width: int, block_sets: in
     return _compare_tiles(union_all([small, tiled]), threshold, width).unionByName(cores)
 
 
+def _blocks_for(chosen: Column, block_sets: int) -> Column:
+    sets, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
+    return F.least(F.ceil(F.greatest(sets / block_sets, shingles / BLOCK_SHINGLES)), sets)
+
+
+def _layouts(parts: DataFrame, block_sets: int) -> DataFrame:
+    """Each part's numbers of blocks, and as ``cost`` how many texts its tiles hold in all."""
+    in_core = F.col("in_core")
+    rim, core = _blocks_for(~in_core, block_sets), _blocks_for(in_core, block_sets)
+    cost = F.count("*") * rim + F.count_if(~in_core) * core
+    return parts.groupBy("group", "part").agg(rim.alias("rim_blocks"), core.alias("core_blocks"), cost.alias("cost"))
+
+
+def _undivided(members: DataFrame) -> DataFrame:
+    return members.withColumns({"part": F.lit(0).cast("long"), "earlier": F.array().cast("array<long>")})
+
+
+def _by_cluster_where_cheaper(marked: DataFrame, clusters: DataFrame, block_sets: int) -> DataFrame:
+    """A row for each set and ``part`` that it is compared in, with its ``earlier`` parts."""
+
+    def costs(parts: DataFrame, name: str) -> DataFrame:
+        return _layouts(parts, block_sets).groupBy("group").agg(F.sum("cost").alias(name))
+
+    clustered = materialize(marked.drop("text").join(clusters.withColumnRenamed("cluster", "part"), "id"), "clusters")
+    both = costs(clustered, "divided").join(costs(_undivided(marked), "whole"), "group")
+    chosen = lookup(clustered, both.where("divided < whole"), ["group"], "left_semi")
+    listed = chosen.groupBy("id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    return (
+        marked.join(listed, "id", "left")
+        .withColumn("parts", F.expr("coalesce(parts, array(0L))"))
+        .select("*", F.posexplode("parts").alias("place", "part"))
+        .select(*marked.columns, "part", F.slice("parts", 1, F.col("place")).alias("earlier"))
+    )
+
+
 def _with_cores(members: DataFrame, threshold: float, width: int) -> DataFrame:
     """Add ``in_core``. Every block gets a copy of its group's voters, and so arrives at the same centre."""
     drawn = members.withColumn("lot", F.xxhash64("id"))
@@ -102,8 +141,8 @@ def _compare_tiles(tiled: DataFrame, threshold: float, width: int) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile.sort_by("id"), threshold, width)
 
-    key = ["group", "row", "column"]
-    tiles = spread(tiled.select(*key, "divided", "block", "id", "copies", "text"), *key).groupBy(*key)
+    key = ["group", "part", "row", "column"]
+    tiles = spread(tiled.select(*key, "divided", "earlier", "block", "id", "copies", "text"), *key).groupBy(*key)
     return tiles.applyInArrow(compare, "id long, links long, root long, divided boolean")
 
 
@@ -115,6 +154,8 @@ def _compare_tile(tile: pa.Table, threshold: float, width: int) -> pa.Table:
 
     common = _intersections(sets, sizes, rows, columns)
     linked = (common / (sizes[rows, None] + sizes[columns] - common) >= threshold) & (rows[:, None] != columns)
+    if (counts := pc.list_value_length(tile["earlier"]).to_numpy()).any():
+        linked &= _intersections(list(tile["earlier"].to_numpy()), counts, rows, columns) == 0
     links = np.zeros(len(ids), np.int64)
     links[rows], links[columns] = linked @ copies[columns], copies[rows] @ linked
     left, right = np.nonzero(linked)

@@ -50,11 +50,13 @@ def jaccard_join(
     distinct = documents.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     sets = materialize(summaries.drop("id", "lot").dropDuplicates(["digest"]).join(distinct, "digest"), "sets")
 
-    edges = materialize(candidate_edges(sets, threshold, recall, small_bucket).distinct(), "candidates")
+    candidates = candidate_edges(sets, threshold, recall, small_bucket)
+    edges = materialize(candidates.select("a", "b").distinct(), "candidates")
     groups = materialize(components(edges).toDF("id", "group"), "groups")
     needed = BloomFilter.of(groups, "id").probe(texts, "id", "possible").where("possible").drop("possible")
     members = _one_row_per_id(needed).join(groups, "id").join(sets.select("id", "size", "copies"), "id")
-    tiles = materialize(count_links(materialize(members, "members"), threshold, width, block_sets), "links")
+    clusters = candidates.select(F.explode(F.array("a", "b")).alias("id"), "cluster").distinct()
+    tiles = materialize(count_links(materialize(members, "members"), threshold, width, block_sets, clusters), "links")
 
     linked = lookup(sets.select("digest", "id", "copies"), _classes(tiles), ["id"], "left").select(
         "digest",

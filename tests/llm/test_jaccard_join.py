@@ -6,15 +6,17 @@ import itertools
 
 import pytest
 
+from feedlake.llm.jaccard import exact
 from feedlake.llm.jaccard.chosen_paths import RecallOdds, candidate_edges
 from feedlake.llm.jaccard.exact import count_links
 from feedlake.llm.jaccard.forests import components
 from feedlake.llm.jaccard.join import drop_near_duplicates, jaccard_join
 from feedlake.llm.jaccard.shingles import summary
+from feedlake.llm.queries import similar_documents
 from feedlake.llm.tasks import prepare_tasks
 from feedlake.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded, with_clashes, words_of
-from tests.support import bag, frame, tuples
+from tests.support import assert_matches_sql, bag, frame, tuples
 
 
 def all_pairs(texts: list[str | None], threshold: float = 0.8, width: int = 5) -> list[tuple]:
@@ -42,6 +44,10 @@ def test_classes_and_links_equal_all_pairs(spark):
     assert bag(jaccard_join(documents(spark, texts))) == bag(all_pairs(texts))
 
 
+def test_the_sample_corpus_matches_an_exact_join_in_sql(spark, sample_dir):
+    assert_matches_sql(similar_documents(spark, sample_dir("sf0.01")), similar_documents, sample_dir("sf0.01"))
+
+
 def test_hot_groups_and_shared_passages_are_divided_without_loss(spark):
     copies = [prose(1)] * 100
     near_copies = [reworded(prose(1), 1 + seed % 3, seed) for seed in range(150)]
@@ -60,6 +66,35 @@ def test_a_mass_of_lightly_edited_copies_is_counted_without_comparing_its_pairs(
     assert counted.count() <= len(texts) * (1 + bool(outliers)) + 10 * outliers
 
 
+@pytest.fixture
+def texts_in_tiles(spark, monkeypatch):
+    """Checks the join of some texts, and tells how many copies of them went into its tiles."""
+    compare_tiles, tiled = exact._compare_tiles, []
+    monkeypatch.setattr(exact, "_compare_tiles", lambda rows, *rest: tiled.append(rows) or compare_tiles(rows, *rest))
+
+    def count(texts: list[str], block_sets: int) -> int:
+        assert bag(jaccard_join(documents(spark, texts), block_sets=block_sets)) == bag(all_pairs(texts))
+        return tiled.pop().count()
+
+    return count
+
+
+def revisions(count: int) -> list[str]:
+    return [numbered_words(2 * i, 2 * i + 64) for i in range(count)]
+
+
+def test_a_chain_of_revisions_costs_in_proportion_to_its_length(texts_in_tiles):
+    assert texts_in_tiles(revisions(1200), block_sets=10) < 2.3 * texts_in_tiles(revisions(600), block_sets=10)
+
+
+def test_a_chain_that_starts_in_a_mass_of_near_copies_is_compared_only_near_each_set(texts_in_tiles):
+    chain = revisions(600)
+    mass = [f"{chain[0]} end{i}" for i in range(900)]
+    texts = [*chain, *chain[:5], *mass]
+    compared_whole = (len(texts) ** 2 - len(mass) ** 2) / 20
+    assert texts_in_tiles(texts, block_sets=20) < 0.6 * compared_whole
+
+
 def test_another_threshold_and_width(spark):
     texts = [reworded(prose(seed, 40), changes, seed) for seed in range(15) for changes in (0, 4, 8, 16)]
     assert bag(jaccard_join(documents(spark, texts), 0.45, 2)) == bag(all_pairs(texts, 0.45, 2))
@@ -69,7 +104,8 @@ def test_another_threshold_and_width(spark):
 def test_pairs_right_at_the_threshold_reach_the_target_recall(spark, recall):
     texts = [numbered_words(100 * pair, 100 * pair + words) for pair in range(500) for words in (54, 44)]
     sets = documents(prepare_tasks(spark), texts).select("doc_id", summary("text", 5).alias("set"))
-    edges = set(tuples(candidate_edges(materialize(sets.selectExpr("doc_id AS id", "set.*")), 0.8, recall)))
+    candidates = candidate_edges(materialize(sets.selectExpr("doc_id AS id", "set.*")), 0.8, recall)
+    edges = set(tuples(candidates.select("a", "b")))
     assert edges <= {(i, i + 1) for i in range(0, 1000, 2)} and len(edges) >= recall * 500
 
 
