@@ -8,12 +8,9 @@ is ever a whole block ahead of its share or behind it (Baruah and others, "Propo
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from fractions import Fraction
-from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -21,27 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.columns import restore, set_aside
+from feedlake.llm.schedule import released_before, schedule
 from feedlake.operators.joins import HOT_KEY_ROWS, lookup
 from feedlake.scratch import materialize
 from feedlake.session import prepare
 
 BLOCK_SIZE = 8
-# The order of turns repeats after this many slots at most, and one more per source. Finer weights are rounded.
-MAX_PERIOD = 100_000
 MAX_SOURCES = 50_000
 # Documents are numbered in this many groups of equal size, and up to one more per source.
 NUMBERING_GROUPS = 65_536
 GROUP = ["stream", "part"]
-
-
-class Turn(NamedTuple):
-    """The slot that a block gets, with the window in which it had to come. Sources are numbered here."""
-
-    stream: int
-    turn: int
-    release: int
-    deadline: int
-    slot: int
+TIMES = ["release", "deadline", "slot"]
 
 
 def mix(
@@ -76,26 +63,34 @@ def mix(
         raise ValueError(f"blocks need a size, the mix a length, and there can be at most {MAX_SOURCES} sources")
     names = sorted((name for name, weight in weights.items() if weight > 0), key=lambda name: (name is None, name))
     shares = whole_shares([weights[name] for name in names])
-    period = max(sum(shares), 1)
-    turns = pd.DataFrame(earliest_deadline_first(shares, min(period, slots)), columns=Turn._fields, dtype="int64")
+    # The order of turns repeats once every source has had its share, if the mix lasts that long.
+    period = max(min(sum(shares), slots), 1)
+    turns = materialize(schedule(spark, shares, period), "turns")
+    quotas = pd.DataFrame({"share": released_before(shares, period), "blocks": released_before(shares, slots)})
+    quotas = _broadcast(spark, quotas.astype("int64"), "stream")
 
     sizes, rows = source_sizes(docs, source, length), set_aside(docs, source=source, key=key, length=_length(length))
-    numbered = _numbered(rows, {name: sizes.get(name, 0) for name in names}, seed)
-    numbered = numbered.join(_broadcast(spark, pd.DataFrame({"share": shares}, dtype="int64"), "stream"), "stream")
+    numbered, groups = _numbered(rows, {name: sizes.get(name, 0) for name in names}, seed)
 
-    # A source gets at most one block more than its share, so later epochs can't be in the mix.
-    wanted = F.expr(f"(({slots}L div {period} * share) + ({slots % period}L * share div {period}) + 1) * {block_size}")
+    # A source gets only blocks that are released before the end, so later epochs can't be in the mix.
+    wanted = F.col("blocks") * block_size
     last_epoch = F.expr("(wanted - 1 - number) div size") if repeat else F.lit(0)
     drawn = (
-        numbered.withColumn("wanted", wanted)
+        numbered.join(quotas, "stream")
+        .withColumn("wanted", wanted)
         .where("number < wanted")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last_epoch)))
         .withColumn("draw", F.expr("epoch * size + number"))
         .withColumn("block", F.expr(f"draw div {block_size}"))
         .withColumn("turn", F.expr("block % share"))
     )
-    times = {name: F.expr(f"block div share * {period} + {name}") for name in ("release", "deadline", "slot")}
-    placed = drawn.join(_broadcast(spark, turns), ["stream", "turn"]).withColumns(times).where(F.col("slot") < slots)
+    times = {name: F.expr(f"block div share * {period} + {name}") for name in TIMES}
+    if repeat:
+        # Over many epochs, one group can have more turns than fit into a row.
+        timed = drawn.join(turns, ["stream", "turn"])
+    else:
+        timed = _join_by_group(drawn, groups.join(quotas, "stream"), turns, block_size)
+    placed = timed.withColumns(times).where(F.col("slot") < slots)
     placed = placed.withColumn("position", F.col("slot") * block_size + F.col("draw") % block_size)
     return restore(placed, docs, "position", "slot", "block", "release", "deadline", "epoch").orderBy("position")
 
@@ -121,39 +116,31 @@ def source_sizes(docs: DataFrame, source: str = "source", length: str | None = N
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the proportions of the weights, rounded if they would exceed ``MAX_PERIOD``."""
+    """The smallest whole numbers in exactly the proportions of the weights."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
-    return [max(round(weight / total * period), 1) for weight in exact]
+    period = math.lcm(*((weight / total).denominator for weight in exact))
+    return [int(weight / total * period) for weight in exact]
 
 
-def earliest_deadline_first(shares: Sequence[int], slots: int) -> Iterator[Turn]:
-    """Who gets each of the first slots. Of two blocks with one deadline, that of the earlier source goes first."""
-    period = sum(shares)
-    releases: dict[int, list[tuple]] = defaultdict(list)
-    released: list[tuple] = []
+def _length(column: str | None) -> Column:
+    return (F.greatest(F.col(column), F.lit(1)) if column else F.lit(1)).cast("long")
 
-    def announce(stream: int, turn: int, earliest: int) -> None:
-        release, deadline = turn * period // shares[stream], -(-(turn + 1) * period // shares[stream])
-        releases[max(release, earliest)].append((deadline, stream, turn, release))
 
-    for stream in range(len(shares)):
-        announce(stream, 0, 0)
-    for slot in range(slots if shares else 0):
-        for block in releases.pop(slot, ()):
-            heapq.heappush(released, block)
-        deadline, stream, turn, release = heapq.heappop(released)
-        yield Turn(stream, turn, release, deadline, slot)
-        announce(stream, turn + 1, slot + 1)
+def _join_by_group(drawn: DataFrame, groups: DataFrame, turns: DataFrame, block_size: int) -> DataFrame:
+    """Add the times of each row's turn. They are sent to the row's group, so the texts needn't be shuffled again."""
+    blocks = groups.withColumn("block", F.expr(f"explode(sequence(first div {block_size}, last div {block_size}))"))
+    timed = blocks.where("block < blocks").withColumn("turn", F.expr("block % share")).join(turns, ["stream", "turn"])
+    listed = timed.groupBy(*GROUP).agg(F.expr("sort_array(collect_list(struct(block, release, deadline, slot))) times"))
+    own = F.expr(f"get(times, int(block - first div {block_size}))")
+    return drawn.join(listed.hint("merge"), GROUP).withColumns({name: own[name] for name in TIMES})
 
 
-def _length(column: str | None) -> Column:
-    return (F.greatest(F.col(column), F.lit(1)) if column else F.lit(1)).cast("long")
-
+def _numbered(rows: DataFrame, sizes: Mapping[Hashable, int], seed: int) -> tuple[DataFrame, DataFrame]:
+    """Add the source's index as ``stream``, its ``size``, and the row's start in it as ``number``.
 
-def _numbered(rows: DataFrame, sizes: Mapping[Hashable, int], seed: int) -> DataFrame:
-    """Add the source's index as ``stream``, its ``size``, and the row's start in it as ``number``."""
+    Also returned are the groups in which the rows lie, each with its ``first`` and ``last`` number.
+    """
     spark, total = rows.sparkSession, max(sum(sizes.values()), 1)
     streams = spark.createDataFrame(
         [(name, i, size, size * NUMBERING_GROUPS // total + 1) for i, (name, size) in enumerate(sizes.items())],
@@ -169,10 +156,11 @@ def _numbered(rows: DataFrame, sizes: Mapping[Hashable, int], seed: int) -> Data
         grouped = grouped.join(listed, GROUP, "left_anti").unionByName(scattered)
         groups = _group_sizes(grouped)
 
-    starts = groups[GROUP].assign(first=groups.groupby("stream")["total"].cumsum() - groups["total"])
+    ends = groups.groupby("stream")["total"].cumsum()
+    spans = _frame(spark, groups[GROUP].assign(first=ends - groups["total"], last=ends - 1))
     so_far = Window.partitionBy(*GROUP).orderBy("lot", "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = grouped.withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
-    return placed.join(_broadcast(spark, starts), GROUP).withColumn("number", F.col("first") + F.col("offset"))
+    return placed.join(F.broadcast(spans), GROUP).withColumn("number", F.col("first") + F.col("offset")), spans
 
 
 def _dealt(rows: DataFrame, lot: Column) -> DataFrame:
@@ -185,5 +173,8 @@ def _group_sizes(grouped: DataFrame) -> pd.DataFrame:
 
 
 def _broadcast(spark: SparkSession, table: pd.DataFrame, index: str | None = None) -> DataFrame:
-    table = table.reset_index(drop=index is None, names=index)
-    return F.broadcast(spark.createDataFrame(pa.Table.from_pandas(table)))
+    return F.broadcast(_frame(spark, table, index))
+
+
+def _frame(spark: SparkSession, table: pd.DataFrame, index: str | None = None) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pandas(table.reset_index(drop=index is None, names=index)))

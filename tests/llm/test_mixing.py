@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from fractions import Fraction
 
@@ -9,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedlake.llm.mixing import MAX_PERIOD, earliest_deadline_first, mix, temper, whole_shares
+from feedlake.llm.mixing import mix, temper, whole_shares
+from feedlake.llm.schedule import earliest_deadline_first, schedule
 from tests.llm.corpus import ODD_TEXTS, with_clashes
 from tests.support import bag, frame, tuples
 
@@ -37,7 +39,32 @@ def test_every_block_comes_within_its_window(shares):
 
 def test_weights_become_whole_shares():
     assert whole_shares([0.5, 0.3, 0.2]) == whole_shares([50, 30, 20]) == [5, 3, 2]
-    assert whole_shares([2**0.5, 1, 1e-9]) == [58579, MAX_PERIOD - 58579, 1]
+    assert whole_shares([2**0.5, 1, 1e-9]) == [14_142_135_623_730_951, 10**16, 10**7]
+
+
+@pytest.mark.parametrize(
+    "shares, range_slots",
+    [([7, 2, 1, 1], 47), ([211, 97, 13, 5, 5, *[1, 2, 3] * 20], 23), ([10**30 + 1, 3 * 10**29, 10**28, 1], 61)],
+)
+def test_ranges_of_slots_add_up_to_the_sequential_order(spark, shares, range_slots):
+    assert tuples(schedule(spark, shares, 500, range_slots).sort("slot")) == list(earliest_deadline_first(shares, 500))
+
+
+def test_a_long_mix_takes_every_small_source_whole(spark):
+    docs = spark.range(270_000).selectExpr("id doc_id", "if(id < 120000, -1, floor(sqrt(id - 120000))) source")
+    sizes = docs.toArrow().to_pandas()["source"].value_counts()
+    mean = sizes.mean()
+    expected = {name: math.ceil(min(size, mean * (size / mean) ** 0.5)) for name, size in sizes.items()}
+    mixed, slots = temper(docs, block_size=1).toArrow().to_pandas(), sum(expected.values())
+    assert mixed["source"].value_counts().to_dict() == expected
+    assert slots > 140_000 and mixed["position"].tolist() == list(range(slots)) and mixed["doc_id"].is_unique
+    share, block = mixed["source"].map(expected), mixed.groupby("source").cumcount()
+    assert mixed["slot"].between(block * slots // share, -(-(block + 1) * slots // share), inclusive="left").all()
+
+
+def test_a_tiny_weight_is_not_rounded_up(spark):
+    mixed = mix(corpus(spark, {"a": 5, "b": 5}), {"a": 1, "b": 1e-30}, 110_000, block_size=1, repeat=True)
+    assert tuples(mixed.groupBy("source").count()) == [("a", 110_000)]
 
 
 def test_the_distributed_mix_equals_the_sequential_one_over_many_periods(spark):
