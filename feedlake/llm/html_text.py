@@ -29,6 +29,8 @@ FRAGMENTS = frozenset("dl figure ol table tbody tfoot thead ul".split())
 LAYOUT_CELLS = frozenset((tag, "") for tag in ("div", "td", "tr"))
 # An element that holds the headline is preferred to a denser one, such as a long thread, up to this factor.
 HEADLINE_WEIGHT = 3
+# Lying in a titled article, or in the page's main part, each count by this factor.
+DECLARED_WEIGHT = 2
 # A title has no more characters than this, with its subtitle and byline.
 HEADLINE_CHARS = 300
 
@@ -57,20 +59,19 @@ def main_text(html: str) -> str:
     eligible = [e for e in elements if (e.is_container or e.has_paragraphs) and e.chars > e.furniture_chars]
     if not any(element.chars > element.link_chars or element.article for element in eligible):
         return ""
-    densest = max(_search_area(eligible), key=_standing)
+    densest = max(eligible, key=_standing)
     threshold = min(element.density for element in densest.lineage())
     return "\n".join(_blocks(_whole_article(densest, threshold), threshold))
 
 
-def _search_area(eligible: list[Element]) -> list[Element]:
-    """Where the page declares a titled article, or else a main part, the search keeps to that."""
-    prose = [element for element in eligible if element.chars > element.link_chars]
-    return [e for e in prose if e.article and e.article.has_title] or [e for e in prose if e.in_main] or eligible
-
-
 def _standing(element: Element) -> float:
+    """The density sum, weighted by what the markup says of the element. No tag rules another element out."""
     headed = element.tag == "article" or any(e.tag == "h1" and not e.link_chars for e in element.elements())
-    return element.density_sum * (HEADLINE_WEIGHT if headed and element.parent else 1)
+    weight = HEADLINE_WEIGHT if headed and element.parent else 1
+    if article := element.article:
+        # An article of one paragraph may as well be a teaser for another page.
+        weight = 1 if article.paragraphs == 1 else weight * (DECLARED_WEIGHT if article.has_title else 1)
+    return element.density_sum * weight * (DECLARED_WEIGHT if element.in_main else 1)
 
 
 def _measure(elements: list[Element]) -> None:
@@ -82,6 +83,7 @@ def _measure(elements: list[Element]) -> None:
             parent.link_chars += element.link_chars
             parent.furniture_chars += element.furniture_chars
             parent.tags += element.tags + 1
+            parent.paragraphs += element.paragraphs + (element.tag == "p" and _has_prose(element))
             parent.link_tags += element.link_tags + element.is_link
     body = elements[0]
     link_share = body.link_chars / max(body.chars, 1)

@@ -83,6 +83,7 @@ class Element:
         self.has_title, self.has_paragraphs = tag in ("h1", "main"), False
         self.has_caption = self.has_control = self.heads_prose = False
         self.own_chars = self.chars = self.link_chars = self.furniture_chars = self.tags = self.link_tags = 0
+        self.paragraphs = 0
         self.density = self.density_sum = 0.0
 
     def elements(self) -> Iterator[Element]:

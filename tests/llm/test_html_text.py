@@ -73,6 +73,20 @@ def test_prose_that_only_sounds_like_furniture_stays(markup, text):
     assert main_text(f"<article>{BODY}{markup}</article>") == f"{TEXT}\n{text}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{LINKS}<div>{BODY}</div><article><h1>Teaser</h1><p>{D}</p></article>",
+        f"{LINKS}<article><h1>Teaser</h1><p>{D}</p></article><div>{BODY}</div>",
+        f"{LINKS}<main><div>{BODY}</div><article><h1>Teaser</h1><p>{D}</p></article></main>",
+        f"{LINKS}<div><h2>Title</h2>{PROSE}</div><article><h1>Teaser</h1><p>{D}</p></article>",
+        f"{LINKS}<main><p>{D}</p></main><div>{BODY}</div>",
+    ],
+)
+def test_a_teaser_does_not_beat_a_denser_story_by_its_tag(page):
+    assert main_text(page) == TEXT
+
+
 def test_a_page_of_menus_alone_has_no_article():
     assert main_text(f"<div>{LINKS}</div><footer>{D}</footer>") == ""
 
