@@ -23,7 +23,10 @@ ALPHABETS = {
 
 # Formats that are personal wherever they stand. Check digits and key prefixes are added when one is drawn.
 EVIDENT = {
-    "email": ["xxxxx [at] xxxxxx [dot] com", "xxx.xxxx(at)xxxxx.org", "xxxxxx at xxxx dot net", "xxxx9 @ xxxxx.de"],
+    "email": [
+        *("xxxxx [at] xxxxxx [dot] com", "xxx.xxxx(at)xxxxx.org", "xxxxxx at xxxx dot net", "xxxx9 @ xxxxx.de"),
+        *("xxxx at xxxxxxx [dot] com", "xx.xxx at xxxxx(dot)org"),
+    ],
     "ip": ["2001:fff:ffff::ff:ffff", "2a0f:ffff:ff:ffff:ffff:fff:ffff:ffff", "26ff:ffff::f"],
     "card": [
         *("4999999999999999", "5199 9999 9999 9999", "4999-9999-9999-9999"),
@@ -39,6 +42,7 @@ EVIDENT = {
 }
 # Formats that are personal only after a word that says so.
 AMBIGUOUS = {
+    "email": ["xxxx at xxxxx.de", "xxxxxx at xxxxxxx.com", "xxxxx at xxxx.xxxxxxx.org"],
     "card": ["9999999999999999", "9999 9999 9999 9999"],
     "phone": ["8999999999", "899-9999", "899 899 999", "089 9999999", "0899 999 9999", "899 99 99 99", "899 899 9999"],
     "ssn": ["489898999", "189 89 8999"],

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from feedlake.llm.pii.spans import DIGITS, KEY_PREFIXES, KINDS, Span, digits_of, passes_luhn
+from feedlake.llm.pii.spans import DIGITS, KEY_PREFIXES, KINDS, Span, digits_of, is_evident_email, passes_luhn
 
 CONTEXT_CHARS = 48
 # No candidate's format shows later than this. Its length is a feature of its own.
@@ -97,7 +97,7 @@ def _is_well_formed(kind: str, value: str) -> bool:
         case "secret":
             return value.startswith(KEY_PREFIXES)
         case "email":
-            return " at " not in value or " dot " in value
+            return is_evident_email(value)
         case "phone":
             return value.startswith(("+", "(", "0"))
     try:

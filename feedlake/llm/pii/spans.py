@@ -25,6 +25,7 @@ DIGIT_SHAPES = {"card": (13, 19, 5), "phone": (7, 15, 6), "ssn": (9, 9, 3)}
 
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 SPELLED_DOMAIN = re.compile(rf"(?:[\[(]at[\])] ?| at | @ )[a-z0-9-]{{1,63}}+(?:{_DOT}[a-z0-9-]{{2,63}}+){{1,4}}", re.I)
+SPELLED_DOT = re.compile(r"[\[( ]dot[\]) ]", re.I)
 # How the access keys of well-known services begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "sk-", "sk_live_", "xoxb-", "xoxp-")
 KEY_WITHOUT_DIGITS = re.compile(rf"(?<![\w-])(?:{'|'.join(KEY_PREFIXES)})[A-Za-z]{{16,}}+(?![\w-])")
@@ -53,7 +54,7 @@ def certain_spans(text: str) -> list[Span]:
 
     Each kind takes its leftmost matches that don't overlap. A match that fails its check is dropped whole.
     """
-    spans = list(_emails(text, EMAIL_DOMAIN))
+    spans = list(_emails(text))
     checks = (
         ("ip", IPV4, is_ipv4),
         ("card", CARD, lambda value: 13 <= len(digits_of(value)) <= 19 and passes_luhn(value)),
@@ -67,8 +68,7 @@ def certain_spans(text: str) -> list[Span]:
 
 def candidate_spans(text: str) -> Iterator[Span]:
     """Whatever could be personal data by its shape. Most candidates aren't, and many overlap."""
-    if "at]" in text or "at)" in text or " dot " in text or " @ " in text:
-        yield from _emails(text, SPELLED_DOMAIN, gap=" ")
+    yield from _spelled_emails(text)
     if any(prefix in text for prefix in KEY_PREFIXES):
         yield from (Span("secret", *found.span()) for found in KEY_WITHOUT_DIGITS.finditer(text))
     for start, end in _numeric_stretches(text):
@@ -89,16 +89,21 @@ def is_ipv4(value: str) -> bool:
     return len(parts) == 4 and all(part.isdigit() and len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
+def is_evident_email(value: str) -> bool:
+    """Whether a spelled address differs from the mention of a web site, as in "look at example.com"."""
+    return " at " not in value.lower() or bool(SPELLED_DOT.search(value))
+
+
 def passes_luhn(value: str) -> bool:
     digits = [int(digit) for digit in reversed(digits_of(value))]
     return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
-def _emails(text: str, domain: re.Pattern, gap: str = "") -> Iterator[Span]:
+def _emails(text: str) -> Iterator[Span]:
     """Find the domain first and then read backwards, so that words without an at sign cost nothing."""
     free = 0
-    for found in domain.finditer(text):
-        before = text[free : found.start()].removesuffix(gap)
+    for found in EMAIL_DOMAIN.finditer(text):
+        before = text[free : found.start()]
         start = free + len(before.rstrip(EMAIL_LOCAL))
         if start < free + len(before):
             yield Span("email", start, found.end())
@@ -107,6 +112,23 @@ def _emails(text: str, domain: re.Pattern, gap: str = "") -> Iterator[Span]:
             free = found.start() + 1
 
 
+def _spelled_emails(text: str) -> list[Span]:
+    """These may overlap, since what looks like the domain of one can be the name in the next."""
+    spans, free, doubtful_end = [], 0, 0
+    for found in SPELLED_DOMAIN.finditer(text):
+        before = text[free : found.start()].removesuffix(" ")
+        start = free + len(before.rstrip(EMAIL_LOCAL))
+        if start < free + len(before):
+            evident = is_evident_email(found[0])
+            if evident and start < doubtful_end:
+                # In "me at jo.doe [at] example.org", the first "at" is a word of the prose.
+                spans.pop()
+            spans.append(Span("email", start, found.end()))
+            doubtful_end = 0 if evident else found.end()
+        free = found.start() + 1
+    return spans
+
+
 def _numeric_stretches(text: str) -> Iterator[tuple[int, int]]:
     """Each includes the character before its first digit, which may be a plus sign or a bracket."""
     return ((max(found.start() - 1, 0), found.end()) for found in NUMERIC.finditer(text) if len(found[0]) >= 7)
