@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 import string
 from pathlib import Path
 
@@ -13,7 +14,8 @@ import pytest
 from feedlake.operators.similarity import similar_by_grams, within_two_edits
 from feedlake.plans.matching.learned import TRAINING_ENDS, learn_team_links
 from feedlake.plans.matching.names import approx_duplicate_teams
-from tests.support import START, bag, frame, run_sql, tuples, write_tables
+from feedlake.scratch import materialize
+from tests.support import START, bag, executed_plan, frame, run_sql, tuples, write_tables
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -60,6 +62,14 @@ def test_long_names_are_compared_to_their_last_letter(spark):
     assert tuples(within_two_edits(strings(spark, [close, far]), strings(spark, [name]))) == [(close, name, 2)]
 
 
+def test_the_blocks_of_probes_are_not_gathered_for_a_broadcast(spark):
+    names = [f"alder{n}town" for n in range(3000)]
+    close = within_two_edits(materialize(strings(spark, ["alder77twn"])), strings(spark, names))
+    distances = {name: edit_distance("alder77twn", name) for name in names}
+    assert bag(close) == bag(("alder77twn", name, edits) for name, edits in distances.items() if edits <= 2)
+    assert not re.search("BroadcastHashJoin .* Inner", executed_plan(close))
+
+
 def test_similar_strings_are_found_among_many_with_common_words_however_blocks_are_divided(spark):
     rng, letters = random.Random(2), string.ascii_lowercase
     towns = ["".join(rng.choices(letters, k=12)) for _ in range(150)]
