@@ -83,7 +83,7 @@ def _candidate_names(names_1: DataFrame, names_2: DataFrame) -> DataFrame:
     words = sides.where("name <> ''").withColumn("word", F.explode(F.array_distinct(_words("name"))))
     rarity = words.groupBy("word").agg((1 / F.log(F.count("*") + 1)).alias("rarity"))
     ranked = F.sort_array(F.collect_list(F.struct("rarity", "word")), asc=False).alias("rarities")
-    names = lookup(words, rarity, ["word"]).groupBy("side", "name").agg(ranked)
+    names = lookup(words, rarity, ["word"], "left").groupBy("side", "name").agg(ranked)
     names = materialize(names.withColumn("letters", F.replace("name", F.lit(" "))), "names")
     first, second = (names.where(F.col("side") == side) for side in (1, 2))
 
@@ -94,7 +94,8 @@ def _candidate_names(names_1: DataFrame, names_2: DataFrame) -> DataFrame:
     def sharing(keys_1: Column, keys_2: Column) -> DataFrame:
         left = first.select("name", F.explode(keys_1)).toDF("name_1", "key_1")
         right = second.select("name", F.explode(keys_2)).toDF("name_2", "key_2")
-        return many_to_many_join(left, right, "key_1", "key_2")
+        # Both sides are several times larger than Spark takes them to be, so neither may be broadcast.
+        return many_to_many_join(left, right.hint("merge"), "key_1", "key_2")
 
     def misspelled() -> DataFrame:
         close = within_two_edits(first.select("letters").distinct(), second.select("letters").distinct())

@@ -15,7 +15,7 @@ from feedlake.operators.similarity import similar_by_grams, within_two_edits
 from feedlake.plans.matching.learned import TRAINING_ENDS, learn_team_links
 from feedlake.plans.matching.names import approx_duplicate_teams
 from feedlake.scratch import materialize
-from tests.support import START, bag, executed_plan, frame, run_sql, tuples, write_tables
+from tests.support import START, bag, executed_plan, frame, run_sql, tuples, write_tables, written_plans
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -153,3 +153,13 @@ def test_one_added_word_leaves_a_candidate_whatever_else_the_table_holds(spark,
         raw_teams=[(str(i), name, "", "") for i, name in enumerate(["Alder Town Club", *others])],
     )
     assert learn_team_links(spark, data_dir).first().p2_team_id == "0"
+
+
+def test_candidates_for_links_are_found_without_broadcasting_exploded_names(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path, season_standings=[(1, 1, "Alder Town", 0, 0, 2022, 1)], raw_teams=[("2", "Alder Towns", "", "")]
+    )
+    with written_plans() as plans:
+        assert learn_team_links(spark, data_dir).first().p2_team_id == "2"
+    joins = re.findall(r"(\w+Join) \[(?:block|key_1)#.* Inner", "\n".join(plans))
+    assert joins and "BroadcastHashJoin" not in joins
