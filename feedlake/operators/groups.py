@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.operators.frames import deal, union_all
 from feedlake.operators.joins import HOT_KEY_ROWS, hot_keys
 
 # Adds named aggregates over the whole group to each of its rows.
@@ -43,10 +44,16 @@ def within_groups(
 def split_groups(
     rows: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The ordinary groups, each brought together, and the rows of the hot groups if there are any."""
-    found = hot_keys(rows.groupBy(*keys).count(), hot_key_rows).select(*keys)
-    listed = found.toArrow()
+    """The ordinary groups, each brought together, and the rows of the hot groups if there are any.
+
+    The pass that finds the hot groups also counts all rows, and the number of tasks follows from that.
+    """
+    counts = rows.groupBy(*keys).count()
+    found = hot_keys(counts, hot_key_rows).select(*keys)
+    summary = union_all([found, counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("_total"))]).toArrow()
+    (total,) = summary["_total"].drop_null().to_pylist()
+    listed = summary.filter(summary["_total"].is_null()).select(keys)
     if not listed.num_rows:
-        return rows.repartition(*keys), None
+        return deal(rows, total, *keys), None
     hot = F.broadcast(rows.sparkSession.createDataFrame(listed, found.schema))
-    return rows.join(hot, list(keys), "left_anti").repartition(*keys), rows.join(hot, list(keys), "left_semi")
+    return deal(rows.join(hot, list(keys), "left_anti"), total, *keys), rows.join(hot, list(keys), "left_semi")
