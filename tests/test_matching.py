@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from feedlake.operators import similarity
 from feedlake.operators.similarity import similar_by_grams, within_two_edits
 from feedlake.plans.matching.learned import TRAINING_ENDS, learn_team_links
 from feedlake.plans.matching.names import approx_duplicate_teams
@@ -81,6 +82,19 @@ def test_similar_strings_are_found_among_many_with_common_words_however_blocks_a
     assert len(set(found)) == len(found) >= 0.95 * len(expected) > 50
 
 
+def test_blocks_crowded_by_a_common_word_are_divided_without_losing_a_pair(spark, monkeypatch):
+    rng, letters = random.Random(3), string.ascii_lowercase
+    towns = ["".join(rng.choices(letters, k=8)) for _ in range(800)]
+    names = {f"{spelling}athleticclub" for town in towns for spelling in (town, misspelled(town, rng, letters, 1))}
+    # Different texts with the very same grams, which nothing can divide.
+    names |= {"ab" * count for count in range(2, 40)}
+    join, joined = similarity.many_to_many_join, []
+    monkeypatch.setattr(similarity, "many_to_many_join", lambda *a, **k: joined.append(join(*a, **k)) or joined[-1])
+    whole, divided = (bag(similar_by_grams(strings(spark, names), crowded_band=size)) for size in (len(names), 30))
+    assert divided == whole and len(whole) > 1000
+    assert joined[1].count() < joined[0].count() / 4
+
+
 @pytest.mark.parametrize("tables", ["sample", "messy"])
 def test_duplicate_teams(spark, sample_dir, messy_dir, tables):
     data_dir = messy_dir if tables == "messy" else sample_dir("sf0.01")
