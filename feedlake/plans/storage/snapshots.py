@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,14 @@ from feedlake.operators.groups import WithTotals, within_groups
 from feedlake.operators.payloads import flatten, parse_bodies
 from feedlake.plans.refresh.ingestion import refuse_earlier_run, refuse_empty_load, replace_raw_tables
 from feedlake.schemas import DATE, PROVIDER_2, TEXT, TIME, record
+from feedlake.scratch import materialize
 from feedlake.sinks.lake import Lake
 from feedlake.sources.stored_replies import newest_good
 from feedlake.sources.tables import load_table
 
 DAILY_STANDINGS = record(record(run_date=DATE), schemas.STANDINGS)
 COMPACTED_STANDINGS = record(record(run_month=TEXT, run_at=TIME), schemas.STANDINGS)
+ROWS_PER_COMPACTED_FILE = 1_000_000
 
 
 def sink_parquet_snapshot(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -99,7 +102,10 @@ def last_run_of_each_day(snapshots: DataFrame) -> DataFrame:
 
 def compact_snapshots(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Thin the standings history to each league's last run of the day, in monthly folders beside the source."""
-    kept = last_run_of_each_day(load_table(spark, data_dir, "standing_snapshots"))
+    kept = materialize(last_run_of_each_day(load_table(spark, data_dir, "standing_snapshots")), "kept")
     table = Lake(spark, output).table("compacted_standings", COMPACTED_STANDINGS, partition_by=["run_month"])
+    # A task sorts all that it writes, and these rows compress too well for bytes to tell how many that is.
+    writers = max(1, math.ceil(kept.count() / ROWS_PER_COMPACTED_FILE))
+    table.arrange = lambda rows: rows.repartitionByRange(writers, *kept.columns)
     table.replace(kept.withColumn("run_month", times.month_text("run_at")))
     return table.read()

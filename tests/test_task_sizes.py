@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedlake.jobs import JOBS
@@ -41,3 +42,11 @@ def checked_plan(spark, name: str, data_dir: str) -> str:
 
 def test_league_tables_are_checked_in_tasks_of_bounded_size(spark, history):
     assert fixed_task_counts(checked_plan(spark, "league_table_check", history)) == [TASKS]
+
+
+def test_a_large_month_is_compacted_by_several_writers(spark, history, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedlake.plans.storage.snapshots.ROWS_PER_COMPACTED_FILE", 1000)
+    job = JOBS["compact_snapshots"]
+    assert_matches_sql(job(spark, history, output=str(tmp_path / "lake")), job, history)
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "lake").rglob("*.parquet")]
+    assert max(sizes) < 1500 and len(sizes) <= 7
