@@ -31,7 +31,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = F.col("old_position"), F.col("new_position")
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved")
     return (
-        salted_lookup(standings, league_runs(runs), LEAGUE_RUN, "left", counts=runs)
+        salted_lookup(standings, league_runs(runs), LEAGUE_RUN, "left", counts=runs, dealt=True)
         .select("league_id", "team_id", "position", F.posexplode(sides).alias("is_old", "run_at"))
         .where(F.col("run_at").isNotNull())
         .groupBy("league_id", "run_at", "team_id")

@@ -50,6 +50,13 @@ def test_salting_spreads_copies_and_changes_no_row(skewed, how):
         assert max(bag(joined.select(F.spark_partition_id())).values()) < 10_000
 
 
+def test_a_dealt_lookup_matches_null_and_hot_keys(skewed):
+    copies = skewed.select(F.nullif("key", F.lit(0)).alias("key"))
+    table = copies.groupBy("key").count().where("key % 2 = 0 OR key IS NULL")
+    joined = salted_lookup(copies, table, ["key"], "left", hot_key_rows=2000, dealt=True)
+    assert bag(joined) == bag(lookup(copies, table, ["key"], "left"))
+
+
 def test_hot_groups_are_worked_apart_with_the_same_result(spark, messy_dir):
     standings = load_table(spark, messy_dir, "standing_snapshots").where(is_present("league_id")).drop("stored_at")
     mixed = within_groups(standings, ["league_id", "run_at"], check_league_tables, hot_key_rows=15)

@@ -50,3 +50,8 @@ def test_a_large_month_is_compacted_by_several_writers(spark, history, tmp_path,
     assert_matches_sql(job(spark, history, output=str(tmp_path / "lake")), job, history)
     sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "lake").rglob("*.parquet")]
     assert max(sizes) < 1500 and len(sizes) <= 7
+
+
+def test_runs_are_compared_in_tasks_of_bounded_size(spark, history):
+    plan = checked_plan(spark, "snapshot_changes", history)
+    assert fixed_task_counts(plan) == [TASKS, TASKS] and plan.count("Exchange hashpartitioning(_key") == 2
