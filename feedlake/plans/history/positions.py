@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions import times
+from feedlake.functions import text, times
+from feedlake.operators.groups import within_groups
 from feedlake.operators.joins import key_counts, lookup, salted_lookup
 from feedlake.operators.sequences import number_in_time
 from feedlake.plans.cleaning import LEAGUE_RUN, readable_standings, run_positions
@@ -69,9 +70,14 @@ def leader_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_position_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's closing position per week, the week's range, its climb, and a four-week average."""
+    snapshots = load_table(spark, data_dir, "standing_snapshots").where(text.is_present("league_id"))
+    return within_groups(snapshots, ["league_id"], lambda leagues, _: _weekly_trend(leagues))
+
+
+def _weekly_trend(snapshots: DataFrame) -> DataFrame:
     team = ["league_id", "team_id"]
     weeks = (
-        run_positions(load_table(spark, data_dir, "standing_snapshots"))
+        run_positions(snapshots)
         .groupBy(*team, times.week_start("run_at").alias("week_start"))
         .agg(
             F.max_by("position", "run_at").alias("closing_position"),

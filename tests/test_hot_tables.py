@@ -33,6 +33,7 @@ def hot_dir(tmp_path_factory) -> str:
         "sql_model",
         "compact_snapshots",
         "snapshot_changes",
+        "weekly_position_trend",
         "gold_history",
         "gold_as_of",
         "merge_upsert",

@@ -55,3 +55,8 @@ def test_a_large_month_is_compacted_by_several_writers(spark, history, tmp_path,
 def test_runs_are_compared_in_tasks_of_bounded_size(spark, history):
     plan = checked_plan(spark, "snapshot_changes", history)
     assert fixed_task_counts(plan) == [TASKS, TASKS] and plan.count("Exchange hashpartitioning(_key") == 2
+
+
+def test_weekly_trends_take_one_shuffle_into_tasks_of_bounded_size(spark, history):
+    plan = checked_plan(spark, "weekly_position_trend", history)
+    assert fixed_task_counts(plan) == [TASKS] and plan.count("Exchange hashpartitioning") == 1
