@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,17 +80,23 @@ def start_position_tracking(snapshots: DataFrame, lake: Lake, trigger: Trigger =
     def track(batch: DataFrame, number: int) -> None:
         touched = materialize(batch.select(*league_month).distinct(), "touched")
         positions = log.rows_of(touched).unionByName(batch)
-        counted = within_groups(positions, ["league_id"], lambda leagues, _: monthly_moves(leagues))
+        counted = _by_league(positions, monthly_moves)
         concurrently(
-            lake.spark, lambda: log.append(batch.distinct(), number), lambda: monthly.upsert(counted, touched, number)
+            lake.spark,
+            lambda: log.append(_by_league(batch, lambda rows: rows.distinct()), number),
+            lambda: monthly.upsert(counted, touched, number),
         )
         leagues = touched.select("league_id").distinct()
-        totals.upsert(chain_moves(monthly.rows_of(leagues)), leagues, number)
+        totals.upsert(_by_league(monthly.rows_of(leagues), chain_moves), leagues, number)
 
     positions = readable_standings(snapshots).withColumn("month", times.month_start("run_at"))
     return for_each_batch(positions.select(*log.schema.names), lake, "position_tracking", track, trigger)
 
 
+def _by_league(rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return within_groups(rows, ["league_id"], lambda leagues, _: steps(leagues))
+
+
 def monthly_moves(positions: DataFrame) -> DataFrame:
     """Each team's moves per month. Runs are chained by the day first, so no window holds a month of runs."""
     runs = positions.groupBy(*TEAM.names, F.col("run_at").alias("first_run_at")).agg(

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedlake.jobs import JOBS
-from tests.support import assert_matches_sql, at, executed_plan, write_tables
+from tests.support import assert_matches_sql, at, executed_plan, write_tables, written_plans
 
 LEAGUES, TEAMS, RUNS = 100, 6, 10
 ROWS_PER_TASK = 500
@@ -60,3 +60,11 @@ def test_runs_are_compared_in_tasks_of_bounded_size(spark, history):
 def test_weekly_trends_take_one_shuffle_into_tasks_of_bounded_size(spark, history):
     plan = checked_plan(spark, "weekly_position_trend", history)
     assert fixed_task_counts(plan) == [TASKS] and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_large_batch_is_logged_counted_and_totalled_in_tasks_of_bounded_size(spark, history):
+    job = JOBS["stream_position_changes"]
+    with written_plans() as plans:
+        assert_matches_sql(job(spark, history, batches=1), job, history)
+    totals, *others = sorted(fixed_task_counts("\n".join(plans)))
+    assert totals > 1 and others == [TASKS, TASKS]
