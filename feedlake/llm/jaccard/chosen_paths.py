@@ -94,7 +94,9 @@ def _search(
         crowded = levels[-1].where(~is_small & ~F.col("dense")).select("bucket", "id", "sketch")
         if crowded.isEmpty():
             break
-        level = _in_company(_split(crowded, "sketch", 1, threshold), _mean_similarity() >= DENSE_SHARE * threshold)
+        # The new buckets are both counted and joined, so they are stored instead of being made twice.
+        divided = materialize(_split(crowded, "sketch", 1, threshold), "split")
+        level = _in_company(divided, _mean_similarity() >= DENSE_SHARE * threshold)
 
     entries = union_all(levels)
     stars = entries.where(~is_small & F.col("dense")).selectExpr("least AS a", "id AS b", "bucket")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 
 import pytest
 
@@ -16,7 +17,7 @@ from feedlake.llm.queries import similar_documents
 from feedlake.llm.tasks import prepare_tasks
 from feedlake.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded, with_clashes, words_of
-from tests.support import assert_matches_sql, bag, frame, tuples
+from tests.support import assert_matches_sql, bag, frame, tuples, written_plans
 
 
 def all_pairs(texts: list[str | None], threshold: float = 0.8, width: int = 5) -> list[tuple]:
@@ -109,6 +110,19 @@ def test_pairs_right_at_the_threshold_reach_the_target_recall(spark, recall):
     assert edges <= {(i, i + 1) for i in range(0, 1000, 2)} and len(edges) >= recall * 500
 
 
+def splits_of_crowded_buckets(spark, texts: list[str]) -> list[int]:
+    """How often each step of the candidate search copies sets with their sketches into new buckets."""
+    sets = documents(prepare_tasks(spark), texts).select("doc_id", summary("text", 5).alias("set"))
+    with written_plans() as plans:
+        candidate_edges(materialize(sets.selectExpr("doc_id AS id", "set.*")), 0.8, 0.9, small_bucket=30)
+    return [len(re.findall(r"Generate explode.*sketch#.*\[draw#", plan)) for plan in plans]
+
+
+def test_buckets_crowded_by_a_shared_passage_are_split_once_per_level(spark):
+    templated = [f"{prose(2, 60)} {prose(seed, 60)}" for seed in range(100, 300)]
+    assert max(splits_of_crowded_buckets(spark, templated)) == 1
+
+
 @pytest.mark.parametrize("last_edges", [25, 1000])
 def test_components_do_not_depend_on_when_the_passes_end(spark, last_edges):
     edges = frame(prepare_tasks(spark), "a long, b long", [(node + 3, node) for node in range(90)])
